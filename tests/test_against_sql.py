@@ -64,6 +64,7 @@ UNSORTED = {
     reports.rush_hour_analysis: reports_sql.RUSH_HOUR_ANALYSIS,
     reports.business_hours_analysis: reports_sql.BUSINESS_HOURS_ANALYSIS,
     reports.zone_flow_balance: reports_sql.ZONE_FLOW_BALANCE,
+    reports.peak_concurrent_trips: reports_sql.PEAK_CONCURRENT_TRIPS,
     reports.revenue_rollup: reports_sql.REVENUE_ROLLUP,
     reports.revenue_by_component: reports_sql.REVENUE_BY_COMPONENT,
     reports.vw_data_quality_orphans: reports_sql.ORPHAN_COUNTS,
@@ -83,6 +84,8 @@ UNSORTED = {
     plans.reprocess_months: plans_sql.REPROCESS_SUMMARY,
     plans.remove_replayed_trips: plans_sql.REPAIR_SUMMARY,
     plans.reset_warehouse: plans_sql.RESET_AUDIT,
+    plans.stage_trips: plans_sql.STAGED_COUNTS,
+    plans.archive_trips: plans_sql.ARCHIVED_COUNTS,
     plans.rejected_trips: plans_sql.REJECTED_RECORDS,
     plans.refresh_daily_summary: plans_sql.REFRESHED_DAILY_SUMMARY,
     plans.bootstrap_warehouse: plans_sql.BOOTSTRAPPED_TABLE_SIZES,

@@ -86,6 +86,14 @@ UNION ALL
 SELECT 'staging_' || source_month, 'dropped', count(*), 0, NULL, NULL
 FROM trip_records GROUP BY source_month"""
 
+_LANDED = """(
+    SELECT 'current' AS layout, source_month FROM trip_records
+    UNION ALL SELECT 'legacy', source_month FROM legacy_trip_records)"""
+
+STAGED_COUNTS = f"SELECT source_month, count(*) AS staged_rows FROM {_LANDED} GROUP BY ALL"
+
+ARCHIVED_COUNTS = f"SELECT *, count(*) AS archived_rows FROM {_LANDED} GROUP BY ALL"
+
 # Every column but ``loaded_at``, which depends on when the job runs.
 WIDE_FACT_ROWS = f"""
 SELECT {FACT_COLUMNS},

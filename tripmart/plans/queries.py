@@ -6,6 +6,7 @@ the job's report. The dataset never changes, which makes these a safe way to try
 
 from __future__ import annotations
 
+from collections.abc import Iterable
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -18,7 +19,8 @@ from tripmart.operators.locations import dim_location, used_location_ids
 from tripmart.plans import daily_summary, dimensions, loading, maintenance, staging
 from tripmart.plans.dimensions import SeedMode
 from tripmart.quality.warehouse_checks import table_row_counts
-from tripmart.session import checkpoint, in_parallel
+from tripmart.session import checkpoint, in_parallel, scratch_folder
+from tripmart.sources.archive import read_archive, write_archive
 from tripmart.sources.dataset import Dataset
 from tripmart.sources.records import conform
 from tripmart.warehouse import Warehouse
@@ -64,7 +66,25 @@ def reset_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
     return maintenance.reset_warehouse(_working_copy(data, staged=True))
 
 
-def build_fact_wide(spark: SparkSession, data_dir: str, transforms: tuple = ()) -> DataFrame:
+def stage_trips(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stage the landed records of both layouts unchanged, and count each month back."""
+    warehouse = Warehouse.scratch(spark)
+    staging.stage_trips(warehouse, Dataset(spark, data_dir).deliveries())
+    staged = warehouse.table(schemas.STAGING).read()
+    return staged.groupBy("source_month").agg(F.count("*").alias("staged_rows"))
+
+
+def archive_trips(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Archive a compressed copy of the landed records of both layouts, and count it back."""
+    folder = scratch_folder(spark, "archive")
+    write_archive(Dataset(spark, data_dir).deliveries(), folder)
+    archived = read_archive(spark, folder)
+    return archived.groupBy("layout", "source_month").agg(F.count("*").alias("archived_rows"))
+
+
+def build_fact_wide(
+    spark: SparkSession, data_dir: str, transforms: Iterable[cleaning.Transform] = ()
+) -> DataFrame:
     """Write all valid landed records as a fact table, verify it and read it back."""
     records = Dataset(spark, data_dir).records()
     warehouse = Warehouse.scratch(spark)

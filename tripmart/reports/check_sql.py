@@ -229,6 +229,22 @@ SELECT location_key, zone_name, {day_part("time_key")} AS time_of_day,
 FROM ends JOIN zone_lookup ON location_id = location_key
 WHERE {on_the_clock("time_key")} GROUP BY ALL"""
 
+PEAK_CONCURRENT_TRIPS = f"""
+WITH trips AS (SELECT * FROM {DISTINCT_TRIPS} WHERE pickup_datetime < dropoff_datetime),
+days AS (
+    SELECT CAST(pickup_datetime AS DATE) AS full_date, count(*) AS trips_started
+    FROM trips GROUP BY 1),
+instants AS (
+    SELECT pickup_datetime AS instant FROM trips
+    UNION SELECT CAST(full_date AS TIMESTAMP) FROM days),
+levels AS (
+    SELECT instant, count(*) AS under_way
+    FROM instants JOIN trips ON pickup_datetime <= instant AND instant < dropoff_datetime
+    GROUP BY 1)
+SELECT full_date, trips_started, under_way AS peak_trips, instant AS peak_at
+FROM days JOIN levels ON CAST(instant AS DATE) = full_date
+QUALIFY row_number() OVER (PARTITION BY full_date ORDER BY under_way DESC, instant) = 1"""
+
 PAYMENT_SHARE = f"""
 SELECT payment_name, is_electronic, count(*) AS total_trips, {_SHARE} AS percentage,
        {_REVENUE} AS total_revenue, {_AVG_FARE}

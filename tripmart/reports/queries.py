@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tripmart.reports import (
     estimates,
     export,
+    fleet,
     geography,
     management,
     revenue,
@@ -162,6 +163,11 @@ def zone_flow_balance(spark: SparkSession, data_dir: str) -> DataFrame:
     return geography.zone_flow_balance(Dataset(spark, data_dir).star())
 
 
+def peak_concurrent_trips(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each day, the largest number of trips under way at the same moment."""
+    return fleet.peak_concurrent_trips(Dataset(spark, data_dir).star())
+
+
 def payment_share(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each payment method's share of the trips."""
     return segments.payment_share(Dataset(spark, data_dir).star())

@@ -352,3 +352,17 @@ MONTHLY_SKETCHES = TableSpec(
         Field("route_sketch", "binary", "HyperLogLog sketch of the pairs of zones"),
     ),
 )
+
+TABLES = (
+    FACT_TRIPS,
+    *DIMENSIONS,
+    LOCATION_REGISTRY,
+    LOAD_RUNS,
+    STAGING,
+    QUARANTINE,
+    DAILY_SUMMARY,
+    ZONE_DEMAND,
+    BOROUGH_REVENUE,
+    FILE_QUALITY,
+    MONTHLY_SKETCHES,
+)

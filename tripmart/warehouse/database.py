@@ -12,7 +12,7 @@ from tripmart.functions.expressions import identifier, literal
 from tripmart.operators.cleaning import with_pickup_month
 from tripmart.operators.months import clustered_by_month
 from tripmart.operators.star import Star
-from tripmart.schemas import DIM_LOCATION, FACT_TRIPS, TableSpec
+from tripmart.schemas import DIM_LOCATION, FACT_TRIPS, TABLES, TableSpec
 from tripmart.session import scratch_folder
 from tripmart.warehouse.tables import MonthlyTable, Table
 
@@ -78,3 +78,9 @@ class Warehouse:
     def import_fact(self, fact: DataFrame) -> None:
         """Take over fact rows from elsewhere as they are. Columns that they lack become null."""
         self.fact.replace_months(clustered_by_month(with_pickup_month(fact), "pickup_month"))
+
+    def retired_folders(self) -> list[str]:
+        """Folders that no table reads any more. They can be deleted while no job is running."""
+        used = self.folder.names()
+        tables = (self.table(spec) for spec in TABLES if spec.name in used)
+        return [folder for table in tables for folder in table.retired_folders()]
