@@ -47,7 +47,7 @@ def typical_data(data_root) -> str:
 @pytest.fixture(scope="session")
 def hostile_data_dir(data_root, tmp_path_factory) -> str:
     """A small dataset full of extreme values."""
-    return hostile_data.write_hostile(data_root / "sf0.001", tmp_path_factory.mktemp("hostile data"))
+    return hostile_data.write_hostile(data_root / "sf0.001", tmp_path_factory.mktemp("odd data"))
 
 
 @pytest.fixture(scope="session")

@@ -39,12 +39,16 @@ _TIME_TEXTS = [
     *("2018-03-01 10:00:60", "2018-3-1 10:00:00", "2018-03-01 10:00:00\n", "2018-03-01"),
     *("2018-03-01 10:00:00.5", "2018-03-01T10:00:00Z", "0000-01-01 00:00:00"),
 ]
-_DATE_KEYS = [0, -150, 20230229, 20240229, 20241301, 20240500, 20171231, 20301231, 15821010, 2024011]
+_DATE_KEYS = [
+    *(0, -150, 2024011, 20230229, 20241301, 20240500),
+    *(15821010, 20171231, 20240229, 20301231),
+]
 _SECONDS = [-60, 0, 30, 30.000001, 90, 150, 86369.999999, 86370, 86400 * 400]
 _ZONE_LINES = [
-    *('7,a,b,c', '"7","","",""', "007,,,", '8,"a""",""""," "', '9,a"b,c,d', '9,"a"b,c,d', " 9,a,b,c"),
-    *("-9,a,b,c", "1234567890123456789,a,b,c", "123456789012345678,a,b,c", "٣,a,b,c", " ", ",,,"),
-    *("9,a,b,c\r", '9,a\\,"b\\",c', "9,a,b,c,", '10,"' + 'x""' * 30000 + '",b,c', '11,"' + "x" * 90000),
+    *("7,a,b,c", '"7","","",""', "007,,,", '8,"a""",""""," "', '9,a"b,c,d', '9,"a"b,c,d'),
+    *(" 9,a,b,c", "-9,a,b,c", "1234567890123456789,a,b,c", "123456789012345678,a,b,c", "٣,a,b,c"),
+    *(" ", ",,,", "9,a,b,c\r", '9,a\\,"b\\",c', "9,a,b,c,"),
+    *('10,"' + 'x""' * 30000 + '",b,c', '11,"' + "x" * 90000),
 ]
 
 
@@ -86,8 +90,9 @@ def _spoil_records(rows, schema, chance):
     # Trips in the hours that daylight saving skips and repeats, and a month of nothing valid.
     sound = rows[0] | {"trip_distance": 1.0, "fare_amount": 5.0}
     extra = [sound | {"source_month": 202310, "lpep_pickup_datetime": None}]
-    for pickup in (datetime(2025, 3, 9, 1, 50), datetime(2025, 3, 9, 2, 30), datetime(2024, 11, 3, 1, 30)):
-        times = {"lpep_pickup_datetime": pickup, "lpep_dropoff_datetime": pickup + timedelta(minutes=80)}
+    for pickup in map(datetime.fromisoformat, ("20250309T0150", "20250309T0230", "20241103T0130")):
+        dropoff = pickup + timedelta(minutes=80)
+        times = {"lpep_pickup_datetime": pickup, "lpep_dropoff_datetime": dropoff}
         extra.append(sound | times | {"source_month": pickup.year * 100 + pickup.month})
 
     # Sets of equal records, with fewer, as many and more reversals than originals.
@@ -105,7 +110,8 @@ def _spoil_legacy(rows, schema, chance):
     _swap_values(rows, [field for field in schema if field.name not in fixed], chance, 0.1)
     odd_times = [{name: text, "source_month": 201803} for name in times for text in _TIME_TEXTS]
     # One month also arrives in the current layout.
-    odd_times.append(dict(zip(times, ("2025-05-02 10:00:00", "2025-05-02T10:20:00")), source_month=202505))
+    in_may = dict(zip(times, ("2025-05-02 10:00:00", "2025-05-02T10:20:00")))
+    odd_times.append(in_may | {"source_month": 202505})
     sound = rows[0] | {"trip_distance": 1.0, "fare_amount": 5.0}
     rows += [sound | change | {"source_row": -n} for n, change in enumerate(odd_times, start=1)]
 
@@ -113,7 +119,8 @@ def _spoil_legacy(rows, schema, chance):
 def _spoil_facts(rows, schema, chance):
     trips = list({row["trip_id"]: row for row in rows}.values())
     originals = [dict(row) for row in trips]
-    _swap_values(trips, [f for f in schema if f.name not in ("trip_id", "pickup_date_key")], chance, 0.04)
+    swapped = [field for field in schema if field.name not in ("trip_id", "pickup_date_key")]
+    _swap_values(trips, swapped, chance, 0.04)
     for row, original in zip(trips, originals):
         row.update({name: original[name] for name in schema.names[:13] if row[name] is None})
     for row in chance.sample(trips, 60):

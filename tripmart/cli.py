@@ -40,7 +40,7 @@ from tripmart.streaming.source import landing_stream
 from tripmart.warehouse import Warehouse
 
 _REPORT_MODULES = (
-    *(management, trends, geography, segments, revenue, fleet, estimates, views, warehouse_checks),
+    *(management, trends, geography, segments, revenue, fleet, estimates, warehouse_checks),
     *(centrality, travel_times, catchments, quotes, demand, zone_types, anomalies),
 )
 
@@ -55,7 +55,7 @@ REPORTS: dict[str, Callable[[Star], DataFrame]] = {
     for module in _REPORT_MODULES
     for name, function in inspect.getmembers(module, inspect.isfunction)
     if not name.startswith("_") and _needs_only_a_star(function)
-}
+} | {name: getattr(views, name) for name in views.VIEWS}
 
 
 def bootstrap(warehouse: Warehouse, args: Namespace) -> DataFrame:
@@ -199,8 +199,8 @@ _OPTIONS = {
         "default": "fact_trips",
         "choices": ("fact_trips", "zone_demand", "borough_revenue", "file_quality"),
     },
-    "--every": {"help": "keep running at this interval, such as '5 minutes'; default: catch up once"},
-    "--days": {"required": True, "nargs": 2, "type": date.fromisoformat, "metavar": ("FIRST", "LAST")},
+    "--every": {"help": "keep running at this interval, such as '5 minutes'; default: run once"},
+    "--days": {"required": True, "nargs": 2, "type": date.fromisoformat, "metavar": "YYYY-MM-DD"},
     "--yes": {"required": True, "action": "store_true", "help": "confirm the reset"},
     "name": {"choices": sorted(REPORTS), "metavar": "NAME", "help": "one of %(choices)s"},
     "--output": {"help": "new folder for the whole result"},
@@ -234,7 +234,7 @@ def build_parser() -> ArgumentParser:
     """The parser of all commands and their options."""
     parser = ArgumentParser(prog="tripmart", description=__doc__)
     parser.add_argument("--warehouse", required=True, help="folder of the warehouse")
-    parser.add_argument("--database", help="its name in the catalog; default: derived from the folder")
+    parser.add_argument("--database", help="its name in the catalog; default: from the folder")
     parser.add_argument("--show", type=int, default=200, metavar="ROWS", help="most rows to print")
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
     for command, options in _COMMANDS.items():

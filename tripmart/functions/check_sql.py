@@ -23,13 +23,13 @@ def money(amount: str) -> str:
 
 
 def judged(records: str) -> str:
-    """Records with their ``minutes``, the ``reason`` to reject them and, if valid, their ``fare``."""
+    """Records with their ``minutes``, and a ``reason`` to reject them or else their ``fare``."""
     return f"""(
     SELECT *, {money("CASE WHEN reason IS NULL THEN fare_amount END")} AS fare
     FROM (
         SELECT *,
-               round_even((epoch_us(lpep_dropoff_datetime) - epoch_us(lpep_pickup_datetime)) / 6e7, 0)
-                   AS minutes,
+               epoch_us(lpep_dropoff_datetime) - epoch_us(lpep_pickup_datetime) AS microseconds,
+               round_even(microseconds / 6e7, 0) AS minutes,
                CASE WHEN lpep_pickup_datetime IS NULL THEN 'no_pickup'
                     WHEN year(lpep_pickup_datetime) * 100 + month(lpep_pickup_datetime)
                          <> source_month THEN 'wrong_month'

@@ -44,13 +44,14 @@ def hour_of_key(key: str) -> str:
 
 def date_of_key(key: str) -> str:
     """The day that an eight-digit date key names; null if there is no such day."""
-    text = f"concat_ws('-', string({key} div 10000), string({key} div 100 % 100), string({key} % 100))"
+    parts = (f"string({key} div 10000)", f"string({key} div 100 % 100)", f"string({key} % 100)")
+    text = f"concat_ws('-', {', '.join(parts)})"
     return f"if({key} BETWEEN 10000101 AND 99991231, try_cast({text} AS DATE), NULL)"
 
 
 def minutes_between(start: str, end: str) -> str:
-    """Wall-clock minutes from ``start`` to ``end`` as a double, rounded half to even."""
-    return f"rint(double(CAST({end} - {start} AS DECIMAL(18, 6))) / 60)"
+    """Wall-clock minutes from ``start`` to ``end``, rounded half to even."""
+    return f"int(rint(double(CAST({end} - {start} AS DECIMAL(18, 6))) / 60))"
 
 
 def parsed_timestamp(text: str) -> str:

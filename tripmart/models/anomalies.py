@@ -34,92 +34,109 @@ _METER_FACTORS = (
 
 
 class _Reading(NamedTuple):
+    """A metered value, its usual value, and the reasons given when it is far above or below."""
+
     column: str
     usual: str
-    peers: str
     too_high: str
     too_low: str
+    # Trips with the same number here, from 0 to _PEER_GROUPS - 1, share a learned spread.
+    peers: str = "0"
+
+    @property
+    def deviation(self) -> str:
+        return f"ln(greatest(double({self.column}), 0.01D) / greatest({self.usual}, 0.01D))"
 
 
-# In order of precedence, since a wrong distance makes duration and fare look wrong too. Trips that
-# agree in ``peers`` share a spread: rare routes and negotiated fares are known less precisely.
+_PEER_GROUPS = 7
+
+# In order of precedence, since a wrong distance makes duration and fare look wrong too. Rare routes
+# and negotiated fares are known less precisely than others, hence the peer groups.
 _READINGS = (
-    _Reading("trip_distance_miles", "usual_miles", "int(route_known)", "distance_too_long", "distance_too_short"),
-    _Reading("trip_duration_minutes", "usual_minutes", "0", "meter_left_running", "too_fast"),
-    _Reading("fare_amount", "usual_fare", "if(rate_code_key BETWEEN 1 AND 6, rate_code_key, -1)", "overcharge", "undercharge"),
+    _Reading(
+        "trip_distance_miles",
+        "usual_miles",
+        "distance_too_long",
+        "distance_too_short",
+        peers="int(route_miles IS NULL)",
+    ),
+    _Reading("trip_duration_minutes", "usual_minutes", "meter_left_running", "too_fast"),
+    _Reading(
+        "fare_amount",
+        "usual_fare",
+        "overcharge",
+        "undercharge",
+        peers="if(rate_code_key BETWEEN 1 AND 6, rate_code_key, 0)",
+    ),
 )
 
 
 def unusual_trips(star: Star, threshold: float = 6.0) -> DataFrame:
     """The trips with a reading more than ``threshold`` robust standard deviations from normal.
 
-    Distance is held against the route's median, or the city's if the route is rare. Duration is
-    held against what that distance takes from that zone at that hour, and the fare against what it
-    costs under that tariff at that hour. Ratios are compared, so long and short trips are judged
-    alike. Each trip comes with the usual values, a ``reason`` and its highest ``score``.
+    Distance is held against the route's median; rare routes share one. Duration is held against
+    what that distance takes from that zone at that hour, and the fare against what it costs under
+    that tariff at that hour. Ratios are compared, so long and short trips are judged alike.
+    Each trip comes with the usual values, a ``reason`` and its highest ``score``.
     """
     trips = _with_usual_values(star.fact)
     spreads = _spreads(trips)
-    scores = {
-        f"{reading.usual}_score": f"{_log_ratio(reading)} / {spreads[reading]}" for reading in _READINGS
-    }
+    scores = ", ".join(f"{reading.deviation} / {spreads[reading]}" for reading in _READINGS)
+    scored = derive(trips, scores=f"array({scores})")
+    flagged = derive(scored, score="array_max(transform(scores, score -> abs(score)))")
     reasons = " ".join(
-        f"WHEN {score} > {threshold} THEN '{reading.too_high}' "
-        f"WHEN {score} < -{threshold} THEN '{reading.too_low}'"
-        for score, reading in zip(scores, _READINGS)
+        f"WHEN scores[{number}] > {threshold} THEN '{reading.too_high}' "
+        f"WHEN scores[{number}] < {-threshold} THEN '{reading.too_low}'"
+        for number, reading in enumerate(_READINGS)
     )
-    judged = derive(trips, **scores).select(
+    return flagged.where(flagged.score > threshold).select(
         "trip_id",
         *BOOKING_COLUMNS,
+        *(reading.column for reading in _READINGS),
         *named(
-            **{reading.column: f"double({reading.column})" for reading in _READINGS},
             **{reading.usual: f"round({reading.usual}, 2)" for reading in _READINGS},
             reason=f"CASE {reasons} END",
-            score=f"round(greatest({', '.join(f'abs({score})' for score in scores)}), 1)",
+            score="round(score, 1)",
         ),
     )
-    return judged.where("reason IS NOT NULL")
 
 
 def _with_usual_values(fact: DataFrame) -> DataFrame:
     columns = [reading.column for reading in _READINGS]
     trips = checkpoint(with_distance_features(booked_trips(fact, *columns)))
-    routes, city, durations, fares = in_parallel(
+    measured, durations, fares = in_parallel(
         fact.sparkSession,
         [
-            lambda: _route_lengths(trips),
-            lambda: lower_medians(trips, [], "distance_band").selectExpr("exp(median / 4)").first(),
+            lambda: _with_usual_miles(trips),
             lambda: fit_duration(trips),
             lambda: FactorModel.fit(trips, "fare_amount", _METER_FACTORS, trend="log_miles"),
         ],
     )
-    measured = derive(
-        trips.join(routes, list(ROUTE), "left"),
-        route_known="route_miles IS NOT NULL",
-        usual_miles=f"coalesce(route_miles, {literal(city[0] if city else None)})",
-    )
     return fares.predict(durations.predict(measured, "usual_minutes"), "usual_fare")
 
 
-def _route_lengths(trips: DataFrame) -> DataFrame:
+def _with_usual_miles(trips: DataFrame) -> DataFrame:
     medians = lower_medians(trips.where("lower_zone > 0"), ROUTE, "trip_distance_miles")
     common = medians.where(f"observations >= {MIN_ROUTE_TRIPS}")
-    return lookup_table(common.selectExpr(*ROUTE, "double(median) AS route_miles"))
+    routes = lookup_table(common.selectExpr(*ROUTE, "double(median) AS route_miles"))
+    matched = trips.join(routes, list(ROUTE), "left")
 
-
-def _log_ratio(reading: _Reading) -> str:
-    return f"ln(greatest(double({reading.column}), 0.01D) / greatest({reading.usual}, 0.01D))"
+    rare = matched.where("route_miles IS NULL").selectExpr("rint(100 * log_miles) AS percents")
+    fallback = lower_medians(rare, [], "percents").selectExpr("exp(max(median) / 100)").first()[0]
+    return derive(matched, usual_miles=f"coalesce(route_miles, {literal(fallback)})")
 
 
 def _spreads(trips: DataFrame) -> dict[_Reading, str]:
     """For each reading, a formula for how far a trip's peers typically stray from the usual."""
     stacked = ", ".join(
-        f"{number}, {reading.peers}, rint(100 * abs({_log_ratio(reading)})) / 100"
+        f"{number}, {reading.peers}, rint(100 * abs({reading.deviation})) / 100"
         for number, reading in enumerate(_READINGS)
     )
-    deviations = trips.selectExpr(f"stack({len(_READINGS)}, {stacked}) AS (reading, peers, deviation)")
-    formulas = dict.fromkeys(_READINGS, literal(_MIN_SPREAD))
-    for row in lower_medians(deviations, ["reading", "peers"], "deviation").collect():
-        reading, spread = _READINGS[row.reading], max(_MAD_TO_SIGMA * row.median, _MIN_SPREAD)
-        formulas[reading] = f"if({reading.peers} = {row.peers}, {literal(spread)}, {formulas[reading]})"
-    return formulas
+    sizes = trips.selectExpr(f"stack({len(_READINGS)}, {stacked}) AS (reading, peers, size)")
+    spreads = [[_MIN_SPREAD] * _PEER_GROUPS for _ in _READINGS]
+    for row in lower_medians(sizes, ["reading", "peers"], "size").collect():
+        spreads[row.reading][row.peers] = max(_MAD_TO_SIGMA * row.median, _MIN_SPREAD)
+    return {
+        reading: f"array({', '.join(map(literal, by_peers))})[{reading.peers}]"
+        for reading, by_peers in zip(_READINGS, spreads)
+    }

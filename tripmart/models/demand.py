@@ -30,7 +30,8 @@ def forecast_zone_demand(
     warrants. ``actual_trips`` is what the fact table holds for the day, for comparison.
     """
     last_day = first_day + timedelta(days=days - 1)
-    history = _daily_pickups(star.fact, first_day - timedelta(weeks=HISTORY_WEEKS), first_day - timedelta(days=1))
+    history_start = first_day - timedelta(weeks=HISTORY_WEEKS)
+    history = _daily_pickups(star.fact, history_start, first_day - timedelta(days=1))
     is_recent = f"full_date >= {literal(first_day - timedelta(weeks=RECENT_WEEKS))}"
     weekdays = history.groupBy("location_key", *named(weekday="weekday(full_date)")).agg(
         *named(past="sum(trips)", recent=f"sum(if({is_recent}, trips, 0))")
@@ -79,5 +80,5 @@ def _weekday_rates(counts: DataFrame) -> DataFrame:
 
 
 def _refined(count: str, expected: str) -> str:
-    """The mean of a Poisson rate after seeing ``count``, under a gamma prior around ``expected``."""
+    """The mean of a Poisson rate given ``count``, under a gamma prior around ``expected``."""
     return f"(({expected}) * ({count} + {_PRIOR_TRIPS}) / ({expected} + {_PRIOR_TRIPS}))"

@@ -60,7 +60,8 @@ class FactorModel:
 
     def predict(self, trips: DataFrame, column: str) -> DataFrame:
         """Add the prediction, which is always finite and above 0, as ``column``."""
-        return derive(self._with_log(trips), **{column: "exp(greatest(-50, least(_log, 50)))"}).drop("_log")
+        bounded = "exp(greatest(-50, least(_log, 50)))"
+        return derive(self._with_log(trips), **{column: bounded}).drop("_log")
 
     def _with_log(self, rows: DataFrame) -> DataFrame:
         rows = derive(rows, _log=self.base)
@@ -73,8 +74,8 @@ class FactorModel:
 def _straight_line(cells: DataFrame) -> tuple[float, float]:
     """Intercept and slope of the weighted least-squares line through the cells."""
     terms = ("position", "observed", "position * position", "position * observed")
-    means = cells.selectExpr(*(f"coalesce(sum(weight * {term}) / sum(weight), 0)" for term in terms))
-    x, y, xx, xy = means.first()
+    means = (f"coalesce(sum(weight * {term}) / sum(weight), 0)" for term in terms)
+    x, y, xx, xy = cells.selectExpr(*means).first()
     spread = xx - x * x
     slope = (xy - x * y) / spread if spread > 1e-6 else 0.0
     return y - slope * x, slope

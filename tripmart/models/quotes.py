@@ -59,15 +59,19 @@ def fit_duration(trips: DataFrame) -> FactorModel:
 
 def predict_trip_duration(star: Star, first_day: int = FIRST_PREDICTED_DAY) -> DataFrame:
     """Learn from the trips before ``first_day`` (yyyyMMdd) and predict the minutes of the rest."""
-    trips = with_distance_features(booked_trips(star.fact, "trip_distance_miles", "trip_duration_minutes"))
+    booked = booked_trips(star.fact, "trip_distance_miles", "trip_duration_minutes")
+    trips = with_distance_features(booked)
     model = fit_duration(trips.where(f"pickup_date_key < {first_day}"))
     predicted = model.predict(trips.where(f"pickup_date_key >= {first_day}"), "predicted_minutes")
-    return predicted.selectExpr("trip_id", "trip_duration_minutes AS actual_minutes", "predicted_minutes")
+    return predicted.selectExpr(
+        "trip_id", "trip_duration_minutes AS actual_minutes", "predicted_minutes"
+    )
 
 
 def predict_fare(star: Star, first_day: int = FIRST_PREDICTED_DAY) -> DataFrame:
     """Learn from the trips before ``first_day`` and quote the rest by route, tariff and hour."""
     trips = booked_trips(star.fact, "fare_amount")
-    model = FactorModel.fit(trips.where(f"pickup_date_key < {first_day}"), "fare_amount", FARE_FACTORS)
+    earlier = trips.where(f"pickup_date_key < {first_day}")
+    model = FactorModel.fit(earlier, "fare_amount", FARE_FACTORS)
     predicted = model.predict(trips.where(f"pickup_date_key >= {first_day}"), "predicted_fare")
     return predicted.selectExpr("trip_id", "double(fare_amount) AS actual_fare", "predicted_fare")

@@ -28,7 +28,7 @@ def cluster_zone_profiles(star: Star, clusters: int = 4, min_trips: int = 50) ->
         while len(centres) < clusters and (seed := _next_seed(zones, centres)):
             centres.append(seed)
         means = _cluster_means(_assigned(zones, centres))
-        if len(means) == len(centres) and all(math.dist(*pair) < 1e-12 for pair in zip(means, centres)):
+        if len(means) == len(centres) and sum(map(math.dist, means, centres)) < 1e-12:
             return _assigned(zones, centres).drop("profile")
         centres = means
 
@@ -55,7 +55,8 @@ def _assigned(zones: DataFrame, centres: list[Profile]) -> DataFrame:
     points = ", ".join(f"array({', '.join(map(literal, centre))})" for centre in centres)
     distances = f"""transform(
         CAST(array({points}) AS ARRAY<ARRAY<DOUBLE>>),
-        centre -> sqrt(aggregate(zip_with(profile, centre, (a, b) -> a - b), 0D, (s, d) -> s + d * d)))"""
+        centre -> sqrt(aggregate(zip_with(profile, centre, (a, b) -> a - b),
+                                 0D, (total, gap) -> total + gap * gap)))"""
     return derive(
         derive(zones, distances=distances),
         cluster_id="int(array_position(distances, array_min(distances)) - 1)",
@@ -65,11 +66,13 @@ def _assigned(zones: DataFrame, centres: list[Profile]) -> DataFrame:
 
 def _next_seed(zones: DataFrame, centres: list[Profile]) -> Profile | None:
     """The profile that the centres fit worst, favouring busy zones, whose shares are not noise."""
-    misfit = derive(_assigned(zones, centres), misfit="coalesce(centre_distance, 1) * ln(1 + trips)")
-    worst = misfit.where("misfit > 0").orderBy(misfit.misfit.desc(), "pickup_location_key").first()
+    assigned = _assigned(zones, centres)
+    rated = derive(assigned, misfit="coalesce(centre_distance, 1) * ln(1 + trips)")
+    worst = rated.where("misfit > 0").orderBy(rated.misfit.desc(), "pickup_location_key").first()
     return worst.profile if worst else None
 
 
 def _cluster_means(assigned: DataFrame) -> list[Profile]:
     mean = f"array({', '.join(f'avg(profile[{hour}])' for hour in _HOURS)})"
-    return [row.mean for row in sorted(assigned.groupBy("cluster_id").agg(*named(mean=mean)).collect())]
+    means = assigned.groupBy("cluster_id").agg(*named(mean=mean))
+    return [row.mean for row in sorted(means.collect())]

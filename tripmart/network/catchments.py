@@ -14,7 +14,8 @@ def zone_catchments(star: Star) -> DataFrame:
     """Each zone's main destination, and the lowest key and size of its catchment."""
     routes = route_counts(star.fact).where("origin <> destination")
     choices = routes.selectExpr(
-        "stack(2, origin, destination, trips, destination, NULL, 0L) AS (location_key, choice, trips)"
+        """stack(2, origin, destination, trips, destination, NULL, 0L)
+           AS (location_key, choice, trips)"""
     )
     links = checkpoint(
         choices.groupBy("location_key").agg(
@@ -36,7 +37,9 @@ def _loop_reached(links: DataFrame) -> DataFrame:
     lowest key on the way. Each pass doubles that number, so long chains need few passes.
     """
     walks = links.selectExpr(
-        "location_key", "coalesce(main_destination, location_key) AS ahead", "location_key AS lowest"
+        "location_key",
+        "coalesce(main_destination, location_key) AS ahead",
+        "location_key AS lowest",
     )
     ends = None
     while True:
@@ -50,4 +53,6 @@ def _loop_reached(links: DataFrame) -> DataFrame:
         if state.ends == ends and not state.lowered:
             return doubled.select("location_key", "loop")
         ends = state.ends
-        walks = doubled.selectExpr("location_key", "further AS ahead", "least(lowest, loop) AS lowest")
+        walks = doubled.selectExpr(
+            "location_key", "further AS ahead", "least(lowest, loop) AS lowest"
+        )

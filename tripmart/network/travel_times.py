@@ -38,7 +38,10 @@ def zone_travel_times(star: Star, min_trips: int = 5) -> DataFrame:
         "from_key AS to_key", "true AS improved", "to_key AS next_key", f"{cost} AS extra_cost"
     )
     staying = legs.select("to_key").distinct().selectExpr(
-        "to_key", "explode(array(true, false)) AS improved", "to_key AS next_key", "0L AS extra_cost"
+        "to_key",
+        "explode(array(true, false)) AS improved",
+        "to_key AS next_key",
+        "0L AS extra_cost",
     )
     moves = lookup_table(onward.unionByName(staying))
 

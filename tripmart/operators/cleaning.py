@@ -21,21 +21,19 @@ from tripmart.schemas import CHARGES, DROPOFF, FACT_TRIPS, NARROW_FACT_COLUMNS,
 
 Transform = Callable[[DataFrame], DataFrame]
 
-# Amounts from here on would not fit decimal(10,2). A trip lasts less than a day.
+# Amounts from here on would not fit decimal(10,2).
 AMOUNT_LIMIT = 99_999_999
-MAX_MINUTES = 24 * 60 - 1
-
-_MINUTES = minutes_between(PICKUP, DROPOFF)
 
 # What a valid record satisfies, under the reason given when it does not, in order of precedence.
-# Null fails every rule. So does NaN, which Spark sorts above the limit.
+# Null fails every rule. So does NaN, which Spark sorts above the limit. The bounds on the duration
+# are those within which the rounded minutes are 1 to 1439.
 RULES = {
     "no_pickup": f"{PICKUP} IS NOT NULL",
     "wrong_month": f"{month_key(PICKUP)} = source_month",
     "bad_distance": f"trip_distance > 0 AND trip_distance < {AMOUNT_LIMIT}",
     "bad_fare": f"fare_amount > 0 AND fare_amount < {AMOUNT_LIMIT}",
-    "too_short": f"{_MINUTES} >= 1",
-    "too_long": f"{_MINUTES} <= {MAX_MINUTES}",
+    "too_short": f"{DROPOFF} - {PICKUP} > INTERVAL '00:00:30' HOUR TO SECOND",
+    "too_long": f"{DROPOFF} - {PICKUP} < INTERVAL '23:59:30' HOUR TO SECOND",
 }
 IS_VALID = " AND ".join(RULES.values())
 
@@ -62,7 +60,7 @@ def assign_trip_id(records: DataFrame) -> DataFrame:
     The id is unique without coordination, and a retried task or a replayed file gives the same
     one again. Records that are equal in every trip column still become separate trips.
     """
-    return derive(records, trip_id="concat_ws(':', layout, source_file, string(source_row))")
+    return derive(records, trip_id="concat(layout, ':', source_file, ':', string(source_row))")
 
 
 def map_code_keys(records: DataFrame) -> DataFrame:
@@ -100,7 +98,7 @@ def derive_time_keys(records: DataFrame) -> DataFrame:
         dropoff_date_key=date_key(DROPOFF),
         pickup_time_key=time_key(PICKUP),
         dropoff_time_key=time_key(DROPOFF),
-        trip_duration_minutes=f"int({_MINUTES})",
+        trip_duration_minutes=minutes_between(PICKUP, DROPOFF),
     )
 
 
@@ -121,11 +119,11 @@ def settle_measures(records: DataFrame) -> DataFrame:
 
 _STEPS = (
     filter_valid_trips,
-    assign_trip_id,
+    settle_measures,
+    derive_time_keys,
     map_code_keys,
     map_location_keys,
-    derive_time_keys,
-    settle_measures,
+    assign_trip_id,
 )
 
 

@@ -27,8 +27,9 @@ def with_ordinal(
     offsets = (
         blocked.groupBy(block).count().select(*block, F.sum("count").over(earlier).alias("_offset"))
     )
+    within_block = F.row_number().over(Window.partitionBy(block).orderBy(position))
     return (
-        blocked.withColumn("ordinal", F.row_number().over(Window.partitionBy(block).orderBy(position)))
+        blocked.withColumn("ordinal", within_block)
         .join(offsets, block)
         .withColumn("ordinal", F.expr("coalesce(_offset, 0) + ordinal"))
         .drop("_block", "_offset")

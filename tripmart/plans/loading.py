@@ -21,7 +21,7 @@ from tripmart.plans.dimensions import bootstrap, infer_locations
 from tripmart.plans.run_log import SUCCESS, LoggedAttempt, last_states
 from tripmart.plans.staging import stage_trips, staged_counts
 from tripmart.schemas import STAGING
-from tripmart.session import in_parallel
+from tripmart.session import compiled_wide_rows, in_parallel
 from tripmart.sources.archive import newest_stamps, select_copies, write_archive
 from tripmart.sources.records import conform_all, select_months
 from tripmart.warehouse import Warehouse
@@ -58,7 +58,8 @@ def write_fact(
     expected = {month: stock[month].valid_rows for month in months}
     if expected:
         rows = in_months(fact, "pickup_month", expected)
-        warehouse.fact.replace_months(rows, months=expected, expected=expected)
+        with compiled_wide_rows(fact.sparkSession):
+            warehouse.fact.replace_months(rows, months=expected, expected=expected)
 
 
 def load_months(
@@ -100,7 +101,7 @@ def load_months(
 
     columns = {
         "source_month": "int",
-        **dict.fromkeys(("raw_rows", "staged_rows", "archived_rows", "valid_rows"), "bigint"),
+        **_counts("raw_rows", "staged_rows", "archived_rows", "valid_rows"),
         "status": "string",
         "loaded_rows": "bigint",
     }
@@ -147,7 +148,7 @@ def backfill(
         status = "failed" if month in failed else "skipped" if month in usable else "missing"
         return status, raw_rows, 0
 
-    columns = {"source_month": "int", "status": "string", "raw_rows": "bigint", "loaded_rows": "bigint"}
+    columns = {"source_month": "int", "status": "string"} | _counts("raw_rows", "loaded_rows")
     summary = inline_table(warehouse.spark, columns, [(m, *outcome(m)) for m in months])
     return _with_stored_figures(warehouse, summary, months, rows="fact_rows")
 
@@ -170,7 +171,8 @@ def retry_failed(warehouse: Warehouse, deliveries: Sequence[DataFrame]) -> DataF
     def action(month: int) -> str:
         return "reloaded" if month in stock else "missing" if month in unfinished else "kept"
 
-    columns = {"source_month": "int", "last_state": "string", "action": "string", "rows_before": "bigint"}
+    columns = {"source_month": "int", "last_state": "string", "action": "string"}
+    columns |= _counts("rows_before")
     rows = [(month, state, action(month), before.get(month, 0)) for month, state in states.items()]
     summary = inline_table(warehouse.spark, columns, rows)
     return _with_stored_figures(warehouse, summary, states, rows="rows_after", fare="fare_after")
@@ -215,6 +217,10 @@ def _load(
     write_fact(warehouse, fact, stock, months)
 
 
+def _counts(*names: str) -> dict[str, str]:
+    return dict.fromkeys(names, "bigint")
+
+
 def _readable(stock: dict[int, MonthStock]) -> dict[int, MonthStock]:
     if unreadable := [month for month, counts in stock.items() if counts.unreadable_rows]:
         raise InvalidInputError(f"unreadable timestamps in months {unreadable}")
@@ -232,7 +238,7 @@ def _archive_if_possible(warehouse: Warehouse, deliveries: Sequence[DataFrame])
 def _with_stored_figures(
     warehouse: Warehouse, summary: DataFrame, months: Iterable[int], rows: str, fare: str = ""
 ) -> DataFrame:
-    """Add each month's stored ``rows``, and its ``fare`` if named, to a summary led by the month."""
+    """Add the stored ``rows``, and the ``fare`` if named, to a summary that starts with a month."""
     month = summary.columns[0]
     figures = {rows: "count(*)", fare: _FARE} if fare else {rows: "count(*)"}
     stored = warehouse.fact.read(months).groupBy(*named(**{month: "pickup_month"}))

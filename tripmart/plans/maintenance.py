@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterable
+from functools import partial
 
 from pyspark.sql import DataFrame
 
@@ -15,6 +16,7 @@ from tripmart.operators.months import clustered_by_month, monthly_counts, monthl
 from tripmart.plans.staging import staged_counts
 from tripmart.quality.warehouse_checks import fact_coverage
 from tripmart.schemas import DIM_LOCATION, FACT_TRIPS, QUARANTINE, STAGING
+from tripmart.session import in_parallel
 from tripmart.warehouse import Warehouse
 
 _AUDIT_COLUMNS = {
@@ -66,11 +68,14 @@ def remove_replayed_trips(warehouse: Warehouse) -> DataFrame:
     if any(month.scattered for month in before.values()):
         raise VerificationError("rows of different months share a trip_id, so they are not copies")
 
-    if affected := {month: row.trips for month, row in before.items() if row.rows > row.trips}:
-        unique = fact.read(affected).dropDuplicates(["trip_id"])
-        fact.replace_months(clustered_by_month(unique, fact.column), expected=affected)
-        if fact.read(affected).selectExpr("count(*) - count(DISTINCT trip_id)").first()[0]:
-            raise VerificationError("trip_id is still not unique after the repair")
+    def rewrite(month: int) -> None:
+        fact.replace_months(fact.read([month]).distinct(), expected={month: before[month].trips})
+
+    # One job per month: its shuffle then mixes no months, and its files come out full-sized.
+    affected = [month for month, row in before.items() if row.rows > row.trips]
+    in_parallel(warehouse.spark, [partial(rewrite, month) for month in affected])
+    if fact.read(affected).selectExpr("count(*) - count(DISTINCT trip_id)").first()[0]:
+        raise VerificationError("trip_id is still not unique after the repair")
 
     columns = {"pickup_month": "int", "rows_before": "bigint", "fare_removed": "double"}
     rows = [(month, row.rows, row.surplus_fare) for month, row in before.items()]
@@ -95,7 +100,7 @@ def purge_staging(warehouse: Warehouse, months: Iterable[int] | None = None) ->
     warehouse.table(STAGING).drop_months(before)
     if left := staged_counts(warehouse, before):
         raise VerificationError(f"staging still holds {left} records")
-    rows = [(f"staging_{month}", "dropped", before[month], 0, None, None) for month in sorted(before)]
+    rows = [(f"staging_{m}", "dropped", before[m], 0, None, None) for m in sorted(before)]
     return inline_table(warehouse.spark, _AUDIT_COLUMNS, rows)
 
 

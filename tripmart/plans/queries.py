@@ -33,7 +33,11 @@ def monthly_load(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def backfill_months(
-    spark: SparkSession, data_dir: str, first: int = 201801, last: int = 202512, dry_run: bool = False
+    spark: SparkSession,
+    data_dir: str,
+    first: int = 201801,
+    last: int = 202512,
+    dry_run: bool = False,
 ) -> DataFrame:
     """Catch up a range of months from the landed files of both layouts."""
     data = Dataset(spark, data_dir)
@@ -127,7 +131,8 @@ def infer_locations(spark: SparkSession, data_dir: str) -> DataFrame:
     data = Dataset(spark, data_dir)
     warehouse = _working_copy(data, fact=False)
     dimensions.infer_locations(warehouse, cleaning.build_fact(data.records()))
-    members = warehouse.locations.read().select("location_key", "zone_name", "borough", "is_airport")
+    stored = warehouse.locations.read()
+    members = stored.select("location_key", "zone_name", "borough", "is_airport")
     return flag_new(members, dim_location(data.zones()), ["location_key"], "inferred")
 
 

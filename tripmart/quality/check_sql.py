@@ -49,7 +49,10 @@ CONSTRAINT_VIOLATIONS = "\nUNION ALL\n".join(
         f"SELECT '{rule}' AS rule_name, count(*) - count(DISTINCT {key}) AS violations FROM {table}"
         for rule, (table, key) in _UNIQUE.items()
     ]
-    + [f"SELECT '{rule}', count(*) FROM warehouse_trips WHERE {test}" for rule, test in _BROKEN.items()]
+    + [
+        f"SELECT '{rule}', count(*) FROM warehouse_trips WHERE {test}"
+        for rule, test in _BROKEN.items()
+    ]
 )
 
 LOAD_RECONCILIATION = f"""

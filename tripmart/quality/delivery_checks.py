@@ -18,7 +18,7 @@ from tripmart.operators.star import MEASURES
 from tripmart.schemas import DROPOFF, PICKUP, TRIP_COLUMNS
 
 # What a reversal has in common with the trip that it reverses, besides the size of the fare.
-_TRIP_IDENTITY = ["vendorid", PICKUP, DROPOFF, "pulocationid", "dolocationid"]
+_TRIP_IDENTITY = [PICKUP, DROPOFF, "vendorid", "pulocationid", "dolocationid"]
 
 
 def reconcile_loads(records: DataFrame, fact: DataFrame) -> DataFrame:
@@ -33,7 +33,9 @@ def reconcile_loads(records: DataFrame, fact: DataFrame) -> DataFrame:
     )
     stored = with_pickup_month(fact).groupBy(*named(load_month="pickup_month")).agg(
         *named(
-            stored_rows=MEASURES["records"], stored_trips=MEASURES["trips"], stored_fare=MEASURES["fare"]
+            stored_rows=MEASURES["records"],
+            stored_trips=MEASURES["trips"],
+            stored_fare=MEASURES["fare"],
         )
     )
     counts = ("raw_rows", "valid_rows", "stored_rows", "stored_trips")
@@ -57,12 +59,11 @@ def compare_file_copies(archive: DataFrame, landed: DataFrame) -> DataFrame:
     Equal records are counted before the join, so a record that is repeated a million times joins
     as one row. Landed months without a copy are not read.
     """
-    record = F.struct(*TRIP_COLUMNS).alias("record")
     copied = in_months(landed, "source_month", monthly_counts(archive, "source_month"))
-    in_copy = archive.groupBy("source_month", "archived_at", record).agg(*named(in_copy="count(*)"))
-    in_file = copied.groupBy("source_month", record).agg(*named(in_file="count(*)"))
+    in_copy = _occurrences(archive, ["source_month", "archived_at"], "in_copy")
+    in_file = _occurrences(copied, ["source_month"], "in_file")
     copies = (
-        in_copy.join(in_file, ["source_month", "record"], "left")
+        in_copy.join(in_file, ["digest", "source_month", "record"], "left")
         .groupBy("source_month", "archived_at")
         .agg(*named(archived="sum(in_copy)", common="sum(least(in_copy, coalesce(in_file, 0)))"))
     )
@@ -121,7 +122,20 @@ def fare_reversals(records: DataFrame, block_bits: int = BLOCK_BITS) -> DataFram
         )
     )
     unidentifiable = derive(
-        reversals.where(f"NOT ({identifiable})"), reversal_row="source_row", original_row="bigint(NULL)"
+        reversals.where(f"NOT ({identifiable})"),
+        reversal_row="source_row",
+        original_row="bigint(NULL)",
     )
     columns = ["reversal_row", "source_month", "original_row", "reversed_fare"]
-    return pairs.where("reversal_row IS NOT NULL").select(columns).union(unidentifiable.select(columns))
+    reversed_pairs = pairs.where("reversal_row IS NOT NULL")
+    return reversed_pairs.select(columns).unionByName(unidentifiable.select(columns))
+
+
+def _occurrences(records: DataFrame, keys: list[str], count: str) -> DataFrame:
+    """Each distinct ``record`` per ``keys`` with its ``count``.
+
+    A join that has the ``digest`` as its first key sorts by one number, not by twenty columns.
+    """
+    counted = records.groupBy(*keys, *TRIP_COLUMNS).agg(F.count("*").alias(count))
+    digest, record = F.xxhash64(*TRIP_COLUMNS), F.struct(*TRIP_COLUMNS)
+    return counted.select(digest.alias("digest"), *keys, record.alias("record"), count)

@@ -98,7 +98,9 @@ def constraint_violations(star: Star, registry: DataFrame) -> DataFrame:
 
     audits = (
         _violations(
-            star.fact, pk_fact_trips=_repeats("trip_id"), not_null_trip_id="count_if(trip_id IS NULL)"
+            star.fact,
+            pk_fact_trips=_repeats("trip_id"),
+            not_null_trip_id="count_if(trip_id IS NULL)",
         ),
         _violations(star.dimension(DIM_LOCATION), pk_dim_location=_repeats("location_key")),
         _violations(registry, unique_location_id=_repeats("location_id")),

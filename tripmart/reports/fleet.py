@@ -52,7 +52,7 @@ def _join_spans(spans: DataFrame, *keys: str) -> DataFrame:
     A span ``begins`` with its first event, changes the number under way by ``net``, and at
     ``peak_at`` first stands ``peak`` above the number with which it was entered.
     """
-    before = f"sum(net) OVER (PARTITION BY {', '.join(keys)} ORDER BY begins) - net"
+    so_far = f"PARTITION BY {', '.join(keys)} ORDER BY begins ROWS UNBOUNDED PRECEDING"
     merged = named(
         begins="min(begins)",
         started="sum(started)",
@@ -60,4 +60,5 @@ def _join_spans(spans: DataFrame, *keys: str) -> DataFrame:
         peak="max(level)",
         peak_at="min_by(peak_at, struct(-level, peak_at))",
     )
-    return derive(spans, level=f"{before} + peak").groupBy(*keys).agg(*merged)
+    levelled = derive(spans, level=f"sum(net) OVER ({so_far}) - net + peak")
+    return levelled.groupBy(*keys).agg(*merged)

@@ -75,7 +75,10 @@ def airport_trips(star: Star) -> DataFrame:
                           ELSE 'Non-Airport' END""",
     )
     figures = named(
-        total_trips="records", avg_fare=AVG_FARE, avg_distance=AVG_DISTANCE, avg_duration=AVG_DURATION
+        total_trips="records",
+        avg_fare=AVG_FARE,
+        avg_distance=AVG_DISTANCE,
+        avg_duration=AVG_DURATION,
     )
     report = regroup(routes, "trip_type").select("trip_type", *figures)
     return ranked(report, "total_trips", "trip_type")
@@ -87,7 +90,7 @@ def zone_flow_balance(star: Star) -> DataFrame:
     A repeated trip counts once. Each end counts on its own, even if the other one is unknown.
     """
     trips = distinct_trips(
-        star.fact, "pickup_location_key", "pickup_time_key", "dropoff_location_key", "dropoff_time_key"
+        star.fact, PICKUP_ZONE.key, "pickup_time_key", DROPOFF_ZONE.key, "dropoff_time_key"
     )
     ends = trips.selectExpr(
         """stack(2, pickup_location_key, pickup_time_key, 1, 0,

@@ -138,7 +138,9 @@ def _create_views(
         view = spark.table(prefix + name)
         counted = "issue_count" if "issue_count" in view.columns else "total_trips"
         figures = named(
-            view_name=literal(name), row_count="count(*)", trips_counted=f"coalesce(sum({counted}), 0)"
+            view_name=literal(name),
+            row_count="count(*)",
+            trips_counted=f"coalesce(sum({counted}), 0)",
         )
         checks.append(view.select(*figures))
     return union_all(checks)

@@ -7,8 +7,9 @@ import shutil
 import tempfile
 import threading
 import uuid
-from collections.abc import Callable, Iterable, Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -18,7 +19,12 @@ T = TypeVar("T")
 
 MAX_CONCURRENT_JOBS = 16
 
+# HotSpot never compiles a method of more than 8000 bytes, but Spark generates larger ones.
+_METHOD_LIMIT = "spark.sql.codegen.hugeMethodLimit"
+
 _SESSION_DEFAULTS = {
+    _METHOD_LIMIT: "8000",
+    "spark.sql.codegen.cache.maxEntries": "1000",
     "spark.ui.enabled": "false",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
@@ -37,6 +43,20 @@ def build_session(master: str | None = None, conf: Mapping[str, str] | None = No
     return builder.config(map={**_SESSION_DEFAULTS, **(conf or {})}).getOrCreate()
 
 
+@contextmanager
+def compiled_wide_rows(spark: SparkSession) -> Iterator[None]:
+    """Within the block, have Spark split stages that the JVM would only interpret.
+
+    Building the 30 fact columns makes such a stage, and runs many times faster when split.
+    """
+    before = spark.conf.get(_METHOD_LIMIT)
+    spark.conf.set(_METHOD_LIMIT, _SESSION_DEFAULTS[_METHOD_LIMIT])
+    try:
+        yield
+    finally:
+        spark.conf.set(_METHOD_LIMIT, before)
+
+
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir``.
 

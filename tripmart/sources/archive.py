@@ -47,11 +47,13 @@ def write_archive(
     return counts
 
 
-def read_archive(spark: SparkSession, folder: str, months: Iterable[int] | None = None) -> DataFrame:
+def read_archive(
+    spark: SparkSession, folder: str, months: Iterable[int] | None = None
+) -> DataFrame:
     """The conformed records, with ``archived_at``, of every complete copy of ``months``."""
     wanted = None if months is None else set(months)
     root = Folder(spark, folder)
-    complete = [copy for copy in (root / name for name in root.names()) if _COMPLETE in copy.names()]
+    complete = [root / name for name in root.names() if _COMPLETE in (root / name).names()]
     paths = []
     for copy in complete:
         for layout in (copy / name for name in copy.names() if name.startswith("layout_")):

@@ -74,15 +74,16 @@ FROM (SELECT 'archive' AS origin, * FROM {NEWEST_COPIES}
 
 _FOUR_FIELDS = ",".join(['("(?:[^"]|"")*"|[^",]*)'] * 4)
 _UNQUOTED = ", ".join(
-    f"""nullif(if(parts.{name} LIKE '"%', replace(parts.{name}[2:-2], '""', '"'), parts.{name}), '')"""
-    for name in "abcd"
+    f"""nullif(if({field} LIKE '"%', replace({field}[2:-2], '""', '"'), {field}), '')"""
+    for field in ("parts.a", "parts.b", "parts.c", "parts.d")
 )
 
 ZONE_FILE_ENTRIES = f"""
 WITH unquoted AS (
     SELECT line_no, [{_UNQUOTED}] AS fields,
            coalesce(regexp_full_match(fields[1], '[0-9]{{1,18}}'), false) AS is_valid
-    FROM (SELECT line_no, regexp_extract(line_text, '^{_FOUR_FIELDS}$', ['a', 'b', 'c', 'd']) AS parts
+    FROM (SELECT line_no,
+                 regexp_extract(line_text, '^{_FOUR_FIELDS}$', ['a', 'b', 'c', 'd']) AS parts
           FROM zone_file_lines
           WHERE line_no > (SELECT min(line_no) FROM zone_file_lines) AND line_text <> ''))
 SELECT line_no, CAST(CASE WHEN is_valid THEN fields[1] END AS BIGINT) AS location_id,

@@ -12,6 +12,7 @@ from tripmart.operators.cleaning import Transform, build_fact_wide
 from tripmart.operators.months import monthly_figures
 from tripmart.plans.dimensions import infer_locations
 from tripmart.schemas import FACT_TRIPS
+from tripmart.session import checkpoint, compiled_wide_rows
 from tripmart.streaming.source import start
 from tripmart.warehouse import Warehouse
 
@@ -26,7 +27,8 @@ def ingest_trips(
     transforms = tuple(transforms)
 
     def sink(batch: DataFrame, _batch_id: int) -> None:
-        append_new_trips(warehouse, build_fact_wide(batch, transforms=transforms))
+        with compiled_wide_rows(batch.sparkSession):
+            append_new_trips(warehouse, build_fact_wide(batch, transforms=transforms))
 
     return start(records, warehouse.progress_folder(FACT_TRIPS), sink, every)
 
@@ -38,22 +40,17 @@ def append_new_trips(warehouse: Warehouse, fact: DataFrame) -> None:
     nothing twice. Only stored rows from the batch's own months and range of files are compared,
     and Parquet statistics skip the rest. For files that are really new, that leaves none.
     """
-    fact = fact.persist()
-    try:
-        months = monthly_figures(
-            fact, "pickup_month", first_file="min(source_file)", last_file="max(source_file)"
+    outline = ("pickup_month", "source_file", "pickup_location_key", "dropoff_location_key")
+    contents = checkpoint(fact.select(*outline).distinct())
+    months = monthly_figures(
+        contents, "pickup_month", first_file="min(source_file)", last_file="max(source_file)"
+    )
+    infer_locations(warehouse, contents)
+    if revisited := warehouse.fact.months().intersection(months):
+        same_files = F.col("source_file").between(
+            min(months[month].first_file for month in revisited),
+            max(months[month].last_file for month in revisited),
         )
-        if not months:
-            return
-        infer_locations(warehouse, fact)
-        unseen = fact
-        if revisited := warehouse.fact.months().intersection(months):
-            same_files = F.col("source_file").between(
-                min(months[month].first_file for month in revisited),
-                max(months[month].last_file for month in revisited),
-            )
-            stored = warehouse.fact.read(revisited).where(same_files)
-            unseen = fact.join(stored.select("trip_id"), "trip_id", "left_anti")
-        warehouse.fact.append(unseen, months)
-    finally:
-        fact.unpersist()
+        stored = warehouse.fact.read(revisited).where(same_files)
+        fact = fact.join(stored.select("trip_id"), "trip_id", "left_anti")
+    warehouse.fact.append(fact, months)

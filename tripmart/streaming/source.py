@@ -46,7 +46,8 @@ def start(
 ) -> StreamingQuery:
     """Hand each batch to ``sink``: ``every`` so often, or for ``None`` until none is left."""
     writer = rows.writeStream.foreachBatch(sink).option("checkpointLocation", progress)
-    return writer.trigger(**({"processingTime": every} if every else {"availableNow": True})).start()
+    trigger = {"processingTime": every} if every else {"availableNow": True}
+    return writer.trigger(**trigger).start()
 
 
 def _read(

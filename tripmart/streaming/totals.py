@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
@@ -34,7 +35,7 @@ class RunningTotals:
     def start(self, warehouse: Warehouse, rows: DataFrame, every: str | None) -> StreamingQuery:
         """Start adding a stream of rows; its progress is kept beside the table."""
         progress = warehouse.progress_folder(self.spec)
-        return start(rows, progress, lambda batch, number: self.add(warehouse, batch, number), every)
+        return start(rows, progress, partial(self.add, warehouse), every)
 
     def add(self, warehouse: Warehouse, batch: DataFrame, batch_id: int) -> None:
         """Add one batch to the table.

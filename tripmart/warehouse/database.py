@@ -4,13 +4,13 @@ from __future__ import annotations
 
 import hashlib
 import threading
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tripmart.folders import Folder
 from tripmart.functions.expressions import identifier, literal
 from tripmart.operators.cleaning import with_pickup_month
-from tripmart.operators.months import clustered_by_month
 from tripmart.operators.star import Star
 from tripmart.schemas import DIM_LOCATION, FACT_TRIPS, TABLES, TableSpec
 from tripmart.session import scratch_folder
@@ -33,7 +33,7 @@ class Warehouse:
 
         name = identifier(self.database)
         spark.sql(f"CREATE DATABASE IF NOT EXISTS {name} LOCATION {literal(self.folder)}")
-        registered = spark.catalog.getDatabase(name).locationUri
+        registered = unquote(spark.catalog.getDatabase(name).locationUri)
         if str(Folder(spark, registered)) != str(self.folder):
             raise ValueError(f"database {self.database} already lies at {registered}")
 
@@ -77,7 +77,7 @@ class Warehouse:
 
     def import_fact(self, fact: DataFrame) -> None:
         """Take over fact rows from elsewhere as they are. Columns that they lack become null."""
-        self.fact.replace_months(clustered_by_month(with_pickup_month(fact), "pickup_month"))
+        self.fact.replace_months(with_pickup_month(fact))
 
     def retired_folders(self) -> list[str]:
         """Folders that no table reads any more. They can be deleted while no job is running."""

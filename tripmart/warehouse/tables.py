@@ -12,6 +12,7 @@ can register it again, much as ``RECOVER PARTITIONS`` does for tables in the def
 from __future__ import annotations
 
 import json
+import threading
 from abc import ABC, abstractmethod
 from collections.abc import Collection, Iterable, Mapping
 
@@ -19,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tripmart.errors import VerificationError
 from tripmart.folders import Folder, OwnFolder
-from tripmart.functions.expressions import identifier, literal
+from tripmart.functions.expressions import identifier, literal, named
 from tripmart.operators.months import in_months, monthly_counts, write_by_month
 from tripmart.schemas import TableSpec
 
@@ -37,6 +38,7 @@ class _CatalogTable(ABC):
         self._folder = folder
         self._loads = folder / "loads"
         self._history = folder / "history"
+        self._publishing = threading.Lock()
 
     def create(self) -> None:
         """Register the table, with whatever was published before, unless the catalog has it."""
@@ -75,8 +77,9 @@ class _CatalogTable(ABC):
 
     def _publish(self, pointers: Pointers) -> None:
         if pointers:
-            self._note(pointers=pointers)
-            self._point(pointers)
+            with self._publishing:
+                self._note(pointers=pointers)
+                self._point(pointers)
 
     def _note(self, **change: dict) -> None:
         self._history.write_text(f"{len(self._change_names()):08d}.json", json.dumps(change))
@@ -92,9 +95,8 @@ class _CatalogTable(ABC):
             self._note(columns=added)
             known = dict(self.read().dtypes)
         given = {name: identifier(name) for name in rows.columns}
-        return rows.selectExpr(
-            *(f"CAST({given.get(name, 'NULL')} AS {kind}) AS {identifier(name)}" for name, kind in known.items())
-        )
+        values = {name: f"CAST({given.get(name, 'NULL')} AS {known[name]})" for name in known}
+        return rows.select(*named(**values))
 
     def _location(self, partition: str = "") -> str:
         described = self.spark.sql(f"DESCRIBE TABLE EXTENDED {self.name} {partition}").collect()
