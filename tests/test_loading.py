@@ -97,8 +97,8 @@ def test_stopped_load_is_logged_keeps_its_staging_and_is_retried(spark, warehous
     assert sizes(warehouse) == {202401: 2}
     log = rows_of(warehouse.table(LOAD_RUNS).read().where("source_month = 202401"))
     assert [row[2:5] for row in log] == [
-        (1, "failed", "load"),
-        (2, "failed", "load"),
+        (1, "failed", "write"),
+        (2, "failed", "write"),
         (3, "success", "end"),
     ]
 

@@ -13,7 +13,7 @@ from tripmart import cli, session
 from tripmart.operators import cleaning
 from tripmart.operators.combining import lookup_table
 from tripmart.operators.ranking import lower_medians, with_ordinal
-from tripmart.operators.star import Star
+from tripmart.operators.star import Star, SummarizedStar
 from tripmart.quality import check_sql, delivery_checks
 from tripmart.reports import geography, trends, views
 from tripmart.sources.dataset import Dataset
@@ -49,6 +49,16 @@ def test_reports_read_only_their_columns_and_push_filters_down(data, plan_of):
     assert "TakeOrderedAndProject" in plan
 
 
+def test_unique_ids_give_the_same_totals_without_being_read(spark, plan_of):
+    fact, zones = fact_of(spark, stored(1), stored(1), stored(2, fare=3)), zone_list(spark)
+    key = "pickup_location_key"
+    trusting = Star.of(fact, zones, unique_ids=True)
+    assert "trip_id" not in plan_of(trusting.totals(key))
+    assert "Exchange" not in plan_of(trusting.trips(key))
+    for star in (trusting, SummarizedStar(trusting, [[key], ["vendor_key"]])):
+        assert rows_of(star.totals(key)) == rows_of(Star.of(fact, zones).totals(key))
+
+
 def test_orphans_are_counted_without_shuffling_facts(data, plan_of):
     assert "hashpartitioning" not in plan_of(views.vw_data_quality_orphans(data.star()))
 

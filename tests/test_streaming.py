@@ -8,7 +8,6 @@ import pytest
 from tests.builders import delivery, land, trip
 from tests.comparison import assert_matches_sql, rows_of
 from tests.faults import reopened, stopped_at
-from tripmart.operators.cleaning import build_fact_wide
 from tripmart.plans.check_sql import WIDE_FACT_ROWS
 from tripmart.sources.dataset import Dataset
 from tripmart.sources.records import conform
@@ -76,10 +75,10 @@ def test_file_quality_counts_each_record_once(run_roughly, hostile_data_dir):
 
 
 def test_half_stored_batch_is_completed(spark, warehouse):
-    batch = build_fact_wide(conform(delivery(spark, trip(202401), trip(202401), trip(202402))))
-    for rows in (batch.where("source_row = 0"), batch, batch):
-        ingest.append_new_trips(warehouse, rows)
-    assert rows_of(warehouse.fact.read()) == rows_of(batch)
+    batch = conform(delivery(spark, trip(202401), trip(202401), trip(202402)))
+    for records in (batch.where("source_row = 0"), batch, batch):
+        ingest.append_new_trips(warehouse, records)
+    assert rows_of(warehouse.fact.read().select("source_row")) == [(0,), (1,), (2,)]
 
 
 def test_landed_files_are_ingested_with_lineage_from_their_names(spark, warehouse, tmp_path):

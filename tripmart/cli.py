@@ -170,13 +170,13 @@ def publish(warehouse: Warehouse, _: Namespace) -> DataFrame:
 
 def report(warehouse: Warehouse, args: Namespace) -> DataFrame | None:
     """Show one report, check or model, or write it as Parquet."""
-    result = REPORTS[args.name](warehouse.star())
+    result = REPORTS[args.name](warehouse.star(args.unique_ids))
     return result.write.parquet(args.output) if args.output else result
 
 
 def export(warehouse: Warehouse, args: Namespace) -> DataFrame:
     """Write the management report into a new time-stamped folder."""
-    written = export_report(warehouse.star(), args.destination, args.format)
+    written = export_report(warehouse.star(args.unique_ids), args.destination, args.format)
     print(written.folder)
     return written.manifest
 
@@ -204,6 +204,7 @@ _OPTIONS = {
     "--yes": {"required": True, "action": "store_true", "help": "confirm the reset"},
     "name": {"choices": sorted(REPORTS), "metavar": "NAME", "help": "one of %(choices)s"},
     "--output": {"help": "new folder for the whole result"},
+    "--unique-ids": {"action": "store_true", "help": "trust that no trip is stored twice; faster"},
     "destination": {},
     "--format": {"default": "parquet", "choices": sorted(FORMATS)},
 }
@@ -225,8 +226,8 @@ _COMMANDS = {
     reset: ("--yes",),
     retired: (),
     publish: (),
-    report: ("name", "--output"),
-    export: ("destination", "--format"),
+    report: ("name", "--output", "--unique-ids"),
+    export: ("destination", "--format", "--unique-ids"),
 }
 
 

@@ -11,14 +11,14 @@ from tripmart.models.factors import Factor, FactorModel
 from tripmart.models.quotes import (
     BOOKING_COLUMNS,
     ROUTE,
-    booked_trips,
     fit_duration,
+    with_booking_features,
     with_distance_features,
 )
 from tripmart.operators.combining import lookup_table
 from tripmart.operators.ranking import lower_medians
 from tripmart.operators.star import Star
-from tripmart.session import checkpoint, in_parallel
+from tripmart.session import in_parallel, scratch_table
 
 MIN_ROUTE_TRIPS = 5
 
@@ -79,7 +79,7 @@ def unusual_trips(star: Star, threshold: float = 6.0) -> DataFrame:
     that tariff at that hour. Ratios are compared, so long and short trips are judged alike.
     Each trip comes with the usual values, a ``reason`` and its highest ``score``.
     """
-    trips = _with_usual_values(star.fact)
+    trips = _with_usual_values(star)
     spreads = _spreads(trips)
     scores = ", ".join(f"{reading.deviation} / {spreads[reading]}" for reading in _READINGS)
     scored = derive(trips, scores=f"array({scores})")
@@ -101,11 +101,11 @@ def unusual_trips(star: Star, threshold: float = 6.0) -> DataFrame:
     )
 
 
-def _with_usual_values(fact: DataFrame) -> DataFrame:
-    columns = [reading.column for reading in _READINGS]
-    trips = checkpoint(with_distance_features(booked_trips(fact, *columns)))
+def _with_usual_values(star: Star) -> DataFrame:
+    stored = scratch_table(star.trips(*BOOKING_COLUMNS, *(r.column for r in _READINGS)))
+    trips = with_distance_features(with_booking_features(stored))
     measured, durations, fares = in_parallel(
-        fact.sparkSession,
+        trips.sparkSession,
         [
             lambda: _with_usual_miles(trips),
             lambda: fit_duration(trips),

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 
 from tripmart.functions.expressions import derive, literal, named
 from tripmart.functions.times import date_of_key
-from tripmart.operators.star import Star, distinct_trips
+from tripmart.operators.star import Star
 from tripmart.schemas import DIM_LOCATION
 
 FIRST_FORECAST_DAY = date(2024, 4, 1)
@@ -31,7 +31,7 @@ def forecast_zone_demand(
     """
     last_day = first_day + timedelta(days=days - 1)
     history_start = first_day - timedelta(weeks=HISTORY_WEEKS)
-    history = _daily_pickups(star.fact, history_start, first_day - timedelta(days=1))
+    history = _daily_pickups(star, history_start, first_day - timedelta(days=1))
     is_recent = f"full_date >= {literal(first_day - timedelta(weeks=RECENT_WEEKS))}"
     weekdays = history.groupBy("location_key", *named(weekday="weekday(full_date)")).agg(
         *named(past="sum(trips)", recent=f"sum(if({is_recent}, trips, 0))")
@@ -46,16 +46,17 @@ def forecast_zone_demand(
         f"explode(filter({horizon}, day -> weekday(day) = weekday)) AS full_date",
         "forecast_trips",
     )
-    actual = _daily_pickups(star.fact, first_day, last_day)
+    actual = _daily_pickups(star, first_day, last_day)
     return forecasts.join(actual, ["location_key", "full_date"], "left").selectExpr(
         "location_key", "full_date", "coalesce(trips, 0) AS actual_trips", "forecast_trips"
     )
 
 
-def _daily_pickups(fact: DataFrame, first: date, last: date) -> DataFrame:
-    within = fact.where(f"pickup_date_key BETWEEN {first:%Y%m%d} AND {last:%Y%m%d}")
-    trips = distinct_trips(within, "pickup_location_key AS location_key", "pickup_date_key")
-    counts = trips.groupBy("location_key", "pickup_date_key").agg(*named(trips="count(*)"))
+def _daily_pickups(star: Star, first: date, last: date) -> DataFrame:
+    months = star.during(int(f"{first:%Y%m}"), int(f"{last:%Y%m}"))
+    trips = months.trips("pickup_location_key AS location_key", "pickup_date_key")
+    within = trips.where(f"pickup_date_key BETWEEN {first:%Y%m%d} AND {last:%Y%m%d}")
+    counts = within.groupBy("location_key", "pickup_date_key").agg(*named(trips="count(*)"))
     return derive(counts, full_date=date_of_key("pickup_date_key"))
 
 

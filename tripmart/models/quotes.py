@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from tripmart.functions.expressions import derive
 from tripmart.functions.times import date_of_key, hour_of_key
 from tripmart.models.factors import Factor, FactorModel
-from tripmart.operators.star import Star, distinct_trips
+from tripmart.operators.star import Star
 
 FIRST_PREDICTED_DAY = 20240601
 
@@ -34,10 +34,10 @@ FARE_FACTORS = (
 )
 
 
-def booked_trips(fact: DataFrame, *columns: str) -> DataFrame:
-    """Each trip once, with ``columns`` and the features that are known at booking."""
+def with_booking_features(trips: DataFrame) -> DataFrame:
+    """Add the features that follow from the :data:`BOOKING_COLUMNS`."""
     return derive(
-        distinct_trips(fact, *BOOKING_COLUMNS, *columns),
+        trips,
         hour=hour_of_key("pickup_time_key"),
         is_weekend=f"coalesce(weekday({date_of_key('pickup_date_key')}) >= 5, false)",
         lower_zone="least(pickup_location_key, dropoff_location_key)",
@@ -59,8 +59,8 @@ def fit_duration(trips: DataFrame) -> FactorModel:
 
 def predict_trip_duration(star: Star, first_day: int = FIRST_PREDICTED_DAY) -> DataFrame:
     """Learn from the trips before ``first_day`` (yyyyMMdd) and predict the minutes of the rest."""
-    booked = booked_trips(star.fact, "trip_distance_miles", "trip_duration_minutes")
-    trips = with_distance_features(booked)
+    known = star.trips(*BOOKING_COLUMNS, "trip_distance_miles", "trip_duration_minutes")
+    trips = with_distance_features(with_booking_features(known))
     model = fit_duration(trips.where(f"pickup_date_key < {first_day}"))
     predicted = model.predict(trips.where(f"pickup_date_key >= {first_day}"), "predicted_minutes")
     return predicted.selectExpr(
@@ -70,7 +70,7 @@ def predict_trip_duration(star: Star, first_day: int = FIRST_PREDICTED_DAY) -> D
 
 def predict_fare(star: Star, first_day: int = FIRST_PREDICTED_DAY) -> DataFrame:
     """Learn from the trips before ``first_day`` and quote the rest by route, tariff and hour."""
-    trips = booked_trips(star.fact, "fare_amount")
+    trips = with_booking_features(star.trips(*BOOKING_COLUMNS, "fare_amount"))
     earlier = trips.where(f"pickup_date_key < {first_day}")
     model = FactorModel.fit(earlier, "fare_amount", FARE_FACTORS)
     predicted = model.predict(trips.where(f"pickup_date_key >= {first_day}"), "predicted_fare")

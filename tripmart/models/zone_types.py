@@ -7,7 +7,7 @@ import math
 from pyspark.sql import DataFrame
 
 from tripmart.functions.expressions import derive, literal, named
-from tripmart.operators.star import PICKUP_TIME, Star, distinct_trips
+from tripmart.operators.star import PICKUP_TIME, Star
 from tripmart.session import checkpoint
 
 Profile = list[float]
@@ -35,8 +35,7 @@ def cluster_zone_profiles(star: Star, clusters: int = 4, min_trips: int = 50) ->
 
 def zone_profiles(star: Star) -> DataFrame:
     """Per known pickup zone: its ``trips``, its busiest hour and its ``profile`` of shares."""
-    known = star.fact.where("pickup_location_key > 0")
-    trips = distinct_trips(known, "pickup_location_key", PICKUP_TIME.key)
+    trips = star.trips("pickup_location_key", PICKUP_TIME.key).where("pickup_location_key > 0")
     slots = trips.groupBy("pickup_location_key", PICKUP_TIME.key).agg(*named(pickups="count(*)"))
     hourly = ", ".join(f"sum(if(hour = {hour}, pickups, 0))" for hour in _HOURS)
     zones = (

@@ -12,7 +12,7 @@ from tripmart.session import checkpoint
 
 def zone_catchments(star: Star) -> DataFrame:
     """Each zone's main destination, and the lowest key and size of its catchment."""
-    routes = route_counts(star.fact).where("origin <> destination")
+    routes = route_counts(star).where("origin <> destination")
     choices = routes.selectExpr(
         """stack(2, origin, destination, trips, destination, NULL, 0L)
            AS (location_key, choice, trips)"""

@@ -2,15 +2,19 @@
 
 from __future__ import annotations
 
+import math
+
+import numpy as np
 from pyspark.sql import DataFrame
 
-from tripmart.functions.expressions import derive, literal, named
+from tripmart.functions.expressions import literal, named
 from tripmart.network.routes import route_counts
 from tripmart.operators.combining import lookup_table
 from tripmart.operators.star import Star
 from tripmart.session import checkpoint
 
-_STEPS_PER_CHECKPOINT = 8
+# Steps of the walk between two checkpoints. Column ``x<i>`` holds the visits after step i.
+_STEPS = 8
 
 
 def zone_flow_rank(star: Star, damping: float = 0.85, tolerance: float = 1e-9) -> DataFrame:
@@ -20,51 +24,68 @@ def zone_flow_rank(star: Star, damping: float = 0.85, tolerance: float = 1e-9) -
     wherever no trip starts, it jumps to a random zone. The errors of all ranks together stay below
     ``tolerance``.
     """
-    if not 0 < damping < 1 or tolerance < 1e-13:
-        raise ValueError("damping must lie between 0 and 1, and tolerance be at least 1e-13")
-    routes = checkpoint(route_counts(star.fact))
+    if not 0 < damping < 1 or tolerance * (1 - damping) < 1e-14:
+        raise ValueError("damping must lie between 0 and 1, and tolerance above rounding error")
+    routes = checkpoint(route_counts(star))
     ends = routes.selectExpr(
         "stack(2, origin, trips, 0L, destination, 0L, trips) AS (origin, trips_out, trips_in)"
     )
     zones = ends.groupBy("origin").agg(*named(trips_out="sum(trips_out)", trips_in="sum(trips_in)"))
 
-    # A link of share 0 from each zone to itself keeps zones without arrivals in every step.
-    followed = derive(routes.join(zones, "origin"), share="trips / trips_out")
-    staying = derive(zones, destination="origin", share="0D")
-    links = lookup_table(staying.unionByName(followed.drop("trips")))
+    # A link of share 0 from each zone to itself carries its earlier values through a step.
+    followed = routes.join(zones, "origin").selectExpr("origin", "destination", "trips / trips_out")
+    staying = zones.selectExpr("origin", "origin AS destination", "0D AS share")
+    links = lookup_table(staying.union(followed))
+
+    ranks = _limit_of_walk(zones.selectExpr("origin", "1D AS x0"), links, damping, tolerance)
+    return zones.join(ranks, "origin").withColumnRenamed("origin", "location_key")
+
+
+def _limit_of_walk(
+    visits: DataFrame, links: DataFrame, damping: float, tolerance: float
+) -> DataFrame:
+    """Iterate until the visits settle, and scale them to a sum of 1 as ``flow_rank``.
 
-    ranks = derive(zones, rank="1D", previous="0D")
+    All jumps land evenly, so those from dead ends only change the scale and can be left out.
+    """
+    moves = [f"(x{step + 1} - x{step})" for step in range(_STEPS)]
+    products = [f"sum({moves[i]} * {moves[j]})" for i, j in zip(*np.triu_indices(_STEPS))]
+    figures = named(
+        total=f"coalesce(sum(x{_STEPS}), 0)",
+        change=f"coalesce(sum(abs{moves[-1]}), 0)",
+        products=f"array({', '.join(products)})",
+    )
+    earlier_change, extrapolating = math.inf, True
     while True:
-        state = ranks.agg(
-            *named(
-                zones="count(*)",
-                total="sum(rank)",
-                moving="sum(if(trips_out > 0, rank, 0))",
-                change="sum(abs(rank - previous))",
-            )
-        ).first()
+        for step in range(_STEPS):
+            visits = _take_step(visits, links, damping, step)
+        visits = checkpoint(visits)
+        state = visits.agg(*figures).first()
         # Each step shrinks the error by the damping factor; rescaling can at most double it.
-        if not state.zones or 2 * state.change * damping / (1 - damping) <= tolerance * state.total:
-            break
-        # Any fixed jump leads to the same ranks up to scale. This one keeps their total steady,
-        # which removes the slowest part of the error.
-        jump = (state.total - damping * state.moving) / state.zones
-        for _ in range(_STEPS_PER_CHECKPOINT):
-            ranks = _step(ranks, links, damping, jump)
-        ranks = checkpoint(ranks)
-
-    share = named(flow_rank=f"rank / {literal(state.total or 1.0)}")
-    return ranks.select(ranks.origin.alias("location_key"), "trips_out", "trips_in", *share)
-
-
-def _step(ranks: DataFrame, links: DataFrame, damping: float, jump: float) -> DataFrame:
-    own = "FILTER (WHERE origin = destination)"
-    arriving = ranks.select("origin", "rank").join(links, "origin").groupBy("destination")
-    return arriving.agg(
-        *named(
-            trips_out=f"max(trips_out) {own}",
-            trips_in=f"max(trips_in) {own}",
-            previous=f"max(rank) {own}",
-            rank=f"{literal(jump)} + {literal(damping)} * sum(rank * share)",
-        )
-    ).withColumnRenamed("destination", "origin")
+        if 2 * state.change * damping / (1 - damping) <= tolerance * state.total:
+            return visits.selectExpr("origin", f"x{_STEPS} / {literal(state.total)} AS flow_rank")
+
+        # Extrapolation is given up as soon as it does worse than plain steps are sure to do.
+        extrapolating &= state.change <= damping**_STEPS * earlier_change
+        earlier_change = state.change
+        restart = _extrapolated(state.products) if extrapolating else f"x{_STEPS}"
+        visits = visits.selectExpr("origin", f"{restart} AS x0")
+
+
+def _take_step(visits: DataFrame, links: DataFrame, damping: float, step: int) -> DataFrame:
+    values = {f"x{i}": f"sum(x{i}) FILTER (WHERE share = 0)" for i in range(step + 1)}
+    values[f"x{step + 1}"] = f"{literal(1 - damping)} + {literal(damping)} * sum(x{step} * share)"
+    return visits.join(links, "origin").groupBy(*named(origin="destination")).agg(*named(**values))
+
+
+def _extrapolated(products: list[float]) -> str:
+    """The blend of the last steps whose moves cancel best, given the moves' inner products.
+
+    This is reduced rank extrapolation (Sidi, 2008). It saves more than half of the shuffles.
+    """
+    upper = np.zeros((_STEPS, _STEPS))
+    upper[np.triu_indices(_STEPS)] = products
+    gram = (upper + np.triu(upper, 1).T) / upper.trace()
+    weights = np.linalg.solve(gram + 1e-15 * np.eye(_STEPS), np.ones(_STEPS))
+    blend = (weights / weights.sum()).tolist()
+    return " + ".join(f"{literal(weight)} * x{step}" for step, weight in enumerate(blend, start=1))

@@ -5,17 +5,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from tripmart.functions.expressions import named
-from tripmart.operators.star import distinct_trips
+from tripmart.operators.star import Star
 
 
-def zone_trips(fact: DataFrame, *columns: str) -> DataFrame:
+def zone_trips(star: Star, *columns: str) -> DataFrame:
     """Each trip between known zones once, with its ``origin``, ``destination`` and ``columns``."""
-    known = fact.where("pickup_location_key > 0 AND dropoff_location_key > 0")
-    return distinct_trips(
-        known, "pickup_location_key AS origin", "dropoff_location_key AS destination", *columns
-    )
+    ends = ("pickup_location_key AS origin", "dropoff_location_key AS destination")
+    return star.trips(*ends, *columns).where("origin > 0 AND destination > 0")
 
 
-def route_counts(fact: DataFrame) -> DataFrame:
+def route_counts(star: Star) -> DataFrame:
     """The number of ``trips`` from each ``origin`` to each ``destination``."""
-    return zone_trips(fact).groupBy("origin", "destination").agg(*named(trips="count(*)"))
+    return zone_trips(star).groupBy("origin", "destination").agg(*named(trips="count(*)"))

@@ -21,10 +21,9 @@ def zone_travel_times(star: Star, min_trips: int = 5) -> DataFrame:
     equally quick chains, the one with the fewest ``legs`` counts. Each step extends only the chains
     that the step before improved, until none improves (Bellman-Ford).
     """
-    trips = zone_trips(star.fact.where("trip_duration_minutes > 0"), "trip_duration_minutes")
-    medians = lower_medians(
-        trips.where("origin <> destination"), ["origin", "destination"], "trip_duration_minutes"
-    )
+    trips = zone_trips(star, "trip_duration_minutes AS minutes")
+    timed = trips.where("origin <> destination AND minutes > 0")
+    medians = lower_medians(timed, ["origin", "destination"], "minutes")
     legs = checkpoint(
         medians.where(f"observations >= {min_trips}").selectExpr(
             "origin AS from_key", "destination AS to_key", "median AS direct_minutes"

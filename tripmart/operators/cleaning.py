@@ -144,6 +144,11 @@ def build_fact_wide(
     return _apply(transforms, fact)
 
 
+def valid_routes(records: DataFrame) -> DataFrame:
+    """The valid records with their two location keys: all that completing the zones takes."""
+    return map_location_keys(filter_valid_trips(records))
+
+
 def with_pickup_month(fact: DataFrame) -> DataFrame:
     """Give fact rows that are not partitioned yet their ``pickup_month``."""
     if "pickup_month" in fact.columns:

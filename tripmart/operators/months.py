@@ -4,7 +4,8 @@ from __future__ import annotations
 
 from collections.abc import Iterable
 
-from pyspark.sql import DataFrame, DataFrameWriter, Row
+from pyspark.sql import DataFrame, Row
+from pyspark.sql import functions as F
 
 from tripmart.errors import InvalidInputError
 from tripmart.functions.expressions import named, one_of
@@ -12,6 +13,9 @@ from tripmart.functions.expressions import named, one_of
 # A yyyyMM key cannot name more months than this, which bounds every list of months.
 MAX_MONTHS = 9999 * 12
 
+# So little that one task could take it all, should it turn out to be a single month.
+SMALL_SCAN_BYTES = 32 * 2**20
+
 
 def month_range(first: int, last: int) -> list[int]:
     """The calendar months from ``first`` to ``last`` inclusive, all written yyyyMM."""
@@ -40,15 +44,19 @@ def monthly_counts(rows: DataFrame, column: str) -> dict[int, int]:
     return {month: row.records for month, row in figures.items()}
 
 
-def write_by_month(rows: DataFrame, column: str) -> DataFrameWriter:
-    """A writer that makes one folder per month.
+def spread_by_month(rows: DataFrame, column: str) -> DataFrame:
+    """Deal the months of a small scan out to all cores; leave a large one as it is.
 
-    Records arrive in monthly files, so each task holds few months and no shuffle is needed. Rows
-    that a shuffle has mixed should pass through :func:`clustered_by_month` first.
+    Records arrive in monthly files, so each task of a large scan holds few months and can write
+    them without a shuffle. A small one has too few tasks, which would write month after month.
     """
-    return rows.write.partitionBy(column)
+    estimated_bytes = rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+    if estimated_bytes > SMALL_SCAN_BYTES:
+        return rows
+    tasks = min(rows.sparkSession.sparkContext.defaultParallelism, 64)
+    return rows.repartitionById(tasks, F.expr(f"int({column} div 100 * 12 + {column} % 100)"))
 
 
 def clustered_by_month(rows: DataFrame, column: str) -> DataFrame:
-    """Bring each month's rows together in file-sized tasks; a large month is split over many."""
+    """Regroup rows that a shuffle has mixed into file-sized tasks; a large month gets many."""
     return rows.hint("rebalance", column)

@@ -76,22 +76,30 @@ def regroup(totals: DataFrame, *columns: str) -> DataFrame:
     return totals.groupBy(*columns).agg(*named(**_COMBINED))
 
 
-def distinct_trips(fact: DataFrame, *columns: str) -> DataFrame:
-    """One row per trip, with its ``trip_id`` and the given columns or SQL expressions."""
-    return fact.selectExpr("trip_id", *columns).distinct()
-
-
 class Star:
-    """Fact rows together with a way to get each dimension."""
+    """Fact rows together with a way to get each dimension.
 
-    def __init__(self, fact: DataFrame, dimension: Callable[[TableSpec], DataFrame]):
+    Counting a repeated trip once means shuffling every trip id, by far the costliest step of any
+    report. Set ``unique_ids`` to skip it where no id can repeat: in a table that only this library
+    has loaded, or one that has been repaired.
+    """
+
+    def __init__(
+        self, fact: DataFrame, dimension: Callable[[TableSpec], DataFrame], unique_ids: bool = False
+    ):
         self.fact = fact
         self.dimension = dimension
+        self.unique_ids = unique_ids
 
     @classmethod
-    def of(cls, fact: DataFrame, zones: DataFrame) -> Star:
+    def of(cls, fact: DataFrame, zones: DataFrame, unique_ids: bool = False) -> Star:
         """Fact rows with the standard dimensions and the locations of a zone list."""
-        return cls(fact, lambda spec: standard_dimension(spec, zones))
+        return cls(fact, lambda spec: standard_dimension(spec, zones), unique_ids)
+
+    def trips(self, *columns: str) -> DataFrame:
+        """One row per trip, with its ``trip_id`` and the given columns or SQL expressions."""
+        rows = self.fact.selectExpr("trip_id", *columns)
+        return rows if self.unique_ids else rows.distinct()
 
     def members(self, role: Role) -> DataFrame:
         """A role's dimension, with its key named as in the fact table."""
@@ -102,7 +110,8 @@ class Star:
 
     def totals(self, *keys: str) -> DataFrame:
         """The :data:`MEASURES` per combination of fact columns. Unused ones are not computed."""
-        return self.fact.groupBy(*keys).agg(*named(**MEASURES))
+        measures = MEASURES | {"trips": "count(*)"} if self.unique_ids else MEASURES
+        return self.fact.groupBy(*keys).agg(*named(**measures))
 
     def by(self, *roles: Role) -> DataFrame:
         """Totals per member of the roles, with their attributes. Keys without a member drop out."""
@@ -116,7 +125,7 @@ class Star:
         fact = self.fact.where(f"pickup_date_key BETWEEN {first_month}00 AND {last_month}99")
         if "pickup_month" in fact.columns:
             fact = fact.where(f"pickup_month BETWEEN {first_month} AND {last_month}")
-        return Star(fact, self.dimension)
+        return Star(fact, self.dimension, self.unique_ids)
 
 
 class SummarizedStar(Star):
@@ -126,11 +135,14 @@ class SummarizedStar(Star):
     """
 
     def __init__(self, star: Star, key_sets: Sequence[Sequence[str]]):
-        super().__init__(star.fact, star.dimension)
+        super().__init__(star.fact, star.dimension, star.unique_ids)
         keys = list(dict.fromkeys(key for key_set in key_sets for key in key_set))
-        per_trip = star.fact.groupBy("trip_id", *keys).agg(*named(**{**MEASURES, "trips": "1"}))
-        summary = per_trip.groupingSets(key_sets, *keys).agg(
-            F.grouping_id().alias("key_set"), *named(**_COMBINED)
+        rows, measures = star.fact, MEASURES | {"trips": "count(*)"}
+        if not star.unique_ids:
+            rows = rows.groupBy("trip_id", *keys).agg(*named(**MEASURES | {"trips": "1"}))
+            measures = _COMBINED
+        summary = rows.groupingSets(key_sets, *keys).agg(
+            F.grouping_id().alias("key_set"), *named(**measures)
         )
         self._summary = checkpoint(summary)
         self._key_sets = {

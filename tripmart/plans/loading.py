@@ -8,15 +8,23 @@ from __future__ import annotations
 
 import logging
 from collections.abc import Iterable, Mapping, Sequence
+from functools import partial
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 
 from tripmart.errors import InvalidInputError, VerificationError
+from tripmart.folders import OwnFolder
 from tripmart.functions.expressions import inline_table, named
 from tripmart.functions.numbers import exact_sum
-from tripmart.operators.cleaning import IS_VALID, Transform, build_fact_wide
-from tripmart.operators.months import in_months, month_range, monthly_counts, monthly_figures
+from tripmart.operators.cleaning import IS_VALID, Transform, build_fact_wide, valid_routes
+from tripmart.operators.months import (
+    in_months,
+    month_range,
+    monthly_counts,
+    monthly_figures,
+    spread_by_month,
+)
 from tripmart.plans.dimensions import bootstrap, infer_locations
 from tripmart.plans.run_log import SUCCESS, LoggedAttempt, last_states
 from tripmart.plans.staging import stage_trips, staged_counts
@@ -52,14 +60,18 @@ def take_stock(records: DataFrame) -> dict[int, MonthStock]:
 
 
 def write_fact(
-    warehouse: Warehouse, fact: DataFrame, stock: Mapping[int, MonthStock], months: Iterable[int]
-) -> None:
-    """Make ``fact`` the contents of ``months``, once it is written and has all their valid rows."""
-    expected = {month: stock[month].valid_rows for month in months}
-    if expected:
-        rows = in_months(fact, "pickup_month", expected)
-        with compiled_wide_rows(fact.sparkSession):
-            warehouse.fact.replace_months(rows, months=expected, expected=expected)
+    warehouse: Warehouse, records: DataFrame, transforms: Iterable[Transform] = ()
+) -> OwnFolder:
+    """Clean conformed records and write them as a load of the fact table, still unpublished."""
+    fact = build_fact_wide(spread_by_month(records, "source_month"), transforms=transforms)
+    with compiled_wide_rows(fact.sparkSession):
+        return warehouse.fact.write(fact)
+
+
+def publish_fact(warehouse: Warehouse, load: OwnFolder, stock: Mapping[int, MonthStock]) -> None:
+    """Make a load the contents of the months in ``stock``, if it has all their valid rows."""
+    expected = {month: counts.valid_rows for month, counts in stock.items()}
+    warehouse.fact.publish(load, months=stock, expected=expected)
 
 
 def load_months(
@@ -78,23 +90,29 @@ def load_months(
     deliveries = select_months(deliveries, months)
     records = conform_all(deliveries)
     stock = _readable(take_stock(records))
-    absent = stock.keys() - warehouse.fact.months()
+    absent = _only(stock, stock.keys() - warehouse.fact.months())
+
+    def complete_dimensions() -> None:
+        bootstrap(warehouse, zones)
+        infer_locations(warehouse, valid_routes(records))
 
-    with LoggedAttempt(warehouse, absent, task="stage") as attempt:
-        staging_load, archived, _ = in_parallel(
+    # The steps read only the landed records, so they run side by side. The new months become
+    # visible last, when all of them have succeeded.
+    with LoggedAttempt(warehouse, absent) as attempt:
+        fact_load, staging_load, archived, _ = in_parallel(
             warehouse.spark,
             [
-                lambda: stage_trips(warehouse, deliveries),
-                lambda: _archive_if_possible(warehouse, deliveries),
-                lambda: bootstrap(warehouse, zones),
+                partial(write_fact, warehouse, _of_months(records, absent), transforms),
+                partial(stage_trips, warehouse, deliveries),
+                partial(_archive_if_possible, warehouse, deliveries),
+                complete_dimensions,
             ],
         )
+        attempt.task = "verify"
         staged = staged_counts(warehouse, stock)
         if staged != {month: counts.raw_rows for month, counts in stock.items()}:
             raise VerificationError(f"staging holds {staged} records, but {stock} were delivered")
-
-        attempt.task = "load"
-        _load(warehouse, records, stock, absent, transforms)
+        publish_fact(warehouse, fact_load, absent)
 
     warehouse.table(STAGING).drop_months(stock)
     staging_load.remove()
@@ -130,7 +148,7 @@ def backfill(
     ``replace`` is set. The rest are ``loaded``, or ``pending`` in a dry run, which writes no rows.
     """
     months = month_range(first, last)
-    records = in_months(conform_all(deliveries), "source_month", months)
+    records = _of_months(conform_all(deliveries), months)
     delivered = take_stock(records)
     stock = {month: delivered.get(month, MonthStock()) for month in months}
     failed = {*broken, *(month for month in months if stock[month].unreadable_rows)}
@@ -139,7 +157,7 @@ def backfill(
 
     if not dry_run:
         with LoggedAttempt(warehouse, due):
-            _load(warehouse, in_months(records, "source_month", usable), stock, due)
+            _load(warehouse, _of_months(records, usable), _only(stock, due))
 
     def outcome(month: int) -> tuple[str, int, int]:
         raw_rows, valid_rows, _ = stock[month]
@@ -161,12 +179,12 @@ def retry_failed(warehouse: Warehouse, deliveries: Sequence[DataFrame]) -> DataF
     """
     states = last_states(warehouse)
     unfinished = {month for month, state in states.items() if state != SUCCESS}
-    records = in_months(conform_all(deliveries), "source_month", unfinished)
+    records = _of_months(conform_all(deliveries), unfinished)
     stock = _readable(take_stock(records))
     before = monthly_counts(warehouse.fact.read(states), "pickup_month")
 
     with LoggedAttempt(warehouse, stock):
-        _load(warehouse, records, stock, stock)
+        _load(warehouse, records, stock)
 
     def action(month: int) -> str:
         return "reloaded" if month in stock else "missing" if month in unfinished else "kept"
@@ -188,7 +206,7 @@ def reprocess(warehouse: Warehouse, archive: DataFrame) -> DataFrame:
     stock = _readable(take_stock(records))
     before = monthly_figures(warehouse.fact.read(), "pickup_month", rows="count(*)", fare=_FARE)
 
-    _load(warehouse, records, stock, stock)
+    _load(warehouse, records, stock)
 
     columns = {
         "pickup_month": "int",
@@ -204,17 +222,24 @@ def reprocess(warehouse: Warehouse, archive: DataFrame) -> DataFrame:
     )
 
 
-def _load(
-    warehouse: Warehouse,
-    records: DataFrame,
-    stock: Mapping[int, MonthStock],
-    months: Iterable[int],
-    transforms: Iterable[Transform] = (),
-) -> None:
-    """Add the zones of all ``records``, then write ``months``, so no trip precedes its zone."""
-    fact = build_fact_wide(records, transforms=transforms)
-    infer_locations(warehouse, fact)
-    write_fact(warehouse, fact, stock, months)
+def _load(warehouse: Warehouse, records: DataFrame, stock: Mapping[int, MonthStock]) -> None:
+    """Add the zones of all ``records``, and only then publish the months in ``stock``."""
+    load, _ = in_parallel(
+        warehouse.spark,
+        [
+            partial(write_fact, warehouse, _of_months(records, stock)),
+            partial(infer_locations, warehouse, valid_routes(records)),
+        ],
+    )
+    publish_fact(warehouse, load, stock)
+
+
+def _of_months(records: DataFrame, months: Iterable[int]) -> DataFrame:
+    return in_months(records, "source_month", months)
+
+
+def _only(stock: Mapping[int, MonthStock], months: Iterable[int]) -> dict[int, MonthStock]:
+    return {month: stock[month] for month in months}
 
 
 def _counts(*names: str) -> dict[str, str]:

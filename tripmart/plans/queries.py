@@ -92,8 +92,8 @@ def build_fact_wide(
     """Write all valid landed records as a fact table, verify it and read it back."""
     records = Dataset(spark, data_dir).records()
     warehouse = Warehouse.scratch(spark)
-    stock = loading.take_stock(records)
-    loading.write_fact(warehouse, cleaning.build_fact_wide(records, None, transforms), stock, stock)
+    load = loading.write_fact(warehouse, records, transforms)
+    loading.publish_fact(warehouse, load, loading.take_stock(records))
     return warehouse.fact.read()
 
 
@@ -130,7 +130,7 @@ def infer_locations(spark: SparkSession, data_dir: str) -> DataFrame:
     """The location dimension with placeholders for the unlisted zones of valid trips."""
     data = Dataset(spark, data_dir)
     warehouse = _working_copy(data, fact=False)
-    dimensions.infer_locations(warehouse, cleaning.build_fact(data.records()))
+    dimensions.infer_locations(warehouse, cleaning.valid_routes(data.records()))
     stored = warehouse.locations.read()
     members = stored.select("location_key", "zone_name", "borough", "is_airport")
     return flag_new(members, dim_location(data.zones()), ["location_key"], "inferred")

@@ -28,8 +28,8 @@ class LoggedAttempt:
     or ``failed`` when the block ends. Set ``task`` to record how far the block got.
     """
 
-    def __init__(self, warehouse: Warehouse, months: Iterable[int], task: str = "load"):
-        self.task = task
+    def __init__(self, warehouse: Warehouse, months: Iterable[int]):
+        self.task = "write"
         self._table = warehouse.table(LOAD_RUNS)
         self._started_at = utc_now()
         history = monthly_figures(

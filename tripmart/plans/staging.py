@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 
 from tripmart.errors import VerificationError
 from tripmart.folders import OwnFolder
-from tripmart.operators.months import in_months, monthly_counts, write_by_month
+from tripmart.operators.months import in_months, monthly_counts, spread_by_month
 from tripmart.schemas import STAGING
 from tripmart.warehouse import Warehouse
 
@@ -21,7 +21,8 @@ def stage_trips(warehouse: Warehouse, deliveries: Iterable[DataFrame]) -> OwnFol
     table = warehouse.table(STAGING)
     load = table.new_load()
     for delivery in deliveries:
-        write_by_month(delivery, table.column).parquet(str(load), mode="append")
+        records = spread_by_month(delivery, table.column)
+        records.write.parquet(str(load), mode="append", partitionBy=table.column)
     table.publish(load)
     return load
 

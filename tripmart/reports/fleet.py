@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from tripmart.functions.expressions import derive, named
-from tripmart.operators.star import Star, distinct_trips
+from tripmart.operators.star import Star
 
 
 def peak_concurrent_trips(star: Star) -> DataFrame:
@@ -16,8 +16,8 @@ def peak_concurrent_trips(star: Star) -> DataFrame:
     That sum is never taken over all events: each minute is summarized on its own, then each day
     from its minutes, and only one row per day is put in overall order.
     """
-    timed = star.fact.where("pickup_datetime < dropoff_datetime")
-    events = distinct_trips(timed, "pickup_datetime", "dropoff_datetime").selectExpr(
+    trips = star.trips("pickup_datetime", "dropoff_datetime")
+    events = trips.where("pickup_datetime < dropoff_datetime").selectExpr(
         "stack(2, pickup_datetime, 1, dropoff_datetime, -1) AS (begins, change)"
     )
     instants = derive(

@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from tripmart.functions.expressions import derive, named
-from tripmart.operators.star import DROPOFF_ZONE, PICKUP_ZONE, Star, distinct_trips, regroup
+from tripmart.operators.star import DROPOFF_ZONE, PICKUP_ZONE, Star, regroup
 from tripmart.reports.figures import AVG_DISTANCE, AVG_DURATION, AVG_FARE, REVENUE, ranked
 from tripmart.schemas import DIM_LOCATION, DIM_TIME
 
@@ -89,9 +89,7 @@ def zone_flow_balance(star: Star) -> DataFrame:
 
     A repeated trip counts once. Each end counts on its own, even if the other one is unknown.
     """
-    trips = distinct_trips(
-        star.fact, PICKUP_ZONE.key, "pickup_time_key", DROPOFF_ZONE.key, "dropoff_time_key"
-    )
+    trips = star.trips(PICKUP_ZONE.key, "pickup_time_key", DROPOFF_ZONE.key, "dropoff_time_key")
     ends = trips.selectExpr(
         """stack(2, pickup_location_key, pickup_time_key, 1, 0,
                     dropoff_location_key, dropoff_time_key, 0, 1)

@@ -34,6 +34,7 @@ _MEAN_DURATION = rounded_ratio("minutes", "records")
 _MEAN_PASSENGERS = rounded_ratio("riders", "records")
 _REVENUE_PER_TRIP = rounded_ratio("fare", "trips")
 _SPEED_MPH = rounded_ratio("60 * miles", "minutes")
+_SHARE_OF_ROWS = percentage("trips", "sum(records) OVER ()")
 
 
 def executive_kpis(star: Star) -> DataFrame:
@@ -61,10 +62,8 @@ def busiest_landed_zones(records: DataFrame, zones: DataFrame, limit: int = 10)
 
     Unlisted zones appear under the placeholder names that a load would give them.
     """
-    fact = build_fact(records)
-    # Freshly built rows are unique, so their ids need not be shuffled to count the trips.
-    per_zone = Star.of(fact, zones).totals(PICKUP_ZONE.key)
-    totals = checkpoint(per_zone.selectExpr(PICKUP_ZONE.key, "records", "records AS trips", "fare"))
+    star = Star.of(build_fact(records), zones, unique_ids=True)
+    totals = checkpoint(star.totals(PICKUP_ZONE.key))
     listed = dim_location(zones.where("location_id > 0"))
     unlisted = missing_locations(listed, used_location_ids(totals, PICKUP_ZONE.key))
     return _busiest_zones(totals, listed.unionByName(unlisted), limit)
@@ -158,18 +157,9 @@ def spatial_flow(star: Star, limit: int = 10) -> DataFrame:
 
 def passenger_distribution(star: Star) -> DataFrame:
     """Trips and mean fare per number of riders; 0 stands for unknown."""
-    return (
-        star.totals("passenger_count")
-        .select(
-            "passenger_count",
-            *named(
-                trip_count="trips",
-                pct_total=percentage("trips", "sum(records) OVER ()"),
-                avg_revenue=_MEAN_FARE,
-            ),
-        )
-        .orderBy("passenger_count")
-    )
+    figures = named(trip_count="trips", pct_total=_SHARE_OF_ROWS, avg_revenue=_MEAN_FARE)
+    sizes = star.totals("passenger_count")
+    return sizes.select("passenger_count", *figures).orderBy("passenger_count")
 
 
 def payment_analysis(star: Star) -> DataFrame:
@@ -206,12 +196,10 @@ def vendor_performance(star: Star) -> DataFrame:
 
 
 def _busiest_zones(totals: DataFrame, locations: DataFrame, limit: int) -> DataFrame:
-    per_key = derive(totals, location_key=PICKUP_ZONE.key, all_records="sum(records) OVER ()")
-    report = per_key.join(locations, "location_key").groupBy("zone_name", "borough").agg(
-        *named(
-            trips="sum(trips)",
-            revenue="double(sum(fare))",
-            pct_total=percentage("sum(trips)", "max(all_records)"),
-        )
-    )
-    return ranked(report, "trips", "zone_name", "borough").limit(limit)
+    # Unlisted keys stay as one extra group until the grand total has been taken, in the same scan.
+    matched = totals.join(locations, totals[PICKUP_ZONE.key] == locations.location_key, "left")
+    flagged = derive(matched, listed="location_key IS NOT NULL")
+    zones = regroup(flagged, "listed", "zone_name", "borough")
+    report = derive(zones, revenue=REVENUE, pct_total=_SHARE_OF_ROWS).where("listed")
+    columns = ("zone_name", "borough", "trips", "revenue", "pct_total")
+    return ranked(report.select(*columns), "trips", "zone_name", "borough").limit(limit)

@@ -26,6 +26,7 @@ _SESSION_DEFAULTS = {
     _METHOD_LIMIT: "8000",
     "spark.sql.codegen.cache.maxEntries": "1000",
     "spark.ui.enabled": "false",
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     # Sketches are kept per zone; the default of 128 groups would fall back on sorting every row.
@@ -64,16 +65,11 @@ def checkpoint_root(spark: SparkSession) -> str:
     long as the process. A cluster does not, because its executors could not reach that folder.
     """
     context = spark.sparkContext
+    configured = spark.conf.get("spark.checkpoint.dir", None)
     with _checkpoint_setup:
         if context.getCheckpointDir() is None:
-            folder = spark.conf.get("spark.checkpoint.dir", None)
-            if not folder:
-                if not context.master.startswith("local"):
-                    raise RuntimeError("set spark.checkpoint.dir to a folder all executors share")
-                folder = tempfile.mkdtemp(prefix="tripmart-")
-                atexit.register(shutil.rmtree, folder, ignore_errors=True)
-            context.setCheckpointDir(folder)
-        return context.getCheckpointDir()
+            context.setCheckpointDir(configured or _temporary_folder(context.master))
+        return configured or context.getCheckpointDir()
 
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
@@ -87,6 +83,13 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def scratch_table(rows: DataFrame) -> DataFrame:
+    """Like :func:`checkpoint`, but as Parquet: for large results that are read column by column."""
+    folder = scratch_folder(rows.sparkSession, "table")
+    rows.write.parquet(folder)
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
+
+
 def in_parallel(spark: SparkSession, jobs: Iterable[Callable[[], T]]) -> list[T]:
     """Submit independent Spark actions side by side and return their results in order.
 
@@ -95,3 +98,11 @@ def in_parallel(spark: SparkSession, jobs: Iterable[Callable[[], T]]) -> list[T]
     with ThreadPoolExecutor(MAX_CONCURRENT_JOBS) as pool:
         futures = [pool.submit(inheritable_thread_target(spark)(job)) for job in jobs]
     return [future.result() for future in futures]
+
+
+def _temporary_folder(master: str) -> str:
+    if not master.startswith("local"):
+        raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
+    folder = tempfile.mkdtemp(prefix="tripmart-")
+    atexit.register(shutil.rmtree, folder, ignore_errors=True)
+    return folder

@@ -16,7 +16,7 @@ from tripmart.folders import Folder, utc_now
 from tripmart.functions.expressions import derive, literal, named, one_of
 from tripmart.functions.numbers import nan_to_null
 from tripmart.operators.combining import union_all
-from tripmart.operators.months import in_months, monthly_counts, monthly_figures, write_by_month
+from tripmart.operators.months import in_months, monthly_counts, monthly_figures, spread_by_month
 from tripmart.schemas import LINEAGE_COLUMNS, TRIP_COLUMNS
 from tripmart.session import in_parallel
 from tripmart.sources.landing import empty_delivery
@@ -38,9 +38,10 @@ def write_archive(
     copy = Folder(spark, folder).new_subfolder(archived_at)
     written = []
     for number, delivery in enumerate(deliveries):
-        stamped = derive(delivery, archived_at=literal(archived_at))
+        records = spread_by_month(delivery, "source_month")
+        stamped = derive(records, archived_at=literal(archived_at))
         path = f"{copy}/layout_{number}"
-        write_by_month(stamped, "source_month").parquet(path, compression="zstd")
+        stamped.write.parquet(path, partitionBy="source_month", compression="zstd")
         written.append(spark.read.schema(stamped.schema).parquet(path).select("source_month"))
     counts = monthly_counts(union_all(written), "source_month")
     copy.write_text(_COMPLETE, "")

@@ -8,8 +8,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tripmart.operators.cleaning import Transform, build_fact_wide
-from tripmart.operators.months import monthly_figures
+from tripmart.operators.cleaning import Transform, build_fact_wide, valid_routes
+from tripmart.operators.months import monthly_figures, spread_by_month
 from tripmart.plans.dimensions import infer_locations
 from tripmart.schemas import FACT_TRIPS
 from tripmart.session import checkpoint, compiled_wide_rows
@@ -27,25 +27,28 @@ def ingest_trips(
     transforms = tuple(transforms)
 
     def sink(batch: DataFrame, _batch_id: int) -> None:
-        with compiled_wide_rows(batch.sparkSession):
-            append_new_trips(warehouse, build_fact_wide(batch, transforms=transforms))
+        append_new_trips(warehouse, batch, transforms)
 
     return start(records, warehouse.progress_folder(FACT_TRIPS), sink, every)
 
 
-def append_new_trips(warehouse: Warehouse, fact: DataFrame) -> None:
-    """Append the fact rows whose ``trip_id`` is not stored yet.
+def append_new_trips(
+    warehouse: Warehouse, records: DataFrame, transforms: Iterable[Transform] = ()
+) -> None:
+    """Append the valid ones among conformed records, unless their ``trip_id`` is stored already.
 
     A record always gets the same id, so a batch that is delivered again, wholly or in part, adds
     nothing twice. Only stored rows from the batch's own months and range of files are compared,
-    and Parquet statistics skip the rest. For files that are really new, that leaves none.
+    and Parquet statistics skip the rest. A batch of new months is not compared at all.
     """
-    outline = ("pickup_month", "source_file", "pickup_location_key", "dropoff_location_key")
-    contents = checkpoint(fact.select(*outline).distinct())
+    outline = ("source_month", "source_file", "pickup_location_key", "dropoff_location_key")
+    contents = checkpoint(valid_routes(records).select(*outline).distinct())
     months = monthly_figures(
-        contents, "pickup_month", first_file="min(source_file)", last_file="max(source_file)"
+        contents, "source_month", first_file="min(source_file)", last_file="max(source_file)"
     )
     infer_locations(warehouse, contents)
+
+    fact = build_fact_wide(spread_by_month(records, "source_month"), transforms=transforms)
     if revisited := warehouse.fact.months().intersection(months):
         same_files = F.col("source_file").between(
             min(months[month].first_file for month in revisited),
@@ -53,4 +56,5 @@ def append_new_trips(warehouse: Warehouse, fact: DataFrame) -> None:
         )
         stored = warehouse.fact.read(revisited).where(same_files)
         fact = fact.join(stored.select("trip_id"), "trip_id", "left_anti")
-    warehouse.fact.append(fact, months)
+    with compiled_wide_rows(fact.sparkSession):
+        warehouse.fact.append(fact, months)

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tripmart.folders import Folder
 from tripmart.functions.expressions import identifier, literal
 from tripmart.operators.cleaning import with_pickup_month
+from tripmart.operators.months import spread_by_month
 from tripmart.operators.star import Star
 from tripmart.schemas import DIM_LOCATION, FACT_TRIPS, TABLES, TableSpec
 from tripmart.session import scratch_folder
@@ -71,13 +72,13 @@ class Warehouse:
         """Where the stream that feeds a table remembers the files it has read."""
         return f"{self.folder}/{spec.name}/progress"
 
-    def star(self) -> Star:
+    def star(self, unique_ids: bool = False) -> Star:
         """The stored fact table and dimensions, for reporting."""
-        return Star(self.fact.read(), lambda spec: self.table(spec).read())
+        return Star(self.fact.read(), lambda spec: self.table(spec).read(), unique_ids)
 
     def import_fact(self, fact: DataFrame) -> None:
         """Take over fact rows from elsewhere as they are. Columns that they lack become null."""
-        self.fact.replace_months(with_pickup_month(fact))
+        self.fact.replace_months(spread_by_month(with_pickup_month(fact), "pickup_month"))
 
     def retired_folders(self) -> list[str]:
         """Folders that no table reads any more. They can be deleted while no job is running."""

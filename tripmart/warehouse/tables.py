@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tripmart.errors import VerificationError
 from tripmart.folders import Folder, OwnFolder
 from tripmart.functions.expressions import identifier, literal, named
-from tripmart.operators.months import in_months, monthly_counts, write_by_month
+from tripmart.operators.months import in_months, monthly_counts
 from tripmart.schemas import TableSpec
 
 # Which load each part of a table (a month, or the whole) is read from; None drops the part.
@@ -154,9 +154,13 @@ class MonthlyTable(_CatalogTable):
         expected: Mapping[int, int] | None = None,
     ) -> None:
         """Replace every month that occurs in ``rows``; see :meth:`publish` for the options."""
+        self.publish(self.write(rows), months, expected)
+
+    def write(self, rows: DataFrame) -> OwnFolder:
+        """Write ``rows`` as a new load, which no reader sees before :meth:`publish`."""
         load = self.new_load()
-        write_by_month(self._aligned(rows), self.column).parquet(str(load), mode="append")
-        self.publish(load, months, expected)
+        self._aligned(rows).write.parquet(str(load), mode="append", partitionBy=self.column)
+        return load
 
     def publish(
         self, load: OwnFolder, months: Iterable[int] = (), expected: Mapping[int, int] | None = None
