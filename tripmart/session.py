@@ -23,14 +23,18 @@ MAX_CONCURRENT_JOBS = 16
 _METHOD_LIMIT = "spark.sql.codegen.hugeMethodLimit"
 
 _SESSION_DEFAULTS = {
-    _METHOD_LIMIT: "8000",
-    "spark.sql.codegen.cache.maxEntries": "1000",
     "spark.ui.enabled": "false",
-    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    "spark.sql.ui.explainMode": "simple",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Sketches are kept per zone; the default of 128 groups would fall back on sorting every row.
     "spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "1024",
+    # Iterative jobs repeat the same stages, whose generated code these let Spark compile once.
+    "spark.sql.artifact.isolation.enabled": "false",
+    "spark.sql.codegen.useIdInClassName": "false",
+    "spark.sql.codegen.cache.maxEntries": "1000",
+    _METHOD_LIMIT: "8000",
 }
 
 _checkpoint_setup = threading.Lock()
