@@ -11,7 +11,7 @@ from tests.faults import reopened, stopped_at
 from tripmart.errors import InvalidInputError, VerificationError
 from tripmart.functions.expressions import derive
 from tripmart.operators.months import month_range, monthly_counts
-from tripmart.plans import loading, staging
+from tripmart.plans import fact_writing, loading, staging
 from tripmart.plans.run_log import last_states
 from tripmart.schemas import DROPOFF, LOAD_RUNS, PICKUP
 from tripmart.sources.archive import read_archive
@@ -140,6 +140,21 @@ def test_backfill_passes_over_bad_months_and_can_be_repeated(spark, warehouse):
     assert warehouse.locations.read().where("location_key = 300").isEmpty()
 
 
+def test_stopped_backfill_keeps_its_finished_batches(spark, warehouse, monkeypatch):
+    monkeypatch.setattr(fact_writing, "BATCH_RECORDS", 2)
+    deliveries = [delivery(spark, *map(trip, month_range(202401, 202404)))]
+
+    def failing_in_march(fact):
+        return fact.where("assert_true(pickup_month <> 202403, 'lost the cluster') IS NULL")
+
+    with pytest.raises(Exception, match="lost the cluster"):
+        loading.backfill(warehouse, deliveries, 202401, 202404, transforms=[failing_in_march])
+    summary = loading.backfill(reopened(warehouse), deliveries, 202401, 202404)
+
+    assert [row.status for row in summary.collect()] == ["skipped", "skipped", "loaded", "loaded"]
+    assert {row.fact_rows for row in summary.collect()} == {1}
+
+
 def test_month_range_crosses_years_and_rejects_non_months():
     assert month_range(202311, 202402) == [202311, 202312, 202401, 202402]
     with pytest.raises(ValueError, match="202413"):

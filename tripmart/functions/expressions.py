@@ -7,6 +7,7 @@ from datetime import date, datetime
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 # Spark substitutes ${name} even inside quotes, so a dollar sign is escaped as well.
 _ESCAPES = str.maketrans({"\\": r"\\", "'": r"\'", "$": r"\u0024"})
@@ -17,6 +18,11 @@ def identifier(name: str) -> str:
     return "`" + name.replace("`", "``") + "`"
 
 
+def ddl(columns: Mapping[str, str]) -> str:
+    """Column names and types as a schema in SQL."""
+    return ", ".join(f"{identifier(name)} {kind}" for name, kind in columns.items())
+
+
 def literal(value: object) -> str:
     """A Python constant as SQL. A ``datetime`` is a wall-clock time without a zone."""
     match value:
@@ -50,10 +56,12 @@ def derive(rows: DataFrame, /, **formulas: str) -> DataFrame:
     return rows.withColumns({name: F.expr(formula) for name, formula in formulas.items()})
 
 
-def inline_table(
-    spark: SparkSession, columns: Mapping[str, str], rows: Iterable[Sequence[object]]
-) -> DataFrame:
-    """A handful of constant rows as a table whose size the optimizer knows."""
+def inline_table(spark: SparkSession, schema: str, rows: Iterable[Sequence[object]]) -> DataFrame:
+    """A handful of constant rows as a table.
+
+    Unlike with ``createDataFrame``, the optimizer knows its size and no Python worker is started.
+    """
+    columns = {field.name: field.dataType.simpleString() for field in StructType.fromDDL(schema)}
     values = [f"({', '.join(map(literal, row))})" for row in rows]
     if not values:
         nulls = ", ".join(f"CAST(NULL AS {kind}) AS {name}" for name, kind in columns.items())

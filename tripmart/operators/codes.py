@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tripmart.functions.expressions import inline_table
+from tripmart.schemas import DIM_PAYMENT_TYPE, DIM_RATE_CODE, DIM_TRIP_TYPE, DIM_VENDOR
 
 UNKNOWN_KEY = -1
 
@@ -41,28 +42,19 @@ TRIP_TYPES = (
 
 def dim_vendor(spark: SparkSession) -> DataFrame:
     """The makers of the taxi meters."""
-    columns = {"vendor_key": "int", "vendor_name": "string", "is_active": "boolean"}
-    return inline_table(spark, columns, VENDORS)
+    return inline_table(spark, DIM_VENDOR.schema, VENDORS)
 
 
 def dim_payment_type(spark: SparkSession) -> DataFrame:
     """The ways to pay. Code 5 and the unknown key share a name, so reports merge them."""
-    columns = {
-        "payment_type_key": "int",
-        "payment_name": "string",
-        "is_electronic": "boolean",
-        "is_active": "boolean",
-    }
-    return inline_table(spark, columns, PAYMENT_TYPES)
+    return inline_table(spark, DIM_PAYMENT_TYPE.schema, PAYMENT_TYPES)
 
 
 def dim_rate_code(spark: SparkSession) -> DataFrame:
     """The tariffs."""
-    columns = {"rate_code_key": "int", "rate_code_desc": "string", "is_active": "boolean"}
-    return inline_table(spark, columns, RATE_CODES)
+    return inline_table(spark, DIM_RATE_CODE.schema, RATE_CODES)
 
 
 def dim_trip_type(spark: SparkSession) -> DataFrame:
     """The ways to hire a cab."""
-    columns = {"trip_type_key": "int", "trip_type_name": "string", "is_active": "boolean"}
-    return inline_table(spark, columns, TRIP_TYPES)
+    return inline_table(spark, DIM_TRIP_TYPE.schema, TRIP_TYPES)

@@ -1,96 +1,62 @@
 """Loading months into the fact table: the monthly job, backfills, retries and reprocessing.
 
-Each job handles all of its months in one pass over the records. Only a few figures per month are
-fetched to decide what happens to it.
+Only a few figures per month are fetched to decide what happens to it. Each job returns one row per
+month, and takes ``transforms`` that add columns of the caller's own to the fact rows.
 """
 
 from __future__ import annotations
 
 import logging
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Iterable, Sequence
 from functools import partial
-from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 
-from tripmart.errors import InvalidInputError, VerificationError
-from tripmart.folders import OwnFolder
+from tripmart.errors import VerificationError
 from tripmart.functions.expressions import inline_table, named
 from tripmart.functions.numbers import exact_sum
-from tripmart.operators.cleaning import IS_VALID, Transform, build_fact_wide, valid_routes
-from tripmart.operators.months import (
-    in_months,
-    month_range,
-    monthly_counts,
-    monthly_figures,
-    spread_by_month,
-)
+from tripmart.operators.cleaning import Transform, valid_routes
+from tripmart.operators.months import in_months, month_range, monthly_counts, monthly_figures
 from tripmart.plans.dimensions import bootstrap, infer_locations
+from tripmart.plans.fact_writing import (
+    MonthStock,
+    publish_fact,
+    replace_fact_months,
+    stock_of,
+    take_readable_stock,
+    take_stock,
+    write_fact,
+)
 from tripmart.plans.run_log import SUCCESS, LoggedAttempt, last_states
 from tripmart.plans.staging import stage_trips, staged_counts
 from tripmart.schemas import STAGING
-from tripmart.session import compiled_wide_rows, in_parallel
+from tripmart.session import in_parallel
 from tripmart.sources.archive import newest_stamps, select_copies, write_archive
 from tripmart.sources.records import conform_all, select_months
 from tripmart.warehouse import Warehouse
 
 logger = logging.getLogger(__name__)
 
+_ROWS = "count(*)"
 _FARE = f"double({exact_sum('fare_amount')})"
 
 
-class MonthStock(NamedTuple):
-    """What was delivered for one month."""
-
-    raw_rows: int = 0
-    valid_rows: int = 0
-    unreadable_rows: int = 0
-
-
-def take_stock(records: DataFrame) -> dict[int, MonthStock]:
-    """Count each month's conformed records, reading only the columns that decide validity."""
-    figures = monthly_figures(
-        records,
-        "source_month",
-        raw_rows="count(*)",
-        valid_rows=f"count_if({IS_VALID})",
-        unreadable_rows="count_if(bad_timestamp)",
-    )
-    return {month: MonthStock(*row[1:]) for month, row in sorted(figures.items())}
-
-
-def write_fact(
-    warehouse: Warehouse, records: DataFrame, transforms: Iterable[Transform] = ()
-) -> OwnFolder:
-    """Clean conformed records and write them as a load of the fact table, still unpublished."""
-    fact = build_fact_wide(spread_by_month(records, "source_month"), transforms=transforms)
-    with compiled_wide_rows(fact.sparkSession):
-        return warehouse.fact.write(fact)
-
-
-def publish_fact(warehouse: Warehouse, load: OwnFolder, stock: Mapping[int, MonthStock]) -> None:
-    """Make a load the contents of the months in ``stock``, if it has all their valid rows."""
-    expected = {month: counts.valid_rows for month, counts in stock.items()}
-    warehouse.fact.publish(load, months=stock, expected=expected)
-
-
 def load_months(
     warehouse: Warehouse,
     deliveries: Sequence[DataFrame],
     zones: DataFrame,
     months: Iterable[int] | None = None,
-    transforms: Iterable[Transform] = (),
+    transforms: Sequence[Transform] = (),
 ) -> DataFrame:
     """The monthly job: validate, stage, archive, clean and load each delivered month.
 
     A month that has any stored row is skipped, so no month is ever loaded twice. ``zones`` seeds
     the location dimension of a new warehouse. If the job fails, its staging stays for inspection.
-    Returns one row of counts per month.
     """
     deliveries = select_months(deliveries, months)
     records = conform_all(deliveries)
-    stock = _readable(take_stock(records))
-    absent = _only(stock, stock.keys() - warehouse.fact.months())
+    stock = take_readable_stock(records)
+    absent = stock_of(stock, stock.keys() - warehouse.fact.months())
 
     def complete_dimensions() -> None:
         bootstrap(warehouse, zones)
@@ -102,7 +68,7 @@ def load_months(
         fact_load, staging_load, archived, _ = in_parallel(
             warehouse.spark,
             [
-                partial(write_fact, warehouse, _of_months(records, absent), transforms),
+                partial(write_fact, warehouse, records, absent, transforms),
                 partial(stage_trips, warehouse, deliveries),
                 partial(_archive_if_possible, warehouse, deliveries),
                 complete_dimensions,
@@ -117,18 +83,13 @@ def load_months(
     warehouse.table(STAGING).drop_months(stock)
     staging_load.remove()
 
-    columns = {
-        "source_month": "int",
-        **_counts("raw_rows", "staged_rows", "archived_rows", "valid_rows"),
-        "status": "string",
-        "loaded_rows": "bigint",
-    }
     rows = []
     for month, (raw_rows, valid_rows, _) in stock.items():
         outcome = ("loaded", valid_rows) if month in absent else ("skipped", 0)
         rows.append((month, raw_rows, staged[month], archived.get(month, 0), valid_rows, *outcome))
-    summary = inline_table(warehouse.spark, columns, rows)
-    return _with_stored_figures(warehouse, summary, stock, rows="fact_rows", fare="fact_fare")
+    schema = """source_month int, raw_rows bigint, staged_rows bigint, archived_rows bigint,
+                valid_rows bigint, status string, loaded_rows bigint"""
+    return _summary(warehouse, schema, rows, fact_rows=_ROWS, fact_fare=_FARE)
 
 
 def backfill(
@@ -140,118 +101,89 @@ def backfill(
     broken: Iterable[int] = (),
     replace: bool = False,
     dry_run: bool = False,
+    transforms: Sequence[Transform] = (),
 ) -> DataFrame:
-    """Catch up the months from ``first`` to ``last``, and report on each.
+    """Catch up the months from ``first`` to ``last``.
 
     A month is ``missing`` without records, and ``failed`` if it has unreadable times or its file is
     among the ``broken`` ones; neither stops the others. A stored month is ``skipped`` unless
     ``replace`` is set. The rest are ``loaded``, or ``pending`` in a dry run, which writes no rows.
     """
     months = month_range(first, last)
-    records = _of_months(conform_all(deliveries), months)
-    delivered = take_stock(records)
-    stock = {month: delivered.get(month, MonthStock()) for month in months}
-    failed = {*broken, *(month for month in months if stock[month].unreadable_rows)}
-    usable = delivered.keys() - failed
-    due = usable if replace else usable - warehouse.fact.months()
+    records = conform_all(deliveries)
+    stock = take_stock(in_months(records, "source_month", months))
+    failed = {*broken, *(month for month, counts in stock.items() if counts.unreadable_rows)}
+    usable = stock.keys() - failed
+    due = stock_of(stock, usable if replace else usable - warehouse.fact.months())
 
     if not dry_run:
-        with LoggedAttempt(warehouse, due):
-            _load(warehouse, _of_months(records, usable), _only(stock, due))
+        replace_fact_months(warehouse, in_months(records, "source_month", usable), due, transforms)
 
-    def outcome(month: int) -> tuple[str, int, int]:
-        raw_rows, valid_rows, _ = stock[month]
+    def status(month: int) -> str:
         if month in due:
-            return ("pending", raw_rows, 0) if dry_run else ("loaded", raw_rows, valid_rows)
-        status = "failed" if month in failed else "skipped" if month in usable else "missing"
-        return status, raw_rows, 0
+            return "pending" if dry_run else "loaded"
+        if month in failed:
+            return "failed"
+        return "skipped" if month in usable else "missing"
 
-    columns = {"source_month": "int", "status": "string"} | _counts("raw_rows", "loaded_rows")
-    summary = inline_table(warehouse.spark, columns, [(m, *outcome(m)) for m in months])
-    return _with_stored_figures(warehouse, summary, months, rows="fact_rows")
+    rows = []
+    for month in months:
+        raw_rows, valid_rows, _ = stock.get(month, MonthStock())
+        loaded_rows = valid_rows if status(month) == "loaded" else 0
+        rows.append((month, status(month), raw_rows, loaded_rows))
+    schema = "source_month int, status string, raw_rows bigint, loaded_rows bigint"
+    return _summary(warehouse, schema, rows, fact_rows=_ROWS)
 
 
-def retry_failed(warehouse: Warehouse, deliveries: Sequence[DataFrame]) -> DataFrame:
+def retry_failed(
+    warehouse: Warehouse, deliveries: Sequence[DataFrame], transforms: Sequence[Transform] = ()
+) -> DataFrame:
     """Load again each month whose latest attempt did not succeed, replacing any partial rows.
 
-    Returns every logged month with its ``action``: ``kept``, ``reloaded``, or ``missing`` if there
-    are no records to load it from.
+    Every logged month is ``kept``, ``reloaded``, or ``missing`` if it has no records to load.
     """
     states = last_states(warehouse)
     unfinished = {month for month, state in states.items() if state != SUCCESS}
-    records = _of_months(conform_all(deliveries), unfinished)
-    stock = _readable(take_stock(records))
+    records = in_months(conform_all(deliveries), "source_month", unfinished)
+    stock = take_readable_stock(records)
     before = monthly_counts(warehouse.fact.read(states), "pickup_month")
 
-    with LoggedAttempt(warehouse, stock):
-        _load(warehouse, records, stock)
+    replace_fact_months(warehouse, records, stock, transforms)
 
-    def action(month: int) -> str:
-        return "reloaded" if month in stock else "missing" if month in unfinished else "kept"
+    actions = dict.fromkeys(unfinished, "missing") | dict.fromkeys(stock, "reloaded")
+    rows = [
+        (month, state, actions.get(month, "kept"), before.get(month, 0))
+        for month, state in states.items()
+    ]
+    schema = "source_month int, last_state string, action string, rows_before bigint"
+    return _summary(warehouse, schema, rows, rows_after=_ROWS, fare_after=_FARE)
 
-    columns = {"source_month": "int", "last_state": "string", "action": "string"}
-    columns |= _counts("rows_before")
-    rows = [(month, state, action(month), before.get(month, 0)) for month, state in states.items()]
-    summary = inline_table(warehouse.spark, columns, rows)
-    return _with_stored_figures(warehouse, summary, states, rows="rows_after", fare="fare_after")
 
-
-def reprocess(warehouse: Warehouse, archive: DataFrame) -> DataFrame:
+def reprocess(
+    warehouse: Warehouse, archive: DataFrame, transforms: Sequence[Transform] = ()
+) -> DataFrame:
     """Replace each month of the conformed ``archive`` by the valid records of its newest copy.
 
     Returns rows and fares before and after, for every month that is stored or archived.
     """
     stamps = newest_stamps(archive)
     records = select_copies(archive, stamps)
-    stock = _readable(take_stock(records))
-    before = monthly_figures(warehouse.fact.read(), "pickup_month", rows="count(*)", fare=_FARE)
-
-    _load(warehouse, records, stock)
-
-    columns = {
-        "pickup_month": "int",
-        "archived_at": "timestamp_ntz",
-        "rows_before": "bigint",
-        "fare_before": "double",
-    }
-    months = before.keys() | stamps.keys()
-    rows = [(m, stamps.get(m), *(before[m][1:] if m in before else (0, 0.0))) for m in months]
-    summary = inline_table(warehouse.spark, columns, rows)
-    return _with_stored_figures(warehouse, summary, months, "rows_after", "fare_after").select(
+    stock = take_readable_stock(records)
+    before = monthly_figures(warehouse.fact.read(), "pickup_month", rows=_ROWS, fare=_FARE)
+
+    # A stop leaves the old rows whole, so it is not logged as something for a retry to repair.
+    replace_fact_months(warehouse, records, stock, transforms, logged=False)
+
+    rows = [
+        (*before.get(month, (month, 0, 0.0)), stamps.get(month))
+        for month in before.keys() | stamps.keys()
+    ]
+    schema = "pickup_month int, rows_before bigint, fare_before double, archived_at timestamp_ntz"
+    return _summary(warehouse, schema, rows, rows_after=_ROWS, fare_after=_FARE).select(
         "pickup_month", "archived_at", "rows_before", "rows_after", "fare_before", "fare_after"
     )
 
 
-def _load(warehouse: Warehouse, records: DataFrame, stock: Mapping[int, MonthStock]) -> None:
-    """Add the zones of all ``records``, and only then publish the months in ``stock``."""
-    load, _ = in_parallel(
-        warehouse.spark,
-        [
-            partial(write_fact, warehouse, _of_months(records, stock)),
-            partial(infer_locations, warehouse, valid_routes(records)),
-        ],
-    )
-    publish_fact(warehouse, load, stock)
-
-
-def _of_months(records: DataFrame, months: Iterable[int]) -> DataFrame:
-    return in_months(records, "source_month", months)
-
-
-def _only(stock: Mapping[int, MonthStock], months: Iterable[int]) -> dict[int, MonthStock]:
-    return {month: stock[month] for month in months}
-
-
-def _counts(*names: str) -> dict[str, str]:
-    return dict.fromkeys(names, "bigint")
-
-
-def _readable(stock: dict[int, MonthStock]) -> dict[int, MonthStock]:
-    if unreadable := [month for month, counts in stock.items() if counts.unreadable_rows]:
-        raise InvalidInputError(f"unreadable timestamps in months {unreadable}")
-    return stock
-
-
 def _archive_if_possible(warehouse: Warehouse, deliveries: Sequence[DataFrame]) -> dict[int, int]:
     try:
         return write_archive(deliveries, warehouse.archive_folder)
@@ -260,12 +192,10 @@ def _archive_if_possible(warehouse: Warehouse, deliveries: Sequence[DataFrame])
         return {}
 
 
-def _with_stored_figures(
-    warehouse: Warehouse, summary: DataFrame, months: Iterable[int], rows: str, fare: str = ""
-) -> DataFrame:
-    """Add the stored ``rows``, and the ``fare`` if named, to a summary that starts with a month."""
+def _summary(warehouse: Warehouse, schema: str, rows: list[tuple], **read_back: str) -> DataFrame:
+    """Rows that each start with a month, followed by aggregates of that month's stored rows."""
+    summary = inline_table(warehouse.spark, schema, rows)
     month = summary.columns[0]
-    figures = {rows: "count(*)", fare: _FARE} if fare else {rows: "count(*)"}
-    stored = warehouse.fact.read(months).groupBy(*named(**{month: "pickup_month"}))
-    joined = summary.join(stored.agg(*named(**figures)), month, "left")
-    return joined.fillna(0, list(figures)).orderBy(month)
+    stored = warehouse.fact.read(row[0] for row in rows).withColumnRenamed("pickup_month", month)
+    figures = stored.groupBy(month).agg(*named(**read_back))
+    return summary.join(figures, month, "left").fillna(0, list(read_back)).orderBy(month)

@@ -19,14 +19,8 @@ from tripmart.schemas import DIM_LOCATION, FACT_TRIPS, QUARANTINE, STAGING
 from tripmart.session import in_parallel
 from tripmart.warehouse import Warehouse
 
-_AUDIT_COLUMNS = {
-    "object_name": "string",
-    "action": "string",
-    "rows_before": "bigint",
-    "rows_after": "bigint",
-    "min_date": "int",
-    "max_date": "int",
-}
+_AUDIT = """object_name string, action string, rows_before bigint, rows_after bigint,
+            min_date int, max_date int"""
 
 
 def quarantine_rejects(warehouse: Warehouse, records: DataFrame) -> DataFrame:
@@ -77,11 +71,11 @@ def remove_replayed_trips(warehouse: Warehouse) -> DataFrame:
     if fact.read(affected).selectExpr("count(*) - count(DISTINCT trip_id)").first()[0]:
         raise VerificationError("trip_id is still not unique after the repair")
 
-    columns = {"pickup_month": "int", "rows_before": "bigint", "fare_removed": "double"}
+    schema = "pickup_month int, rows_before bigint, fare_removed double"
     rows = [(month, row.rows, row.surplus_fare) for month, row in before.items()]
     after = fact.read().groupBy("pickup_month").agg(*named(rows_after="count(*)"))
     return (
-        inline_table(warehouse.spark, columns, rows)
+        inline_table(warehouse.spark, schema, rows)
         .join(after, "pickup_month")
         .selectExpr(
             "pickup_month",
@@ -101,7 +95,7 @@ def purge_staging(warehouse: Warehouse, months: Iterable[int] | None = None) ->
     if left := staged_counts(warehouse, before):
         raise VerificationError(f"staging still holds {left} records")
     rows = [(f"staging_{m}", "dropped", before[m], 0, None, None) for m in sorted(before)]
-    return inline_table(warehouse.spark, _AUDIT_COLUMNS, rows)
+    return inline_table(warehouse.spark, _AUDIT, rows)
 
 
 def reset_fact(warehouse: Warehouse) -> DataFrame:
@@ -113,7 +107,7 @@ def reset_fact(warehouse: Warehouse) -> DataFrame:
         raise VerificationError(f"the fact table still holds {left} rows")
     action = "emptied" if before.records else "kept"
     row = (FACT_TRIPS.name, action, before.records, left, before.min_date, before.max_date)
-    return inline_table(warehouse.spark, _AUDIT_COLUMNS, [row])
+    return inline_table(warehouse.spark, _AUDIT, [row])
 
 
 def reset_warehouse(warehouse: Warehouse, staged_months: Iterable[int] | None = None) -> DataFrame:
@@ -121,4 +115,4 @@ def reset_warehouse(warehouse: Warehouse, staged_months: Iterable[int] | None =
     zones_before = warehouse.locations.read().count()
     audits = [purge_staging(warehouse, staged_months), reset_fact(warehouse)]
     kept = (DIM_LOCATION.name, "kept", zones_before, warehouse.locations.read().count(), None, None)
-    return union_all([*audits, inline_table(warehouse.spark, _AUDIT_COLUMNS, [kept])])
+    return union_all([*audits, inline_table(warehouse.spark, _AUDIT, [kept])])

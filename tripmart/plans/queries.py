@@ -6,7 +6,7 @@ the job's report. The dataset never changes, which makes these a safe way to try
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -18,6 +18,7 @@ from tripmart.operators.combining import flag_new, union_all
 from tripmart.operators.locations import dim_location, used_location_ids
 from tripmart.plans import daily_summary, dimensions, loading, maintenance, staging
 from tripmart.plans.dimensions import SeedMode
+from tripmart.plans.fact_writing import publish_fact, take_stock, write_fact
 from tripmart.quality.warehouse_checks import table_row_counts
 from tripmart.session import checkpoint, in_parallel, scratch_folder
 from tripmart.sources.archive import read_archive, write_archive
@@ -87,13 +88,13 @@ def archive_trips(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def build_fact_wide(
-    spark: SparkSession, data_dir: str, transforms: Iterable[cleaning.Transform] = ()
+    spark: SparkSession, data_dir: str, transforms: Sequence[cleaning.Transform] = ()
 ) -> DataFrame:
     """Write all valid landed records as a fact table, verify it and read it back."""
     records = Dataset(spark, data_dir).records()
     warehouse = Warehouse.scratch(spark)
-    load = loading.write_fact(warehouse, records, transforms)
-    loading.publish_fact(warehouse, load, loading.take_stock(records))
+    stock = take_stock(records)
+    publish_fact(warehouse, write_fact(warehouse, records, stock, transforms), stock)
     return warehouse.fact.read()
 
 

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable
 from datetime import datetime
+from functools import cached_property
 
 from tripmart.folders import utc_now
 from tripmart.functions.expressions import inline_table
@@ -30,15 +31,9 @@ class LoggedAttempt:
 
     def __init__(self, warehouse: Warehouse, months: Iterable[int]):
         self.task = "write"
-        self._table = warehouse.table(LOAD_RUNS)
+        self._warehouse = warehouse
+        self._months = sorted(months)
         self._started_at = utc_now()
-        history = monthly_figures(
-            self._table.read(), "source_month", run_id="max(run_id)", attempt="max(attempt)"
-        )
-        self._first_id = max((row.run_id for row in history.values()), default=0) + 1
-        self._attempts = {
-            month: history[month].attempt + 1 if month in history else 1 for month in sorted(months)
-        }
 
     def __enter__(self) -> LoggedAttempt:
         self._record("running", ended_at=None)
@@ -49,13 +44,23 @@ class LoggedAttempt:
             self.task = "end"
         self._record("failed" if error_type else SUCCESS, ended_at=utc_now())
 
+    @cached_property
+    def _numbers(self) -> list[tuple[int, int, int]]:
+        """The run id, month and attempt number of each entry, counting on from the log."""
+        log = self._warehouse.table(LOAD_RUNS).read()
+        latest = monthly_figures(log, "source_month", run_id="max(run_id)", attempt="max(attempt)")
+        first_id = max((row.run_id for row in latest.values()), default=0) + 1
+        return [
+            (run_id, month, latest[month].attempt + 1 if month in latest else 1)
+            for run_id, month in enumerate(self._months, first_id)
+        ]
+
     def _record(self, state: str, ended_at: datetime | None) -> None:
-        if not self._attempts:
+        if not self._months:
             return
-        entries = [
-            (run_id, month, attempt, state, self.task, self._started_at, ended_at)
-            for run_id, (month, attempt) in enumerate(self._attempts.items(), self._first_id)
-        ]
-        earlier = self._table.read().where(f"run_id < {self._first_id}")
-        current = inline_table(self._table.spark, LOAD_RUNS.column_types, entries)
-        self._table.replace(earlier.unionByName(current).hint("rebalance"))
+        log = self._warehouse.table(LOAD_RUNS)
+        rows = [(*entry, state, self.task, self._started_at, ended_at) for entry in self._numbers]
+        first_id = self._numbers[0][0]
+        earlier = log.read().where(f"run_id < {first_id}")
+        entries = earlier.unionByName(inline_table(log.spark, LOAD_RUNS.schema, rows))
+        log.replace(entries.hint("rebalance"))

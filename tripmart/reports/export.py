@@ -47,7 +47,7 @@ _KEY_SETS = (
     ("pickup_location_key", "dropoff_location_key"),
     ("pickup_date_key", "pickup_time_key"),
 )
-_MANIFEST = {"report_no": "int", "section": "string", "report": "string", "row_count": "bigint"}
+_MANIFEST = "report_no int, section string, report string, row_count bigint"
 
 
 class Export(NamedTuple):

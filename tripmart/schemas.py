@@ -5,6 +5,8 @@ from __future__ import annotations
 from dataclasses import dataclass
 from typing import NamedTuple
 
+from tripmart.functions.expressions import ddl
+
 PICKUP = "lpep_pickup_datetime"
 DROPOFF = "lpep_dropoff_datetime"
 
@@ -75,6 +77,11 @@ class TableSpec:
         """The type of each declared column, in order."""
         return {field.name: field.type for field in self.fields}
 
+    @property
+    def schema(self) -> str:
+        """The declared columns as a schema in SQL."""
+        return ddl(self.column_types)
+
 
 _MONEY = "decimal(10,2)"
 _REVENUE = Field("revenue", "decimal(20,2)", "Sum of the metered fares")

@@ -30,6 +30,8 @@ _SESSION_DEFAULTS = {
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Sketches are kept per zone; the default of 128 groups would fall back on sorting every row.
     "spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "1024",
+    # A task of a monthly file writes few partitions, and need not sort its rows for that.
+    "spark.sql.maxConcurrentOutputFileWriters": "4",
     # Iterative jobs repeat the same stages, whose generated code these let Spark compile once.
     "spark.sql.artifact.isolation.enabled": "false",
     "spark.sql.codegen.useIdInClassName": "false",

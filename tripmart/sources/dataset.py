@@ -11,11 +11,6 @@ from tripmart.schemas import FACT_TRIPS
 from tripmart.sources.records import conform
 
 ZONE_SCHEMA = "location_id bigint, borough string, zone_name string, service_zone string"
-STORED_TRIP_SCHEMA = ", ".join(
-    f"{field.name} {field.type}"
-    for field in FACT_TRIPS.fields
-    if field.name not in ("source_row", "pickup_month")
-)
 
 
 @dataclass(frozen=True)
@@ -47,7 +42,8 @@ class Dataset:
 
     def fact(self) -> DataFrame:
         """The fact rows that earlier loads left."""
-        return self.spark.read.schema(STORED_TRIP_SCHEMA).parquet(self.path("warehouse_trips"))
+        stored = self.spark.read.schema(FACT_TRIPS.schema).parquet(self.path("warehouse_trips"))
+        return stored.drop("source_row", "pickup_month")
 
     def star(self) -> Star:
         """The fact rows with the standard dimensions and the listed zones."""

@@ -18,7 +18,7 @@ from pyspark.sql.types import StructType
 
 from tripmart.errors import InvalidInputError
 from tripmart.folders import Folder
-from tripmart.functions.expressions import derive, inline_table, literal
+from tripmart.functions.expressions import ddl, derive, inline_table, literal
 from tripmart.schemas import LINEAGE_COLUMNS, TRIP_COLUMNS
 from tripmart.session import in_parallel
 from tripmart.sources.records import require_columns
@@ -87,13 +87,13 @@ def read_landing(
 
 def empty_delivery(spark: SparkSession) -> DataFrame:
     """A delivery in the current layout that has no records."""
-    return inline_table(spark, LINEAGE_COLUMNS | TRIP_COLUMNS, [])
+    return inline_table(spark, ddl(LINEAGE_COLUMNS | TRIP_COLUMNS), [])
 
 
 def _inspect(spark: SparkSession, path: str) -> StructType | str:
-    """The schema of a usable file, or what is wrong with it."""
+    """The schema on which all of a month's footers agree, or what is wrong with them."""
     try:
-        raw = spark.read.parquet(path)
+        raw = spark.read.parquet(path, mergeSchema=True)
         require_columns(raw)
     except (InvalidInputError, PySparkException, Py4JJavaError) as error:
         return f"{path} is unusable: {' '.join(str(error).splitlines()[:2])}"

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -21,10 +21,9 @@ def ingest_trips(
     warehouse: Warehouse,
     records: DataFrame,
     every: str | None = None,
-    transforms: Iterable[Transform] = (),
+    transforms: Sequence[Transform] = (),
 ) -> StreamingQuery:
     """Start appending a stream of conformed records. A restart reads only new files."""
-    transforms = tuple(transforms)
 
     def sink(batch: DataFrame, _batch_id: int) -> None:
         append_new_trips(warehouse, batch, transforms)
@@ -33,7 +32,7 @@ def ingest_trips(
 
 
 def append_new_trips(
-    warehouse: Warehouse, records: DataFrame, transforms: Iterable[Transform] = ()
+    warehouse: Warehouse, records: DataFrame, transforms: Sequence[Transform] = ()
 ) -> None:
     """Append the valid ones among conformed records, unless their ``trip_id`` is stored already.
 

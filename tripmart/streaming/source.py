@@ -8,7 +8,7 @@ from collections.abc import Callable, Mapping
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from tripmart.functions.expressions import derive
+from tripmart.functions.expressions import ddl, derive
 from tripmart.schemas import LINEAGE_COLUMNS, TRIP_COLUMNS
 from tripmart.sources.landing import FILE_GLOB, LINEAGE_FROM_PATH
 from tripmart.sources.records import conform
@@ -53,8 +53,7 @@ def start(
 def _read(
     spark: SparkSession, pattern: str, columns: Mapping[str, str], options: Mapping[str, str]
 ) -> DataFrame:
-    schema = ", ".join(f"{name} {kind}" for name, kind in columns.items())
-    return spark.readStream.schema(schema).options(**options).parquet(pattern)
+    return spark.readStream.schema(ddl(columns)).options(**options).parquet(pattern)
 
 
 def _escaped(path: str) -> str:

@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tripmart.errors import VerificationError
 from tripmart.folders import Folder, OwnFolder
-from tripmart.functions.expressions import identifier, literal, named
+from tripmart.functions.expressions import ddl, identifier, literal, named
 from tripmart.operators.months import in_months, monthly_counts
 from tripmart.schemas import TableSpec
 
@@ -30,31 +30,55 @@ Pointers = dict[str, str | None]
 _WHOLE = "all"
 
 
+class _History:
+    """Numbered notes of what the catalog was told: a table's pointers and its added columns."""
+
+    def __init__(self, folder: Folder):
+        self._folder = folder
+
+    def latest(self) -> tuple[Pointers, dict[str, str]]:
+        return self._read(self._last_number())
+
+    def note(self, pointers: Pointers, columns: dict[str, str]) -> None:
+        number = self._last_number()
+        known_pointers, known_columns = self._read(number)
+        note = {"pointers": known_pointers | pointers, "columns": known_columns | columns}
+        self._folder.write_text(f"{number + 1:08d}.json", json.dumps(note))
+
+    def _last_number(self) -> int:
+        notes = [name for name in self._folder.names() if name.endswith(".json")]
+        return int(notes[-1].removesuffix(".json")) if notes else 0
+
+    def _read(self, number: int) -> tuple[Pointers, dict[str, str]]:
+        note = json.loads(self._folder.read_text(f"{number:08d}.json")) if number else {}
+        return note.get("pointers", {}), note.get("columns", {})
+
+
 class _CatalogTable(ABC):
+    """What unpartitioned and monthly tables have in common."""
+
     def __init__(self, spark: SparkSession, database: str, folder: Folder, spec: TableSpec):
         self.spark = spark
         self.spec = spec
         self.name = f"{identifier(database)}.{identifier(spec.name)}"
         self._folder = folder
         self._loads = folder / "loads"
-        self._history = folder / "history"
+        self._history = _History(folder / "history")
         self._publishing = threading.Lock()
 
     def create(self) -> None:
         """Register the table, with whatever was published before, unless the catalog has it."""
         if self.spark.catalog.tableExists(self.name):
             return
-        pointers, columns = {}, {}
-        for name in self._change_names():
-            change = json.loads(self._history.read_text(name))
-            pointers |= change.get("pointers", {})
-            columns |= change.get("columns", {})
-        declared = [f"{f.name} {f.type} COMMENT {literal(f.comment)}" for f in self.spec.fields]
+        pointers, added_columns = self._history.latest()
+        columns = [f"{f.name} {f.type} COMMENT {literal(f.comment)}" for f in self.spec.fields]
+        if added_columns:
+            columns.append(ddl(added_columns))
         month = self.spec.month_column
+        partitioning = f"PARTITIONED BY ({month})" if month else ""
         self.spark.sql(
-            f"CREATE TABLE {self.name} ({', '.join(declared + _column_ddl(columns))}) "
-            f"USING parquet {f'PARTITIONED BY ({month})' if month else ''} "
-            f"LOCATION {literal(f'{self._folder}/initial')} COMMENT {literal(self.spec.comment)}"
+            f"CREATE TABLE {self.name} ({', '.join(columns)}) USING parquet {partitioning} "
+            f"LOCATION {literal(self._folder / 'initial')} COMMENT {literal(self.spec.comment)}"
         )
         if pointers:
             self._point(pointers)
@@ -78,21 +102,15 @@ class _CatalogTable(ABC):
     def _publish(self, pointers: Pointers) -> None:
         if pointers:
             with self._publishing:
-                self._note(pointers=pointers)
+                self._history.note(pointers, {})
                 self._point(pointers)
 
-    def _note(self, **change: dict) -> None:
-        self._history.write_text(f"{len(self._change_names()):08d}.json", json.dumps(change))
-
-    def _change_names(self) -> list[str]:
-        return [name for name in self._history.names() if name.endswith(".json")]
-
     def _aligned(self, rows: DataFrame) -> DataFrame:
         """``rows`` in the table's columns and types. Columns new to the table are added to it."""
         known = dict(self.read().dtypes)
         if added := {name: kind for name, kind in rows.dtypes if name not in known}:
-            self.spark.sql(f"ALTER TABLE {self.name} ADD COLUMNS ({', '.join(_column_ddl(added))})")
-            self._note(columns=added)
+            self.spark.sql(f"ALTER TABLE {self.name} ADD COLUMNS ({ddl(added)})")
+            self._history.note({}, added)
             known = dict(self.read().dtypes)
         given = {name: identifier(name) for name in rows.columns}
         values = {name: f"CAST({given.get(name, 'NULL')} AS {known[name]})" for name in known}
@@ -220,7 +238,3 @@ class MonthlyTable(_CatalogTable):
 
     def _partition(self, month: int | str) -> str:
         return f"PARTITION ({self.column} = {literal(str(month))})"
-
-
-def _column_ddl(columns: Mapping[str, str]) -> list[str]:
-    return [f"{identifier(name)} {kind}" for name, kind in columns.items()]
