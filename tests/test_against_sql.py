@@ -78,6 +78,7 @@ UNSORTED = {
     quality.compare_file_copies: quality_sql.FILE_COPY_DIFFERENCES,
     quality.repeated_records: quality_sql.REPEATED_RECORDS,
     quality.fare_reversals: quality_sql.FARE_REVERSALS,
+    quality.overstated_revenue: quality_sql.OVERSTATED_REVENUE,
     plans.monthly_load: plans_sql.MONTHLY_LOAD_SUMMARY,
     plans.backfill_months: plans_sql.BACKFILL_SUMMARY,
     plans.retry_failed_months: plans_sql.RETRY_SUMMARY,
@@ -90,6 +91,7 @@ UNSORTED = {
     plans.refresh_daily_summary: plans_sql.REFRESHED_DAILY_SUMMARY,
     plans.bootstrap_warehouse: plans_sql.BOOTSTRAPPED_TABLE_SIZES,
     plans.infer_locations: plans_sql.COMPLETED_LOCATIONS,
+    plans.update_zones: plans_sql.UPDATED_ZONES,
     plans.assign_location_keys: plans_sql.COMPLETED_REGISTRY,
     plans.borough_to_county: plans_sql.LOCATIONS_WITH_COUNTIES,
     plans.seed_dimension: plans_sql.SEEDED_REGISTRIES,

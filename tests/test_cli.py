@@ -44,6 +44,9 @@ def test_life_of_a_warehouse(run, tmp_path):
     assert "1 1 12.5 12.5" in run("reprocess")
     assert "202402 2 2 0 0.0" in run("repair")
     assert "202401 bad_fare 1" in run("quarantine {landing} --months 2024-01")
+    assert "2 2 2 0 0" in run("compare-copies {landing} --months 2024-01")
+    assert "fk_dropoff_location 0" in run("audit")
+    assert "dim_location 2" in run("update-zones {out}/zones.csv")
     assert "updated 1" in run("refresh-summary {landing} --months 2024-02")
     assert "2 days added" in run("extend-calendar --days 2030-12-30 2031-01-02")
     assert "Mill Lane North 3 37.5 100.0" in run("report executive_zones")

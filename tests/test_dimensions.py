@@ -7,6 +7,7 @@ import pytest
 from tests.builders import ZONES, fact_of, frame, stored, zone_list
 from tests.comparison import rows_of
 from tests.faults import reopened, stopped_at
+from tripmart.functions.expressions import derive
 from tripmart.operators import calendar, locations, star
 from tripmart.plans import dimensions
 from tripmart.plans.dimensions import SeedMode
@@ -109,6 +110,18 @@ def test_placeholders_are_added_once_and_only_for_places(spark, warehouse):
     ]
 
 
+def test_zone_update_names_placeholders_and_keeps_what_was_entered_by_hand(spark, warehouse):
+    dimensions.infer_locations(warehouse, fact_of(spark, stored(3, 9)))
+    warehouse.locations.replace(derive(warehouse.locations.read(), latitude="1.5D"))
+    for _ in range(2):
+        dimensions.update_zones(warehouse, zone_list(spark, ZONES[1:3]))
+    assert rows_of(warehouse.locations.read().select("zone_name", "is_airport", "latitude")) == [
+        ("Airfield", True, 1.5),
+        ("Harbour", False, None),
+        ("Zone 9", False, 1.5),
+    ]
+
+
 def test_surrogate_keys_count_on_in_id_order(spark, warehouse):
     def register(*ids):
         requested = frame(spark, {"location_id": "bigint"}, [{"location_id": n} for n in ids])

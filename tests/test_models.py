@@ -87,6 +87,14 @@ def test_forecast_beats_the_recent_weekday_mean_without_seeing_the_future(spark,
     assert [row[3] for row in blind] == [row[3] for row in rows]
 
 
+def test_one_off_event_in_the_past_does_not_distort_the_forecast(spark):
+    steady = [stored(pickup_date_key=20240304 + day) for day in range(28)] * 10
+    festival = [stored(pickup_date_key=20231010)] * 5000
+    week = forecast_zone_demand(star_of(spark, *steady, *festival), days=7)
+    forecasts = [row.forecast_trips for row in week.where("location_key = 1").collect()]
+    assert forecasts == pytest.approx([10] * 7, abs=0.5)
+
+
 def test_forecast_repeats_a_steady_week_and_is_zero_without_history(spark):
     mondays = [stored(pickup_date_key=20240304 + 7 * week) for week in range(4)]
     for star, expected in ((star_of(spark, *mondays * 3), [3.0]), (star_of(spark), [])):

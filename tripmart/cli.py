@@ -28,7 +28,7 @@ from tripmart.reports import (
     views,
 )
 from tripmart.reports.export import FORMATS, export_report
-from tripmart.schemas import DAILY_SUMMARY
+from tripmart.schemas import DAILY_SUMMARY, LOCATION_REGISTRY
 from tripmart.session import build_session
 from tripmart.sources import records
 from tripmart.sources.archive import read_archive
@@ -129,6 +129,25 @@ def reconcile(warehouse: Warehouse, args: Namespace) -> DataFrame:
     return delivery_checks.reconcile_loads(_records(warehouse, args), stored).orderBy("load_month")
 
 
+def compare_copies(warehouse: Warehouse, args: Namespace) -> DataFrame:
+    """Compare landed months with their archived copies."""
+    archive = read_archive(warehouse.spark, warehouse.archive_folder, args.months)
+    differences = delivery_checks.compare_file_copies(archive, _records(warehouse, args))
+    return differences.orderBy("source_month", "archived_at")
+
+
+def audit(warehouse: Warehouse, _: Namespace) -> DataFrame:
+    """Count the rows that break each declared key rule."""
+    registry = warehouse.table(LOCATION_REGISTRY).read()
+    return warehouse_checks.constraint_violations(warehouse.star(), registry)
+
+
+def update_zones(warehouse: Warehouse, args: Namespace) -> DataFrame:
+    """Apply a CSV of new and renamed zones to the location dimension."""
+    dimensions.update_zones(warehouse, read_zone_lookup(warehouse.spark, args.zone_file))
+    return warehouse_checks.table_row_counts(warehouse.star())
+
+
 def refresh_summary(warehouse: Warehouse, args: Namespace) -> DataFrame:
     """Merge landed months into the daily summary, building it first if there is none."""
     if not warehouse.table(DAILY_SUMMARY).months():
@@ -205,7 +224,8 @@ _OPTIONS = {
     "name": {"choices": sorted(REPORTS), "metavar": "NAME", "help": "one of %(choices)s"},
     "--output": {"help": "new folder for the whole result"},
     "--unique-ids": {"action": "store_true", "help": "trust that no trip is stored twice; faster"},
-    "destination": {},
+    "zone_file": {"help": "zones as CSV, each id once"},
+    "destination": {"help": "folder under which the report is written"},
     "--format": {"default": "parquet", "choices": sorted(FORMATS)},
 }
 
@@ -219,6 +239,9 @@ _COMMANDS = {
     stream: ("--landing", "--into", "--every", "--zones"),
     quarantine: ("--landing", "--months"),
     reconcile: ("--landing", "--months"),
+    compare_copies: ("--landing", "--months"),
+    audit: (),
+    update_zones: ("zone_file",),
     refresh_summary: ("--landing", "--months"),
     extend_calendar: ("--days",),
     repair: (),

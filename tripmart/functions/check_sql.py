@@ -17,6 +17,11 @@ def total(amount: str) -> str:
     return f"CAST(sum({amount}) AS DOUBLE)"
 
 
+def mean(amount: str) -> str:
+    """The mean of the known amounts: their exact sum, divided once."""
+    return f"{total(amount)} / nullif(count({amount}), 0)"
+
+
 def money(amount: str) -> str:
     """A delivered amount as it is stored."""
     return f"CAST(round_even({amount} * 100, 0) / 100 AS DECIMAL(10, 2))"

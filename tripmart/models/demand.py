@@ -75,9 +75,14 @@ def _weekday_rates(counts: DataFrame) -> DataFrame:
         volume=_refined("zone_recent", "try_divide(zone_past, city_past) * city_recent"),
         on_weekday=_refined("past", "try_divide(weekday_past, city_past) * zone_past"),
     )
-    expected = derive(steadied, expected="volume * try_divide(on_weekday, zone_past)")
-    rate = f"coalesce({_refined('recent', 'expected')} / {RECENT_WEEKS}, 0)"
-    return derive(expected, forecast_trips=rate)
+    expected = derive(steadied, expected="coalesce(volume * try_divide(on_weekday, zone_past), 0)")
+
+    # Chance alone makes a count miss its expectation by a square equal to the count. Larger misses
+    # mean that the past misleads, as after a one-off event, and it is trusted less (James-Stein).
+    misses = "sum(pow(recent - expected, 2)) OVER ()"
+    trust = f"least(1, try_divide(city_recent, {misses}))"
+    blended = f"(1 - {trust}) * recent + {trust} * expected"
+    return derive(expected, forecast_trips=f"({blended}) / {RECENT_WEEKS}")
 
 
 def _refined(count: str, expected: str) -> str:

@@ -79,3 +79,20 @@ def with_county_names(locations: DataFrame, counties: DataFrame) -> DataFrame:
     """Replace each borough that ``counties`` lists by its county; renames do not chain."""
     matched = locations.join(counties.select("borough", "county"), "borough", "left")
     return derive(matched, borough="coalesce(county, borough)").select(locations.columns)
+
+
+def with_zone_updates(locations: DataFrame, zones: DataFrame) -> DataFrame:
+    """The dimension with the names and service areas of ``zones``, which may also add members.
+
+    What a zone list cannot tell, such as coordinates entered by hand, stays as it is.
+    """
+    kept = ("is_downtown", "is_tourist_area", "latitude", "longitude")
+    both = derive(locations, is_update="false").unionByName(
+        derive(dim_location(zones), is_update="true")
+    )
+    chosen = {
+        name: f"{'min_by' if name in kept else 'max_by'}({name}, is_update)"
+        for name in locations.columns
+        if name != "location_key"
+    }
+    return both.groupBy("location_key").agg(*named(**chosen))

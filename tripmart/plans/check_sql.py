@@ -9,7 +9,7 @@ from tripmart.functions.check_sql import (
     valid,
 )
 from tripmart.operators.check_sql import FACT_COLUMNS, code_key
-from tripmart.sources.check_sql import CONFORMED_TRIP_FILES, NEWEST_COPIES
+from tripmart.sources.check_sql import CONFORMED_TRIP_FILES, NEWEST_COPIES, ZONE_FILE_ENTRIES
 
 
 def _charges(default: str, *names: str) -> str:
@@ -142,6 +142,15 @@ SELECT id, 'Zone ' || id, 'Unknown', false, true
 FROM (SELECT unnest([pulocationid, dolocationid]) AS id FROM {valid("trip_records")})
 WHERE id > 0 AND id NOT IN (264, 265) AND id NOT IN (SELECT location_id FROM zone_lookup)"""
 
+UPDATED_ZONES = f"""
+SELECT location_id AS location_key, zone_name, borough, service_zone,
+       location_id NOT IN (SELECT location_id FROM zone_lookup) AS added,
+       (SELECT count(*) FROM warehouse_trips WHERE pickup_location_key = location_id) AS pickups
+FROM (SELECT location_id, zone_name, borough, service_zone FROM ({ZONE_FILE_ENTRIES})
+      WHERE is_valid QUALIFY line_no = max(line_no) OVER (PARTITION BY location_id)
+      EXCEPT
+      SELECT location_id, zone_name, borough, service_zone FROM zone_lookup)"""
+
 COMPLETED_REGISTRY = """
 SELECT location_id, location_key, zone_name, borough, false AS created FROM location_registry
 UNION ALL

@@ -1,6 +1,6 @@
 """Creating the star schema and keeping its stored dimensions complete.
 
-Every job here can be repeated: existing members always win, so a second run changes nothing.
+Seeding, extending and completing only ever add members, so a second run changes nothing.
 """
 
 from __future__ import annotations
@@ -62,6 +62,11 @@ def infer_locations(warehouse: Warehouse, fact: DataFrame) -> int:
     return _add_members(table, locations.missing_locations(table.read(), used))
 
 
+def update_zones(warehouse: Warehouse, zones: DataFrame) -> None:
+    """Apply a list of new and renamed zones. This is how placeholders get their real names."""
+    warehouse.locations.replace(locations.with_zone_updates(warehouse.locations.read(), zones))
+
+
 def assign_location_keys(warehouse: Warehouse, ids: DataFrame) -> int:
     """Register every ``location_id`` that has no surrogate key yet; return how many."""
     table = warehouse.table(LOCATION_REGISTRY)

@@ -24,6 +24,7 @@ from tripmart.session import checkpoint, in_parallel, scratch_folder
 from tripmart.sources.archive import read_archive, write_archive
 from tripmart.sources.dataset import Dataset
 from tripmart.sources.records import conform
+from tripmart.sources.zone_csv import latest_entries, parse_zone_lines
 from tripmart.warehouse import Warehouse
 
 
@@ -137,6 +138,21 @@ def infer_locations(spark: SparkSession, data_dir: str) -> DataFrame:
     return flag_new(members, dim_location(data.zones()), ["location_key"], "inferred")
 
 
+def update_zones(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Apply the supplementary zone file; list each zone it changes and the pickups it affects."""
+    data = Dataset(spark, data_dir)
+    warehouse = _working_copy(data, fact=False)
+    entries = latest_entries(parse_zone_lines(data.table("zone_file_lines")))
+    dimensions.update_zones(warehouse, entries)
+
+    before = dim_location(data.zones())
+    changed = warehouse.locations.read().subtract(before)
+    names = changed.select("location_key", "zone_name", "borough", "service_zone")
+    pickups = data.fact().groupBy(F.col("pickup_location_key").alias("location_key")).count()
+    flagged = flag_new(names, before, ["location_key"], "added")
+    return flagged.join(pickups.toDF("location_key", "pickups"), "location_key", "left").fillna(0)
+
+
 def assign_location_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """The location registry with a surrogate key for every zone id in the landed records."""
     data = Dataset(spark, data_dir)

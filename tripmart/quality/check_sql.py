@@ -1,10 +1,18 @@
 """The quality checks restated in DuckDB SQL, for the tests."""
 
-from tripmart.functions.check_sql import CALENDAR, STORED_MONTHS, landed_months, on_the_clock
+from tripmart.functions.check_sql import (
+    CALENDAR,
+    STORED_MONTHS,
+    landed_months,
+    mean,
+    on_the_clock,
+    total,
+    valid,
+)
 
-TRIP_METRICS = """
-SELECT count(*) AS total_trips, mean(trip_distance_miles) AS avg_distance,
-       mean(trip_duration_minutes) AS avg_duration, mean(fare_amount) AS avg_fare
+TRIP_METRICS = f"""
+SELECT count(*) AS total_trips, {mean("trip_distance_miles")} AS avg_distance,
+       {mean("trip_duration_minutes")} AS avg_duration, {mean("fare_amount")} AS avg_fare
 FROM warehouse_trips"""
 
 FACT_COVERAGE = """
@@ -111,3 +119,22 @@ FROM (SELECT * FROM numbered WHERE fare_amount < 0) reversal
 LEFT JOIN (SELECT * FROM numbered WHERE fare_amount > 0) original
 USING (vendorid, lpep_pickup_datetime, lpep_dropoff_datetime, pulocationid, dolocationid,
        reversed_fare, turn)"""
+
+OVERSTATED_REVENUE = f"""
+WITH copies AS (
+    SELECT unnest(list_sort(list(source_row))[2:]) AS source_row
+    FROM (SELECT source_row,
+                 struct_pack(*COLUMNS(* EXCLUDE (source_row, source_file, source_month))) AS trip
+          FROM trip_records SEMI JOIN {valid("trip_records")} kept USING (source_row))
+    GROUP BY trip),
+labelled AS (
+    SELECT kept.source_month, fare, original_row IS NOT NULL AS reversed,
+           original_row IS NULL AND source_row IN (SELECT * FROM copies) AS repeated
+    FROM {valid("trip_records")} kept
+    LEFT JOIN ({FARE_REVERSALS}) pairs ON original_row = source_row)
+SELECT source_month, count(*) AS loaded_trips, count(*) FILTER (reversed) AS reversed_trips,
+       count(*) FILTER (repeated) AS repeated_trips, {total("fare")} AS loaded_fare,
+       {total("if(reversed, fare, 0)")} AS reversed_fare,
+       {total("if(repeated, fare, 0)")} AS repeated_fare,
+       {total("if(reversed OR repeated, 0, fare)")} AS net_fare
+FROM labelled GROUP BY 1"""

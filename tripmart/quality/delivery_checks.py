@@ -10,8 +10,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tripmart.functions.expressions import derive, named
-from tripmart.functions.numbers import exact_sum
-from tripmart.operators.cleaning import IS_VALID, with_pickup_month
+from tripmart.functions.numbers import exact_sum, hundredths
+from tripmart.operators.cleaning import IS_VALID, filter_valid_trips, with_pickup_month
+from tripmart.operators.combining import flag_new, lookup_table
 from tripmart.operators.months import in_months, monthly_counts
 from tripmart.operators.ranking import BLOCK_BITS, with_ordinal
 from tripmart.operators.star import MEASURES
@@ -131,6 +132,33 @@ def fare_reversals(records: DataFrame, block_bits: int = BLOCK_BITS) -> DataFram
     return reversed_pairs.select(columns).unionByName(unidentifiable.select(columns))
 
 
+def overstated_revenue(records: DataFrame) -> DataFrame:
+    """Per month, how much of the fare that a load would store was reversed or delivered again.
+
+    A valid record is *reversed* if a reversal pairs with it, and otherwise *repeated* if an equal
+    valid record came before it. ``net_fare`` is what remains without both.
+    """
+    pairs = fare_reversals(records)
+    reversed_rows = lookup_table(pairs.selectExpr("original_row AS source_row").dropna())
+    loaded = flag_new(filter_valid_trips(records), reversed_rows, ["source_row"], "stands")
+    sets = loaded.groupBy("source_month", *TRIP_COLUMNS).agg(
+        *named(
+            loaded="count(*)",
+            reversed="count_if(NOT stands)",
+            net="int(min_by(stands, source_row))",
+        )
+    )
+    fare = hundredths("fare_amount")
+    counts = {"loaded": "loaded", "reversed": "reversed", "repeated": "(loaded - reversed - net)"}
+    return sets.groupBy("source_month").agg(
+        *named(
+            **{f"{kind}_trips": f"sum({count})" for kind, count in counts.items()},
+            **{f"{kind}_fare": f"sum({count} * {fare}) / 100" for kind, count in counts.items()},
+            net_fare=f"sum(net * {fare}) / 100",
+        )
+    )
+
+
 def _occurrences(records: DataFrame, keys: list[str], count: str) -> DataFrame:
     """Each distinct ``record`` per ``keys`` with its ``count``.
 

@@ -60,3 +60,8 @@ def repeated_records(spark: SparkSession, data_dir: str) -> DataFrame:
 def fare_reversals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each negative-fare record with the trip that it reverses."""
     return delivery_checks.fare_reversals(Dataset(spark, data_dir).table("trip_records"))
+
+
+def overstated_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per month, the loaded fares that were reversed or delivered twice, and what remains."""
+    return delivery_checks.overstated_revenue(Dataset(spark, data_dir).table("trip_records"))

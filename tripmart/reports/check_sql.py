@@ -5,6 +5,7 @@ from tripmart.functions.check_sql import (
     DISTINCT_TRIPS,
     SEASON,
     day_part,
+    mean,
     on_the_clock,
     rounded,
     total,
@@ -12,7 +13,7 @@ from tripmart.functions.check_sql import (
 )
 
 
-def _mean(column: str) -> str:
+def _rounded_mean(column: str) -> str:
     return rounded(f"sum({column})", "count(*)")
 
 
@@ -45,9 +46,9 @@ _RATES = """warehouse_trips JOIN (
 
 EXECUTIVE_KPIS = f"""
 SELECT {_TRIPS} AS total_trips, {_REVENUE} AS total_revenue, {_RIDERS} AS total_passengers,
-       {_mean("trip_duration_minutes")} AS avg_duration,
-       {_mean("trip_distance_miles")} AS avg_distance,
-       {_mean("fare_amount")} AS avg_fare_per_trip, {_PER_TRIP} AS revenue_per_trip
+       {_rounded_mean("trip_duration_minutes")} AS avg_duration,
+       {_rounded_mean("trip_distance_miles")} AS avg_distance,
+       {_rounded_mean("fare_amount")} AS avg_fare_per_trip, {_PER_TRIP} AS revenue_per_trip
 FROM warehouse_trips"""
 
 EXECUTIVE_ZONES = f"""
@@ -66,7 +67,7 @@ GROUP BY 1, 2 ORDER BY 3 DESC, 1, 2 LIMIT 10"""
 
 DEMAND_SUMMARY = f"""
 SELECT {_TRIPS} AS total_trips, {_RIDERS} AS total_passengers,
-       {_mean("passenger_count")} AS avg_passengers_per_trip
+       {_rounded_mean("passenger_count")} AS avg_passengers_per_trip
 FROM warehouse_trips"""
 
 DEMAND_HEATMAP = f"""
@@ -75,51 +76,51 @@ FROM {DATED_TRIPS} GROUP BY 1, 2 ORDER BY min(isodow(full_date)), 2"""
 
 REVENUE_BY_ZONE = f"""
 SELECT zone_name, {_TRIPS} AS trip_count, {_REVENUE} AS total_revenue,
-       {_mean("fare_amount")} AS avg_fare,
+       {_rounded_mean("fare_amount")} AS avg_fare,
        {rounded("sum(fare_amount)", "sum(trip_distance_miles)")} AS revenue_per_mile
 FROM {_PICKUPS} GROUP BY 1 ORDER BY 3 DESC, 1 LIMIT 10"""
 
 REVENUE_BY_VENDOR = f"""
 SELECT vendor_name, {_TRIPS} AS trips, {_REVENUE} AS total_revenue,
-       {_mean("fare_amount")} AS avg_fare, {_PER_TRIP} AS revenue_per_trip
+       {_rounded_mean("fare_amount")} AS avg_fare, {_PER_TRIP} AS revenue_per_trip
 FROM {_VENDORS} GROUP BY 1 ORDER BY 3 DESC, 1"""
 
 EFFICIENCY_SUMMARY = f"""
-SELECT {_mean("trip_duration_minutes")} AS avg_duration_min,
-       {_mean("trip_distance_miles")} AS avg_distance_miles, {_SPEED} AS avg_speed_mph
+SELECT {_rounded_mean("trip_duration_minutes")} AS avg_duration_min,
+       {_rounded_mean("trip_distance_miles")} AS avg_distance_miles, {_SPEED} AS avg_speed_mph
 FROM warehouse_trips"""
 
 EFFICIENCY_BY_ZONE = f"""
-SELECT zone_name, {_mean("trip_duration_minutes")} AS avg_duration,
-       {_mean("trip_distance_miles")} AS avg_distance, {_SPEED} AS avg_speed
+SELECT zone_name, {_rounded_mean("trip_duration_minutes")} AS avg_duration,
+       {_rounded_mean("trip_distance_miles")} AS avg_distance, {_SPEED} AS avg_speed
 FROM {_PICKUPS} GROUP BY 1 ORDER BY 4 DESC, 1 LIMIT 10"""
 
 SPATIAL_FLOW = f"""
 SELECT pickup.zone_name AS pickup_zone, dropoff.zone_name AS dropoff_zone, {_TRIPS} AS trip_count,
-       {_mean("trip_duration_minutes")} AS avg_duration,
-       {_mean("trip_distance_miles")} AS avg_distance, {_REVENUE} AS total_revenue
+       {_rounded_mean("trip_duration_minutes")} AS avg_duration,
+       {_rounded_mean("trip_distance_miles")} AS avg_distance, {_REVENUE} AS total_revenue
 FROM {_ROUTES} GROUP BY 1, 2 ORDER BY 3 DESC, 1, 2 LIMIT 10"""
 
 PASSENGER_DISTRIBUTION = f"""
 SELECT passenger_count, {_TRIPS} AS trip_count, {_SHARE_OF_ALL} AS pct_total,
-       {_mean("fare_amount")} AS avg_revenue
+       {_rounded_mean("fare_amount")} AS avg_revenue
 FROM warehouse_trips GROUP BY 1 ORDER BY 1"""
 
 PAYMENT_ANALYSIS = f"""
 SELECT payment_name, {_TRIPS} AS trips, {_REVENUE} AS total_revenue,
-       {_mean("fare_amount")} AS avg_fare, is_electronic
+       {_rounded_mean("fare_amount")} AS avg_fare, is_electronic
 FROM {_PAYMENTS} GROUP BY 1, 5 ORDER BY 3 DESC, 1"""
 
 PAYMENT_BY_RATE = f"""
 SELECT rate_code_desc, {_TRIPS} AS trips, {_REVENUE} AS total_revenue,
-       {_mean("fare_amount")} AS avg_fare
+       {_rounded_mean("fare_amount")} AS avg_fare
 FROM {_RATES} GROUP BY 1 ORDER BY 3 DESC, 1"""
 
 VENDOR_PERFORMANCE = f"""
 SELECT vendor_name, {_TRIPS} AS total_trips, {_REVENUE} AS total_revenue,
-       {_mean("trip_duration_minutes")} AS avg_duration,
-       {_mean("trip_distance_miles")} AS avg_distance, {_PER_TRIP} AS revenue_per_trip,
-       {_RIDERS} AS total_passengers, {_mean("passenger_count")} AS avg_passengers
+       {_rounded_mean("trip_duration_minutes")} AS avg_duration,
+       {_rounded_mean("trip_distance_miles")} AS avg_distance, {_PER_TRIP} AS revenue_per_trip,
+       {_RIDERS} AS total_passengers, {_rounded_mean("passenger_count")} AS avg_passengers
 FROM {_VENDORS} GROUP BY 1 ORDER BY 3 DESC, 1"""
 
 _REPORT_TABLES = (
@@ -143,9 +144,9 @@ REPORT_MANIFEST = "\nUNION ALL\n".join(
     for number, (section, name, statement) in enumerate(_REPORT_TABLES, start=1)
 )
 
-_AVG_FARE = "avg(fare_amount) AS avg_fare"
-_AVG_DISTANCE = "avg(trip_distance_miles) AS avg_distance"
-_AVG_DURATION = "avg(trip_duration_minutes) AS avg_duration"
+_AVG_FARE = f"{mean('fare_amount')} AS avg_fare"
+_AVG_DISTANCE = f"{mean('trip_distance_miles')} AS avg_distance"
+_AVG_DURATION = f"{mean('trip_duration_minutes')} AS avg_duration"
 _DAY = "full_date, dayname(full_date) AS day_name"
 _IS_WEEKEND = "isodow(full_date) > 5 AS is_weekend"
 _MONTH = "CAST(year(full_date) AS INTEGER) AS year, CAST(month(full_date) AS INTEGER) AS month"
@@ -195,7 +196,7 @@ FROM warehouse_trips WHERE {on_the_clock("pickup_time_key")} GROUP BY ALL"""
 
 TOP_PICKUP_ZONES = f"""
 SELECT zone_name, borough, count(*) AS total_pickups, {_REVENUE} AS total_revenue,
-       avg(trip_distance_miles) AS avg_trip_distance, {_AVG_FARE}
+       {mean("trip_distance_miles")} AS avg_trip_distance, {_AVG_FARE}
 FROM {_PICKUPS} WHERE location_id > 0 GROUP BY ALL ORDER BY 3 DESC, 1, 2 LIMIT 20"""
 
 TOP_DROPOFF_ZONES = f"""
@@ -252,7 +253,7 @@ FROM {_PAYMENTS} GROUP BY 1, 2 ORDER BY 3 DESC, 1"""
 
 VENDOR_COMPARISON = f"""
 SELECT vendor_name, count(*) AS total_trips, {_REVENUE} AS total_revenue, {_AVG_FARE},
-       {_AVG_DISTANCE}, {_AVG_DURATION}, avg(passenger_count) AS avg_passengers
+       {_AVG_DISTANCE}, {_AVG_DURATION}, {mean("passenger_count")} AS avg_passengers
 FROM {_VENDORS} WHERE vendor_key <> -1 GROUP BY 1 ORDER BY 2 DESC, 1"""
 
 RATE_CODE_SHARE = f"""
@@ -301,7 +302,7 @@ FROM {DATED_TRIPS} WHERE total_amount IS NOT NULL GROUP BY 1, 2"""
 
 TRIP_SUMMARY_BY_DATE = f"""
 SELECT {_DAY}, {_IS_WEEKEND}, count(*) AS total_trips, {total("total_amount")} AS total_revenue,
-       avg(total_amount) AS avg_fare, {_AVG_DISTANCE}, {_AVG_DURATION},
+       {mean("total_amount")} AS avg_fare, {_AVG_DISTANCE}, {_AVG_DURATION},
        {_RIDERS} AS total_passengers
 FROM {DATED_TRIPS} GROUP BY ALL ORDER BY 1"""
 
@@ -312,7 +313,8 @@ FROM {_PICKUPS} WHERE location_id <> -1 GROUP BY ALL ORDER BY 3 DESC, 1, 2"""
 
 PAYMENT_SUMMARY = f"""
 SELECT payment_name, is_electronic, count(*) AS total_trips,
-       {total("total_amount")} AS total_revenue, avg(tip_amount) AS avg_tip, {_SHARE} AS percentage
+       {total("total_amount")} AS total_revenue, {mean("tip_amount")} AS avg_tip,
+       {_SHARE} AS percentage
 FROM {_PAYMENTS} GROUP BY 1, 2 ORDER BY 3 DESC, 1"""
 
 _LISTED = "(SELECT location_id FROM zone_lookup)"

@@ -7,6 +7,10 @@ from pyspark.sql import DataFrame
 from tripmart.functions.expressions import derive, named
 from tripmart.operators.star import Star
 
+# No merge has more spans than a minute has microseconds, so one integer can rank them by level
+# and then by position.
+_MAX_SPANS = 60_000_000
+
 
 def peak_concurrent_trips(star: Star) -> DataFrame:
     """For each day on which a trip starts, the most trips under way at once, and when first.
@@ -58,7 +62,9 @@ def _join_spans(spans: DataFrame, *keys: str) -> DataFrame:
         started="sum(started)",
         net="sum(net)",
         peak="max(level)",
-        peak_at="min_by(peak_at, struct(-level, peak_at))",
+        peak_at=f"max_by(peak_at, level * {_MAX_SPANS} - position)",
+    )
+    levelled = derive(
+        spans, level=f"sum(net) OVER ({so_far}) - net + peak", position=f"count(*) OVER ({so_far})"
     )
-    levelled = derive(spans, level=f"sum(net) OVER ({so_far}) - net + peak")
     return levelled.groupBy(*keys).agg(*merged)

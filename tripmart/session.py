@@ -39,7 +39,8 @@ _SESSION_DEFAULTS = {
     _METHOD_LIMIT: "8000",
 }
 
-_checkpoint_setup = threading.Lock()
+_lock = threading.Lock()
+_open_blocks: dict[SparkSession, tuple[int, str]] = {}
 
 
 def build_session(master: str | None = None, conf: Mapping[str, str] | None = None) -> SparkSession:
@@ -54,14 +55,22 @@ def build_session(master: str | None = None, conf: Mapping[str, str] | None = No
 def compiled_wide_rows(spark: SparkSession) -> Iterator[None]:
     """Within the block, have Spark split stages that the JVM would only interpret.
 
-    Building the 30 fact columns makes such a stage, and runs many times faster when split.
+    Building the 30 fact columns makes such a stage, and runs several times faster when split.
+    The session gets its own setting back when the last of any concurrent blocks ends.
     """
-    before = spark.conf.get(_METHOD_LIMIT)
-    spark.conf.set(_METHOD_LIMIT, _SESSION_DEFAULTS[_METHOD_LIMIT])
+    with _lock:
+        depth, before = _open_blocks.get(spark, (0, spark.conf.get(_METHOD_LIMIT)))
+        _open_blocks[spark] = depth + 1, before
+        spark.conf.set(_METHOD_LIMIT, _SESSION_DEFAULTS[_METHOD_LIMIT])
     try:
         yield
     finally:
-        spark.conf.set(_METHOD_LIMIT, before)
+        with _lock:
+            depth, before = _open_blocks.pop(spark)
+            if depth > 1:
+                _open_blocks[spark] = depth - 1, before
+            else:
+                spark.conf.set(_METHOD_LIMIT, before)
 
 
 def checkpoint_root(spark: SparkSession) -> str:
@@ -72,7 +81,7 @@ def checkpoint_root(spark: SparkSession) -> str:
     """
     context = spark.sparkContext
     configured = spark.conf.get("spark.checkpoint.dir", None)
-    with _checkpoint_setup:
+    with _lock:
         if context.getCheckpointDir() is None:
             context.setCheckpointDir(configured or _temporary_folder(context.master))
         return configured or context.getCheckpointDir()

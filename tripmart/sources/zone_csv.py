@@ -41,6 +41,12 @@ def parse_zone_lines(lines: DataFrame) -> DataFrame:
     )
 
 
+def latest_entries(parsed: DataFrame) -> DataFrame:
+    """Parsed lines as a zone list: of several well-formed lines for one id, the last counts."""
+    newest = {name: f"max_by({name}, line_no)" for name in ("borough", "zone_name", "service_zone")}
+    return parsed.where("is_valid").groupBy("location_id").agg(*named(**newest))
+
+
 def _field(number: int) -> str:
     text = f"regexp_extract(line_text, {_LINE}, {number})"
     unquoted = f"""replace(substr({text}, 2, length({text}) - 2), '""', '"')"""

@@ -1,6 +1,6 @@
 """What each stream must hold once it has caught up, restated in DuckDB SQL for the tests."""
 
-from tripmart.functions.check_sql import judged, total, valid
+from tripmart.functions.check_sql import judged, mean, total, valid
 
 INGESTED_MONTHS = f"""
 SELECT source_month AS pickup_month, count(*) AS fact_rows, count(*) AS trip_ids,
@@ -15,7 +15,7 @@ FROM {valid("trip_records")} GROUP BY ALL"""
 
 BOROUGH_REVENUE = f"""
 SELECT CAST(lpep_pickup_datetime AS DATE) AS full_date, borough, count(*) AS trips,
-       {total("fare")} AS revenue, avg(fare) AS avg_fare
+       {total("fare")} AS revenue, {mean("fare")} AS avg_fare
 FROM {valid("trip_records")} kept JOIN zone_lookup ON location_id = pulocationid
 WHERE pulocationid > 0 GROUP BY ALL"""
 
