@@ -14,7 +14,7 @@ from tripmart.network.centrality import zone_flow_rank
 from tripmart.network.travel_times import zone_travel_times
 from tripmart.sources.dataset import Dataset
 
-CHAIN = [(zone + 1, zone) for zone in range(100, 111)]
+CHAIN = [(zone + 1, zone) for zone in range(100, 170)] + [(100, 170), (150, 120)]
 RING = [(200 + (3 * step) % 7, 200 + (3 * step + 3) % 7) for step in range(7)]
 TAIL_INTO_RING = [(2, 300), (300, 301), (301, 204)]
 TIED_SHORTCUTS = [(400, 401), (401, 402), (400, 403), (403, 404), (404, 402), (405, 405)]

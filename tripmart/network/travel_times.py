@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from tripmart.functions.expressions import named
+from tripmart.functions.expressions import derive, named
 from tripmart.network.routes import zone_trips
 from tripmart.operators.combining import lookup_table
 from tripmart.operators.ranking import lower_medians
@@ -18,8 +18,7 @@ def zone_travel_times(star: Star, min_trips: int = 5) -> DataFrame:
     """The quickest chain of legs between every two zones that any chain joins.
 
     A leg is a route with at least ``min_trips`` trips and takes their lower median duration. Of
-    equally quick chains, the one with the fewest ``legs`` counts. Each step extends only the chains
-    that the step before improved, until none improves (Bellman-Ford).
+    equally quick chains, the one with the fewest ``legs`` counts.
     """
     trips = zone_trips(star, "trip_duration_minutes AS minutes")
     timed = trips.where("origin <> destination AND minutes > 0")
@@ -32,34 +31,45 @@ def zone_travel_times(star: Star, min_trips: int = 5) -> DataFrame:
 
     # No best chain uses a leg twice, so one integer orders chains by minutes and then by legs.
     scale = legs.count() + 1
-    cost = f"bigint(direct_minutes) * {scale} + 1"
-    onward = legs.selectExpr(
-        "from_key AS to_key", "true AS improved", "to_key AS next_key", f"{cost} AS extra_cost"
-    )
-    staying = legs.select("to_key").distinct().selectExpr(
+    priced = legs.selectExpr("from_key", "to_key", f"bigint(direct_minutes) * {scale} + 1 AS cost")
+    chains = _cheapest_chains(priced, scale)
+    return chains.join(legs, ["from_key", "to_key"], "left").select(
+        "from_key",
         "to_key",
-        "explode(array(true, false)) AS improved",
-        "to_key AS next_key",
-        "0L AS extra_cost",
+        *named(minutes=f"cost div {scale}", legs=f"int(cost % {scale})"),
+        "direct_minutes",
     )
-    moves = lookup_table(onward.unionByName(staying))
 
-    chains = legs.selectExpr("from_key", "to_key", f"{cost} AS cost", "true AS improved")
-    while not chains.where("improved").isEmpty():
+
+def _cheapest_chains(legs: DataFrame, scale: int) -> DataFrame:
+    """The lowest ``cost`` between any two connected zones; ``cost % scale`` counts a chain's legs.
+
+    Each step extends the chains that the step before improved (Bellman-Ford), and ``chains`` always
+    holds every best chain of up to ``depth`` legs. Longer ones are made of best chains of exactly
+    that many legs. So the search ends when there are none, and whenever they are few, they serve as
+    the next strides: a very long chain then takes few steps, and no step gets more costly.
+    """
+    stops = legs.select("to_key").distinct()
+    chains, depth, stride, moves = legs, 1, 1, None
+    while count := (longest := chains.where(f"cost % {scale} = {depth}")).count():
+        if count < scale:
+            chains, stride, moves = derive(chains, improved="true"), depth, _moves(longest, stops)
         for _ in range(_STEPS_PER_CHECKPOINT):
             chains = _extend(chains, moves)
-        chains = checkpoint(chains)
+        chains, depth = checkpoint(chains), depth + _STEPS_PER_CHECKPOINT * stride
+    return chains
 
-    return chains.join(legs, ["from_key", "to_key"], "left").select(
-        "from_key",
-        "to_key",
-        *named(minutes=f"cost div {scale}", legs=f"int(cost % {scale})"),
-        "direct_minutes",
+
+def _moves(strides: DataFrame, stops: DataFrame) -> DataFrame:
+    """Every chain may stay as it is, at no cost; an improved one may also take a stride."""
+    onward = strides.selectExpr(
+        "from_key AS to_key", "true AS improved", "to_key AS next_key", "cost AS extra_cost"
     )
+    staying = stops.selectExpr("to_key", "explode(array(true, false))", "to_key AS next_key", "0L")
+    return lookup_table(onward.union(staying))
 
 
 def _extend(chains: DataFrame, moves: DataFrame) -> DataFrame:
-    """Every chain may stay as it is, at no cost; an improved one may also take one more leg."""
     candidates = chains.join(moves, ["to_key", "improved"]).where("from_key <> next_key")
     best = candidates.groupBy("from_key", "next_key").agg(
         *named(best="min(cost + extra_cost)", known="min(cost) FILTER (WHERE extra_cost = 0)")
