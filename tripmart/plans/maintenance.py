@@ -12,7 +12,7 @@ from tripmart.functions.expressions import inline_table, named
 from tripmart.functions.numbers import hundredths
 from tripmart.operators.cleaning import filter_rejected_trips
 from tripmart.operators.combining import union_all
-from tripmart.operators.months import clustered_by_month, monthly_counts, monthly_figures
+from tripmart.operators.months import monthly_counts, monthly_figures, spread_by_month
 from tripmart.plans.staging import staged_counts
 from tripmart.quality.warehouse_checks import fact_coverage
 from tripmart.schemas import DIM_LOCATION, FACT_TRIPS, QUARANTINE, STAGING
@@ -30,7 +30,7 @@ def quarantine_rejects(warehouse: Warehouse, records: DataFrame) -> DataFrame:
     """
     table = warehouse.table(QUARANTINE)
     months = monthly_counts(records, table.column)
-    rejects = clustered_by_month(filter_rejected_trips(records), table.column)
+    rejects = spread_by_month(filter_rejected_trips(records), table.column)
     table.replace_months(rejects, months)
     return table.read(months)
 
