@@ -1,5 +1,7 @@
 """Every query with an exact answer, against its restatement in DuckDB SQL."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from tests.comparison import assert_matches_sql
@@ -16,6 +18,7 @@ from tripmart.sources import queries as sources
 from tripmart.streaming import check_sql as streaming_sql
 from tripmart.streaming import queries as streaming
 
+# For these, the order of the rows is compared too.
 SORTED = {
     reports.executive_zones: reports_sql.EXECUTIVE_ZONES,
     reports.raw_to_top_zones: reports_sql.BUSIEST_LANDED_ZONES,
@@ -102,14 +105,24 @@ UNSORTED = {
 }
 
 
-@pytest.mark.parametrize("query", SORTED)
-def test_rows_and_their_order_match(spark, any_data, query):
-    assert_matches_sql(query(spark, any_data), SORTED[query], any_data, ordered=True)
+@pytest.fixture(scope="module")
+def comparisons(request, spark, any_data):
+    """Start the comparisons of all selected queries together; one alone leaves most cores idle."""
+
+    def compare(query):
+        statement = (SORTED | UNSORTED)[query]
+        assert_matches_sql(query(spark, any_data), statement, any_data, ordered=query in SORTED)
+
+    selected = (item for item in request.session.items if "comparisons" in item.fixturenames)
+    queries = dict.fromkeys(item.callspec.params["query"] for item in selected)
+    pool = ThreadPoolExecutor(6)
+    yield {query: pool.submit(compare, query) for query in queries}
+    pool.shutdown(cancel_futures=True)
 
 
-@pytest.mark.parametrize("query", UNSORTED)
-def test_rows_match(spark, any_data, query):
-    assert_matches_sql(query(spark, any_data), UNSORTED[query], any_data)
+@pytest.mark.parametrize("query", SORTED | UNSORTED)
+def test_query_matches_its_sql(comparisons, query):
+    comparisons[query].result()
 
 
 def test_wide_fact_rows_match_and_carry_a_load_time(spark, any_data):

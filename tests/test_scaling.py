@@ -85,6 +85,7 @@ def test_lookup_is_broadcast_only_if_it_proves_small(spark, plan_of):
 def test_blockwise_numbering_and_medians_are_exact_for_a_hot_group(spark):
     chance = random.Random(5)
     positions = chance.sample(range(-500, 500), 300) + [-(2**63), 2**63 - 1]
+    positions += chance.sample(range(2**30, 2**36), 100)
     rows = [{"key": chance.choice("aaabc"), "position": n, "value": n % 9} for n in positions]
     table = frame(spark, {"key": "string", "position": "bigint", "value": "int"}, rows)
     groups = {key: sorted(row["position"] for row in rows if row["key"] == key) for key in "abc"}

@@ -260,6 +260,9 @@ def build_parser() -> ArgumentParser:
     parser.add_argument("--warehouse", required=True, help="folder of the warehouse")
     parser.add_argument("--database", help="its name in the catalog; default: from the folder")
     parser.add_argument("--show", type=int, default=200, metavar="ROWS", help="most rows to print")
+    parser.add_argument(
+        "--conf", action="append", default=[], metavar="KEY=VALUE", help="override a Spark setting"
+    )
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
     for command, options in _COMMANDS.items():
         name = command.__name__.replace("_", "-")
@@ -273,7 +276,8 @@ def build_parser() -> ArgumentParser:
 def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -> int:
     """Run one command and print its result. Returns the exit status."""
     args = build_parser().parse_args(argv)
-    warehouse = Warehouse(spark or build_session(), args.warehouse, args.database)
+    settings = dict(setting.split("=", 1) for setting in args.conf)
+    warehouse = Warehouse(spark or build_session(conf=settings), args.warehouse, args.database)
     try:
         result = args.command(warehouse, args)
     except InvalidInputError as error:

@@ -17,22 +17,23 @@ def with_ordinal(
 ) -> DataFrame:
     """Number each group's rows from 1 as ``ordinal``, in order of the unique integer ``position``.
 
-    A plain ``row_number`` would send a whole group to one task. Here rows are numbered within
-    blocks of ``2**block_bits`` positions, and each block is offset by the sizes of the blocks
-    before it, so only one count per block is ever ordered for a whole group. Keys are not null.
+    A plain ``row_number`` would send a whole group to one task. Here the bits of the position cut a
+    group into spans, and each span into blocks of ``2**block_bits`` positions. A row's ordinal is
+    its number within its block, plus the rows in earlier blocks of its span, plus those in earlier
+    spans. By default no window then orders more than 2**23 entries, however the positions are
+    spread. Keys must not be null.
     """
-    blocked = checkpoint(rows.withColumn("_block", F.shiftright(position, block_bits)))
-    block = [*keys, "_block"]
-    earlier = Window.partitionBy(*keys).orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = (
-        blocked.groupBy(block).count().select(*block, F.sum("count").over(earlier).alias("_offset"))
-    )
-    within_block = F.row_number().over(Window.partitionBy(block).orderBy(position))
+    cuts = {"_span": (block_bits + 64) // 2, "_block": block_bits}
+    cut = checkpoint(rows.withColumns({name: F.shiftright(position, cuts[name]) for name in cuts}))
+    span, block = [*keys, "_span"], [*keys, "_span", "_block"]
+    blocks = cut.groupBy(block).agg(F.count("*").alias("_size"))
+    spans = blocks.groupBy(span).agg(F.sum("_size").alias("_size"))
+    offsets = _rows_before(blocks, block, "_in_span").join(_rows_before(spans, span, "_base"), span)
     return (
-        blocked.withColumn("ordinal", within_block)
+        cut.withColumn("ordinal", F.row_number().over(Window.partitionBy(block).orderBy(position)))
         .join(offsets, block)
-        .withColumn("ordinal", F.expr("coalesce(_offset, 0) + ordinal"))
-        .drop("_block", "_offset")
+        .withColumn("ordinal", F.expr("_base + _in_span + ordinal"))
+        .select(*rows.columns, "ordinal")
     )
 
 
@@ -55,3 +56,10 @@ def lower_medians(rows: DataFrame, keys: Sequence[str], value: str) -> DataFrame
         .groupBy(*keys, "observations")
         .agg(F.min(value).alias("median"))
     )
+
+
+def _rows_before(parts: DataFrame, path: list[str], name: str) -> DataFrame:
+    """For each part, the ``_size`` of the earlier ones that differ only in the path's last key."""
+    *parent, order = path
+    so_far = Window.partitionBy(*parent).orderBy(order).rowsBetween(Window.unboundedPreceding, 0)
+    return parts.select(*path, (F.sum("_size").over(so_far) - F.col("_size")).alias(name))

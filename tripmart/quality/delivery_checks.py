@@ -113,7 +113,7 @@ def fare_reversals(records: DataFrame, block_bits: int = BLOCK_BITS) -> DataFram
     )
     identifiable = " AND ".join(f"{name} IS NOT NULL" for name in _TRIP_IDENTITY)
     reversals = priced.where("is_reversal")
-    candidates = priced.join(reversals.select(keys).distinct(), keys, "left_semi")
+    candidates = priced.join(lookup_table(reversals.select(keys).distinct()), keys, "left_semi")
     numbered = with_ordinal(candidates, [*keys, "is_reversal"], "source_row", block_bits)
     pairs = numbered.groupBy(*keys, "ordinal").agg(
         *named(

@@ -27,6 +27,7 @@ _SESSION_DEFAULTS = {
     "spark.sql.ui.explainMode": "simple",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Sketches are kept per zone; the default of 128 groups would fall back on sorting every row.
     "spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "1024",
