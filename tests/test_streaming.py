@@ -1,11 +1,12 @@
 """The streams under shuffled arrival, small batches, restarts and redelivery."""
 
+import os
 import random
 
 import pyarrow.parquet as pq
 import pytest
 
-from tests.builders import delivery, land, trip
+from tests.builders import delivery, file_name, land, trip
 from tests.comparison import assert_matches_sql, rows_of
 from tests.faults import reopened, stopped_at
 from tripmart.plans.check_sql import WIDE_FACT_ROWS
@@ -95,3 +96,16 @@ def test_landed_files_are_ingested_with_lineage_from_their_names(spark, warehous
         "current:green_tripdata_2024-02.parquet/a.parquet:0",
         "current:green_tripdata_2024-02.parquet/b.parquet:0",
     ]
+
+
+def test_late_file_with_an_old_modification_time_is_still_read(spark, warehouse, tmp_path):
+    def catch_up():
+        stream = landing_stream(spark, str(tmp_path))
+        totals.track_file_quality(warehouse, stream).awaitTermination()
+
+    land(tmp_path, trip(202402))
+    catch_up()
+    land(tmp_path, trip(202401))
+    os.utime(tmp_path / file_name(202401), (1, 1))
+    catch_up()
+    assert totals.file_quality(warehouse).count() == 2

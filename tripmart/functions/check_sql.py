@@ -27,7 +27,7 @@ def money(amount: str) -> str:
     return f"CAST(round_even({amount} * 100, 0) / 100 AS DECIMAL(10, 2))"
 
 
-def judged(records: str) -> str:
+def graded(records: str) -> str:
     """Records with their ``minutes``, and a ``reason`` to reject them or else their ``fare``."""
     return f"""(
     SELECT *, {money("CASE WHEN reason IS NULL THEN fare_amount END")} AS fare
@@ -48,8 +48,8 @@ def judged(records: str) -> str:
 
 
 def valid(records: str) -> str:
-    """The records of :func:`judged` that break no rule."""
-    return f"(SELECT * FROM {judged(records)} WHERE reason IS NULL)"
+    """The records of :func:`graded` that break no rule."""
+    return f"(SELECT * FROM {graded(records)} WHERE reason IS NULL)"
 
 
 def day_part(time_key: str) -> str:
@@ -86,4 +86,4 @@ def landed_months(records: str) -> str:
     return f"""(
     SELECT source_month AS month_key, count(*) AS raw_rows, count(fare) AS valid_rows,
            coalesce(sum(fare), 0) AS valid_fare
-    FROM {judged(records)} GROUP BY ALL)"""
+    FROM {graded(records)} GROUP BY ALL)"""

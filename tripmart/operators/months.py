@@ -14,7 +14,7 @@ from tripmart.functions.expressions import named, one_of
 MAX_MONTHS = 9999 * 12
 
 # So little that one task could take it all, should it turn out to be a single month.
-SMALL_SCAN_BYTES = 32 * 2**20
+SMALL_SCAN_BYTES = 8 * 2**20
 
 
 def month_range(first: int, last: int) -> list[int]:

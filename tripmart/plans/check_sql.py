@@ -2,7 +2,7 @@
 
 from tripmart.functions.check_sql import (
     STORED_MONTHS,
-    judged,
+    graded,
     landed_months,
     money,
     total,
@@ -108,7 +108,7 @@ FROM {valid("trip_records")}"""
 
 REJECTED_RECORDS = f"""
 SELECT source_row, source_file, source_month, reason
-FROM {judged("trip_records")} WHERE reason IS NOT NULL"""
+FROM {graded("trip_records")} WHERE reason IS NOT NULL"""
 
 REFRESHED_DAILY_SUMMARY = f"""
 WITH earlier AS (

@@ -28,10 +28,13 @@ from tripmart.sources.zone_csv import latest_entries, parse_zone_lines
 from tripmart.warehouse import Warehouse
 
 
-def monthly_load(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Take every landed month through validation, staging, archiving and cleaning."""
+def monthly_load(
+    spark: SparkSession, data_dir: str, months: Sequence[int] | None = None
+) -> DataFrame:
+    """Take landed months, by default all, through validation, staging, archiving and cleaning."""
     data = Dataset(spark, data_dir)
-    return loading.load_months(_working_copy(data), [data.table("trip_records")], data.zones())
+    deliveries = [data.table("trip_records")]
+    return loading.load_months(_working_copy(data), deliveries, data.zones(), months)
 
 
 def backfill_months(

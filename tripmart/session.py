@@ -19,8 +19,10 @@ T = TypeVar("T")
 
 MAX_CONCURRENT_JOBS = 16
 
-# HotSpot never compiles a method of more than 8000 bytes, but Spark generates larger ones.
+# HotSpot never compiles a method of more than 8000 bytes, but Spark generates larger ones. Wide
+# projections gain from being split even somewhat below that size.
 _METHOD_LIMIT = "spark.sql.codegen.hugeMethodLimit"
+_WIDE_ROW_METHOD_BYTES = "5000"
 
 _SESSION_DEFAULTS = {
     "spark.ui.enabled": "false",
@@ -62,7 +64,7 @@ def compiled_wide_rows(spark: SparkSession) -> Iterator[None]:
     with _lock:
         depth, before = _open_blocks.get(spark, (0, spark.conf.get(_METHOD_LIMIT)))
         _open_blocks[spark] = depth + 1, before
-        spark.conf.set(_METHOD_LIMIT, _SESSION_DEFAULTS[_METHOD_LIMIT])
+        spark.conf.set(_METHOD_LIMIT, _WIDE_ROW_METHOD_BYTES)
     try:
         yield
     finally:

@@ -1,6 +1,6 @@
 """What each stream must hold once it has caught up, restated in DuckDB SQL for the tests."""
 
-from tripmart.functions.check_sql import judged, mean, total, valid
+from tripmart.functions.check_sql import graded, mean, total, valid
 
 INGESTED_MONTHS = f"""
 SELECT source_month AS pickup_month, count(*) AS fact_rows, count(*) AS trip_ids,
@@ -25,4 +25,4 @@ FILE_QUALITY = f"""
 SELECT source_file, count(*) AS records,
        {", ".join(f"count(*) FILTER (reason = '{reason}') AS {reason}" for reason in _REASONS)},
        count(*) FILTER (reason IS NULL) AS valid_rows
-FROM {judged("trip_records")} GROUP BY source_file"""
+FROM {graded("trip_records")} GROUP BY source_file"""

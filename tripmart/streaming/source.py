@@ -53,7 +53,9 @@ def start(
 def _read(
     spark: SparkSession, pattern: str, columns: Mapping[str, str], options: Mapping[str, str]
 ) -> DataFrame:
-    return spark.readStream.schema(ddl(columns)).options(**options).parquet(pattern)
+    # By default Spark passes over files that look a week older than the newest one it has read.
+    reader = spark.readStream.schema(ddl(columns)).option("maxFileAge", "36500d")
+    return reader.options(**options).parquet(pattern)
 
 
 def _escaped(path: str) -> str:
