@@ -76,9 +76,11 @@ class _CatalogTable(ABC):
             columns.append(ddl(added_columns))
         month = self.spec.month_column
         partitioning = f"PARTITIONED BY ({month})" if month else ""
+        location = self._folder / "initial"
+        location.create()
         self.spark.sql(
             f"CREATE TABLE {self.name} ({', '.join(columns)}) USING parquet {partitioning} "
-            f"LOCATION {literal(self._folder / 'initial')} COMMENT {literal(self.spec.comment)}"
+            f"LOCATION {literal(location)} COMMENT {literal(self.spec.comment)}"
         )
         if pointers:
             self._point(pointers)
