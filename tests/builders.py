@@ -111,7 +111,10 @@ def land(folder: Path, *trips: dict, part: str = "", columns: Mapping[str, str]
     path = folder / file_name(trips[0]["source_month"]) / part
     path.parent.mkdir(parents=True, exist_ok=True)
     rows = [{name: record.get(name.lower()) for name in columns} for record in trips]
-    pq.write_table(_arrow(columns, rows), path)
+    # Spark ignores hidden files, so a running stream never sees this one half written.
+    hidden = path.with_name(f".{path.name}")
+    pq.write_table(_arrow(columns, rows), hidden)
+    hidden.rename(path)
 
 
 def _arrow(columns: Mapping[str, str], rows: Iterable[dict]) -> pa.Table:

@@ -109,3 +109,17 @@ def test_late_file_with_an_old_modification_time_is_still_read(spark, warehouse,
     os.utime(tmp_path / file_name(202401), (1, 1))
     catch_up()
     assert totals.file_quality(warehouse).count() == 2
+
+
+def test_running_stream_picks_up_files_as_they_land(spark, warehouse, tmp_path):
+    land(tmp_path, trip(202401))
+    query = ingest.ingest_trips(warehouse, landing_stream(spark, str(tmp_path)), every="1 second")
+    try:
+        query.processAllAvailable()
+        land(tmp_path, trip(202402))
+        # The first wait may end with a trigger that listed the folder before the file was there.
+        query.processAllAvailable()
+        query.processAllAvailable()
+    finally:
+        query.stop()
+    assert warehouse.fact.months() == {202401, 202402}

@@ -1,7 +1,7 @@
-"""A fact table with its dimensions, and the totals from which every report is derived.
+"""A fact table with its dimensions, and the totals from which most reports are derived.
 
-Reports never join the fact table itself. They add it up by its integer keys first, which combines
-a busy zone's rows inside each task, and attach names to the few resulting rows.
+These reports do not join the fact table itself. They add it up by its integer keys first, which
+combines a busy zone's rows inside each task, and attach names to the few resulting rows.
 """
 
 from __future__ import annotations
