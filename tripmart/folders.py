@@ -59,12 +59,16 @@ class Folder:
             stream.close()
 
     def write_text(self, name: str, text: str) -> None:
+        """Like :meth:`write_bytes`, in UTF-8."""
+        self.write_bytes(name, text.encode())
+
+    def write_bytes(self, name: str, content: bytes) -> None:
         """Add a small file that appears complete or not at all. An existing one is an error."""
         draft = self._path_class(self._path, f".{name}.{uuid.uuid4().hex}")
         target = self._path_class(self._path, name)
         stream = self._fs.create(draft, False)
         try:
-            stream.write(text.encode())
+            stream.write(content)
         finally:
             stream.close()
         if self._fs.exists(target) or not self._fs.rename(draft, target):

@@ -9,7 +9,7 @@ import threading
 import uuid
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -43,7 +43,7 @@ _SESSION_DEFAULTS = {
 }
 
 _lock = threading.Lock()
-_open_blocks: dict[SparkSession, tuple[int, str]] = {}
+_open_blocks: dict[tuple[SparkSession, str], tuple[int, str]] = {}
 
 
 def build_session(master: str | None = None, conf: Mapping[str, str] | None = None) -> SparkSession:
@@ -55,25 +55,32 @@ def build_session(master: str | None = None, conf: Mapping[str, str] | None = No
 
 
 @contextmanager
-def compiled_wide_rows(spark: SparkSession) -> Iterator[None]:
-    """Within the block, have Spark split stages that the JVM would only interpret.
+def session_setting(spark: SparkSession, key: str, value: str) -> Iterator[None]:
+    """Change a setting within the block.
 
-    Building the 30 fact columns makes such a stage, and runs several times faster when split.
-    The session gets its own setting back when the last of any concurrent blocks ends.
+    The session gets its own value back when the last of any concurrent blocks ends.
     """
     with _lock:
-        depth, before = _open_blocks.get(spark, (0, spark.conf.get(_METHOD_LIMIT)))
-        _open_blocks[spark] = depth + 1, before
-        spark.conf.set(_METHOD_LIMIT, _WIDE_ROW_METHOD_BYTES)
+        depth, before = _open_blocks.get((spark, key), (0, spark.conf.get(key)))
+        _open_blocks[spark, key] = depth + 1, before
+        spark.conf.set(key, value)
     try:
         yield
     finally:
         with _lock:
-            depth, before = _open_blocks.pop(spark)
+            depth, before = _open_blocks.pop((spark, key))
             if depth > 1:
-                _open_blocks[spark] = depth - 1, before
+                _open_blocks[spark, key] = depth - 1, before
             else:
-                spark.conf.set(_METHOD_LIMIT, before)
+                spark.conf.set(key, before)
+
+
+def compiled_wide_rows(spark: SparkSession) -> AbstractContextManager[None]:
+    """Within the block, have Spark split stages that the JVM would only interpret.
+
+    Building the 30 fact columns makes such a stage, and runs several times faster when split.
+    """
+    return session_setting(spark, _METHOD_LIMIT, _WIDE_ROW_METHOD_BYTES)
 
 
 def checkpoint_root(spark: SparkSession) -> str:
