@@ -80,6 +80,17 @@ def one_row_per_id(documents: DataFrame) -> DataFrame:
     return others.union(chosen.where(F.col(rank) == 1).drop(rank))
 
 
+def settled_labels(labels: DataFrame) -> DataFrame:
+    """One ``(doc_id, label)`` for each id whose labels of 0 or 1 agree; others are ignored."""
+    usable = labels.select(F.col("doc_id").cast("long"), F.col("label").cast("int"))
+    return (
+        usable.where("doc_id IS NOT NULL AND label IN (0, 1)")
+        .groupBy("doc_id")
+        .agg(F.when(F.min("label") == F.max("label"), F.min("label")).alias("label"))
+        .dropna()
+    )
+
+
 def unused_name(rows: DataFrame, name: str) -> str:
     """A name for a working column that clashes with none of ``rows``."""
     taken = {column.lower() for column in rows.columns}
@@ -88,16 +99,22 @@ def unused_name(rows: DataFrame, name: str) -> str:
     return name
 
 
+def chunks_of(batch: pa.RecordBatch | pa.Array) -> Iterator[pa.RecordBatch | pa.Array]:
+    """Slices of about :data:`CHUNK_BYTES`, of texts or of rows with a ``text``."""
+    texts = batch["text"] if isinstance(batch, pa.RecordBatch) else batch
+    sizes = pc.binary_length(texts).fill_null(0).to_numpy()
+    cuts = ragged.run_bounds(ragged.bounds_of(sizes)[:-1] // CHUNK_BYTES)
+    return (batch[start:end] for start, end in zip(cuts[:-1], cuts[1:]))
+
+
 def map_chunks(rows: DataFrame, work: Callable[[pa.RecordBatch], Sequence], ddl: str) -> DataFrame:
     """Turn each chunk of rows with a ``text`` into the columns that ``ddl`` declares."""
     schema, arrow_schema = _schemas(rows, ddl)
 
     def task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            sizes = pc.binary_length(batch["text"]).fill_null(0).to_numpy()
-            cuts = ragged.run_bounds(ragged.bounds_of(sizes)[:-1] // CHUNK_BYTES)
-            for start, end in zip(cuts[:-1], cuts[1:]):
-                yield _record_batch(work(batch[start:end]), arrow_schema)
+            for chunk in chunks_of(batch):
+                yield _record_batch(work(chunk), arrow_schema)
 
     return rows.mapInArrow(task, schema)
 

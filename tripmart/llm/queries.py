@@ -5,7 +5,19 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tripmart.llm import jaccard, mixing, secrets, substrings
+from tripmart.llm import (
+    classifier,
+    decontamination,
+    jaccard,
+    language_model,
+    licenses,
+    mixing,
+    quality_rules,
+    secrets,
+    substrings,
+    token_shards,
+)
+from tripmart.llm.tokenizer import Tokenizer
 from tripmart.session import scratch_folder
 from tripmart.sources.dataset import Dataset
 
@@ -21,6 +33,61 @@ def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     return jaccard.JaccardJoin(_documents(spark, data_dir)).components()
 
 
+def training_shards(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write all documents as shuffled token shards in scratch space, and list every sequence."""
+    folder = scratch_folder(spark, "shards")
+    return token_shards.write_training_shards(_documents(spark, data_dir), folder, Tokenizer())
+
+
+def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's quality by a classifier that never saw the labels of a third of them."""
+    documents, held_out = _documents(spark, data_dir), _in_fold(1, of=3)
+    model = classifier.fit_classifier(documents, _labels(spark, data_dir).where(~held_out))
+    scored = classifier.classify(documents, model)
+    return scored.select("doc_id", held_out.alias("held_out"), "score", "predicted")
+
+
+def license_labels(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The licenses that each document names, and those whose wording it contains."""
+
+    def listed(labels: Column) -> Column:
+        return F.array_join(F.sort_array(F.array_distinct(labels)), ",")
+
+    named, contained = F.col("mentions.label"), F.filter("blocks", lambda block: block.best).label
+    return licenses.scan_licenses(_documents(spark, data_dir)).select(
+        "doc_id",
+        "n_words",
+        F.size("mentions").cast("long").alias("n_base"),
+        F.array_min("mentions.word").alias("first_word"),
+        F.array_max("mentions.word").alias("last_word"),
+        listed(named).alias("base_labels"),
+        listed(F.concat(named, contained)).alias("labels"),
+        F.coalesce(F.array_max("blocks.containment"), F.lit(0.0)).alias("score"),
+    )
+
+
+def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each document leaks benchmark items, and which."""
+    items = Dataset(spark, data_dir).table("benchmark")
+    return decontamination.flag_contaminated(_documents(spark, data_dir), items)
+
+
+def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's probability under a class model that never saw a seventh of them."""
+    documents, held_out = _documents(spark, data_dir), _in_fold(2, of=7)
+    model = language_model.fit_class_model(documents.where(~held_out))
+    return language_model.score_texts(documents, model).select(
+        "doc_id",
+        held_out.alias("held_out"),
+        "n_tokens",
+        "n_known",
+        F.lit(model.n_tokens).cast("long").alias("train_tokens"),
+        F.col("unigram_score").alias("base_score"),
+        "score",
+        "perplexity",
+    )
+
+
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     """What is left of each document without the runs of 13 words that an earlier one holds."""
     single_spaced = F.trim(F.regexp_replace("text", r"[\x20\x09-\x0D]{2,}|[\x09-\x0D]", " "))
@@ -29,6 +96,14 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's rule statistics, and whether the rules and the isolation forest keep it."""
+    judged = quality_rules.judge_documents(_documents(spark, data_dir), _labels(spark, data_dir))
+    counts = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
+    anomalies = (f"{aspect}_anomaly" for aspect in quality_rules.ASPECTS)
+    return judged.select("doc_id", *counts, "base_failed", "kept", *anomalies)
+
+
 def secret_findings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's secrets as ``kind:start:end``, with counts and a digest of generic ones."""
     ledger = secrets.BlobLedger(spark, scratch_folder(spark, "ledger"))
@@ -51,3 +126,12 @@ def secret_findings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return Dataset(spark, data_dir).table("documents")
+
+
+def _labels(spark: SparkSession, data_dir: str) -> DataFrame:
+    return Dataset(spark, data_dir).table("labels").selectExpr("doc_id", "quality AS label")
+
+
+def _in_fold(fold: int, of: int) -> Column:
+    """A stable split of the documents by id; one without an id is in no fold."""
+    return (F.crc32(F.col("doc_id").cast("string")) % of).eqNullSafe(fold)
