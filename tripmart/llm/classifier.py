@@ -29,7 +29,7 @@ from tripmart.llm.execution import (
     texts_of,
 )
 from tripmart.llm.svm import fit_hinge
-from tripmart.llm.words import Words, slices
+from tripmart.llm.words import Grams, Words, slices
 
 # Word n-grams hash to the lower half of the features, and shape n-grams to the upper half.
 FEATURES = 1 << 21
@@ -40,6 +40,8 @@ _SHAPES = bytes.maketrans(
     + bytes(range(128, 256)),
     b"A" * 26 + b"0" * 10 + b"a" * (26 + 128),
 )
+# A long text has nearly every shape somewhere, so a shape n-gram counts from this share of words.
+_TYPICAL_SHARE = 0.01
 # A text on the margin gets a score of about 0.9 or 0.1.
 _SCORE_SLOPE = 2.2
 
@@ -121,16 +123,14 @@ def _indicators(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     for place in (words.starts, (words.starts + words.ends - 1) // 2, words.ends - 1):
         shapes = shapes << 8 | letters[place]
 
-    families = (
-        [words.grams(n) for n in (1, 2)],
-        [words.grams(n, ragged.scramble(shapes)) for n in (1, 2, 3)],
-    )
-    keys = [
-        grams.texts * FEATURES + number * _FAMILY + (grams.prints & (_FAMILY - 1))
-        for number, family in enumerate(families)
-        for grams in family
-    ]
-    distinct = ragged.sorted_distinct(np.concatenate(keys))
+    def keys(grams: list[Grams], offset: int) -> np.ndarray:
+        return np.concatenate([g.texts * FEATURES + offset + g.prints % _FAMILY for g in grams])
+
+    of_words = keys([words.grams(n) for n in (1, 2)], 0)
+    of_shapes = keys([words.grams(n, ragged.scramble(shapes)) for n in (1, 2)], _FAMILY)
+    of_shapes, counts = np.unique(of_shapes, return_counts=True)
+    typical = counts >= _TYPICAL_SHARE * words.counts[of_shapes // FEATURES]
+    distinct = ragged.sorted_distinct(np.concatenate((of_words, of_shapes[typical])))
     bounds = np.searchsorted(distinct, np.arange(len(texts) + 1) * FEATURES)
     return (distinct & (FEATURES - 1)).astype(np.int32), bounds
 
