@@ -95,6 +95,24 @@ def test_one_off_event_in_the_past_does_not_distort_the_forecast(spark):
     assert forecasts == pytest.approx([10] * 7, abs=0.5)
 
 
+def test_trips_of_years_ago_still_move_the_forecast(spark):
+    recent = [stored(zone, pickup_date_key=20240304 + day) for day in range(28) for zone in (1, 2)]
+    old = [stored(1, pickup_date_key=20210301 + day) for day in range(28)] * 4
+    totals = [
+        forecast_zone_demand(star).where("location_key = 1").groupBy().sum("forecast_trips").first()
+        for star in (star_of(spark, *recent), star_of(spark, *recent, *old))
+    ]
+    assert totals[1][0] > 1.1 * totals[0][0]
+
+
+def test_long_trip_is_predicted_from_its_distance_despite_absurd_readings(spark):
+    sound = [stored(miles=miles, trip_duration_minutes=2 * miles) for miles in range(2, 60)] * 9
+    # A made-up meter fault: an enormous distance in an ordinary time.
+    absurd = [stored(miles=miles, trip_duration_minutes=10) for miles in (300, 9e4, 9e6)]
+    star = star_of(spark, *sound, *absurd, stored(miles=300, pickup_date_key=20240701))
+    assert predict_trip_duration(star).first().predicted_minutes == pytest.approx(600, rel=0.1)
+
+
 def test_forecast_repeats_a_steady_week_and_is_zero_without_history(spark):
     mondays = [stored(pickup_date_key=20240304 + 7 * week) for week in range(4)]
     for star, expected in ((star_of(spark, *mondays * 3), [3.0]), (star_of(spark), [])):
@@ -158,6 +176,36 @@ def test_planted_faults_are_flagged_and_nothing_else(spark):
     assert rows_of(flagged.select("trip_id", "reason")) == [(name, name) for name in sorted(faults)]
 
 
+def test_fast_meter_is_caught_although_fare_and_distance_agree(spark, typical_data):
+    data = Dataset(spark, typical_data)
+    route = ["pickup_location_key", "dropoff_location_key", "rate_code_key"]
+    between_zones = data.fact().where(f"{route[0]} <> {route[1]}").distinct()
+    busiest = between_zones.groupBy(route).count().orderBy("count", ascending=False).limit(1)
+    # Made-up fraud: copies of trips on the busiest route, with fare and distance doubled.
+    doubled = derive(
+        between_zones.join(busiest, route, "left_semi").orderBy("trip_id").limit(20),
+        trip_id="concat('fast ', trip_id)",
+        fare_amount="2 * fare_amount",
+        trip_distance_miles="2 * trip_distance_miles",
+    )
+    flagged = unusual_trips(Star.of(data.fact().unionByName(doubled), data.zones()))
+    assert flagged.where("trip_id LIKE 'fast %'").count() >= 18
+
+
+def test_duration_that_is_normal_at_rush_hour_is_flagged_at_night(spark):
+    chance = random.Random(4)
+
+    def ride(time_key, minutes, **changes):
+        return stored(pickup_time_key=time_key, trip_duration_minutes=minutes, **changes)
+
+    sound = [
+        ride(time_key, round(minutes * chance.uniform(0.85, 1.15)))
+        for time_key, minutes in ((830, 24), (300, 12)) * 500
+    ]
+    flagged = unusual_trips(star_of(spark, *sound, ride(300, 24, trip_id="night")))
+    assert rows_of(flagged.select("trip_id")) == [("night",)]
+
+
 def test_unusual_trips_are_few_and_include_absurd_readings(spark, typical_data):
     trips = trips_in(typical_data)
     absurd = trips[(trips.trip_distance_miles > 1000) | (trips.trip_duration_minutes > 1000)]

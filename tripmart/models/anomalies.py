@@ -20,13 +20,15 @@ from tripmart.operators.ranking import lower_medians
 from tripmart.operators.star import Star
 from tripmart.session import in_parallel, scratch_table
 
-MIN_ROUTE_TRIPS = 5
-
 # Turns a median absolute deviation into the standard deviation of normally distributed values.
 _MAD_TO_SIGMA = 1.4826
 # Even where all trips are alike, as under a flat fare, a few percent off is not remarkable.
 _MIN_SPREAD = 0.1
+# A route's own spread counts as much as the city's once it rests on this many trips.
+_SPREAD_PRIOR_TRIPS = 20
 
+_PEERS = [*ROUTE, "tariff"]
+_METERED = ("trip_distance_miles", "trip_duration_minutes", "fare_amount")
 _METER_FACTORS = (
     Factor(("rate_code_key", "distance_band"), prior_trips=0.1),
     Factor(("rate_code_key", "hour", "is_weekend"), prior_trips=20),
@@ -40,50 +42,43 @@ class _Reading(NamedTuple):
     usual: str
     too_high: str
     too_low: str
-    # Trips with the same number here, from 0 to _PEER_GROUPS - 1, share a learned spread.
-    peers: str = "0"
+    # Whether the usual value comes from the route, and so is less certain on a rare one.
+    by_route: bool = False
+    # How much more a deviation upwards counts, where it is the rider who pays for it.
+    excess_weight: float = 1.0
 
     @property
     def deviation(self) -> str:
         return f"ln(greatest(double({self.column}), 0.01D) / greatest({self.usual}, 0.01D))"
 
 
-_PEER_GROUPS = 7
-
-# In order of precedence, since a wrong distance makes duration and fare look wrong too. Rare routes
-# and negotiated fares are known less precisely than others, hence the peer groups.
+# In order of precedence, since a wrong distance makes duration and fare look wrong too.
 _READINGS = (
-    _Reading(
-        "trip_distance_miles",
-        "usual_miles",
-        "distance_too_long",
-        "distance_too_short",
-        peers="int(route_miles IS NULL)",
-    ),
+    _Reading("trip_distance_miles", "usual_miles", "distance_too_long", "distance_too_short", True),
     _Reading("trip_duration_minutes", "usual_minutes", "meter_left_running", "too_fast"),
-    _Reading(
-        "fare_amount",
-        "usual_fare",
-        "overcharge",
-        "undercharge",
-        peers="if(rate_code_key BETWEEN 1 AND 6, rate_code_key, 0)",
-    ),
+    _Reading("fare_amount", "usual_fare", "overcharge", "undercharge"),
+    _Reading("fare_amount", "route_fare", "dear_for_route", "cheap_for_route", True, 1.9),
+    _Reading("trip_duration_minutes", "route_minutes", "slow_for_route", "too_fast", True, 1.7),
 )
 
 
 def unusual_trips(star: Star, threshold: float = 6.0) -> DataFrame:
     """The trips with a reading more than ``threshold`` robust standard deviations from normal.
 
-    Distance is held against the route's median; rare routes share one. Duration is held against
-    what that distance takes from that zone at that hour, and the fare against what it costs under
-    that tariff at that hour. Ratios are compared, so long and short trips are judged alike.
-    Each trip comes with the usual values, a ``reason`` and its highest ``score``.
+    Distance is held against the route's. Duration and fare are each judged twice: against what the
+    reported distance takes and costs at that hour, and against what the route does, so that a fast
+    meter cannot excuse itself. An excess over the route counts almost double. Ratios are compared,
+    so long and short trips are judged alike. Each trip comes with the usual values, a ``reason``
+    and its highest ``score``.
     """
     trips = _with_usual_values(star)
-    spreads = _spreads(trips)
-    scores = ", ".join(f"{reading.deviation} / {spreads[reading]}" for reading in _READINGS)
-    scored = derive(trips, scores=f"array({scores})")
-    flagged = derive(scored, score="array_max(transform(scores, score -> abs(score)))")
+    signed = ", ".join(
+        f"{reading.deviation} * if({reading.deviation} > 0, {reading.excess_weight}, 1)"
+        f" / {_spread(number, reading)}"
+        for number, reading in enumerate(_READINGS)
+    )
+    scored = derive(_with_typical_deviations(trips), scores=f"array({signed})")
+    flagged = derive(scored, score="greatest(array_max(scores), -array_min(scores))")
     reasons = " ".join(
         f"WHEN scores[{number}] > {threshold} THEN '{reading.too_high}' "
         f"WHEN scores[{number}] < {-threshold} THEN '{reading.too_low}'"
@@ -92,7 +87,7 @@ def unusual_trips(star: Star, threshold: float = 6.0) -> DataFrame:
     return flagged.where(flagged.score > threshold).select(
         "trip_id",
         *BOOKING_COLUMNS,
-        *(reading.column for reading in _READINGS),
+        *_METERED,
         *named(
             **{reading.usual: f"round({reading.usual}, 2)" for reading in _READINGS},
             reason=f"CASE {reasons} END",
@@ -102,7 +97,7 @@ def unusual_trips(star: Star, threshold: float = 6.0) -> DataFrame:
 
 
 def _with_usual_values(star: Star) -> DataFrame:
-    stored = scratch_table(star.trips(*BOOKING_COLUMNS, *(r.column for r in _READINGS)))
+    stored = scratch_table(star.trips(*BOOKING_COLUMNS, *_METERED))
     trips = with_distance_features(with_booking_features(stored))
     measured, durations, fares = in_parallel(
         trips.sparkSession,
@@ -112,31 +107,65 @@ def _with_usual_values(star: Star) -> DataFrame:
             lambda: FactorModel.fit(trips, "fare_amount", _METER_FACTORS, trend="log_miles"),
         ],
     )
-    return fares.predict(durations.predict(measured, "usual_minutes"), "usual_fare")
+    as_reported = fares.predict(durations.predict(measured, "usual_minutes"), "usual_fare")
+    as_usual = with_distance_features(as_reported, "usual_miles")
+    predicted = fares.predict(durations.predict(as_usual, "route_minutes"), "route_fare")
+    tariff = "if(rate_code_key BETWEEN 1 AND 6, rate_code_key, 0)"
+    return scratch_table(derive(predicted, tariff=tariff))
 
 
 def _with_usual_miles(trips: DataFrame) -> DataFrame:
-    medians = lower_medians(trips.where("lower_zone > 0"), ROUTE, "trip_distance_miles")
-    common = medians.where(f"observations >= {MIN_ROUTE_TRIPS}")
-    routes = lookup_table(common.selectExpr(*ROUTE, "double(median) AS route_miles"))
-    matched = trips.join(routes, list(ROUTE), "left")
+    """Add the route's median distance, drawn towards the city's, and the ``doubt`` about it.
 
-    rare = matched.where("route_miles IS NULL").selectExpr("rint(100 * log_miles) AS percents")
-    fallback = lower_medians(rare, [], "percents").selectExpr("exp(max(median) / 100)").first()[0]
-    return derive(matched, usual_miles=f"coalesce(route_miles, {literal(fallback)})")
+    A lone trip is half believed. With each further one the city's share fades, and the doubt too.
+    """
+    quartiles = trips.selectExpr("percentile_approx(log_miles, array(0.25, 0.5, 0.75))").first()[0]
+    low, middle, high = quartiles or (0.0, 0.0, 0.0)
+    city_spread = literal(_MAD_TO_SIGMA * (high - low) / 2)
+
+    medians = with_distance_features(lower_medians(trips, ROUTE, "trip_distance_miles"), "median")
+    city_share = "(1 / (1 + pow(observations, 2)))"
+    routes = medians.select(
+        *ROUTE,
+        *named(
+            usual_miles=f"exp(log_miles + {city_share} * ({literal(middle)} - log_miles)) - 0.1D",
+            doubt=f"{city_spread} / (1 + observations)",
+        ),
+    )
+    return trips.join(lookup_table(routes), list(ROUTE))
 
 
-def _spreads(trips: DataFrame) -> dict[_Reading, str]:
-    """For each reading, a formula for how far a trip's peers typically stray from the usual."""
+def _with_typical_deviations(trips: DataFrame) -> DataFrame:
+    """Add each reading's median deviation under the trip's tariff, on its route and anywhere."""
     stacked = ", ".join(
-        f"{number}, {reading.peers}, rint(100 * abs({reading.deviation})) / 100"
+        f"{number}, rint(100 * abs({reading.deviation})) / 100"
         for number, reading in enumerate(_READINGS)
     )
-    sizes = trips.selectExpr(f"stack({len(_READINGS)}, {stacked}) AS (reading, peers, size)")
-    spreads = [[_MIN_SPREAD] * _PEER_GROUPS for _ in _READINGS]
-    for row in lower_medians(sizes, ["reading", "peers"], "size").collect():
-        spreads[row.reading][row.peers] = max(_MAD_TO_SIGMA * row.median, _MIN_SPREAD)
-    return {
-        reading: f"array({', '.join(map(literal, by_peers))})[{reading.peers}]"
-        for reading, by_peers in zip(_READINGS, spreads)
-    }
+    sizes = trips.selectExpr(*_PEERS, f"stack({len(_READINGS)}, {stacked}) AS (reading, size)")
+
+    def medians(keys: list[str], prefix: str) -> DataFrame:
+        columns = {
+            f"{prefix}_{number}": f"max(median) FILTER (WHERE reading = {number})"
+            for number in range(len(_READINGS))
+        }
+        columns[f"{prefix}_trips"] = "max(observations)"
+        found = lower_medians(sizes, [*keys, "reading"], "size")
+        return lookup_table(found.groupBy(keys).agg(*named(**columns)))
+
+    own, city = in_parallel(
+        trips.sparkSession, [lambda: medians(_PEERS, "own"), lambda: medians(["tariff"], "city")]
+    )
+    return trips.join(own, _PEERS).join(city, "tariff")
+
+
+def _spread(number: int, reading: _Reading) -> str:
+    """How far a trip's peers typically stray from the usual, as a standard deviation.
+
+    Route and city are blended geometrically, so that a lone absurd trip cannot set its own bar.
+    """
+    trust = f"(own_trips / (own_trips + {_SPREAD_PRIOR_TRIPS}))"
+    own, city = (
+        f"greatest({_MAD_TO_SIGMA} * {peers}_{number}, {_MIN_SPREAD})" for peers in ("own", "city")
+    )
+    spread = f"(pow({own}, {trust}) * pow({city}, 1 - {trust}))"
+    return f"hypot({spread}, doubt)" if reading.by_route else spread

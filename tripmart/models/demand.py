@@ -13,7 +13,8 @@ from tripmart.schemas import DIM_LOCATION
 
 FIRST_FORECAST_DAY = date(2024, 4, 1)
 RECENT_WEEKS = 4
-HISTORY_WEEKS = 52
+# In the long-run shares of zones and weekdays, a trip counts half as much after this many days.
+HALF_LIFE_DAYS = 365
 
 # A count outweighs the estimate that it refines once it reaches about this many trips.
 _PRIOR_TRIPS = 300
@@ -25,16 +26,18 @@ def forecast_zone_demand(
     """Forecast pickups per listed zone and day from the trips before ``first_day``.
 
     The forecast is a zone's recent mean for the weekday, steadied by broader evidence, since most
-    zones see few trips a day. It starts from the city's recent volume, split by the past year's
-    shares of zones and weekdays, and moves to a zone's own recent figures as far as their size
-    warrants. ``actual_trips`` is what the fact table holds for the day, for comparison.
+    zones see few trips a day. It starts from the city's recent volume, split by the shares that
+    zones and weekdays have of all earlier trips, and moves to a zone's own recent figures as far as
+    their size warrants. ``actual_trips`` is what the fact table holds for the day, for comparison.
     """
     last_day = first_day + timedelta(days=days - 1)
-    history_start = first_day - timedelta(weeks=HISTORY_WEEKS)
-    history = _daily_pickups(star, history_start, first_day - timedelta(days=1))
+    history = _daily_pickups(star, date.min, first_day - timedelta(days=1))
+    # Weights in steps of 1/1024 add up exactly, in any order, and never reach 0.
+    age = f"datediff({literal(first_day)}, full_date)"
+    weight = f"greatest(rint(1024 * pow(0.5, {age} / {HALF_LIFE_DAYS})), 1) / 1024"
     is_recent = f"full_date >= {literal(first_day - timedelta(weeks=RECENT_WEEKS))}"
     weekdays = history.groupBy("location_key", *named(weekday="weekday(full_date)")).agg(
-        *named(past="sum(trips)", recent=f"sum(if({is_recent}, trips, 0))")
+        *named(past=f"sum(trips * {weight})", recent=f"sum(if({is_recent}, trips, 0))")
     )
     zones = star.dimension(DIM_LOCATION)
     week = zones.selectExpr("location_key", "explode(sequence(0, 6)) AS weekday")

@@ -16,6 +16,11 @@ from tripmart.functions.expressions import derive, literal, named
 from tripmart.operators.combining import lookup_table
 from tripmart.session import checkpoint
 
+# Trips this far from the trend, in logs, keep about a third of their weight; twice as far, 2%.
+_OUTLIER_SCALE = 1.5
+_REFITS = 2
+_NO_TREND = "0D"
+
 
 @dataclass(frozen=True)
 class Factor:
@@ -38,19 +43,25 @@ class FactorModel:
 
     @classmethod
     def fit(
-        cls, trips: DataFrame, target: str, factors: Sequence[Factor], trend: str = "0D"
+        cls, trips: DataFrame, target: str, factors: Sequence[Factor], trend: str = _NO_TREND
     ) -> FactorModel:
         """Fit to the trips whose ``target`` is above 0; logarithms keep outliers in check.
 
-        The base follows a straight line in the optional numeric feature ``trend``. Each factor in
-        turn then explains what is left. The trips are read once, into one cell per combination of
-        features, and all fitting works on those cells.
+        The base follows a straight line in the optional numeric feature ``trend``. Cells far from
+        that line fade out of the whole fit, so absurd readings bend neither it nor the factors.
+        Each factor in turn then explains what is left. The trips are read once, into one cell per
+        combination of features, and all fitting works on those cells.
         """
         features = list(dict.fromkeys(name for factor in factors for name in factor.features))
         summary = named(weight="count(*)", observed=f"avg(ln({target}))", position=f"avg({trend})")
         cells = checkpoint(trips.where(f"{target} > 0").groupBy(features).agg(*summary))
 
         intercept, slope = map(literal, _straight_line(cells))
+        counted = cells
+        for _ in range(_REFITS if trend != _NO_TREND else 0):
+            miss = f"(observed - {intercept} - {slope} * position) / {_OUTLIER_SCALE}"
+            cells = derive(counted, weight=f"weight * exp(-pow({miss}, 2))")
+            intercept, slope = map(literal, _straight_line(cells))
         model = cls(f"{intercept} + {slope} * position")
         for factor in factors:
             effect = f"sum(weight * (observed - _log)) / (sum(weight) + {factor.prior_trips})"

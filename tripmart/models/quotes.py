@@ -46,9 +46,9 @@ def with_booking_features(trips: DataFrame) -> DataFrame:
     )
 
 
-def with_distance_features(trips: DataFrame) -> DataFrame:
-    """Add the log of the distance, held between 0.1 and 100 miles, and its band."""
-    log_miles = "ln(greatest(0.1D, least(double(trip_distance_miles), 100D)))"
+def with_distance_features(trips: DataFrame, miles: str = "trip_distance_miles") -> DataFrame:
+    """Add the log of the distance and its band. An added tenth of a mile gives 0 a log as well."""
+    log_miles = f"ln(abs(double({miles})) + 0.1D)"
     return derive(trips, log_miles=log_miles, distance_band=f"int(rint(4 * {log_miles}))")
 
 
