@@ -97,6 +97,8 @@ UNSORTED = {
     plans.update_zones: plans_sql.UPDATED_ZONES,
     plans.assign_location_keys: plans_sql.COMPLETED_REGISTRY,
     plans.borough_to_county: plans_sql.LOCATIONS_WITH_COUNTIES,
+    plans.load_late_trips: plans_sql.LATE_TRIP_SUMMARY,
+    plans.profile_staged_columns: plans_sql.STAGED_COLUMN_PROFILES,
     plans.seed_dimension: plans_sql.SEEDED_REGISTRIES,
     streaming.stream_ingest_trips: streaming_sql.INGESTED_MONTHS,
     streaming.stream_zone_demand: streaming_sql.ZONE_DEMAND,
@@ -130,3 +132,20 @@ def test_wide_fact_rows_match_and_carry_a_load_time(spark, any_data):
     assert_matches_sql(fact.drop("loaded_at"), plans_sql.WIDE_FACT_ROWS, any_data)
     assert fact.dtypes[-2] == ("loaded_at", "timestamp_ntz")
     assert fact.where("loaded_at IS NULL").isEmpty()
+
+
+def test_migration_matches_and_numbers_its_trips_without_gaps(spark, any_data):
+    trips = plans.migrate_to_keyed_schema(spark, any_data)
+    assert_matches_sql(trips.drop("trip_key"), plans_sql.MIGRATION_OUTCOMES, any_data)
+    rows = trips.select("status", "trip_key").collect()
+    keys = sorted(key for status, key in rows if status == "migrated")
+    assert keys == list(range(1, len(keys) + 1))
+    assert all(key is None for status, key in rows if status != "migrated")
+
+
+def test_recovery_matches_and_counts_its_runs_on(spark, any_data):
+    attempts = plans.recover_backfill(spark, any_data)
+    assert_matches_sql(attempts.drop("run_id"), plans_sql.RECOVERY_ATTEMPTS, any_data)
+    earlier = spark.read.parquet(f"{any_data}/load_runs.parquet").orderBy("run_id").collect()
+    ids = [row.run_id for row in earlier + attempts.orderBy("phase", "run_id").collect()]
+    assert ids == sorted(set(ids))

@@ -1,6 +1,7 @@
 """The command line, from landed files to an exported report."""
 
 import shlex
+from datetime import datetime
 
 import pytest
 
@@ -40,7 +41,8 @@ def test_life_of_a_warehouse(run, tmp_path):
     caught_up = run("backfill {landing} --first 2024-01 --last 2024-04")
     assert "202402 loaded 2 2 2 202403 failed 0 0 0 202404 missing" in caught_up
 
-    assert "202402 success kept" in run("retry {landing}")
+    retried = run("retry {landing} --from-archive")
+    assert all(cells in retried for cells in ("202402 success kept", "202403 failed failed"))
     assert "1 1 12.5 12.5" in run("reprocess")
     assert "202402 2 2 0 0.0" in run("repair")
     assert "202401 bad_fare 1" in run("quarantine {landing} --months 2024-01")
@@ -68,6 +70,17 @@ def test_streams_fill_their_tables(run, tmp_path):
         assert any((tmp_path / "warehouse" / table).rglob("*.parquet"))
 
 
+def test_delivery_checks_late_trips_and_migration(run, tmp_path):
+    land(tmp_path / "landing", trip(202403, pickup=datetime(2024, 2, 2)))
+    assert "current 202401 fare_amount double 2 0 0 2 -1.0 12.5" in run("stage {landing}")
+    assert "0 1 2 202402 202402" in run("repeats {landing}")
+    assert "1 202401 NULL 1.0" in run("reversals {landing}")
+    assert "202402 2 0 1 25.0 0.0 12.5 12.5" in run("overstated {landing}")
+    run("load {landing} {zones} --batch-months 2")
+    assert "202402 2 1 0 1 3 37.5" in run("load-late {landing}")
+    assert "migrated 4" in run("migrate {out}/keyed")
+
+
 def test_reset_needs_confirmation():
     with pytest.raises(SystemExit):
         cli.build_parser().parse_args(["--warehouse", "anywhere", "reset"])

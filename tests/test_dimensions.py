@@ -64,7 +64,7 @@ def test_bootstrap_declares_comments_and_partitioning(spark, warehouse):
         columns = spark.catalog.listColumns(name)
         assert spark.catalog.getTable(name).description == spec.comment
         assert [(c.name, c.dataType, c.description) for c in columns] == list(spec.fields)
-        assert next((c.name for c in columns if c.isPartition), None) == spec.month_column
+        assert next((c.name for c in columns if c.isPartition), None) == spec.partition_column
 
 
 def test_bootstrap_completes_after_a_stop_and_leaves_filled_dimensions_alone(spark, warehouse):

@@ -11,7 +11,7 @@ from tests.faults import reopened, stopped_at
 from tripmart.errors import InvalidInputError, VerificationError
 from tripmart.functions.expressions import derive
 from tripmart.operators.months import month_range, monthly_counts
-from tripmart.plans import fact_writing, loading, staging
+from tripmart.plans import loading, staging
 from tripmart.plans.run_log import last_states
 from tripmart.schemas import DROPOFF, LOAD_RUNS, PICKUP
 from tripmart.sources.archive import read_archive
@@ -53,7 +53,7 @@ def test_monthly_load_runs_all_steps_and_never_loads_a_month_twice(spark, wareho
     assert warehouse.locations.read().where("zone_name = 'Zone 300'").count() == 1
     assert read_archive(spark, warehouse.archive_folder).count() == 3 + 4
     assert staging.staged_counts(warehouse) == {}
-    assert not any(tmp_path.glob("warehouse/staging/**/*.parquet"))
+    assert not any(tmp_path.glob("warehouse/staging*/**/*.parquet"))
 
 
 def test_monthly_load_goes_on_when_archiving_fails(warehouse):
@@ -140,15 +140,16 @@ def test_backfill_passes_over_bad_months_and_can_be_repeated(spark, warehouse):
     assert warehouse.locations.read().where("location_key = 300").isEmpty()
 
 
-def test_stopped_backfill_keeps_its_finished_batches(spark, warehouse, monkeypatch):
-    monkeypatch.setattr(fact_writing, "BATCH_RECORDS", 2)
+@pytest.mark.parametrize("job", [loading.backfill, loading.load_months])
+def test_stopped_job_keeps_its_finished_batches(spark, warehouse, job):
     deliveries = [delivery(spark, *map(trip, month_range(202401, 202404)))]
+    arguments = (202401, 202404) if job is loading.backfill else (zone_list(spark),)
 
     def failing_in_march(fact):
         return fact.where("assert_true(pickup_month <> 202403, 'lost the cluster') IS NULL")
 
     with pytest.raises(Exception, match="lost the cluster"):
-        loading.backfill(warehouse, deliveries, 202401, 202404, transforms=[failing_in_march])
+        job(warehouse, deliveries, *arguments, transforms=[failing_in_march], batch_months=2)
     summary = loading.backfill(reopened(warehouse), deliveries, 202401, 202404)
 
     assert [row.status for row in summary.collect()] == ["skipped", "skipped", "loaded", "loaded"]
@@ -185,11 +186,37 @@ def test_stopped_reprocessing_leaves_whole_months(spark, warehouse, after_publis
     assert sizes(warehouse) == after
 
 
-def test_staging_keeps_each_layout_unchanged(spark, warehouse):
-    deliveries = {201801: legacy(spark, {201801: " "}), 202401: delivery(spark, trip(extra=0.004))}
-    staging.stage_trips(warehouse, deliveries.values())
-    for month, raw in deliveries.items():
-        assert staging.read_staged(warehouse, month).collect() == raw.drop("source_month").collect()
+def test_failed_backfill_months_are_logged_and_retried_one_by_one(spark, warehouse):
+    def landed(january):
+        return [legacy(spark, {201801: january, 201802: "never", 201803: "2018-03-01 10:20:00"})]
+
+    loading.backfill(warehouse, landed("soon"), 201801, 201805, broken=[201805])
+    tasks = dict(warehouse.table(LOAD_RUNS).read().select("source_month", "last_task").collect())
+    assert [tasks[month] for month in month_range(201801, 201805)] == [
+        *("load_dwh", "load_dwh", "end", "extract", "validate")
+    ]
+
+    retried = loading.retry_failed(warehouse, landed("2018-01-01 10:20:00"), broken=[201805])
+    actions = [row.action for row in retried.collect()]
+    assert actions == ["reloaded", "failed", "kept", "missing", "failed"]
+    assert sizes(warehouse) == {201801: 1, 201803: 1}
+
+
+def test_month_staged_in_several_layouts_reads_back_unchanged(spark, warehouse):
+    deliveries = [
+        delivery(spark, trip(201801, extra=0.004)),
+        delivery(spark, trip(201801, note="x"), vendorid="int", note="string"),
+        legacy(spark, {201801: " "}),
+    ]
+    staging.stage_trips(warehouse, deliveries)
+    for staged, raw in zip(staging.read_staged(reopened(warehouse)), deliveries, strict=True):
+        assert dict(staged.dtypes) == dict(raw.dtypes)
+        assert staged.select(raw.columns).collect() == raw.collect()
+    by_name = spark.sql(f"SELECT {DROPOFF} FROM {warehouse.database}.staging_legacy")
+    assert rows_of(by_name) == [(" ",)]
+
+    staging.stage_trips(warehouse, deliveries[1:2])
+    assert [staged.count() for staged in staging.read_staged(warehouse)] == [0, 1, 0]
 
 
 def test_staging_into_a_database_twice_does_not_double_it(spark, tmp_path):

@@ -14,9 +14,11 @@ from tripmart.operators import cleaning
 from tripmart.operators.combining import lookup_table
 from tripmart.operators.ranking import lower_medians, with_ordinal
 from tripmart.operators.star import Star, SummarizedStar
+from tripmart.plans.fact_writing import write_fact
 from tripmart.quality import check_sql, delivery_checks
 from tripmart.reports import geography, trends, views
 from tripmart.sources.dataset import Dataset
+from tripmart.sources.records import conform
 
 LAZY_REPORTS = [f for f in cli.REPORTS.values() if f.__module__.startswith("tripmart.reports")]
 
@@ -76,6 +78,28 @@ def test_cleaning_needs_no_shuffle_and_is_small_enough_to_compile(data, plan_of)
     assert max(map(int, re.findall(r"maxMethodCodeSize:(\d+)", code))) < 8000
 
 
+@pytest.mark.parametrize("copies", [1, 40])
+def test_facts_are_written_without_a_shuffle_at_any_size(data, warehouse, plan_of, copies):
+    paths = [data.path("trip_records")] * copies
+    with mock.patch.object(warehouse.fact, "write", plan_of):
+        assert "Exchange" not in write_fact(warehouse, conform(data.spark.read.parquet(*paths)), [1])
+
+
+def test_copies_are_compared_in_one_shuffle_of_records(data, plan_of):
+    archive, landed = data.table("archived_trip_records"), data.table("trip_records")
+    plan = plan_of(delivery_checks.compare_file_copies(archive, landed))
+    assert len(re.findall("Exchange hashpartitioning.*fare_amount", plan)) == 1
+
+
+@pytest.mark.parametrize(
+    "check", [delivery_checks.repeated_records, delivery_checks.overstated_revenue]
+)
+def test_whole_records_are_shuffled_only_after_their_digests_matched(data, plan_of, check):
+    plan = plan_of(check(data.table("trip_records"), numbered_on_arrival=True))
+    _, below = re.split("Exchange hashpartitioning.*tip_amount", plan)
+    assert re.search("BroadcastHashJoin .*digest.*LeftSemi", below)
+
+
 def test_lookup_is_broadcast_only_if_it_proves_small(spark, plan_of):
     for max_cells, hinted in ((10, True), (9, False)):
         plan = plan_of(lookup_table(spark.range(10), max_cells), "extended")
@@ -103,8 +127,9 @@ def test_blockwise_numbering_and_medians_are_exact_for_a_hot_group(spark):
 @pytest.mark.parametrize("block_bits", [0, 62])
 def test_reversal_pairs_do_not_depend_on_the_block_size(spark, hostile_data_dir, block_bits):
     records = Dataset(spark, hostile_data_dir).table("trip_records")
-    pairs = delivery_checks.fare_reversals(records, block_bits)
-    assert_matches_sql(pairs, check_sql.FARE_REVERSALS, hostile_data_dir)
+    pairs = delivery_checks.fare_reversals(records, numbered_on_arrival=True, block_bits=block_bits)
+    rows = pairs.drop("reversal_file", "original_file")
+    assert_matches_sql(rows, check_sql.FARE_REVERSALS, hostile_data_dir)
 
 
 def test_scratch_space_lies_in_the_configured_checkpoint_folder(spark):

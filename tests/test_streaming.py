@@ -2,6 +2,8 @@
 
 import os
 import random
+import time
+from datetime import datetime
 
 import pyarrow.parquet as pq
 import pytest
@@ -10,10 +12,17 @@ from tests.builders import delivery, file_name, land, trip
 from tests.comparison import assert_matches_sql, rows_of
 from tests.faults import reopened, stopped_at
 from tripmart.plans.check_sql import WIDE_FACT_ROWS
+from tripmart.plans.maintenance import reset_warehouse
+from tripmart.plans.run_log import last_states
+from tripmart.schemas import DROPOFF, LOAD_RUNS, PICKUP, TRIP_COLUMNS, ZONE_DEMAND
 from tripmart.sources.dataset import Dataset
 from tripmart.sources.records import conform
 from tripmart.streaming import check_sql, ingest, totals
-from tripmart.streaming.source import landing_stream, record_stream
+from tripmart.streaming.landing import LandingFeed
+from tripmart.streaming.source import RecordFeed
+
+TEXT_TIMES = TRIP_COLUMNS | {PICKUP: "string", DROPOFF: "string"}
+NO_FARE = {name: kind for name, kind in TRIP_COLUMNS.items() if name != "fare_amount"}
 
 
 @pytest.fixture
@@ -28,7 +37,7 @@ def run_roughly(spark, warehouse, hostile_data_dir, tmp_path):
         pq.write_table(table.take(order[part::3]), folder / f"{part}.parquet")
 
     def run(start, sink_owner, sink_name):
-        stream = record_stream(spark, str(folder), {"maxFilesPerTrigger": "1"})
+        stream = RecordFeed(spark, str(folder), {"maxFilesPerTrigger": "1"})
         arrive(0)
         start(warehouse, stream).awaitTermination()
         arrive(1)
@@ -84,7 +93,7 @@ def test_half_stored_batch_is_completed(spark, warehouse):
 
 def test_landed_files_are_ingested_with_lineage_from_their_names(spark, warehouse, tmp_path):
     def catch_up():
-        ingest.ingest_trips(warehouse, landing_stream(spark, str(tmp_path))).awaitTermination()
+        ingest.ingest_trips(warehouse, LandingFeed(spark, str(tmp_path))).awaitTermination()
         return [row[0] for row in rows_of(warehouse.fact.read().select("trip_id"))]
 
     land(tmp_path, trip(202401, fare_amount=0), trip(202401))
@@ -100,7 +109,7 @@ def test_landed_files_are_ingested_with_lineage_from_their_names(spark, warehous
 
 def test_late_file_with_an_old_modification_time_is_still_read(spark, warehouse, tmp_path):
     def catch_up():
-        stream = landing_stream(spark, str(tmp_path))
+        stream = LandingFeed(spark, str(tmp_path))
         totals.track_file_quality(warehouse, stream).awaitTermination()
 
     land(tmp_path, trip(202402))
@@ -111,15 +120,94 @@ def test_late_file_with_an_old_modification_time_is_still_read(spark, warehouse,
     assert totals.file_quality(warehouse).count() == 2
 
 
-def test_running_stream_picks_up_files_as_they_land(spark, warehouse, tmp_path):
+def test_running_stream_picks_up_new_and_corrected_files(warehouse, tmp_path):
+    def wait_for(months):
+        deadline = time.monotonic() + 120
+        while warehouse.fact.months() != months:
+            assert time.monotonic() < deadline and not query.awaitTermination(0.2)
+
     land(tmp_path, trip(202401))
-    query = ingest.ingest_trips(warehouse, landing_stream(spark, str(tmp_path)), every="1 second")
+    land(tmp_path, trip(202403), columns=NO_FARE)
+    query = ingest.watch_landing(warehouse, str(tmp_path), every="1 second")
     try:
-        query.processAllAvailable()
+        wait_for({202401})
         land(tmp_path, trip(202402))
-        # The first wait may end with a trigger that listed the folder before the file was there.
-        query.processAllAvailable()
-        query.processAllAvailable()
+        wait_for({202401, 202402})
+        land(tmp_path, trip(202403))
+        wait_for({202401, 202402, 202403})
     finally:
         query.stop()
-    assert warehouse.fact.months() == {202401, 202402}
+
+
+def test_broken_files_are_logged_once_and_load_when_corrected(warehouse, tmp_path):
+    def catch_up():
+        ingest.watch_landing(warehouse, str(tmp_path)).awaitTermination()
+        return {row[0]: row[1:3] for row in rows_of(ingest.landing_report(warehouse))}
+
+    def land_with_text(month, dropoff):
+        times = {PICKUP: f"2018-{month % 100:02d}-01 10:00:00", DROPOFF: dropoff}
+        land(tmp_path, trip(month, **times), columns=TEXT_TIMES)
+
+    # All damage is made up for the test; the last file keeps its footer but loses a page header.
+    land_with_text(201801, "2018-01-01T10:20:00")
+    land_with_text(201802, "soon")
+    land(tmp_path, trip(202401))
+    land(tmp_path, trip(202402), columns=NO_FARE)
+    (tmp_path / file_name(202403)).write_bytes(b"cut short")
+    sound = (tmp_path / file_name(202401)).read_bytes()
+    (tmp_path / file_name(202404)).write_bytes(sound[:4] + b"\xff" * 20 + sound[24:])
+    (tmp_path / file_name(202413)).write_bytes(sound)
+
+    expected = {
+        201801: ("loaded", 1),
+        201802: ("bad_timestamp", 0),
+        202401: ("loaded", 1),
+        202402: ("missing_column", 0),
+        202403: ("unreadable", 0),
+        202404: ("unreadable", 0),
+    }
+    assert catch_up() == catch_up() == expected
+    assert warehouse.table(LOAD_RUNS).read().count() == len(expected)
+    land(tmp_path, trip(202402), trip(202402))
+    assert catch_up() == expected | {202402: ("loaded", 2)}
+
+
+def test_stopped_batch_is_repeated_with_the_same_files(spark, warehouse, tmp_path):
+    def catch_up():
+        totals.track_zone_demand(warehouse, LandingFeed(spark, str(tmp_path))).awaitTermination()
+
+    land(tmp_path, trip(), part="a.parquet")
+    with stopped_at(totals.RunningTotals, "add", after=True):
+        catch_up()
+    land(tmp_path, trip(), part="b.parquet")
+    catch_up()
+    assert [row.trips for row in totals.zone_demand(warehouse).collect()] == [2]
+
+
+def test_stream_refills_the_table_after_a_reset(warehouse, tmp_path):
+    land(tmp_path, trip(202401))
+    ingest.watch_landing(warehouse, str(tmp_path)).awaitTermination()
+    reset_warehouse(warehouse)
+    assert last_states(warehouse) == {202401: "queued"}
+    ingest.watch_landing(warehouse, str(tmp_path)).awaitTermination()
+    assert (last_states(warehouse), warehouse.fact.read().count()) == ({202401: "success"}, 1)
+
+
+def test_small_batch_leaves_the_files_of_other_days_alone(spark, warehouse, tmp_path):
+    def files_after(part, *days):
+        land(tmp_path, *(trip(pickup=datetime(2024, 1, day)) for day in days), part=part)
+        totals.track_zone_demand(warehouse, LandingFeed(spark, str(tmp_path))).awaitTermination()
+        return set(warehouse.table(ZONE_DEMAND).read().inputFiles())
+
+    before, after = files_after("a.parquet", 1, 2, 3), files_after("b.parquet", 2)
+    assert len(before & after) == 2
+    assert all("=20240102/" in path for path in before ^ after)
+
+
+def test_new_months_are_not_compared_with_stored_trips(spark, warehouse, monkeypatch):
+    batch = conform(delivery(spark, trip(202401), trip(202402)))
+    ingest.append_new_trips(warehouse, batch.where("source_month = 202401"))
+    written = []
+    monkeypatch.setattr(warehouse.fact, "replace_months", written.append)
+    ingest.append_new_trips(warehouse, batch)
+    assert ["Join" in rows._jdf.queryExecution().toString() for rows in written] == [False]

@@ -7,12 +7,12 @@ import pytest
 
 from tests.builders import fact_of, stored, zone_list
 from tests.comparison import rows_of
-from tests.faults import reopened
+from tests.faults import reopened, stopped_at
 from tripmart.errors import VerificationError
 from tripmart.functions.expressions import derive
 from tripmart.operators.cleaning import with_pickup_month
 from tripmart.operators.locations import dim_location
-from tripmart.warehouse import Warehouse
+from tripmart.warehouse import MonthlyTable, Warehouse, database
 
 
 def months_of(spark, fare, *months):
@@ -72,3 +72,35 @@ def test_replaced_files_stay_until_the_operator_deletes_the_retired_folders(spar
 def test_database_name_cannot_serve_two_locations(spark, warehouse, tmp_path):
     with pytest.raises(ValueError, match="already lies at"):
         Warehouse(spark, str(tmp_path / "elsewhere"), warehouse.database)
+
+
+def test_stop_between_the_note_and_the_catalog_heals(spark, warehouse):
+    warehouse.fact.replace_months(months_of(spark, 1, 202401))
+    with stopped_at(MonthlyTable, "_point"):
+        warehouse.fact.replace_months(months_of(spark, 2, 202401))
+
+    same_catalog = Warehouse(spark, str(warehouse.folder), warehouse.database)
+    handles = (reopened(warehouse), same_catalog, warehouse)
+    retired = {folder for handle in handles for folder in handle.retired_folders()}
+    for handle in handles:
+        assert fares(handle) == [(202401, 2)]
+        assert handle.fact.folder_of(202401) not in retired
+
+
+def test_open_table_follows_a_load_made_through_another_catalog(spark, warehouse):
+    warehouse.fact.replace_months(months_of(spark, 1, 202401))
+    reopened(warehouse).fact.replace_months(months_of(spark, 2, 202401))
+    assert fares(warehouse) == [(202401, 2)]
+
+
+def test_rows_without_their_key_are_refused(spark, warehouse):
+    with pytest.raises(ValueError, match="location_key"):
+        warehouse.locations.replace(zone_list(spark))
+
+
+def test_only_scratch_databases_are_dropped(spark, warehouse, monkeypatch):
+    monkeypatch.setattr(database, "_scratch_warehouses", [])
+    scratch = Warehouse.scratch(spark)
+    database.drop_scratch()
+    assert not spark.catalog.databaseExists(scratch.database)
+    assert spark.catalog.databaseExists(warehouse.database)

@@ -13,10 +13,12 @@ from pyspark.sql import DataFrame, SparkSession
 from tripmart.errors import InvalidInputError
 from tripmart.models import anomalies, demand, quotes, zone_types
 from tripmart.network import catchments, centrality, travel_times
-from tripmart.operators.months import month_range
+from tripmart.operators.months import BATCH_MONTHS, month_range
 from tripmart.operators.star import Star
-from tripmart.plans import daily_summary, dimensions, loading, maintenance
+from tripmart.plans import daily_summary, dimensions, late_trips, loading, maintenance, migration
+from tripmart.plans.staging import read_staged, stage_trips
 from tripmart.quality import delivery_checks, warehouse_checks
+from tripmart.quality.column_profiles import profile_columns
 from tripmart.reports import (
     estimates,
     fleet,
@@ -31,12 +33,12 @@ from tripmart.reports.export import FORMATS, export_report
 from tripmart.schemas import DAILY_SUMMARY, LOCATION_REGISTRY
 from tripmart.session import build_session
 from tripmart.sources import records
-from tripmart.sources.archive import read_archive
+from tripmart.sources.archive import archived_deliveries, read_archive
 from tripmart.sources.landing import read_landing, scan_landing
 from tripmart.sources.zone_csv import read_zone_lookup
 from tripmart.streaming import totals
 from tripmart.streaming.ingest import ingest_trips
-from tripmart.streaming.source import landing_stream
+from tripmart.streaming.landing import LandingFeed
 from tripmart.warehouse import Warehouse
 
 _REPORT_MODULES = (
@@ -71,7 +73,20 @@ def profile(warehouse: Warehouse, args: Namespace) -> DataFrame:
 
 def load(warehouse: Warehouse, args: Namespace) -> DataFrame:
     """Validate, stage, archive and load landed months, skipping stored ones."""
-    return loading.load_months(warehouse, _deliveries(warehouse, args), _zones(warehouse, args))
+    deliveries, zones = _deliveries(warehouse, args), _zones(warehouse, args)
+    return loading.load_months(warehouse, deliveries, zones, batch_months=args.batch_months)
+
+
+def stage(warehouse: Warehouse, args: Namespace) -> DataFrame:
+    """Stage landed months unchanged, and profile each of their columns."""
+    stage_trips(warehouse, _deliveries(warehouse, args))
+    profiles = profile_columns(read_staged(warehouse, args.months))
+    return profiles.orderBy("column_name", "source_month")
+
+
+def load_late(warehouse: Warehouse, args: Namespace) -> DataFrame:
+    """Add the trips that arrived in a later month's file to their own month."""
+    return late_trips.load_late_trips(warehouse, read_landing(warehouse.spark, args.landing))
 
 
 def backfill(warehouse: Warehouse, args: Namespace) -> DataFrame:
@@ -87,23 +102,32 @@ def backfill(warehouse: Warehouse, args: Namespace) -> DataFrame:
         broken=landing.broken,
         replace=args.replace,
         dry_run=args.dry_run,
+        batch_months=args.batch_months,
     )
 
 
 def retry(warehouse: Warehouse, args: Namespace) -> DataFrame:
     """Reload the months whose latest attempt did not succeed."""
-    return loading.retry_failed(warehouse, scan_landing(warehouse.spark, args.landing).deliveries)
+    landing = scan_landing(warehouse.spark, args.landing)
+    archive = read_archive(warehouse.spark, warehouse.archive_folder) if args.from_archive else None
+    return loading.retry_failed(
+        warehouse,
+        landing.deliveries,
+        archive=archive,
+        broken=landing.broken,
+        batch_months=args.batch_months,
+    )
 
 
 def reprocess(warehouse: Warehouse, args: Namespace) -> DataFrame:
     """Reload months from their newest archived copies."""
     archive = read_archive(warehouse.spark, warehouse.archive_folder, args.months)
-    return loading.reprocess(warehouse, archive)
+    return loading.reprocess(warehouse, archive, batch_months=args.batch_months)
 
 
 def stream(warehouse: Warehouse, args: Namespace) -> None:
     """Keep the fact table or a running total current as files land."""
-    landed, zones = landing_stream(warehouse.spark, args.landing), _zones(warehouse, args)
+    landed, zones = LandingFeed(warehouse.spark, args.landing), _zones(warehouse, args)
     match args.into:
         case "fact_trips":
             dimensions.bootstrap(warehouse, zones)
@@ -119,7 +143,7 @@ def stream(warehouse: Warehouse, args: Namespace) -> None:
 
 def quarantine(warehouse: Warehouse, args: Namespace) -> DataFrame:
     """Store the landed records that cleaning drops, and count them by reason."""
-    rejects = maintenance.quarantine_rejects(warehouse, _records(warehouse, args))
+    rejects = maintenance.quarantine_rejects(warehouse, _raw_records(warehouse, args))
     return rejects.groupBy("source_month", "reason").count().orderBy("source_month", "reason")
 
 
@@ -131,11 +155,35 @@ def reconcile(warehouse: Warehouse, args: Namespace) -> DataFrame:
 
 def compare_copies(warehouse: Warehouse, args: Namespace) -> DataFrame:
     """Compare landed months with their archived copies."""
-    archive = read_archive(warehouse.spark, warehouse.archive_folder, args.months)
-    differences = delivery_checks.compare_file_copies(archive, _records(warehouse, args))
+    copies = archived_deliveries(warehouse.spark, warehouse.archive_folder, args.months)
+    archive = records.as_delivered(copies, keep=["archived_at"])
+    differences = delivery_checks.compare_file_copies(archive, _raw_records(warehouse, args))
     return differences.orderBy("source_month", "archived_at")
 
 
+def repeats(warehouse: Warehouse, args: Namespace) -> DataFrame:
+    """List the landed records that were delivered more than once."""
+    sets = delivery_checks.repeated_records(_raw_records(warehouse, args))
+    return sets.orderBy("first_file", "first_row")
+
+
+def reversals(warehouse: Warehouse, args: Namespace) -> DataFrame:
+    """Pair the landed negative fares with the trips that they reverse."""
+    pairs = delivery_checks.fare_reversals(_raw_records(warehouse, args))
+    return pairs.orderBy("reversal_file", "reversal_row")
+
+
+def overstated(warehouse: Warehouse, args: Namespace) -> DataFrame:
+    """Show how much of each landed month's fare was reversed or delivered twice."""
+    return delivery_checks.overstated_revenue(_raw_records(warehouse, args)).orderBy("source_month")
+
+
+def migrate(warehouse: Warehouse, args: Namespace) -> DataFrame:
+    """Move the trips into another warehouse with serial keys and enforced foreign keys."""
+    outcomes = migration.migrate(warehouse, Warehouse(warehouse.spark, args.destination))
+    return outcomes.groupBy("status").count().orderBy("status")
+
+
 def audit(warehouse: Warehouse, _: Namespace) -> DataFrame:
     """Count the rows that break each declared key rule."""
     registry = warehouse.table(LOCATION_REGISTRY).read()
@@ -214,6 +262,13 @@ _OPTIONS = {
     "--last": {"required": True, "type": month, "metavar": "YYYY-MM"},
     "--dry-run": {"action": "store_true", "help": "report what would happen, but load nothing"},
     "--replace": {"action": "store_true", "help": "reload stored months instead of skipping them"},
+    "--batch-months": {
+        "type": int,
+        "default": BATCH_MONTHS,
+        "metavar": "N",
+        "help": "months that are written and published together; default: %(default)s",
+    },
+    "--from-archive": {"action": "store_true", "help": "prefer a month's newest archived copy"},
     "--into": {
         "default": "fact_trips",
         "choices": ("fact_trips", "zone_demand", "borough_revenue", "file_quality"),
@@ -225,21 +280,30 @@ _OPTIONS = {
     "--output": {"help": "new folder for the whole result"},
     "--unique-ids": {"action": "store_true", "help": "trust that no trip is stored twice; faster"},
     "zone_file": {"help": "zones as CSV, each id once"},
-    "destination": {"help": "folder under which the report is written"},
+    "destination": {"help": "folder under which the result is written"},
     "--format": {"default": "parquet", "choices": sorted(FORMATS)},
 }
 
 _COMMANDS = {
     bootstrap: ("--zones",),
     profile: ("--landing", "--months"),
-    load: ("--landing", "--months", "--zones"),
-    backfill: ("--landing", "--first", "--last", "--dry-run", "--replace", "--zones"),
-    retry: ("--landing",),
-    reprocess: ("--months",),
+    stage: ("--landing", "--months"),
+    load: ("--landing", "--months", "--zones", "--batch-months"),
+    load_late: ("--landing",),
+    backfill: (
+        *("--landing", "--first", "--last"),
+        *("--dry-run", "--replace", "--zones", "--batch-months"),
+    ),
+    retry: ("--landing", "--from-archive", "--batch-months"),
+    reprocess: ("--months", "--batch-months"),
     stream: ("--landing", "--into", "--every", "--zones"),
     quarantine: ("--landing", "--months"),
     reconcile: ("--landing", "--months"),
     compare_copies: ("--landing", "--months"),
+    repeats: ("--landing", "--months"),
+    reversals: ("--landing", "--months"),
+    overstated: ("--landing", "--months"),
+    migrate: ("destination",),
     audit: (),
     update_zones: ("zone_file",),
     refresh_summary: ("--landing", "--months"),
@@ -296,6 +360,10 @@ def _records(warehouse: Warehouse, args: Namespace) -> DataFrame:
     return records.conform_all(_deliveries(warehouse, args))
 
 
+def _raw_records(warehouse: Warehouse, args: Namespace) -> DataFrame:
+    return records.as_delivered(_deliveries(warehouse, args))
+
+
 def _zones(warehouse: Warehouse, args: Namespace) -> DataFrame:
     if args.zones:
         return read_zone_lookup(warehouse.spark, args.zones)

@@ -39,6 +39,10 @@ class Folder:
         """Make the folder and its parents, unless they exist."""
         self._fs.mkdirs(self._path)
 
+    def has(self, name: str) -> bool:
+        """Whether the folder has an entry of this name."""
+        return self._fs.exists(self._path_class(self._path, name))
+
     def names(self) -> list[str]:
         """The sorted names of the folder's entries; none if it does not exist."""
         if not self._fs.exists(self._path):

@@ -10,8 +10,9 @@ from pyspark.sql import functions as F
 
 from tripmart.session import checkpoint
 
-# About 32 MB of numbers.
+# About 32 MB of numbers, or of trip ids.
 MAX_BROADCAST_CELLS = 4_000_000
+MAX_BROADCAST_IDS = 500_000
 
 
 def union_all(parts: Iterable[DataFrame]) -> DataFrame:
@@ -29,6 +30,18 @@ def lookup_table(rows: DataFrame, max_cells: int = MAX_BROADCAST_CELLS) -> DataF
     return F.broadcast(stored) if stored.count() * len(stored.columns) <= max_cells else stored
 
 
+def repeated_ids(rows: DataFrame, key: str) -> DataFrame:
+    """The values of the text column ``key`` that occur more than once, as a lookup table."""
+    repeated = rows.groupBy(key).count().where("count > 1").select(key)
+    return lookup_table(repeated, MAX_BROADCAST_IDS)
+
+
+def without_copies(rows: DataFrame, repeated: DataFrame) -> DataFrame:
+    """``rows.distinct()``, given the ids that repeat: only their rows are shuffled."""
+    copies = rows.join(repeated, repeated.columns, "left_semi")
+    return rows.join(repeated, repeated.columns, "left_anti").union(copies.distinct())
+
+
 def flag_new(after: DataFrame, before: DataFrame, keys: list[str], flag: str) -> DataFrame:
     """Add the boolean ``flag`` to ``after``: true where ``before`` lacks the unique ``keys``."""
     known = before.select(*keys, F.lit(False).alias(flag))

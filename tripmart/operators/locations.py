@@ -63,11 +63,11 @@ def missing_locations(locations: DataFrame, ids: DataFrame) -> DataFrame:
     return dim_location(placeholder_zones(unlisted))
 
 
-def new_registry_members(registry: DataFrame, ids: DataFrame) -> DataFrame:
-    """Placeholders for unregistered ``ids``, numbered on from the highest key in id order."""
+def new_registry_members(registry: DataFrame, zones: DataFrame) -> DataFrame:
+    """The unregistered ones of ``zones``, numbered on from the highest key in id order."""
     highest_key = registry.agg(F.expr("greatest(max(location_key), 0)")).scalar()
-    numbered = with_ordinal(ids.join(registry, "location_id", "left_anti"), [], "location_id")
-    return placeholder_zones(numbered).select(
+    numbered = with_ordinal(zones.join(registry, "location_id", "left_anti"), [], "location_id")
+    return numbered.select(
         (highest_key + F.col("ordinal")).alias("location_key"),
         "location_id",
         "zone_name",

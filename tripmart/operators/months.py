@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterable
+from itertools import batched
 
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
@@ -13,8 +14,8 @@ from tripmart.functions.expressions import named, one_of
 # A yyyyMM key cannot name more months than this, which bounds every list of months.
 MAX_MONTHS = 9999 * 12
 
-# So little that one task could take it all, should it turn out to be a single month.
-SMALL_SCAN_BYTES = 8 * 2**20
+# Jobs write this many months together by default, which is as much work as a stop can cost.
+BATCH_MONTHS = 12
 
 
 def month_range(first: int, last: int) -> list[int]:
@@ -25,6 +26,11 @@ def month_range(first: int, last: int) -> list[int]:
     return [month for month in range(first, last + 1) if 1 <= month % 100 <= 12]
 
 
+def month_batches(months: Iterable[int], size: int) -> list[tuple[int, ...]]:
+    """The months in order of time, ``size`` at a time."""
+    return list(batched(sorted(months), size))
+
+
 def in_months(rows: DataFrame, column: str, months: Iterable[int] | None) -> DataFrame:
     """The rows of the given months, or all for ``None``. The filter reaches the scan."""
     return rows if months is None else rows.where(one_of(column, sorted(months)))
@@ -44,19 +50,6 @@ def monthly_counts(rows: DataFrame, column: str) -> dict[int, int]:
     return {month: row.records for month, row in figures.items()}
 
 
-def spread_by_month(rows: DataFrame, column: str) -> DataFrame:
-    """Deal the months of a small scan out to all cores; leave a large one as it is.
-
-    Records arrive in monthly files, so each task of a large scan holds few months and can write
-    them without a shuffle. A small one has too few tasks, which would write month after month.
-    """
-    estimated_bytes = rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
-    if estimated_bytes > SMALL_SCAN_BYTES:
-        return rows
-    tasks = min(rows.sparkSession.sparkContext.defaultParallelism, 64)
-    return rows.repartitionById(tasks, F.expr(f"int({column} div 100 * 12 + {column} % 100)"))
-
-
 def clustered_by_month(rows: DataFrame, column: str) -> DataFrame:
     """Regroup rows that a shuffle has mixed into file-sized tasks; a large month gets many."""
     return rows.hint("rebalance", column)

@@ -1,6 +1,8 @@
 """What each warehouse job must report, restated in DuckDB SQL for the tests."""
 
 from tripmart.functions.check_sql import (
+    CALENDAR,
+    DISTINCT_TRIPS,
     STORED_MONTHS,
     graded,
     landed_months,
@@ -178,3 +180,111 @@ WHERE NOT EXISTS (SELECT * FROM location_registry)
 UNION ALL
 SELECT 'absent_keys', location_id, zone_name, borough, true
 FROM zone_lookup ANTI JOIN location_registry USING (location_id)"""
+
+_LINEAGE = "source_row, source_file, source_month"
+_AS_IF_ON_TIME = """(
+    SELECT * REPLACE (year(lpep_pickup_datetime) * 100 + month(lpep_pickup_datetime)
+                      AS source_month),
+           source_month AS arrival_month
+    FROM trip_records)"""
+
+LATE_TRIP_SUMMARY = f"""
+WITH equal_records AS (
+    SELECT * EXCLUDE (source_row, source_file, arrival_month), list(arrival_month) AS arrivals
+    FROM {valid(_AS_IF_ON_TIME)} WHERE arrival_month >= source_month GROUP BY ALL),
+late AS (
+    SELECT source_month AS month_key, count(*) AS arrived,
+           count(*) FILTER (arrival = list_min(arrivals)) AS added,
+           sum(fare) FILTER (arrival = list_min(arrivals)) AS added_fare
+    FROM (SELECT *, unnest(arrivals) AS arrival FROM equal_records)
+    WHERE arrival > source_month GROUP BY ALL)
+SELECT month_key AS pickup_month, valid_rows AS rows_before, coalesce(arrived, 0) AS late_records,
+       coalesce(arrived - added, 0) AS resent_records, coalesce(added, 0) AS added_rows,
+       valid_rows + added_rows AS rows_after,
+       CAST(valid_fare + coalesce(added_fare, 0) AS DOUBLE) AS fare_after
+FROM {landed_months("trip_records")} landed LEFT JOIN late USING (month_key)"""
+
+# Without trip_key, whose order is open.
+MIGRATION_OUTCOMES = f"""
+WITH judged AS (
+    SELECT *,
+           CASE WHEN vendor_key NOT IN (-1, 1, 2) THEN 'fk_vendor'
+                WHEN payment_type_key NOT IN (-1, 1, 2, 3, 4, 5, 6) THEN 'fk_payment_type'
+                WHEN rate_code_key NOT IN (-1, 1, 2, 3, 4, 5, 6) THEN 'fk_rate_code'
+                WHEN pickup_date_key NOT IN (SELECT date_key FROM {CALENDAR}) THEN 'fk_pickup_date'
+                ELSE 'migrated' END AS status
+    FROM {DISTINCT_TRIPS}),
+new_ids AS (
+    SELECT unnest([pickup_location_key, dropoff_location_key]) AS location_id
+    FROM judged WHERE status = 'migrated'
+    EXCEPT SELECT location_id FROM location_registry),
+registry AS (
+    SELECT location_id, location_key FROM location_registry
+    UNION ALL
+    SELECT location_id, row_number() OVER (ORDER BY location_id)
+                        + (SELECT greatest(max(location_key), 0) FROM location_registry)
+    FROM new_ids)
+SELECT trip_id, status, if(status = 'migrated', origin.location_key, NULL) AS pickup_location_key,
+       if(status = 'migrated', destination.location_key, NULL) AS dropoff_location_key,
+       pickup_date_key, fare_amount
+FROM judged
+LEFT JOIN registry origin ON origin.location_id = judged.pickup_location_key
+LEFT JOIN registry destination ON destination.location_id = judged.dropoff_location_key"""
+
+# Without run_id, whose values are open.
+RECOVERY_ATTEMPTS = f"""
+WITH records AS ({CONFORMED_TRIP_FILES}),
+landed AS (
+    SELECT month_key, valid_rows,
+           if(month_key IN (SELECT source_month FROM records WHERE bad_timestamp),
+              'load_dwh', 'end') AS task
+    FROM {landed_months("records")}),
+logged AS (
+    SELECT source_month AS month_key, arg_max(run_state, run_id) AS state, max(attempt) AS attempts
+    FROM load_runs GROUP BY 1),
+backfill AS (
+    SELECT CAST(month_key AS INTEGER) AS month_key, coalesce(attempts, 0) + 1 AS attempt,
+           coalesce(task, 'extract') AS last_task, if(task = 'end', valid_rows, 0) AS fact_rows
+    FROM range(201801, 202513) AS keys(month_key)
+    LEFT JOIN landed USING (month_key) LEFT JOIN logged USING (month_key)
+    WHERE month_key % 100 BETWEEN 1 AND 12
+      AND month_key NOT IN (SELECT month_key FROM {STORED_MONTHS})),
+unfinished AS (
+    SELECT month_key, attempt FROM backfill WHERE last_task <> 'end'
+    UNION ALL
+    SELECT month_key, attempts FROM logged ANTI JOIN backfill USING (month_key)
+    WHERE state <> 'success'),
+retry AS (
+    SELECT month_key, attempt + 1,
+           if(copies.raw_rows > 0, 'end', coalesce(task, 'extract')) AS last_task,
+           if(last_task = 'end', coalesce(copies.valid_rows, landed.valid_rows),
+              coalesce(stored_rows, 0))
+    FROM unfinished LEFT JOIN landed USING (month_key)
+    LEFT JOIN {landed_months(NEWEST_COPIES)} copies USING (month_key)
+    LEFT JOIN {STORED_MONTHS} held USING (month_key))
+SELECT phase, month_key AS source_month, attempt,
+       if(last_task = 'end', 'success', 'failed') AS run_state, last_task, fact_rows
+FROM (SELECT 'backfill' AS phase, * FROM backfill UNION ALL SELECT 'retry', * FROM retry)"""
+
+
+def _column_profiles(layout: str, table: str) -> str:
+    return f"""
+SELECT '{layout}' AS layout, source_month, column_name,
+       coalesce(MAP {{'INTEGER': 'int', 'VARCHAR': 'string', 'TIMESTAMP': 'timestamp_ntz'}}[type],
+                lower(type)) AS data_type,
+       count(*) AS records, count(*) - count(cell) AS null_count,
+       count(*) FILTER (isnan(number)) AS nan_count,
+       count(DISTINCT if(number = 0, '0', cell)) FILTER (isnan(number) IS NOT TRUE)
+           AS distinct_values,
+       min(number) FILTER (NOT isnan(number)) AS min_number,
+       max(number) FILTER (NOT isnan(number)) AS max_number
+FROM (
+    SELECT *, if(type IN ('VARCHAR', 'TIMESTAMP'), NULL, TRY_CAST(cell AS DOUBLE)) AS number
+    FROM (SELECT source_month, COLUMNS(* EXCLUDE ({_LINEAGE}))::VARCHAR FROM {table})
+         UNPIVOT INCLUDE NULLS (cell FOR column_name IN (COLUMNS(* EXCLUDE (source_month))))
+    JOIN pragma_table_info('{table}') ON name = column_name)
+GROUP BY ALL"""
+
+
+STAGED_COLUMN_PROFILES = f"""{_column_profiles("current", "trip_records")}
+UNION ALL {_column_profiles("legacy", "legacy_trip_records")}"""

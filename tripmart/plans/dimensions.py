@@ -35,6 +35,15 @@ def seed_dimension(table: Table, seed: DataFrame, key: str, mode: SeedMode) -> N
         table.replace(seed)
 
 
+def seed_registry(warehouse: Warehouse, zones: DataFrame, mode: SeedMode) -> int:
+    """Seed the location registry from a zone list, handing out keys; return how many."""
+    table = warehouse.table(LOCATION_REGISTRY)
+    if SeedMode(mode) is SeedMode.IF_EMPTY and not table.read().isEmpty():
+        return 0
+    members = locations.new_registry_members(table.read(), zones)
+    return _add_members(table, derive(members, created_at=literal(utc_now())))
+
+
 def bootstrap(warehouse: Warehouse, zones: DataFrame) -> None:
     """Create the missing tables of the star schema and seed each empty dimension."""
 
@@ -69,9 +78,7 @@ def update_zones(warehouse: Warehouse, zones: DataFrame) -> None:
 
 def assign_location_keys(warehouse: Warehouse, ids: DataFrame) -> int:
     """Register every ``location_id`` that has no surrogate key yet; return how many."""
-    table = warehouse.table(LOCATION_REGISTRY)
-    members = locations.new_registry_members(table.read(), ids)
-    return _add_members(table, derive(members, created_at=literal(utc_now())))
+    return seed_registry(warehouse, locations.placeholder_zones(ids), SeedMode.ABSENT_KEYS)
 
 
 def borough_to_county(warehouse: Warehouse, counties: DataFrame) -> None:

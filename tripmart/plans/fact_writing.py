@@ -10,16 +10,14 @@ from pyspark.sql import DataFrame
 
 from tripmart.errors import InvalidInputError
 from tripmart.folders import OwnFolder
-from tripmart.operators.cleaning import IS_VALID, Transform, build_fact_wide, valid_routes
-from tripmart.operators.months import in_months, monthly_figures, spread_by_month
+from tripmart.functions.expressions import named
+from tripmart.operators.cleaning import IS_VALID, Transform, build_fact_wide, map_location_keys
+from tripmart.operators.months import BATCH_MONTHS, in_months, month_batches, monthly_figures
 from tripmart.plans.dimensions import infer_locations
 from tripmart.plans.run_log import LoggedAttempt
-from tripmart.session import compiled_wide_rows, in_parallel
+from tripmart.session import checkpoint, compiled_wide_rows, in_parallel
 from tripmart.warehouse import Warehouse
 
-# Enough records to keep a large cluster busy, and as many as a stop can cost.
-BATCH_RECORDS = 20_000_000_000
-
 
 class MonthStock(NamedTuple):
     """What was delivered for one month."""
@@ -32,36 +30,48 @@ class MonthStock(NamedTuple):
 Stock = Mapping[int, MonthStock]
 
 
-def take_stock(records: DataFrame) -> Stock:
-    """Count each month's conformed records, reading only the columns that decide validity."""
-    figures = monthly_figures(
-        records,
-        "source_month",
-        raw_rows="count(*)",
-        valid_rows=f"count_if({IS_VALID})",
-        unreadable_rows="count_if(bad_timestamp)",
-    )
-    return {month: MonthStock(*row[1:]) for month, row in sorted(figures.items())}
-
-
-def take_readable_stock(records: DataFrame) -> Stock:
-    """Like :func:`take_stock`, but fail if any month has times that cannot be read."""
-    stock = take_stock(records)
-    if unreadable := [month for month, counts in stock.items() if counts.unreadable_rows]:
-        raise InvalidInputError(f"unreadable timestamps in months {unreadable}")
-    return stock
+class Inventory:
+    """Conformed ``records``, and all that a job needs to know before it writes them.
 
+    One scan of the columns that decide validity gives each month's ``stock`` and its routes.
+    """
 
-def stock_of(stock: Stock, months: Iterable[int]) -> Stock:
-    """The part of ``stock`` that covers ``months``, in order of time."""
-    return {month: stock[month] for month in sorted(months)}
+    def __init__(self, records: DataFrame):
+        counts = {
+            "raw_rows": "count(*)",
+            "valid_rows": f"count_if({IS_VALID})",
+            "unreadable_rows": "count_if(bad_timestamp)",
+        }
+        keys = ("source_month", "pickup_location_key", "dropoff_location_key")
+        self.records = records
+        self._cells = checkpoint(map_location_keys(records).groupBy(*keys).agg(*named(**counts)))
+        figures = monthly_figures(self._cells, "source_month", **{n: f"sum({n})" for n in counts})
+        self.stock: Stock = {month: MonthStock(*row[1:]) for month, row in sorted(figures.items())}
+
+    @property
+    def unreadable(self) -> set[int]:
+        """The months with times that cannot be read."""
+        return {month for month, counts in self.stock.items() if counts.unreadable_rows}
+
+    def require_readable(self) -> None:
+        """Fail if there is any such month."""
+        if self.unreadable:
+            raise InvalidInputError(f"unreadable timestamps in months {sorted(self.unreadable)}")
+
+    def stock_of(self, months: Iterable[int]) -> Stock:
+        """The part of the stock that covers ``months``, in order of time."""
+        return {month: self.stock[month] for month in sorted(months)}
+
+    def routes(self, months: Iterable[int] | None = None) -> DataFrame:
+        """The pairs of location keys that the valid records of ``months`` use."""
+        return in_months(self._cells.where("valid_rows > 0"), "source_month", months)
 
 
 def write_fact(
     warehouse: Warehouse, records: DataFrame, stock: Stock, transforms: Sequence[Transform] = ()
 ) -> OwnFolder:
     """Clean the months in ``stock`` and write them as a load of the fact table, unpublished."""
-    due = spread_by_month(in_months(records, "source_month", stock), "source_month")
+    due = in_months(records, "source_month", stock)
     with compiled_wide_rows(due.sparkSession):
         return warehouse.fact.write(build_fact_wide(due, transforms=transforms))
 
@@ -74,31 +84,20 @@ def publish_fact(warehouse: Warehouse, load: OwnFolder, stock: Stock) -> None:
 
 def replace_fact_months(
     warehouse: Warehouse,
-    records: DataFrame,
-    stock: Stock,
+    inventory: Inventory,
+    months: Iterable[int],
     transforms: Sequence[Transform] = (),
+    batch_months: int = BATCH_MONTHS,
     logged: bool = True,
 ) -> None:
-    """Load the months in ``stock`` in place of whatever they hold.
+    """Load ``months`` in place of whatever they hold, adding their zones before their trips.
 
-    Months are written together up to :data:`BATCH_RECORDS` and published batch by batch, so a long
-    job that stops keeps what it finished. The zones of all ``records`` are added before any trip.
+    They are written and published ``batch_months`` at a time, so a stop keeps what was finished.
     """
-    alongside = [partial(infer_locations, warehouse, valid_routes(records))]
-    for batch in _batches(stock):
+    for batch in month_batches(months, batch_months):
+        stock = inventory.stock_of(batch)
         with LoggedAttempt(warehouse, batch if logged else ()):
-            write = partial(write_fact, warehouse, records, batch, transforms)
-            load, *_ = in_parallel(warehouse.spark, [write, *alongside])
-            publish_fact(warehouse, load, batch)
-        alongside = []
-
-
-def _batches(stock: Stock) -> list[Stock]:
-    batches, records = [{}], 0
-    for month, counts in stock.items():
-        if records and records + counts.raw_rows > BATCH_RECORDS:
-            batches.append({})
-            records = 0
-        batches[-1][month] = counts
-        records += counts.raw_rows
-    return batches
+            write = partial(write_fact, warehouse, inventory.records, stock, transforms)
+            add_zones = partial(infer_locations, warehouse, inventory.routes(batch))
+            load, _ = in_parallel(warehouse.spark, [write, add_zones])
+            publish_fact(warehouse, load, stock)

@@ -1,7 +1,8 @@
 """Loading months into the fact table: the monthly job, backfills, retries and reprocessing.
 
 Only a few figures per month are fetched to decide what happens to it. Each job returns one row per
-month, and takes ``transforms`` that add columns of the caller's own to the fact rows.
+month, and takes ``transforms`` that add columns of the caller's own to the fact rows. Months are
+published ``batch_months`` at a time, and a job that stops keeps the batches that it finished.
 """
 
 from __future__ import annotations
@@ -12,31 +13,38 @@ from functools import partial
 
 from pyspark.sql import DataFrame
 
-from tripmart.errors import VerificationError
-from tripmart.functions.expressions import inline_table, named
+from tripmart.errors import InvalidInputError, VerificationError
+from tripmart.functions.expressions import inline_table, literal, named, one_of
 from tripmart.functions.numbers import exact_sum
-from tripmart.operators.cleaning import Transform, valid_routes
-from tripmart.operators.months import in_months, month_range, monthly_counts, monthly_figures
+from tripmart.operators.cleaning import Transform
+from tripmart.operators.combining import union_all
+from tripmart.operators.months import (
+    BATCH_MONTHS,
+    in_months,
+    month_batches,
+    month_range,
+    monthly_counts,
+    monthly_figures,
+)
 from tripmart.plans.dimensions import bootstrap, infer_locations
 from tripmart.plans.fact_writing import (
+    Inventory,
     MonthStock,
     publish_fact,
     replace_fact_months,
-    stock_of,
-    take_readable_stock,
-    take_stock,
     write_fact,
 )
-from tripmart.plans.run_log import SUCCESS, LoggedAttempt, last_states
+from tripmart.plans.run_log import SUCCESS, LoggedAttempt, last_states, log_outcomes
 from tripmart.plans.staging import stage_trips, staged_counts
-from tripmart.schemas import STAGING
-from tripmart.session import in_parallel
+from tripmart.schemas import LOAD_RUNS
+from tripmart.session import checkpoint, in_parallel
 from tripmart.sources.archive import newest_stamps, select_copies, write_archive
-from tripmart.sources.records import conform_all, select_months
+from tripmart.sources.records import conform_all
 from tripmart.warehouse import Warehouse
 
 logger = logging.getLogger(__name__)
 
+_NO_RECORDS = "extract"
 _ROWS = "count(*)"
 _FARE = f"double({exact_sum('fare_amount')})"
 
@@ -47,46 +55,25 @@ def load_months(
     zones: DataFrame,
     months: Iterable[int] | None = None,
     transforms: Sequence[Transform] = (),
+    batch_months: int = BATCH_MONTHS,
 ) -> DataFrame:
     """The monthly job: validate, stage, archive, clean and load each delivered month.
 
     A month that has any stored row is skipped, so no month is ever loaded twice. ``zones`` seeds
     the location dimension of a new warehouse. If the job fails, its staging stays for inspection.
     """
-    deliveries = select_months(deliveries, months)
-    records = conform_all(deliveries)
-    stock = take_readable_stock(records)
-    absent = stock_of(stock, stock.keys() - warehouse.fact.months())
-
-    def complete_dimensions() -> None:
-        bootstrap(warehouse, zones)
-        infer_locations(warehouse, valid_routes(records))
-
-    # The steps read only the landed records, so they run side by side. The new months become
-    # visible last, when all of them have succeeded.
-    with LoggedAttempt(warehouse, absent) as attempt:
-        fact_load, staging_load, archived, _ = in_parallel(
-            warehouse.spark,
-            [
-                partial(write_fact, warehouse, records, absent, transforms),
-                partial(stage_trips, warehouse, deliveries),
-                partial(_archive_if_possible, warehouse, deliveries),
-                complete_dimensions,
-            ],
-        )
-        attempt.task = "verify"
-        staged = staged_counts(warehouse, stock)
-        if staged != {month: counts.raw_rows for month, counts in stock.items()}:
-            raise VerificationError(f"staging holds {staged} records, but {stock} were delivered")
-        publish_fact(warehouse, fact_load, absent)
+    wanted = None if months is None else set(months)
+    inventory = Inventory(in_months(conform_all(deliveries), "source_month", wanted))
+    if absent := sorted((wanted or set()) - inventory.stock.keys()):
+        raise InvalidInputError(f"no trip file for months {absent}")
+    inventory.require_readable()
 
-    warehouse.table(STAGING).drop_months(stock)
-    staging_load.remove()
-
-    rows = []
-    for month, (raw_rows, valid_rows, _) in stock.items():
-        outcome = ("loaded", valid_rows) if month in absent else ("skipped", 0)
-        rows.append((month, raw_rows, staged[month], archived.get(month, 0), valid_rows, *outcome))
+    bootstrap(warehouse, zones)
+    rows = [
+        row
+        for batch in month_batches(inventory.stock, batch_months)
+        for row in _load_batch(warehouse, deliveries, inventory, batch, transforms)
+    ]
     schema = """source_month int, raw_rows bigint, staged_rows bigint, archived_rows bigint,
                 valid_rows bigint, status string, loaded_rows bigint"""
     return _summary(warehouse, schema, rows, fact_rows=_ROWS, fact_fare=_FARE)
@@ -102,29 +89,36 @@ def backfill(
     replace: bool = False,
     dry_run: bool = False,
     transforms: Sequence[Transform] = (),
+    batch_months: int = BATCH_MONTHS,
 ) -> DataFrame:
     """Catch up the months from ``first`` to ``last``.
 
     A month is ``missing`` without records, and ``failed`` if it has unreadable times or its file is
     among the ``broken`` ones; neither stops the others. A stored month is ``skipped`` unless
-    ``replace`` is set. The rest are ``loaded``, or ``pending`` in a dry run, which writes no rows.
+    ``replace`` is set. The rest are ``loaded``, or ``pending`` in a dry run, which writes nothing.
+    Every attempt is logged, failed ones too, so that :func:`retry_failed` finds them.
     """
     months = month_range(first, last)
-    records = conform_all(deliveries)
-    stock = take_stock(in_months(records, "source_month", months))
-    failed = {*broken, *(month for month, counts in stock.items() if counts.unreadable_rows)}
-    usable = stock.keys() - failed
-    due = stock_of(stock, usable if replace else usable - warehouse.fact.months())
+    inventory = Inventory(in_months(conform_all(deliveries), "source_month", months))
+    stock, failures = inventory.stock, _failures(inventory, months, broken)
+    usable = stock.keys() - failures.keys()
+    stored = warehouse.fact.months()
+    due = usable if replace else usable - stored
 
     if not dry_run:
-        replace_fact_months(warehouse, in_months(records, "source_month", usable), due, transforms)
+        lacking = {month: task for month, task in failures.items() if month not in stored}
+        refused = {month: task for month, task in failures.items() if task != _NO_RECORDS}
+        log_outcomes(warehouse, "failed", lacking | refused if replace else lacking)
+        if skipped := usable - due:
+            infer_locations(warehouse, inventory.routes(skipped))
+        replace_fact_months(warehouse, inventory, due, transforms, batch_months)
 
     def status(month: int) -> str:
         if month in due:
             return "pending" if dry_run else "loaded"
-        if month in failed:
-            return "failed"
-        return "skipped" if month in usable else "missing"
+        if month in usable:
+            return "skipped"
+        return "missing" if failures[month] == _NO_RECORDS else "failed"
 
     rows = []
     for month in months:
@@ -136,21 +130,38 @@ def backfill(
 
 
 def retry_failed(
-    warehouse: Warehouse, deliveries: Sequence[DataFrame], transforms: Sequence[Transform] = ()
+    warehouse: Warehouse,
+    deliveries: Sequence[DataFrame],
+    transforms: Sequence[Transform] = (),
+    *,
+    archive: DataFrame | None = None,
+    broken: Iterable[int] = (),
+    batch_months: int = BATCH_MONTHS,
 ) -> DataFrame:
     """Load again each month whose latest attempt did not succeed, replacing any partial rows.
 
-    Every logged month is ``kept``, ``reloaded``, or ``missing`` if it has no records to load.
+    A month that the conformed ``archive`` holds is loaded from its newest copy there. Every logged
+    month is ``kept``, ``reloaded``, ``missing`` without records, or ``failed`` as in
+    :func:`backfill`. Each attempt is logged, and none stops another.
     """
     states = last_states(warehouse)
     unfinished = {month for month, state in states.items() if state != SUCCESS}
-    records = in_months(conform_all(deliveries), "source_month", unfinished)
-    stock = take_readable_stock(records)
+    records, stamps = conform_all(deliveries), {}
+    if archive is not None:
+        stamps = newest_stamps(archive)
+        copies = select_copies(archive, stamps).drop("archived_at")
+        records = records.where(f"NOT {one_of('source_month', stamps)}").unionByName(copies)
+    inventory = Inventory(in_months(records, "source_month", unfinished))
+    failures = _failures(inventory, unfinished, set(broken) - stamps.keys())
     before = monthly_counts(warehouse.fact.read(states), "pickup_month")
 
-    replace_fact_months(warehouse, records, stock, transforms)
+    log_outcomes(warehouse, "failed", failures)
+    due = unfinished - failures.keys()
+    replace_fact_months(warehouse, inventory, due, transforms, batch_months)
 
-    actions = dict.fromkeys(unfinished, "missing") | dict.fromkeys(stock, "reloaded")
+    actions = dict.fromkeys(due, "reloaded") | {
+        month: "missing" if task == _NO_RECORDS else "failed" for month, task in failures.items()
+    }
     rows = [
         (month, state, actions.get(month, "kept"), before.get(month, 0))
         for month, state in states.items()
@@ -159,20 +170,50 @@ def retry_failed(
     return _summary(warehouse, schema, rows, rows_after=_ROWS, fare_after=_FARE)
 
 
+def recover_backfill(
+    warehouse: Warehouse, deliveries: Sequence[DataFrame], archive: DataFrame, first: int, last: int
+) -> DataFrame:
+    """Run a backfill, then retry whatever the log shows as unfinished, preferring the archive.
+
+    Returns the log entries of either ``phase``, each with its month's rows after that phase.
+    """
+    log = warehouse.table(LOAD_RUNS)
+    phases = {
+        "backfill": partial(backfill, warehouse, deliveries, first, last),
+        "retry": partial(retry_failed, warehouse, deliveries, archive=archive),
+    }
+    reports = []
+    for phase, job in phases.items():
+        earlier = checkpoint(log.read().select("run_id"))
+        job()
+        sizes = warehouse.fact.read().groupBy(*named(source_month="pickup_month")).count()
+        entries = log.read().join(earlier, "run_id", "left_anti").join(sizes, "source_month", "left")
+        report = entries.select(
+            *named(phase=literal(phase)),
+            *("source_month", "run_id", "attempt", "run_state", "last_task"),
+            *named(fact_rows="coalesce(count, 0)"),
+        )
+        reports.append(checkpoint(report))
+    return union_all(reports)
+
+
 def reprocess(
-    warehouse: Warehouse, archive: DataFrame, transforms: Sequence[Transform] = ()
+    warehouse: Warehouse,
+    archive: DataFrame,
+    transforms: Sequence[Transform] = (),
+    batch_months: int = BATCH_MONTHS,
 ) -> DataFrame:
     """Replace each month of the conformed ``archive`` by the valid records of its newest copy.
 
     Returns rows and fares before and after, for every month that is stored or archived.
     """
     stamps = newest_stamps(archive)
-    records = select_copies(archive, stamps)
-    stock = take_readable_stock(records)
+    inventory = Inventory(select_copies(archive, stamps))
+    inventory.require_readable()
     before = monthly_figures(warehouse.fact.read(), "pickup_month", rows=_ROWS, fare=_FARE)
 
     # A stop leaves the old rows whole, so it is not logged as something for a retry to repair.
-    replace_fact_months(warehouse, records, stock, transforms, logged=False)
+    replace_fact_months(warehouse, inventory, stamps, transforms, batch_months, logged=False)
 
     rows = [
         (*before.get(month, (month, 0, 0.0)), stamps.get(month))
@@ -184,6 +225,57 @@ def reprocess(
     )
 
 
+def _load_batch(
+    warehouse: Warehouse,
+    deliveries: Sequence[DataFrame],
+    inventory: Inventory,
+    months: Sequence[int],
+    transforms: Sequence[Transform],
+) -> list[tuple]:
+    """Take some months through the monthly job, and return their rows of its summary."""
+    deliveries = [in_months(delivery, "source_month", months) for delivery in deliveries]
+    stock = inventory.stock_of(months)
+    absent = inventory.stock_of(stock.keys() - warehouse.fact.months())
+
+    # The steps read only the landed records, so they run side by side. The new months become
+    # visible last, when all of them have succeeded.
+    with LoggedAttempt(warehouse, absent) as attempt:
+        fact_load, staging_loads, archived, _ = in_parallel(
+            warehouse.spark,
+            [
+                partial(write_fact, warehouse, inventory.records, absent, transforms),
+                partial(stage_trips, warehouse, deliveries),
+                partial(_archive_if_possible, warehouse, deliveries),
+                partial(infer_locations, warehouse, inventory.routes(months)),
+            ],
+        )
+        attempt.task = "verify"
+        staged = staged_counts(warehouse, months)
+        if staged != {month: counts.raw_rows for month, counts in stock.items()}:
+            raise VerificationError(f"staging holds {staged} records, but {stock} were delivered")
+        publish_fact(warehouse, fact_load, absent)
+
+    for table in warehouse.staging_tables():
+        table.drop_months(months)
+    for load in staging_loads:
+        load.remove()
+
+    rows = []
+    for month, (raw_rows, valid_rows, _) in stock.items():
+        outcome = ("loaded", valid_rows) if month in absent else ("skipped", 0)
+        rows.append((month, raw_rows, staged[month], archived.get(month, 0), valid_rows, *outcome))
+    return rows
+
+
+def _failures(inventory: Inventory, months: Iterable[int], broken: Iterable[int]) -> dict[int, str]:
+    """Those of ``months`` that cannot be loaded, each with the step at which its load fails."""
+    return (
+        {month: _NO_RECORDS for month in months if month not in inventory.stock}
+        | dict.fromkeys(inventory.unreadable, "load_dwh")
+        | dict.fromkeys(set(broken).intersection(months), "validate")
+    )
+
+
 def _archive_if_possible(warehouse: Warehouse, deliveries: Sequence[DataFrame]) -> dict[int, int]:
     try:
         return write_archive(deliveries, warehouse.archive_folder)

@@ -3,20 +3,19 @@
 from __future__ import annotations
 
 from collections.abc import Iterable
-from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 
 from tripmart.errors import VerificationError
 from tripmart.functions.expressions import inline_table, named
 from tripmart.functions.numbers import hundredths
 from tripmart.operators.cleaning import filter_rejected_trips
-from tripmart.operators.combining import union_all
-from tripmart.operators.months import monthly_counts, monthly_figures, spread_by_month
+from tripmart.operators.combining import repeated_ids, union_all, without_copies
+from tripmart.operators.months import BATCH_MONTHS, month_batches, monthly_counts, monthly_figures
+from tripmart.plans.run_log import log_outcomes
 from tripmart.plans.staging import staged_counts
 from tripmart.quality.warehouse_checks import fact_coverage
-from tripmart.schemas import DIM_LOCATION, FACT_TRIPS, QUARANTINE, STAGING
-from tripmart.session import in_parallel
+from tripmart.schemas import DIM_LOCATION, FACT_TRIPS, QUARANTINE
 from tripmart.warehouse import Warehouse
 
 _AUDIT = """object_name string, action string, rows_before bigint, rows_after bigint,
@@ -24,55 +23,54 @@ _AUDIT = """object_name string, action string, rows_before bigint, rows_after bi
 
 
 def quarantine_rejects(warehouse: Warehouse, records: DataFrame) -> DataFrame:
-    """Store the records that cleaning drops, with all columns and the reason, and return them.
+    """Store the raw records that cleaning drops, with all columns and the reason; return them.
 
     They replace what was quarantined for their months, so a corrected file clears its old rejects.
     """
     table = warehouse.table(QUARANTINE)
     months = monthly_counts(records, table.column)
-    rejects = spread_by_month(filter_rejected_trips(records), table.column)
-    table.replace_months(rejects, months)
+    table.replace_months(filter_rejected_trips(records), months)
     return table.read(months)
 
 
-def remove_replayed_trips(warehouse: Warehouse) -> DataFrame:
+def remove_replayed_trips(warehouse: Warehouse, batch_months: int = BATCH_MONTHS) -> DataFrame:
     """Keep one row per ``trip_id``, rewriting only the months that hold repeats.
 
-    Finding those months shuffles only ids and fares. A rewritten month is published only if it has
-    exactly one row per trip, so a stop at any point loses nothing. Returns counts per month.
+    All ids are shuffled once, to find the repeated ones; rows with any other id then pass straight
+    to the writer. A rewritten month is published only if it has exactly one row per trip, so a stop
+    at any point loses nothing. Returns counts per month.
     """
     fact = warehouse.fact
-    fare = hundredths("fare_amount")
-    per_trip = fact.read().groupBy("trip_id").agg(
-        *named(
-            pickup_month="min(pickup_month)",
-            last_month="max(pickup_month)",
-            copies="count(*)",
-            surplus=f"sum({fare}) - max({fare})",
+    repeated, fare = repeated_ids(fact.read(), "trip_id"), hundredths("fare_amount")
+
+    def surplus_by_month() -> dict[int, Row]:
+        per_trip = fact.read().join(repeated, "trip_id", "left_semi").groupBy("trip_id").agg(
+            *named(
+                pickup_month="min(pickup_month)",
+                last_month="max(pickup_month)",
+                extra_rows="count(*) - 1",
+                extra_fare=f"sum({fare}) - max({fare})",
+            )
+        )
+        return monthly_figures(
+            per_trip.where("extra_rows > 0"),
+            "pickup_month",
+            rows="sum(extra_rows)",
+            fare="sum(extra_fare) / 100",
+            scattered="count_if(last_month <> pickup_month)",
         )
-    )
-    before = monthly_figures(
-        per_trip,
-        "pickup_month",
-        rows="sum(copies)",
-        trips="count(*)",
-        surplus_fare="sum(surplus) / 100",
-        scattered="count_if(last_month <> pickup_month)",
-    )
-    if any(month.scattered for month in before.values()):
-        raise VerificationError("rows of different months share a trip_id, so they are not copies")
-
-    def rewrite(month: int) -> None:
-        fact.replace_months(fact.read([month]).distinct(), expected={month: before[month].trips})
 
-    # One job per month: its shuffle then mixes no months, and its files come out full-sized.
-    affected = [month for month, row in before.items() if row.rows > row.trips]
-    in_parallel(warehouse.spark, [partial(rewrite, month) for month in affected])
-    if fact.read(affected).selectExpr("count(*) - count(DISTINCT trip_id)").first()[0]:
+    before, surplus = monthly_counts(fact.read(), "pickup_month"), surplus_by_month()
+    if any(month.scattered for month in surplus.values()):
+        raise VerificationError("rows of different months share a trip_id, so they are not copies")
+    for batch in month_batches(surplus, batch_months):
+        expected = {month: before[month] - surplus[month].rows for month in batch}
+        fact.replace_months(without_copies(fact.read(batch), repeated), expected=expected)
+    if surplus_by_month():
         raise VerificationError("trip_id is still not unique after the repair")
 
     schema = "pickup_month int, rows_before bigint, fare_removed double"
-    rows = [(month, row.rows, row.surplus_fare) for month, row in before.items()]
+    rows = [(m, count, surplus[m].fare if m in surplus else 0.0) for m, count in before.items()]
     after = fact.read().groupBy("pickup_month").agg(*named(rows_after="count(*)"))
     return (
         inline_table(warehouse.spark, schema, rows)
@@ -91,7 +89,8 @@ def remove_replayed_trips(warehouse: Warehouse) -> DataFrame:
 def purge_staging(warehouse: Warehouse, months: Iterable[int] | None = None) -> DataFrame:
     """Drop the named staged months, or all of them. Returns an audit row for each."""
     before = staged_counts(warehouse, months)
-    warehouse.table(STAGING).drop_months(before)
+    for table in warehouse.staging_tables():
+        table.drop_months(before)
     if left := staged_counts(warehouse, before):
         raise VerificationError(f"staging still holds {left} records")
     rows = [(f"staging_{m}", "dropped", before[m], 0, None, None) for m in sorted(before)]
@@ -99,9 +98,14 @@ def purge_staging(warehouse: Warehouse, months: Iterable[int] | None = None) ->
 
 
 def reset_fact(warehouse: Warehouse) -> DataFrame:
-    """Empty the fact table but keep its definition. Returns one audit row."""
+    """Empty the fact table but keep its definition. Returns one audit row.
+
+    The emptied months are logged as ``queued``, and the stream that feeds the table starts afresh.
+    """
     fact = warehouse.fact
     before = fact_coverage(warehouse.star()).first()
+    warehouse.forget_progress(FACT_TRIPS)
+    log_outcomes(warehouse, "queued", dict.fromkeys(fact.months(), "reset"))
     fact.drop_months(fact.months())
     if left := fact.read().count():
         raise VerificationError(f"the fact table still holds {left} rows")

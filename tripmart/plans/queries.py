@@ -16,9 +16,18 @@ from tripmart import schemas
 from tripmart.operators import cleaning
 from tripmart.operators.combining import flag_new, union_all
 from tripmart.operators.locations import dim_location, used_location_ids
-from tripmart.plans import daily_summary, dimensions, loading, maintenance, staging
+from tripmart.plans import (
+    daily_summary,
+    dimensions,
+    late_trips,
+    loading,
+    maintenance,
+    migration,
+    staging,
+)
 from tripmart.plans.dimensions import SeedMode
-from tripmart.plans.fact_writing import publish_fact, take_stock, write_fact
+from tripmart.plans.fact_writing import Inventory, publish_fact, write_fact
+from tripmart.quality.column_profiles import profile_columns
 from tripmart.quality.warehouse_checks import table_row_counts
 from tripmart.session import checkpoint, in_parallel, scratch_folder
 from tripmart.sources.archive import read_archive, write_archive
@@ -57,6 +66,29 @@ def retry_failed_months(spark: SparkSession, data_dir: str) -> DataFrame:
     return loading.retry_failed(warehouse, [data.table("trip_records")])
 
 
+def recover_backfill(
+    spark: SparkSession, data_dir: str, first: int = 201801, last: int = 202512
+) -> DataFrame:
+    """Backfill a range, retry the log's unfinished months from the archive, and list all attempts."""
+    data = Dataset(spark, data_dir)
+    warehouse = _working_copy(data)
+    warehouse.table(schemas.LOAD_RUNS).replace(data.table("load_runs"))
+    archive = conform(data.table("archived_trip_records"), keep=["archived_at"])
+    return loading.recover_backfill(warehouse, data.deliveries(), archive, first, last)
+
+
+def load_late_trips(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load the landed months, then add the trips that arrived in a later month's file."""
+    data = Dataset(spark, data_dir)
+    return late_trips.load_late_trips(_freshly_loaded(data), [data.table("trip_records")])
+
+
+def migrate_to_keyed_schema(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Move the stored trips to serial and surrogate keys, and list each with its outcome."""
+    data, destination = Dataset(spark, data_dir), Warehouse.scratch(spark)
+    return migration.migrate_trips(data.star(), data.table("location_registry"), destination)
+
+
 def reprocess_months(spark: SparkSession, data_dir: str) -> DataFrame:
     """Reload the archived months from their newest copies."""
     data = Dataset(spark, data_dir)
@@ -79,10 +111,17 @@ def stage_trips(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stage the landed records of both layouts unchanged, and count each month back."""
     warehouse = Warehouse.scratch(spark)
     staging.stage_trips(warehouse, Dataset(spark, data_dir).deliveries())
-    staged = warehouse.table(schemas.STAGING).read()
+    staged = union_all(layout.select("source_month") for layout in staging.read_staged(warehouse))
     return staged.groupBy("source_month").agg(F.count("*").alias("staged_rows"))
 
 
+def profile_staged_columns(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stage the landed records of both layouts, and profile every staged column by month."""
+    warehouse = Warehouse.scratch(spark)
+    staging.stage_trips(warehouse, Dataset(spark, data_dir).deliveries())
+    return profile_columns(staging.read_staged(warehouse))
+
+
 def archive_trips(spark: SparkSession, data_dir: str) -> DataFrame:
     """Archive a compressed copy of the landed records of both layouts, and count it back."""
     folder = scratch_folder(spark, "archive")
@@ -95,11 +134,7 @@ def build_fact_wide(
     spark: SparkSession, data_dir: str, transforms: Sequence[cleaning.Transform] = ()
 ) -> DataFrame:
     """Write all valid landed records as a fact table, verify it and read it back."""
-    records = Dataset(spark, data_dir).records()
-    warehouse = Warehouse.scratch(spark)
-    stock = take_stock(records)
-    publish_fact(warehouse, write_fact(warehouse, records, stock, transforms), stock)
-    return warehouse.fact.read()
+    return _freshly_loaded(Dataset(spark, data_dir), transforms).fact.read()
 
 
 def rejected_trips(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -186,15 +221,24 @@ def seed_dimension(spark: SparkSession, data_dir: str) -> DataFrame:
     before, seed = data.table("location_registry"), data.zones().select(columns)
 
     def seeded(mode: SeedMode) -> DataFrame:
-        registry = Warehouse.scratch(spark).table(schemas.LOCATION_REGISTRY)
+        warehouse = Warehouse.scratch(spark)
+        registry = warehouse.table(schemas.LOCATION_REGISTRY)
         registry.replace(before)
-        dimensions.seed_dimension(registry, seed, "location_id", mode)
+        dimensions.seed_registry(warehouse, seed, mode)
         members = flag_new(registry.read(), before, ["location_id"], "added")
         return members.select(F.lit(mode.value).alias("seed_mode"), *columns, "added")
 
     return union_all(in_parallel(spark, [partial(seeded, mode) for mode in SeedMode]))
 
 
+def _freshly_loaded(data: Dataset, transforms: Sequence[cleaning.Transform] = ()) -> Warehouse:
+    """A scratch warehouse whose fact table holds the valid landed records."""
+    warehouse, inventory = Warehouse.scratch(data.spark), Inventory(data.records())
+    load = write_fact(warehouse, inventory.records, inventory.stock, transforms)
+    publish_fact(warehouse, load, inventory.stock)
+    return warehouse
+
+
 def _working_copy(
     data: Dataset, *, fact: bool = True, zones: bool = True, staged: bool = False
 ) -> Warehouse:

@@ -2,9 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Mapping
 from datetime import datetime
-from functools import cached_property
 
 from tripmart.folders import utc_now
 from tripmart.functions.expressions import inline_table
@@ -22,6 +21,13 @@ def last_states(warehouse: Warehouse) -> dict[int, str]:
     return {month: row.state for month, row in figures.items()}
 
 
+def log_outcomes(warehouse: Warehouse, state: str, tasks: Mapping[int, str]) -> None:
+    """Log a finished attempt at each month of ``tasks``, with the step that it reached."""
+    now = utc_now()
+    numbers = _next_numbers(warehouse, sorted(tasks))
+    _store(warehouse, [(*entry, state, tasks[entry[1]], now, now) for entry in numbers])
+
+
 class LoggedAttempt:
     """Logs an attempt at some months around a ``with`` block.
 
@@ -32,7 +38,7 @@ class LoggedAttempt:
     def __init__(self, warehouse: Warehouse, months: Iterable[int]):
         self.task = "write"
         self._warehouse = warehouse
-        self._months = sorted(months)
+        self._numbers = _next_numbers(warehouse, sorted(months))
         self._started_at = utc_now()
 
     def __enter__(self) -> LoggedAttempt:
@@ -44,23 +50,28 @@ class LoggedAttempt:
             self.task = "end"
         self._record("failed" if error_type else SUCCESS, ended_at=utc_now())
 
-    @cached_property
-    def _numbers(self) -> list[tuple[int, int, int]]:
-        """The run id, month and attempt number of each entry, counting on from the log."""
-        log = self._warehouse.table(LOAD_RUNS).read()
-        latest = monthly_figures(log, "source_month", run_id="max(run_id)", attempt="max(attempt)")
-        first_id = max((row.run_id for row in latest.values()), default=0) + 1
-        return [
-            (run_id, month, latest[month].attempt + 1 if month in latest else 1)
-            for run_id, month in enumerate(self._months, first_id)
-        ]
-
     def _record(self, state: str, ended_at: datetime | None) -> None:
-        if not self._months:
-            return
-        log = self._warehouse.table(LOAD_RUNS)
-        rows = [(*entry, state, self.task, self._started_at, ended_at) for entry in self._numbers]
-        first_id = self._numbers[0][0]
-        earlier = log.read().where(f"run_id < {first_id}")
-        entries = earlier.unionByName(inline_table(log.spark, LOAD_RUNS.schema, rows))
-        log.replace(entries.hint("rebalance"))
+        outcome = (state, self.task, self._started_at, ended_at)
+        _store(self._warehouse, [(*entry, *outcome) for entry in self._numbers])
+
+
+def _next_numbers(warehouse: Warehouse, months: list[int]) -> list[tuple[int, int, int]]:
+    """The run id, month and attempt number of each new entry, counting on from the log."""
+    if not months:
+        return []
+    log = warehouse.table(LOAD_RUNS).read()
+    latest = monthly_figures(log, "source_month", run_id="max(run_id)", attempt="max(attempt)")
+    first_id = max((row.run_id for row in latest.values()), default=0) + 1
+    return [
+        (run_id, month, latest[month].attempt + 1 if month in latest else 1)
+        for run_id, month in enumerate(months, first_id)
+    ]
+
+
+def _store(warehouse: Warehouse, entries: list[tuple]) -> None:
+    """Make ``entries`` the end of the log, all at once; earlier run ids stay as they are."""
+    if entries:
+        log = warehouse.table(LOAD_RUNS)
+        earlier = log.read().where(f"run_id < {entries[0][0]}")
+        newest = inline_table(log.spark, LOAD_RUNS.schema, entries)
+        log.replace(earlier.unionByName(newest).coalesce(1))

@@ -1,41 +1,59 @@
-"""Staging: raw records, kept unchanged per month until their load has succeeded."""
+"""Staging: raw records, kept unchanged per month until their load has succeeded.
+
+Each layout has a table with exactly its columns: ``staging_current`` and ``staging_legacy``, and a
+numbered one such as ``staging_current_2`` whenever columns or types drift further.
+"""
 
 from __future__ import annotations
 
 from collections.abc import Iterable, Mapping
+from functools import partial
+from itertools import count
 
 from pyspark.sql import DataFrame
 
 from tripmart.errors import VerificationError
 from tripmart.folders import OwnFolder
-from tripmart.operators.months import in_months, monthly_counts, spread_by_month
-from tripmart.schemas import STAGING
-from tripmart.warehouse import Warehouse
+from tripmart.operators.combining import union_all
+from tripmart.operators.months import in_months, monthly_counts
+from tripmart.schemas import LINEAGE_COLUMNS
+from tripmart.session import in_parallel
+from tripmart.sources.landing import empty_delivery
+from tripmart.sources.records import layout_of
+from tripmart.warehouse import MonthlyTable, Warehouse
 
 # Rows per round trip, and connections at a time, when staging into a database.
 JDBC_DEFAULTS = {"batchsize": "10000", "numPartitions": "16"}
 
 
-def stage_trips(warehouse: Warehouse, deliveries: Iterable[DataFrame]) -> OwnFolder:
+def stage_trips(warehouse: Warehouse, deliveries: Iterable[DataFrame]) -> list[OwnFolder]:
     """Stage deliveries in their own layouts, in place of what their months had staged."""
-    table = warehouse.table(STAGING)
-    load = table.new_load()
+    by_table: dict[MonthlyTable, list[DataFrame]] = {}
     for delivery in deliveries:
-        records = spread_by_month(delivery, table.column)
-        records.write.parquet(str(load), mode="append", partitionBy=table.column)
-    table.publish(load)
-    return load
+        by_table.setdefault(_table_for(warehouse, delivery), []).append(delivery)
+    writes = [partial(table.write, union_all(parts)) for table, parts in by_table.items()]
+    loads = dict(zip(by_table, in_parallel(warehouse.spark, writes)))
 
+    months = {month for load in loads.values() for month in load.partition_values("source_month")}
+    for table in warehouse.staging_tables():
+        if table in loads:
+            table.publish(loads[table], months & table.months())
+        else:
+            table.drop_months(months)
+    return list(loads.values())
 
-def staged_counts(warehouse: Warehouse, months: Iterable[int] | None = None) -> dict[int, int]:
-    """The number of staged records per month, counted from the files."""
-    table = warehouse.table(STAGING)
-    return monthly_counts(table.read(months), table.column)
 
+def read_staged(warehouse: Warehouse, months: Iterable[int] | None = None) -> list[DataFrame]:
+    """The staged records of some months, or of all: one delivery per layout."""
+    wanted = None if months is None else set(months)
+    staged = [table.read(wanted) for table in warehouse.staging_tables()]
+    return staged or [empty_delivery(warehouse.spark)]
 
-def read_staged(warehouse: Warehouse, month: int) -> DataFrame:
-    """A staged month with all of its delivered columns."""
-    return warehouse.spark.read.parquet(warehouse.table(STAGING).folder_of(month))
+
+def staged_counts(warehouse: Warehouse, months: Iterable[int] | None = None) -> dict[int, int]:
+    """The number of staged records per month, counted from the files."""
+    staged = (delivery.select("source_month") for delivery in read_staged(warehouse, months))
+    return monthly_counts(union_all(staged), "source_month")
 
 
 def stage_to_database(
@@ -48,11 +66,24 @@ def stage_to_database(
     settings = {**JDBC_DEFAULTS, **(options or {}), "url": url}
     reader = delivery.sparkSession.read.format("jdbc").options(**settings)
     expected = monthly_counts(delivery, "source_month")
-    for month, count in sorted(expected.items()):
+    for month, records in sorted(expected.items()):
         table = f"staging_{month}"
-        records = in_months(delivery, "source_month", [month])
-        records.write.format("jdbc").options(**settings, dbtable=table).mode("overwrite").save()
+        rows = in_months(delivery, "source_month", [month])
+        rows.write.format("jdbc").options(**settings, dbtable=table).mode("overwrite").save()
         found = reader.load(query=f"SELECT COUNT(*) AS staged FROM {table}").first()[0]
-        if found != count:
-            raise VerificationError(f"{table} holds {found} rows instead of {count}")
+        if found != records:
+            raise VerificationError(f"{table} holds {found} rows instead of {records}")
     return expected
+
+
+def _table_for(warehouse: Warehouse, delivery: DataFrame) -> MonthlyTable:
+    """The first table of the delivery's kind that has its columns, or that has none yet."""
+
+    def delivered(rows: DataFrame) -> dict[str, str]:
+        return {name: kind for name, kind in rows.dtypes if name not in LINEAGE_COLUMNS}
+
+    layout, columns = layout_of(delivery), delivered(delivery)
+    tables = (warehouse.staging_table(f"{layout}_{n}" if n > 1 else layout) for n in count(1))
+    table = next(table for table in tables if delivered(table.read()) in ({}, columns))
+    table.add_columns(columns)
+    return table

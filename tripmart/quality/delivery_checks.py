@@ -1,12 +1,15 @@
 """Checks of delivered records: against the warehouse, against the archive and among themselves.
 
 Records are equal if they agree in all trip columns. As in Spark's grouping, null equals null, NaN
-equals NaN and 0 equals -0.
+equals NaN and 0 equals -0. So pass raw records, or those of ``as_delivered``, not conformed ones.
+
+A record is identified by its file and its row there, and files follow each other by month and name.
+Where ``source_row`` counts on across files in order of arrival, say so with ``numbered_on_arrival``.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tripmart.functions.expressions import derive, named
@@ -16,10 +19,12 @@ from tripmart.operators.combining import flag_new, lookup_table
 from tripmart.operators.months import in_months, monthly_counts
 from tripmart.operators.ranking import BLOCK_BITS, with_ordinal
 from tripmart.operators.star import MEASURES
-from tripmart.schemas import DROPOFF, PICKUP, TRIP_COLUMNS
+from tripmart.schemas import DROPOFF, LINEAGE_COLUMNS, PICKUP, TIME_TEXTS, TRIP_COLUMNS
 
 # What a reversal has in common with the trip that it reverses, besides the size of the fare.
 _TRIP_IDENTITY = [PICKUP, DROPOFF, "vendorid", "pulocationid", "dolocationid"]
+# A position has the row in this many bits, and the file's number above them.
+_ROW_BITS = 40
 
 
 def reconcile_loads(records: DataFrame, fact: DataFrame) -> DataFrame:
@@ -57,113 +62,147 @@ def reconcile_loads(records: DataFrame, fact: DataFrame) -> DataFrame:
 def compare_file_copies(archive: DataFrame, landed: DataFrame) -> DataFrame:
     """Per archived copy, the records that it shares with the landed file and those it does not.
 
-    Equal records are counted before the join, so a record that is repeated a million times joins
-    as one row. Landed months without a copy are not read.
+    One aggregation counts each record in the landed file and in every copy of its month, so records
+    are shuffled once and never joined. Landed months without a copy are not read.
     """
-    copied = in_months(landed, "source_month", monthly_counts(archive, "source_month"))
-    in_copy = _occurrences(archive, ["source_month", "archived_at"], "in_copy")
-    in_file = _occurrences(copied, ["source_month"], "in_file")
-    copies = (
-        in_copy.join(in_file, ["digest", "source_month", "record"], "left")
-        .groupBy("source_month", "archived_at")
-        .agg(*named(archived="sum(in_copy)", common="sum(least(in_copy, coalesce(in_file, 0)))"))
+    stamps = archive.select("source_month", "archived_at").distinct()
+    number = "row_number() OVER (PARTITION BY source_month ORDER BY archived_at)"
+    copies = lookup_table(derive(stamps, copy=number))
+    per_month = monthly_counts(copies, "source_month")
+    sides = range(max(per_month.values(), default=0) + 1)
+
+    columns = ["source_month", *content_columns(landed)]
+    in_copies = archive.join(copies, stamps.columns).select(*columns, "copy")
+    in_file = in_months(landed, "source_month", per_month).select(*columns, F.lit(0))
+    counts = named(**{f"n{side}": f"count_if(copy = {side})" for side in sides})
+    months = in_copies.union(in_file).groupBy(columns).agg(*counts).groupBy("source_month").agg(
+        F.array(*(F.sum(f"n{side}") for side in sides)).alias("sizes"),
+        F.array(*(F.sum(F.least("n0", f"n{side}")) for side in sides)).alias("common"),
     )
-    files = copied.groupBy("source_month").agg(*named(landed="count(*)"))
-    compared = copies.join(files, "source_month", "left").fillna({"landed": 0})
-    return compared.select(
-        "source_month",
-        "archived_at",
+    return months.join(copies, "source_month").select(
+        *stamps.columns,
         *named(
-            archived_rows="archived",
-            landed_rows="landed",
-            common_rows="common",
-            only_archived="archived - common",
-            only_landed="landed - common",
+            archived_rows="sizes[copy]",
+            landed_rows="sizes[0]",
+            common_rows="common[copy]",
+            only_archived="sizes[copy] - common[copy]",
+            only_landed="sizes[0] - common[copy]",
         ),
     )
 
 
-def repeated_records(records: DataFrame) -> DataFrame:
+def repeated_records(records: DataFrame, numbered_on_arrival: bool = False) -> DataFrame:
     """Each set of two or more equal records, within a file or across files."""
     figures = {
-        "first_row": "min(source_row)",
-        "last_row": "max(source_row)",
+        "first_row": "min_by(source_row, position)",
+        "last_row": "max_by(source_row, position)",
         "copies": "count(*)",
         "first_month": "min(source_month)",
         "last_month": "max(source_month)",
+        "first_file": "min_by(source_file, position)",
+        "last_file": "max_by(source_file, position)",
     }
-    sets = records.groupBy(*TRIP_COLUMNS).agg(*named(**figures))
+    suspects = _possible_repeats(_with_position(records, numbered_on_arrival))
+    sets = suspects.groupBy(content_columns(records)).agg(*named(**figures))
     return sets.where("copies > 1").select(*figures)
 
 
-def fare_reversals(records: DataFrame, block_bits: int = BLOCK_BITS) -> DataFrame:
+def fare_reversals(
+    records: DataFrame, numbered_on_arrival: bool = False, block_bits: int = BLOCK_BITS
+) -> DataFrame:
     """Pair each negative-fare record with the trip that it reverses, if there is one.
 
     Cleaning drops the reversal but keeps the original, so paired fares overstate revenue. Among
     records that agree in the trip and the size of the fare, the k-th reversal takes the k-th
-    original by ``source_row``. Matching on that number makes each pair its own group, however
-    many such records there are.
+    original. Matching on that number makes each pair its own group, however many there are.
     """
-    keys = [*_TRIP_IDENTITY, "reversed_fare"]
-    priced = records.where("fare_amount <> 0 AND NOT isnan(fare_amount)").select(
-        "source_row",
-        "source_month",
-        *_TRIP_IDENTITY,
-        *named(reversed_fare="abs(fare_amount)", is_reversal="fare_amount < 0"),
-    )
-    identifiable = " AND ".join(f"{name} IS NOT NULL" for name in _TRIP_IDENTITY)
-    reversals = priced.where("is_reversal")
-    candidates = priced.join(lookup_table(reversals.select(keys).distinct()), keys, "left_semi")
-    numbered = with_ordinal(candidates, [*keys, "is_reversal"], "source_row", block_bits)
-    pairs = numbered.groupBy(*keys, "ordinal").agg(
+    pairs = _reversal_pairs(_with_position(records, numbered_on_arrival), block_bits)
+    return pairs.select(
         *named(
-            reversal_row="min(source_row) FILTER (WHERE is_reversal)",
-            source_month="min(source_month) FILTER (WHERE is_reversal)",
-            original_row="min(source_row) FILTER (WHERE NOT is_reversal)",
+            reversal_row="reversal.source_row",
+            source_month="reversal.source_month",
+            original_row="original.source_row",
+            reversed_fare="reversed_fare",
+            reversal_file="reversal.source_file",
+            original_file="original.source_file",
         )
     )
-    unidentifiable = derive(
-        reversals.where(f"NOT ({identifiable})"),
-        reversal_row="source_row",
-        original_row="bigint(NULL)",
-    )
-    columns = ["reversal_row", "source_month", "original_row", "reversed_fare"]
-    reversed_pairs = pairs.where("reversal_row IS NOT NULL")
-    return reversed_pairs.select(columns).unionByName(unidentifiable.select(columns))
 
 
-def overstated_revenue(records: DataFrame) -> DataFrame:
+def overstated_revenue(records: DataFrame, numbered_on_arrival: bool = False) -> DataFrame:
     """Per month, how much of the fare that a load would store was reversed or delivered again.
 
     A valid record is *reversed* if a reversal pairs with it, and otherwise *repeated* if an equal
     valid record came before it. ``net_fare`` is what remains without both.
     """
-    pairs = fare_reversals(records)
-    reversed_rows = lookup_table(pairs.selectExpr("original_row AS source_row").dropna())
-    loaded = flag_new(filter_valid_trips(records), reversed_rows, ["source_row"], "stands")
-    sets = loaded.groupBy("source_month", *TRIP_COLUMNS).agg(
-        *named(
-            loaded="count(*)",
-            reversed="count_if(NOT stands)",
-            net="int(min_by(stands, source_row))",
-        )
-    )
+    placed = _with_position(records, numbered_on_arrival)
+    originals = _reversal_pairs(placed, BLOCK_BITS).select("original.position").dropna()
+    valid, reversed_rows = filter_valid_trips(placed), lookup_table(originals)
     fare = hundredths("fare_amount")
-    counts = {"loaded": "loaded", "reversed": "reversed", "repeated": "(loaded - reversed - net)"}
-    return sets.groupBy("source_month").agg(
+
+    each = flag_new(valid, reversed_rows, ["position"], "stands").select(
+        "source_month", *named(fare=fare, loaded="1", reversed="int(NOT stands)", repeated="0")
+    )
+    repeats = (
+        flag_new(_possible_repeats(valid), reversed_rows, ["position"], "stands")
+        .groupBy("source_month", *TRIP_COLUMNS)
+        .agg(*named(repeated="count_if(stands) - int(min_by(stands, position))"))
+        .select("source_month", *named(fare=fare, loaded="0", reversed="0"), "repeated")
+    )
+    kinds = ("loaded", "reversed", "repeated")
+    return each.union(repeats).groupBy("source_month").agg(
         *named(
-            **{f"{kind}_trips": f"sum({count})" for kind, count in counts.items()},
-            **{f"{kind}_fare": f"sum({count} * {fare}) / 100" for kind, count in counts.items()},
-            net_fare=f"sum(net * {fare}) / 100",
+            **{f"{kind}_trips": f"sum({kind})" for kind in kinds},
+            **{f"{kind}_fare": f"sum({kind} * fare) / 100" for kind in kinds},
+            net_fare="sum((loaded - reversed - repeated) * fare) / 100",
         )
     )
 
 
-def _occurrences(records: DataFrame, keys: list[str], count: str) -> DataFrame:
-    """Each distinct ``record`` per ``keys`` with its ``count``.
+def content_columns(records: DataFrame) -> list[str]:
+    """The columns that decide whether two records are equal."""
+    return [*TRIP_COLUMNS, *(name for name in TIME_TEXTS.values() if name in records.columns)]
 
-    A join that has the ``digest`` as its first key sorts by one number, not by twenty columns.
-    """
-    counted = records.groupBy(*keys, *TRIP_COLUMNS).agg(F.count("*").alias(count))
-    digest, record = F.xxhash64(*TRIP_COLUMNS), F.struct(*TRIP_COLUMNS)
-    return counted.select(digest.alias("digest"), *keys, record.alias("record"), count)
+
+def content_digest() -> Column:
+    """A number that equal records share, for finding suspects without shuffling whole records."""
+    return F.xxhash64(*TRIP_COLUMNS).alias("digest")
+
+
+def _possible_repeats(records: DataFrame) -> DataFrame:
+    shared = records.groupBy(content_digest()).count().where("count > 1").select("digest")
+    return records.select("*", content_digest()).join(lookup_table(shared), "digest", "left_semi")
+
+
+def _with_position(records: DataFrame, numbered_on_arrival: bool) -> DataFrame:
+    """Add ``position``, which identifies and orders the records of all files."""
+    if numbered_on_arrival:
+        return derive(records, position="source_row")
+    files = records.select("source_month", "source_file").distinct()
+    numbers = derive(files, position="bigint(row_number() OVER (ORDER BY source_month, source_file))")
+    numbered = records.join(lookup_table(numbers), files.columns)
+    return derive(numbered, position=f"shiftleft(position, {_ROW_BITS}) + source_row")
+
+
+def _reversal_pairs(records: DataFrame, block_bits: int) -> DataFrame:
+    """``reversed_fare``, and the position and lineage of the ``reversal`` and its ``original``."""
+    keys = [*_TRIP_IDENTITY, "reversed_fare"]
+    priced = records.where("fare_amount <> 0 AND NOT isnan(fare_amount)").select(
+        "position",
+        F.struct("position", *LINEAGE_COLUMNS).alias("record"),
+        *_TRIP_IDENTITY,
+        *named(reversed_fare="abs(fare_amount)", is_reversal="fare_amount < 0"),
+    )
+    identifiable = " AND ".join(f"{name} IS NOT NULL" for name in _TRIP_IDENTITY)
+    reversals = priced.where("is_reversal")
+    candidates = priced.join(lookup_table(reversals.select(keys).distinct()), keys, "left_semi")
+    numbered = with_ordinal(candidates, [*keys, "is_reversal"], "position", block_bits)
+    pairs = numbered.groupBy(*keys, "ordinal").agg(
+        *named(
+            reversal="min(record) FILTER (WHERE is_reversal)",
+            original="min(record) FILTER (WHERE NOT is_reversal)",
+        )
+    )
+    paired = pairs.where("reversal IS NOT NULL").select("reversed_fare", "reversal", "original")
+    unidentifiable = reversals.where(f"NOT ({identifiable})")
+    return paired.union(unidentifiable.selectExpr("reversed_fare", "record", "NULL"))

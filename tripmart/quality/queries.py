@@ -54,14 +54,19 @@ def compare_file_copies(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def repeated_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """The trips that were delivered more than once."""
-    return delivery_checks.repeated_records(Dataset(spark, data_dir).table("trip_records"))
+    records = Dataset(spark, data_dir).table("trip_records")
+    sets = delivery_checks.repeated_records(records, numbered_on_arrival=True)
+    return sets.drop("first_file", "last_file")
 
 
 def fare_reversals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each negative-fare record with the trip that it reverses."""
-    return delivery_checks.fare_reversals(Dataset(spark, data_dir).table("trip_records"))
+    records = Dataset(spark, data_dir).table("trip_records")
+    pairs = delivery_checks.fare_reversals(records, numbered_on_arrival=True)
+    return pairs.drop("reversal_file", "original_file")
 
 
 def overstated_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per month, the loaded fares that were reversed or delivered twice, and what remains."""
-    return delivery_checks.overstated_revenue(Dataset(spark, data_dir).table("trip_records"))
+    records = Dataset(spark, data_dir).table("trip_records")
+    return delivery_checks.overstated_revenue(records, numbered_on_arrival=True)

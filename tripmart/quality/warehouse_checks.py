@@ -6,7 +6,7 @@ from collections.abc import Iterable
 
 from pyspark.sql import DataFrame
 
-from tripmart.functions.expressions import literal, named
+from tripmart.functions.expressions import derive, literal, named
 from tripmart.functions.numbers import ratio
 from tripmart.operators.codes import UNKNOWN_KEY
 from tripmart.operators.combining import union_all
@@ -91,11 +91,7 @@ def constraint_violations(star: Star, registry: DataFrame) -> DataFrame:
     Every fact column is read once: the ids in a scan that shuffles nothing else, and the six
     foreign keys in one that shuffles nothing at all.
     """
-    keyed = star.fact
-    for rule, role in FOREIGN_KEYS.items():
-        members = star.members(role).selectExpr(role.key, f"true AS {rule}").distinct()
-        keyed = keyed.join(members, role.key, "left")
-
+    keyed = with_key_matches(star.fact, star, FOREIGN_KEYS)
     audits = (
         _violations(
             star.fact,
@@ -109,6 +105,15 @@ def constraint_violations(star: Star, registry: DataFrame) -> DataFrame:
     return union_all(audits)
 
 
+def with_key_matches(fact: DataFrame, star: Star, rules: Iterable[str]) -> DataFrame:
+    """Add a column for each foreign-key rule: true if the key has a member, else null."""
+    for rule in rules:
+        role = FOREIGN_KEYS[rule]
+        members = star.dimension(role.dimension).select(role.dimension.keys[0]).distinct()
+        fact = fact.join(derive(members.toDF(role.key), **{rule: "true"}), role.key, "left")
+    return fact
+
+
 def _repeats(column: str) -> str:
     return f"count(*) - count(DISTINCT {column})"
 

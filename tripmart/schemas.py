@@ -37,6 +37,9 @@ TRIP_COLUMNS = {
     "congestion_surcharge": "double",
 }
 
+# Where a record that is kept as delivered has the text of a time that cannot be read.
+TIME_TEXTS = {PICKUP: "pickup_text", DROPOFF: "dropoff_text"}
+
 # The amounts besides the fare, each with the value it takes when it is missing.
 CHARGES = {
     "extra": 0.0,
@@ -60,12 +63,17 @@ class Field(NamedTuple):
 
 @dataclass(frozen=True)
 class TableSpec:
-    """A table's declaration. With a ``month_column``, it is partitioned by that column."""
+    """A table's declaration.
+
+    The ``partition_column`` holds an integer month or day. Rows cannot be written without the
+    ``keys`` columns, whereas any other column that they lack becomes null.
+    """
 
     name: str
     comment: str
     fields: tuple[Field, ...]
-    month_column: str | None = None
+    partition_column: str | None = None
+    keys: tuple[str, ...] = ()
 
     @property
     def column_names(self) -> list[str]:
@@ -137,7 +145,8 @@ FACT_TRIPS = TableSpec(
         Field("loaded_at", "timestamp_ntz", "Time of the load, UTC"),
         _PICKUP_MONTH,
     ),
-    month_column="pickup_month",
+    partition_column="pickup_month",
+    keys=("trip_id",),
 )
 
 DIM_VENDOR = TableSpec(
@@ -148,6 +157,7 @@ DIM_VENDOR = TableSpec(
         Field("vendor_name", "string", "Company name"),
         _IS_ACTIVE,
     ),
+    keys=("vendor_key",),
 )
 
 DIM_PAYMENT_TYPE = TableSpec(
@@ -159,6 +169,7 @@ DIM_PAYMENT_TYPE = TableSpec(
         Field("is_electronic", "boolean", "Whether the payment is cashless"),
         _IS_ACTIVE,
     ),
+    keys=("payment_type_key",),
 )
 
 DIM_RATE_CODE = TableSpec(
@@ -169,6 +180,7 @@ DIM_RATE_CODE = TableSpec(
         Field("rate_code_desc", "string", "Name shown in reports"),
         _IS_ACTIVE,
     ),
+    keys=("rate_code_key",),
 )
 
 DIM_TRIP_TYPE = TableSpec(
@@ -179,6 +191,7 @@ DIM_TRIP_TYPE = TableSpec(
         Field("trip_type_name", "string", "Name shown in reports"),
         _IS_ACTIVE,
     ),
+    keys=("trip_type_key",),
 )
 
 DIM_LOCATION = TableSpec(
@@ -197,6 +210,7 @@ DIM_LOCATION = TableSpec(
         Field("latitude", "double", "Null until maintained by hand"),
         Field("longitude", "double", "Null until maintained by hand"),
     ),
+    keys=("location_key",),
 )
 
 DIM_DATE = TableSpec(
@@ -217,6 +231,7 @@ DIM_DATE = TableSpec(
         Field("is_weekend", "boolean", "Saturday or Sunday"),
         Field("is_holiday", "boolean", "False until maintained by hand"),
     ),
+    keys=("date_key",),
 )
 
 DIM_TIME = TableSpec(
@@ -232,6 +247,7 @@ DIM_TIME = TableSpec(
         Field("is_business_hours", "boolean", "From 9:00 to before 17:00"),
         Field("is_rush_hour", "boolean", "Within the morning or evening peak"),
     ),
+    keys=("time_key",),
 )
 
 DIMENSIONS = (
@@ -254,6 +270,30 @@ LOCATION_REGISTRY = TableSpec(
         _BOROUGH,
         Field("created_at", "timestamp_ntz", "When the key was handed out, UTC"),
     ),
+    keys=("location_key", "location_id"),
+)
+
+KEYED_TRIPS = TableSpec(
+    "keyed_trips",
+    "One row per trip, with a serial key and with foreign keys that all have a member",
+    (
+        Field("trip_key", "bigint", "Numbers the trips from 1"),
+        *(
+            field._replace(comment="Surrogate key from the location registry")
+            if field.name.endswith("_location_key")
+            else field
+            for field in FACT_TRIPS.fields
+        ),
+    ),
+    partition_column="pickup_month",
+    keys=("trip_key", "trip_id"),
+)
+
+UNMIGRATED_TRIPS = TableSpec(
+    "unmigrated_trips",
+    "Trips that a broken foreign key keeps out of the keyed table",
+    (*FACT_TRIPS.fields, Field("status", "string", "The first rule that the trip breaks")),
+    keys=("trip_id",),
 )
 
 LOAD_RUNS = TableSpec(
@@ -268,13 +308,15 @@ LOAD_RUNS = TableSpec(
         Field("started_at", "timestamp_ntz", "Start of the attempt, UTC"),
         Field("ended_at", "timestamp_ntz", "Its end; null while it is running"),
     ),
+    keys=("run_id", "source_month"),
 )
 
+# The pattern of the staging tables. Each layout gets its own, and adds its columns to these.
 STAGING = TableSpec(
     "staging",
-    "Raw records awaiting their load; the files also hold every delivered column",
+    "Raw records of one layout, awaiting their load",
     (_SOURCE_ROW, _SOURCE_FILE, _SOURCE_MONTH),
-    month_column="source_month",
+    partition_column="source_month",
 )
 
 QUARANTINE = TableSpec(
@@ -284,10 +326,11 @@ QUARANTINE = TableSpec(
         _SOURCE_ROW,
         _SOURCE_FILE,
         *(Field(name, kind, "As delivered") for name, kind in TRIP_COLUMNS.items()),
+        *(Field(name, "string", "The time, if unreadable") for name in TIME_TEXTS.values()),
         Field("reason", "string", "The first rule that the record breaks"),
         _SOURCE_MONTH,
     ),
-    month_column="source_month",
+    partition_column="source_month",
 )
 
 DAILY_SUMMARY = TableSpec(
@@ -301,7 +344,7 @@ DAILY_SUMMARY = TableSpec(
         Field("merge_action", "string", "kept since the first build, else updated or inserted"),
         _PICKUP_MONTH,
     ),
-    month_column="pickup_month",
+    partition_column="pickup_month",
 )
 
 ZONE_DEMAND = TableSpec(
@@ -313,9 +356,9 @@ ZONE_DEMAND = TableSpec(
         _TRIPS,
         _REVENUE,
         _LAST_BATCH,
-        _PICKUP_MONTH,
+        _PICKUP_DAY,
     ),
-    month_column="pickup_month",
+    partition_column="pickup_date_key",
 )
 
 BOROUGH_REVENUE = TableSpec(
@@ -327,9 +370,9 @@ BOROUGH_REVENUE = TableSpec(
         _TRIPS,
         _REVENUE,
         _LAST_BATCH,
-        _PICKUP_MONTH,
+        _PICKUP_DAY,
     ),
-    month_column="pickup_month",
+    partition_column="pickup_date_key",
 )
 
 FILE_QUALITY = TableSpec(
@@ -365,7 +408,8 @@ TABLES = (
     *DIMENSIONS,
     LOCATION_REGISTRY,
     LOAD_RUNS,
-    STAGING,
+    KEYED_TRIPS,
+    UNMIGRATED_TRIPS,
     QUARANTINE,
     DAILY_SUMMARY,
     ZONE_DEMAND,

@@ -16,7 +16,7 @@ from tripmart.folders import Folder, utc_now
 from tripmart.functions.expressions import derive, literal, named, one_of
 from tripmart.functions.numbers import nan_to_null
 from tripmart.operators.combining import union_all
-from tripmart.operators.months import in_months, monthly_counts, monthly_figures, spread_by_month
+from tripmart.operators.months import in_months, monthly_counts, monthly_figures
 from tripmart.schemas import LINEAGE_COLUMNS, TRIP_COLUMNS
 from tripmart.session import in_parallel
 from tripmart.sources.landing import empty_delivery
@@ -38,8 +38,7 @@ def write_archive(
     copy = Folder(spark, folder).new_subfolder(archived_at)
     written = []
     for number, delivery in enumerate(deliveries):
-        records = spread_by_month(delivery, "source_month")
-        stamped = derive(records, archived_at=literal(archived_at))
+        stamped = derive(delivery, archived_at=literal(archived_at))
         path = f"{copy}/layout_{number}"
         stamped.write.parquet(path, partitionBy="source_month", compression="zstd")
         written.append(spark.read.schema(stamped.schema).parquet(path).select("source_month"))
@@ -52,6 +51,13 @@ def read_archive(
     spark: SparkSession, folder: str, months: Iterable[int] | None = None
 ) -> DataFrame:
     """The conformed records, with ``archived_at``, of every complete copy of ``months``."""
+    return conform_all(archived_deliveries(spark, folder, months), keep=["archived_at"])
+
+
+def archived_deliveries(
+    spark: SparkSession, folder: str, months: Iterable[int] | None = None
+) -> list[DataFrame]:
+    """Every complete copy of ``months`` as it was delivered, with ``archived_at``."""
     wanted = None if months is None else set(months)
     root = Folder(spark, folder)
     complete = [root / name for name in root.names() if _COMPLETE in (root / name).names()]
@@ -63,7 +69,7 @@ def read_archive(
                 paths.append(str(layout))
     copies = in_parallel(spark, [partial(spark.read.parquet, path) for path in paths])
     copies = copies or [derive(empty_delivery(spark), archived_at=_NOT_ARCHIVED)]
-    return in_months(conform_all(copies, keep=["archived_at"]), "source_month", wanted)
+    return [in_months(copy, "source_month", wanted) for copy in copies]
 
 
 def newest_stamps(archive: DataFrame) -> dict[int, datetime]:

@@ -7,7 +7,7 @@ from __future__ import annotations
 
 import re
 from collections import defaultdict
-from collections.abc import Iterable
+from collections.abc import Iterable, Mapping, Sequence
 from functools import partial
 from typing import NamedTuple
 
@@ -23,7 +23,7 @@ from tripmart.schemas import LINEAGE_COLUMNS, TRIP_COLUMNS
 from tripmart.session import in_parallel
 from tripmart.sources.records import require_columns
 
-FILE_NAME = re.compile(r"green_tripdata_(\d{4})-(\d\d)\.parquet")
+FILE_NAME = re.compile(r"green_tripdata_(\d{4})-(0[1-9]|1[0-2])\.parquet")
 FILE_GLOB = "green_tripdata_????-??.parquet"
 
 # Group 0 is the path from the monthly name on; groups 1 and 2 are its year and month.
@@ -38,31 +38,46 @@ LINEAGE_FROM_PATH = {
 }
 
 
+class Fault(NamedTuple):
+    """Why a month cannot be loaded: ``unreadable``, ``missing_column`` or ``bad_timestamp``."""
+
+    reason: str
+    detail: str = ""
+
+
 class Landing(NamedTuple):
     """What a landing folder holds: usable deliveries, and why other months are unusable."""
 
     deliveries: list[DataFrame]
     months: set[int]
-    broken: dict[int, str]
+    broken: dict[int, Fault]
+
+
+def landed_paths(spark: SparkSession, folder: str) -> dict[int, str]:
+    """The file or folder of each landed month; other names are ignored."""
+    root = Folder(spark, folder)
+    matches = filter(None, map(FILE_NAME.fullmatch, root.names()))
+    return {int(match[1] + match[2]): f"{root}/{match[0]}" for match in matches}
 
 
 def scan_landing(spark: SparkSession, folder: str, months: Iterable[int] | None = None) -> Landing:
-    """Find the files of ``months`` (all for ``None``) and read each layout with its own schema.
+    """Find the files of ``months`` (all for ``None``), and :func:`open_files` on them."""
+    paths = landed_paths(spark, folder)
+    wanted = paths if months is None else months
+    return open_files(spark, {month: [paths[month]] for month in wanted if month in paths})
+
+
+def open_files(spark: SparkSession, paths: Mapping[int, Sequence[str]]) -> Landing:
+    """Read the files of each month with their own schema.
 
     Column types drift from month to month, and Parquet cannot read a file under another type.
     So only the footers are inspected month by month; months of one layout share one scan.
     """
-    root = Folder(spark, folder)
-    matches = filter(None, map(FILE_NAME.fullmatch, root.names()))
-    paths = {int(match[1] + match[2]): f"{root}/{match[0]}" for match in matches}
-    if months is not None:
-        paths = {month: paths[month] for month in months if month in paths}
-
-    findings = in_parallel(spark, [partial(_inspect, spark, path) for path in paths.values()])
+    findings = in_parallel(spark, [partial(_inspect, spark, files) for files in paths.values()])
     layouts, broken = defaultdict(list), {}
-    for (month, path), finding in zip(paths.items(), findings):
+    for (month, files), finding in zip(paths.items(), findings):
         if isinstance(finding, StructType):
-            layouts[finding].append(path)
+            layouts[finding] += files
         else:
             broken[month] = finding
     deliveries = [
@@ -79,7 +94,7 @@ def read_landing(
     wanted = None if months is None else set(months)
     landing = scan_landing(spark, folder, wanted)
     if landing.broken:
-        raise InvalidInputError("; ".join(landing.broken.values()))
+        raise InvalidInputError("; ".join(fault.detail for fault in landing.broken.values()))
     if absent := sorted((wanted or set()) - landing.months):
         raise InvalidInputError(f"no trip file for months {absent} in {folder}")
     return landing.deliveries
@@ -90,11 +105,12 @@ def empty_delivery(spark: SparkSession) -> DataFrame:
     return inline_table(spark, ddl(LINEAGE_COLUMNS | TRIP_COLUMNS), [])
 
 
-def _inspect(spark: SparkSession, path: str) -> StructType | str:
+def _inspect(spark: SparkSession, files: Sequence[str]) -> StructType | Fault:
     """The schema on which all of a month's footers agree, or what is wrong with them."""
     try:
-        raw = spark.read.parquet(path, mergeSchema=True)
+        raw = spark.read.parquet(*files, mergeSchema=True)
         require_columns(raw)
     except (InvalidInputError, PySparkException, Py4JJavaError) as error:
-        return f"{path} is unusable: {' '.join(str(error).splitlines()[:2])}"
+        reason = "missing_column" if isinstance(error, InvalidInputError) else "unreadable"
+        return Fault(reason, f"{files[0]} is unusable: {' '.join(str(error).splitlines()[:2])}")
     return raw.schema

@@ -17,7 +17,7 @@ from tripmart.functions.times import parsed_timestamp, utc_wall_clock
 from tripmart.operators.codes import UNKNOWN_KEY
 from tripmart.operators.combining import union_all
 from tripmart.operators.months import in_months, monthly_counts
-from tripmart.schemas import CHARGES, DROPOFF, LINEAGE_COLUMNS, PICKUP, TRIP_COLUMNS
+from tripmart.schemas import CHARGES, DROPOFF, LINEAGE_COLUMNS, PICKUP, TIME_TEXTS, TRIP_COLUMNS
 
 # Files store codes and counts as doubles wherever they contain gaps.
 CONFORMED_COLUMNS = TRIP_COLUMNS | dict.fromkeys(
@@ -77,6 +77,30 @@ def conform_all(deliveries: Iterable[DataFrame], keep: Sequence[str] = ()) -> Da
     return union_all(conform(delivery, keep) for delivery in deliveries)
 
 
+def as_delivered(deliveries: Iterable[DataFrame], keep: Sequence[str] = ()) -> DataFrame:
+    """The records of any layouts in one table, for storing or comparing them as they came.
+
+    Unlike :func:`conform`, this fills in nothing: null, NaN and 0 stay apart, an absent column is
+    null, and a time that cannot be read keeps its text in one of the :data:`TIME_TEXTS` columns.
+    """
+
+    def of_one(delivery: DataFrame) -> DataFrame:
+        require_columns(delivery)
+        types = _column_types(delivery)
+        values = {
+            name: f"try_cast({name} AS DOUBLE)"
+            if wanted == "double" and name in types
+            else _converted(name, types.get(name), wanted)
+            for name, wanted in TRIP_COLUMNS.items()
+        }
+        for name, text in TIME_TEXTS.items():
+            unread = f"if({values[name]} IS NULL, {name}, NULL)"
+            values[text] = unread if types[name] == "string" else "string(NULL)"
+        return delivery.select(*LINEAGE_COLUMNS, *named(**values), *keep)
+
+    return union_all(map(of_one, deliveries))
+
+
 def select_months(deliveries: Sequence[DataFrame], months: Iterable[int] | None) -> list[DataFrame]:
     """Narrow deliveries to ``months`` (all for ``None``); a month without records is an error."""
     if months is None:

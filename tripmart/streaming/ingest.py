@@ -2,33 +2,52 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from tripmart.functions.expressions import named
+from tripmart.functions.numbers import exact_sum
 from tripmart.operators.cleaning import Transform, build_fact_wide, valid_routes
-from tripmart.operators.months import monthly_figures, spread_by_month
+from tripmart.operators.months import BATCH_MONTHS, in_months, month_batches, monthly_figures
 from tripmart.plans.dimensions import infer_locations
-from tripmart.schemas import FACT_TRIPS
+from tripmart.plans.run_log import SUCCESS
+from tripmart.schemas import FACT_TRIPS, LOAD_RUNS
 from tripmart.session import checkpoint, compiled_wide_rows
-from tripmart.streaming.source import start
+from tripmart.streaming.landing import LandingFeed
+from tripmart.streaming.source import Feed
 from tripmart.warehouse import Warehouse
 
 
 def ingest_trips(
     warehouse: Warehouse,
-    records: DataFrame,
+    feed: Feed,
     every: str | None = None,
     transforms: Sequence[Transform] = (),
 ) -> StreamingQuery:
-    """Start appending a stream of conformed records. A restart reads only new files."""
+    """Start appending the records of a feed. A restart reads only new files."""
 
     def sink(batch: DataFrame, _batch_id: int) -> None:
         append_new_trips(warehouse, batch, transforms)
 
-    return start(records, warehouse.progress_folder(FACT_TRIPS), sink, every)
+    return feed.start(warehouse, FACT_TRIPS, sink, every)
+
+
+def watch_landing(warehouse: Warehouse, folder: str, every: str | None = None) -> StreamingQuery:
+    """Start loading a landing folder unattended; :class:`LandingFeed` says how files are judged."""
+    return ingest_trips(warehouse, LandingFeed(warehouse.spark, folder), every)
+
+
+def landing_report(warehouse: Warehouse) -> DataFrame:
+    """Per logged month: ``loaded`` or the reason why not, and its stored rows and fare."""
+    outcome = f"max_by(if(run_state = '{SUCCESS}', 'loaded', last_task), run_id)"
+    months = warehouse.table(LOAD_RUNS).read().groupBy("source_month").agg(*named(status=outcome))
+    stored = warehouse.fact.read().groupBy(*named(source_month="pickup_month")).agg(
+        *named(fact_rows="count(*)", fact_fare=f"double({exact_sum('fare_amount')})")
+    )
+    return months.join(stored, "source_month", "left").fillna(0)
 
 
 def append_new_trips(
@@ -38,7 +57,7 @@ def append_new_trips(
 
     A record always gets the same id, so a batch that is delivered again, wholly or in part, adds
     nothing twice. Only stored rows from the batch's own months and range of files are compared,
-    and Parquet statistics skip the rest. A batch of new months is not compared at all.
+    and Parquet statistics skip the rest. Records of new months are not compared at all.
     """
     outline = ("source_month", "source_file", "pickup_location_key", "dropoff_location_key")
     contents = checkpoint(valid_routes(records).select(*outline).distinct())
@@ -47,13 +66,18 @@ def append_new_trips(
     )
     infer_locations(warehouse, contents)
 
-    fact = build_fact_wide(spread_by_month(records, "source_month"), transforms=transforms)
-    if revisited := warehouse.fact.months().intersection(months):
-        same_files = F.col("source_file").between(
-            min(months[month].first_file for month in revisited),
-            max(months[month].last_file for month in revisited),
-        )
-        stored = warehouse.fact.read(revisited).where(same_files)
-        fact = fact.join(stored.select("trip_id"), "trip_id", "left_anti")
-    with compiled_wide_rows(fact.sparkSession):
-        warehouse.fact.append(fact, months)
+    def trips_of(some: Iterable[int]) -> DataFrame:
+        return build_fact_wide(in_months(records, "source_month", some), transforms=transforms)
+
+    revisited = warehouse.fact.months().intersection(months)
+    with compiled_wide_rows(records.sparkSession):
+        for batch in month_batches(months.keys() - revisited, BATCH_MONTHS):
+            warehouse.fact.replace_months(trips_of(batch))
+        if revisited:
+            same_files = F.col("source_file").between(
+                min(months[month].first_file for month in revisited),
+                max(months[month].last_file for month in revisited),
+            )
+            stored = warehouse.fact.read(revisited).where(same_files).select("trip_id")
+            unseen = trips_of(revisited).join(stored, "trip_id", "left_anti")
+            warehouse.fact.append(unseen, revisited)

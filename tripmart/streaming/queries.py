@@ -8,7 +8,7 @@ from tripmart.operators.locations import dim_location
 from tripmart.sources.dataset import Dataset
 from tripmart.streaming import totals
 from tripmart.streaming.ingest import ingest_trips
-from tripmart.streaming.source import record_stream
+from tripmart.streaming.source import RecordFeed
 from tripmart.warehouse import Warehouse
 
 
@@ -48,5 +48,5 @@ def stream_file_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     return totals.file_quality(warehouse)
 
 
-def _records(data: Dataset) -> DataFrame:
-    return record_stream(data.spark, data.path("trip_records"))
+def _records(data: Dataset) -> RecordFeed:
+    return RecordFeed(data.spark, data.path("trip_records"))

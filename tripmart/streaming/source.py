@@ -1,62 +1,63 @@
-"""Reading trip files as a stream, and running a batch function on it."""
+"""Feeds: streams that hand batches of conformed trip records to a function."""
 
 from __future__ import annotations
 
 import re
 from collections.abc import Callable, Mapping
+from typing import Protocol
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming import DataStreamReader, StreamingQuery
 
-from tripmart.functions.expressions import ddl, derive
-from tripmart.schemas import LINEAGE_COLUMNS, TRIP_COLUMNS
-from tripmart.sources.landing import FILE_GLOB, LINEAGE_FROM_PATH
+from tripmart.functions.expressions import ddl
+from tripmart.schemas import LINEAGE_COLUMNS, TRIP_COLUMNS, TableSpec
 from tripmart.sources.records import conform
+from tripmart.warehouse import Warehouse
 
 # A backlog is worked off in batches of this size, so that a failure repeats little.
 BATCH_LIMIT = {"maxBytesPerTrigger": str(64 * 2**30)}
 
+Sink = Callable[[DataFrame, int], None]
 
-def landing_stream(
-    spark: SparkSession,
-    folder: str,
-    columns: Mapping[str, str] = TRIP_COLUMNS,
-    options: Mapping[str, str] = BATCH_LIMIT,
-) -> DataFrame:
-    """The conformed records of the monthly files in a landing folder, as they arrive.
 
-    A stream reads one physical layout, which ``columns`` declares.
-    """
-    files = _read(spark, f"{_escaped(folder)}/{FILE_GLOB}", columns, options)
-    return conform(derive(files, **LINEAGE_FROM_PATH))
+class Feed(Protocol):
+    """A source of records. After a stop, the last batch may come again under the same number."""
 
+    def start(
+        self, warehouse: Warehouse, target: TableSpec, sink: Sink, every: str | None
+    ) -> StreamingQuery:
+        """Run ``every`` so often, or for ``None`` until caught up; progress lies with ``target``."""
 
-def record_stream(
-    spark: SparkSession, path: str, options: Mapping[str, str] = BATCH_LIMIT
-) -> DataFrame:
-    """The conformed records of a file, or of a growing folder, that has lineage columns."""
-    parent, _, name = path.rstrip("/").rpartition("/")
-    # The file source accepts a single file only as the match of a pattern.
-    pattern = f"{_escaped(parent or '.')}/{{{_escaped(name)}}}"
-    return conform(_read(spark, pattern, LINEAGE_COLUMNS | TRIP_COLUMNS, options))
 
+class RecordFeed:
+    """The records of a file, or of a growing folder, in the current layout and with lineage."""
 
-def start(
-    rows: DataFrame, progress: str, sink: Callable[[DataFrame, int], None], every: str | None
-) -> StreamingQuery:
+    def __init__(self, spark: SparkSession, path: str, options: Mapping[str, str] = BATCH_LIMIT):
+        parent, _, name = path.rstrip("/").rpartition("/")
+        # The file source accepts a single file only as the match of a pattern.
+        pattern = f"{glob_escaped(parent or '.')}/{{{glob_escaped(name)}}}"
+        reader = file_source(spark, ddl(LINEAGE_COLUMNS | TRIP_COLUMNS), options)
+        self._records = conform(reader.parquet(pattern))
+
+    def start(
+        self, warehouse: Warehouse, target: TableSpec, sink: Sink, every: str | None
+    ) -> StreamingQuery:
+        """See :class:`Feed`."""
+        return run_batches(self._records, warehouse.progress_folder(target), sink, every)
+
+
+def run_batches(rows: DataFrame, progress: str, sink: Sink, every: str | None) -> StreamingQuery:
     """Hand each batch to ``sink``: ``every`` so often, or for ``None`` until none is left."""
     writer = rows.writeStream.foreachBatch(sink).option("checkpointLocation", progress)
     trigger = {"processingTime": every} if every else {"availableNow": True}
     return writer.trigger(**trigger).start()
 
 
-def _read(
-    spark: SparkSession, pattern: str, columns: Mapping[str, str], options: Mapping[str, str]
-) -> DataFrame:
-    # By default Spark passes over files that look a week older than the newest one it has read.
-    reader = spark.readStream.schema(ddl(columns)).option("maxFileAge", "36500d")
-    return reader.options(**options).parquet(pattern)
+def file_source(spark: SparkSession, schema: str, options: Mapping[str, str]) -> DataStreamReader:
+    """A reader of new files, however old they look; by default Spark allows them one week."""
+    return spark.readStream.schema(schema).option("maxFileAge", "36500d").options(**options)
 
 
-def _escaped(path: str) -> str:
+def glob_escaped(path: str) -> str:
+    """A path as a pattern that matches only itself."""
     return re.sub(r"([\\*?\[\]{}])", r"\\\1", path)

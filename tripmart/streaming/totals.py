@@ -2,14 +2,13 @@
 
 A watermark would drop late records, and a stateful aggregation without one keeps every group in
 executor state for ever. So the table is the state: each batch is aggregated on its own and added
-to the stored rows of the months that it touches.
+to the stored rows of the days that it touches. The files of all other days stay as they are.
 """
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
-from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
@@ -18,9 +17,9 @@ from tripmart.functions.expressions import derive, named
 from tripmart.functions.numbers import exact_sum, ratio
 from tripmart.functions.times import slot_start
 from tripmart.operators.cleaning import RULES, build_fact_wide, with_reject_reason
-from tripmart.operators.months import clustered_by_month, monthly_counts
+from tripmart.operators.months import monthly_counts
 from tripmart.schemas import BOROUGH_REVENUE, FILE_QUALITY, ZONE_DEMAND, TableSpec
-from tripmart.streaming.source import start
+from tripmart.streaming.source import Feed
 from tripmart.warehouse import Warehouse
 
 
@@ -32,10 +31,19 @@ class RunningTotals:
     keys: Sequence[str]
     measures: Mapping[str, str]
 
-    def start(self, warehouse: Warehouse, rows: DataFrame, every: str | None) -> StreamingQuery:
-        """Start adding a stream of rows; its progress is kept beside the table."""
-        progress = warehouse.progress_folder(self.spec)
-        return start(rows, progress, partial(self.add, warehouse), every)
+    def start(
+        self,
+        warehouse: Warehouse,
+        feed: Feed,
+        prepare: Callable[[DataFrame], DataFrame],
+        every: str | None,
+    ) -> StreamingQuery:
+        """Start adding what ``prepare`` makes of a feed's records."""
+
+        def sink(records: DataFrame, batch_id: int) -> None:
+            self.add(warehouse, prepare(records), batch_id)
+
+        return feed.start(warehouse, self.spec, sink, every)
 
     def add(self, warehouse: Warehouse, batch: DataFrame, batch_id: int) -> None:
         """Add one batch to the table.
@@ -45,20 +53,21 @@ class RunningTotals:
         """
         table = warehouse.table(self.spec)
         increments = batch.groupBy(*self.keys).agg(*named(**self.measures))
-        if not self.spec.month_column:
+        if not self.spec.partition_column:
             table.replace(self._merged(table.read(), increments, batch_id))
             return
         increments = increments.persist()
         try:
-            months = monthly_counts(increments, table.column)
-            merged = self._merged(table.read(months), increments, batch_id)
-            table.replace_months(clustered_by_month(merged, table.column))
+            days = monthly_counts(increments, table.column)
+            merged = self._merged(table.read(days), increments, batch_id)
+            tasks = max(min(len(days), batch.sparkSession.sparkContext.defaultParallelism), 1)
+            table.replace_months(merged.repartition(tasks, table.column))
         finally:
             increments.unpersist()
 
     def read(self, warehouse: Warehouse) -> DataFrame:
         """The current totals, without the columns that only serve their upkeep."""
-        return warehouse.table(self.spec).read().drop("last_batch", "pickup_month")
+        return warehouse.table(self.spec).read().drop("last_batch", "pickup_date_key")
 
     def _merged(self, stored: DataFrame, increments: DataFrame, batch_id: int) -> DataFrame:
         counted = f"max(last_batch) >= {batch_id}"
@@ -74,10 +83,10 @@ class RunningTotals:
 _TAKINGS = {"trips": "count(*)", "revenue": exact_sum("fare_amount")}
 
 ZONE_DEMAND_TOTALS = RunningTotals(
-    ZONE_DEMAND, ("pickup_month", "window_start", "pickup_location_key"), _TAKINGS
+    ZONE_DEMAND, ("pickup_date_key", "window_start", "pickup_location_key"), _TAKINGS
 )
 BOROUGH_REVENUE_TOTALS = RunningTotals(
-    BOROUGH_REVENUE, ("pickup_month", "full_date", "borough"), _TAKINGS
+    BOROUGH_REVENUE, ("pickup_date_key", "full_date", "borough"), _TAKINGS
 )
 FILE_QUALITY_TOTALS = RunningTotals(
     FILE_QUALITY,
@@ -90,40 +99,36 @@ FILE_QUALITY_TOTALS = RunningTotals(
 )
 
 
-def track_zone_demand(
-    warehouse: Warehouse, records: DataFrame, every: str | None = None
-) -> StreamingQuery:
+def track_zone_demand(warehouse: Warehouse, feed: Feed, every: str | None = None) -> StreamingQuery:
     """Start counting valid trips and their fares per quarter hour and pickup zone."""
-    trips = build_fact_wide(records).select(
-        "pickup_month",
-        *named(window_start=slot_start("date(pickup_datetime)", "pickup_time_key")),
-        "pickup_location_key",
-        "fare_amount",
-    )
-    return ZONE_DEMAND_TOTALS.start(warehouse, trips, every)
+
+    def trips(records: DataFrame) -> DataFrame:
+        window_start = slot_start("date(pickup_datetime)", "pickup_time_key")
+        return derive(build_fact_wide(records), window_start=window_start)
+
+    return ZONE_DEMAND_TOTALS.start(warehouse, feed, trips, every)
 
 
 def track_borough_revenue(
-    warehouse: Warehouse, records: DataFrame, zones: DataFrame, every: str | None = None
+    warehouse: Warehouse, feed: Feed, zones: DataFrame, every: str | None = None
 ) -> StreamingQuery:
     """Start counting valid trips from listed zones, and their fares, per day and borough."""
     boroughs = zones.where("location_id > 0").selectExpr(
         "location_id AS pickup_location_key", "borough"
     )
-    trips = (
-        build_fact_wide(records)
-        .join(boroughs, "pickup_location_key")
-        .selectExpr("pickup_month", "date(pickup_datetime) AS full_date", "borough", "fare_amount")
-    )
-    return BOROUGH_REVENUE_TOTALS.start(warehouse, trips, every)
+
+    def trips(records: DataFrame) -> DataFrame:
+        listed = build_fact_wide(records).join(boroughs, "pickup_location_key")
+        return derive(listed, full_date="date(pickup_datetime)")
+
+    return BOROUGH_REVENUE_TOTALS.start(warehouse, feed, trips, every)
 
 
 def track_file_quality(
-    warehouse: Warehouse, records: DataFrame, every: str | None = None
+    warehouse: Warehouse, feed: Feed, every: str | None = None
 ) -> StreamingQuery:
     """Start counting each file's valid records, and its rejected ones by reason."""
-    verdicts = with_reject_reason(records).select("source_file", "reason")
-    return FILE_QUALITY_TOTALS.start(warehouse, verdicts, every)
+    return FILE_QUALITY_TOTALS.start(warehouse, feed, with_reject_reason, every)
 
 
 def borough_revenue(warehouse: Warehouse) -> DataFrame:

@@ -2,21 +2,25 @@
 
 from __future__ import annotations
 
+import atexit
 import hashlib
 import threading
+from dataclasses import replace
 from urllib.parse import unquote
 
+from pyspark import SparkContext
 from pyspark.sql import DataFrame, SparkSession
 
 from tripmart.folders import Folder
 from tripmart.functions.expressions import identifier, literal
 from tripmart.operators.cleaning import with_pickup_month
-from tripmart.operators.months import spread_by_month
 from tripmart.operators.star import Star
-from tripmart.schemas import DIM_LOCATION, FACT_TRIPS, TABLES, TableSpec
+from tripmart.schemas import DIM_LOCATION, FACT_TRIPS, STAGING, TABLES, TableSpec
 from tripmart.session import scratch_folder
 from tripmart.warehouse.tables import MonthlyTable, Table
 
+_scratch_warehouses: list[Warehouse] = []
+
 
 class Warehouse:
     """The tables under ``location``, registered in the catalog as ``database``.
@@ -40,14 +44,16 @@ class Warehouse:
 
     @classmethod
     def scratch(cls, spark: SparkSession) -> Warehouse:
-        """A new, empty warehouse in the session's shared scratch space."""
-        return cls(spark, scratch_folder(spark, "warehouse"))
+        """A new, empty warehouse in shared scratch space; see :func:`drop_scratch`."""
+        warehouse = cls(spark, scratch_folder(spark, "warehouse"))
+        _scratch_warehouses.append(warehouse)
+        return warehouse
 
     def table(self, spec: TableSpec) -> Table | MonthlyTable:
         """The table declared by ``spec``, created empty if it does not exist."""
         with self._creating:
             if spec.name not in self._tables:
-                kind = MonthlyTable if spec.month_column else Table
+                kind = MonthlyTable if spec.partition_column else Table
                 table = kind(self.spark, self.database, self.folder / spec.name, spec)
                 table.create()
                 self._tables[spec.name] = table
@@ -70,7 +76,20 @@ class Warehouse:
 
     def progress_folder(self, spec: TableSpec) -> str:
         """Where the stream that feeds a table remembers the files it has read."""
-        return f"{self.folder}/{spec.name}/progress"
+        return f"{self.folder}/{spec.name}/{self._progress_names(spec)[-1]}"
+
+    def forget_progress(self, spec: TableSpec) -> None:
+        """Have the stream that feeds a table, when next started, read all files again."""
+        (self.folder / spec.name / f"progress-{len(self._progress_names(spec)):06d}").create()
+
+    def staging_table(self, layout: str) -> MonthlyTable:
+        """The table ``staging_<layout>``."""
+        return self.table(replace(STAGING, name=f"{STAGING.name}_{layout}"))
+
+    def staging_tables(self) -> list[MonthlyTable]:
+        """The staging tables of all layouts that were ever staged."""
+        names = (name.partition("_") for name in self.folder.names())
+        return [self.staging_table(rest) for kind, _, rest in names if kind == STAGING.name and rest]
 
     def star(self, unique_ids: bool = False) -> Star:
         """The stored fact table and dimensions, for reporting."""
@@ -78,10 +97,26 @@ class Warehouse:
 
     def import_fact(self, fact: DataFrame) -> None:
         """Take over fact rows from elsewhere as they are. Columns that they lack become null."""
-        self.fact.replace_months(spread_by_month(with_pickup_month(fact), "pickup_month"))
+        self.fact.replace_months(with_pickup_month(fact))
 
     def retired_folders(self) -> list[str]:
         """Folders that no table reads any more. They can be deleted while no job is running."""
         used = self.folder.names()
-        tables = (self.table(spec) for spec in TABLES if spec.name in used)
+        tables = [self.table(spec) for spec in TABLES if spec.name in used] + self.staging_tables()
         return [folder for table in tables for folder in table.retired_folders()]
+
+    def _progress_names(self, spec: TableSpec) -> list[str]:
+        names = (self.folder / spec.name).names()
+        return ["progress", *(name for name in names if name.startswith("progress-"))]
+
+
+@atexit.register
+def drop_scratch() -> None:
+    """Drop the scratch warehouses that this process made, so that no metastore collects them.
+
+    This happens at exit. Call it yourself before stopping a session, once all results are read.
+    """
+    while _scratch_warehouses:
+        warehouse = _scratch_warehouses.pop()
+        if warehouse.spark.sparkContext is SparkContext._active_spark_context:
+            warehouse.spark.sql(f"DROP DATABASE IF EXISTS {identifier(warehouse.database)} CASCADE")

@@ -5,8 +5,8 @@ So new contents go to a new *load* folder, and ``ALTER TABLE`` then points the t
 it. A month is therefore always whole, also on object stores; a table can be rewritten from itself;
 and running queries keep their files. Replaced folders are listed for the operator, never deleted.
 
-Each change is also noted beside the data, so that a session whose catalog does not know the table
-can register it again, much as ``RECOVER PARTITIONS`` does for tables in the default layout.
+Each change is first noted beside the data. A catalog that does not know the table, or that missed
+a change, catches up from there, much as ``RECOVER PARTITIONS`` does for the default layout.
 """
 
 from __future__ import annotations
@@ -28,6 +28,8 @@ from tripmart.schemas import TableSpec
 Pointers = dict[str, str | None]
 
 _WHOLE = "all"
+# The table property that holds the number of the last note that the catalog has followed.
+_APPLIED = "tripmart.note"
 
 
 class _History:
@@ -36,23 +38,26 @@ class _History:
     def __init__(self, folder: Folder):
         self._folder = folder
 
-    def latest(self) -> tuple[Pointers, dict[str, str]]:
-        return self._read(self._last_number())
-
-    def note(self, pointers: Pointers, columns: dict[str, str]) -> None:
-        number = self._last_number()
-        known_pointers, known_columns = self._read(number)
-        note = {"pointers": known_pointers | pointers, "columns": known_columns | columns}
-        self._folder.write_text(f"{number + 1:08d}.json", json.dumps(note))
-
-    def _last_number(self) -> int:
+    def last_number(self, known: int) -> int:
+        """The newest note's number; the folder is listed only if ``known`` is not the newest."""
+        if not self._folder.has(self._name(known + 1)):
+            return known
         notes = [name for name in self._folder.names() if name.endswith(".json")]
-        return int(notes[-1].removesuffix(".json")) if notes else 0
+        return int(notes[-1].removesuffix(".json"))
 
-    def _read(self, number: int) -> tuple[Pointers, dict[str, str]]:
-        note = json.loads(self._folder.read_text(f"{number:08d}.json")) if number else {}
+    def read(self, number: int) -> tuple[Pointers, dict[str, str]]:
+        note = json.loads(self._folder.read_text(self._name(number))) if number else {}
         return note.get("pointers", {}), note.get("columns", {})
 
+    def note(self, after: int, pointers: Pointers, columns: dict[str, str]) -> None:
+        known_pointers, known_columns = self.read(after)
+        note = {"pointers": known_pointers | pointers, "columns": known_columns | columns}
+        self._folder.write_text(self._name(after + 1), json.dumps(note))
+
+    @staticmethod
+    def _name(number: int) -> str:
+        return f"{number:08d}.json"
+
 
 class _CatalogTable(ABC):
     """What unpartitioned and monthly tables have in common."""
@@ -64,31 +69,38 @@ class _CatalogTable(ABC):
         self._folder = folder
         self._loads = folder / "loads"
         self._history = _History(folder / "history")
-        self._publishing = threading.Lock()
+        self._publishing = threading.RLock()
+        self._applied = 0
 
     def create(self) -> None:
-        """Register the table, with whatever was published before, unless the catalog has it."""
+        """Register the table unless the catalog has it, and bring it up to what was published."""
         if self.spark.catalog.tableExists(self.name):
-            return
-        pointers, added_columns = self._history.latest()
-        columns = [f"{f.name} {f.type} COMMENT {literal(f.comment)}" for f in self.spec.fields]
-        if added_columns:
-            columns.append(ddl(added_columns))
-        month = self.spec.month_column
-        partitioning = f"PARTITIONED BY ({month})" if month else ""
-        location = self._folder / "initial"
-        location.create()
-        self.spark.sql(
-            f"CREATE TABLE {self.name} ({', '.join(columns)}) USING parquet {partitioning} "
-            f"LOCATION {literal(location)} COMMENT {literal(self.spec.comment)}"
-        )
-        if pointers:
-            self._point(pointers)
+            properties = dict(self.spark.sql(f"SHOW TBLPROPERTIES {self.name}").collect())
+            self._applied = int(properties.get(_APPLIED, 0))
+        else:
+            columns = (f"{f.name} {f.type} COMMENT {literal(f.comment)}" for f in self.spec.fields)
+            period = self.spec.partition_column
+            partitioning = f"PARTITIONED BY ({period})" if period else ""
+            location = self._folder / "initial"
+            location.create()
+            self.spark.sql(
+                f"CREATE TABLE {self.name} ({', '.join(columns)}) USING parquet {partitioning} "
+                f"LOCATION {literal(location)} COMMENT {literal(self.spec.comment)}"
+            )
+        self._catch_up()
 
     def read(self) -> DataFrame:
         """The table's rows."""
+        self._catch_up()
         return self.spark.table(self.name)
 
+    def add_columns(self, columns: Mapping[str, str]) -> dict[str, str]:
+        """Add those of the typed ``columns`` that the table lacks, and return all it then has."""
+        known = dict(self.read().dtypes)
+        added = {name: kind for name, kind in columns.items() if name not in known}
+        self._publish({}, added)
+        return dict(self.read().dtypes) if added else known
+
     def new_load(self) -> OwnFolder:
         """An empty folder for contents that are yet to be published."""
         return self._loads.new_subfolder()
@@ -101,24 +113,40 @@ class _CatalogTable(ABC):
     def _point(self, pointers: Pointers) -> None:
         """Make the catalog read each part from its load."""
 
-    def _publish(self, pointers: Pointers) -> None:
-        if pointers:
+    def _publish(self, pointers: Pointers, columns: dict[str, str] | None = None) -> None:
+        if pointers or columns:
             with self._publishing:
-                self._history.note(pointers, {})
-                self._point(pointers)
+                self._catch_up()
+                self._history.note(self._applied, pointers, columns or {})
+                self._catch_up()
+
+    def _catch_up(self) -> None:
+        """Tell the catalog what has been noted since. Safe to repeat after a stop at any point."""
+        with self._publishing:
+            number = self._history.last_number(self._applied)
+            if number == self._applied:
+                return
+            old_pointers, old_columns = self._history.read(self._applied)
+            pointers, columns = self._history.read(number)
+            known = self.spark.table(self.name).columns if columns != old_columns else columns
+            if added := {name: kind for name, kind in columns.items() if name not in known}:
+                self.spark.sql(f"ALTER TABLE {self.name} ADD COLUMNS ({ddl(added)})")
+            if moved := dict(pointers.items() - old_pointers.items()):
+                self._point(moved)
+            self.spark.sql(f"ALTER TABLE {self.name} SET TBLPROPERTIES ('{_APPLIED}' = {number})")
+            self._applied = number
 
     def _aligned(self, rows: DataFrame) -> DataFrame:
         """``rows`` in the table's columns and types. Columns new to the table are added to it."""
-        known = dict(self.read().dtypes)
-        if added := {name: kind for name, kind in rows.dtypes if name not in known}:
-            self.spark.sql(f"ALTER TABLE {self.name} ADD COLUMNS ({ddl(added)})")
-            self._history.note({}, added)
-            known = dict(self.read().dtypes)
+        if missing := [name for name in self.spec.keys if name not in rows.columns]:
+            raise ValueError(f"rows for {self.spec.name} lack the key columns {missing}")
+        known = self.add_columns(dict(rows.dtypes))
         given = {name: identifier(name) for name in rows.columns}
         values = {name: f"CAST({given.get(name, 'NULL')} AS {known[name]})" for name in known}
         return rows.select(*named(**values))
 
     def _location(self, partition: str = "") -> str:
+        self._catch_up()
         described = self.spark.sql(f"DESCRIBE TABLE EXTENDED {self.name} {partition}").collect()
         return next(row.data_type for row in described if row.col_name == "Location")
 
@@ -147,17 +175,20 @@ class Table(_CatalogTable):
 
 
 class MonthlyTable(_CatalogTable):
-    """A table partitioned by month, in which every month is published on its own."""
+    """A table partitioned by month, in which every month is published on its own.
+
+    A table that changes often can be partitioned by day instead; read "day" for "month" there.
+    """
 
     @property
     def column(self) -> str:
         """The partition column."""
-        return self.spec.month_column
+        return self.spec.partition_column
 
     def months(self) -> set[int]:
         """The months that hold rows. The catalog answers this without a scan."""
-        partitions = self.spark.sql(f"SHOW PARTITIONS {self.name}").collect()
-        return {int(row.partition.split("=")[1]) for row in partitions}
+        self._catch_up()
+        return self._catalog_months()
 
     def read(self, months: Iterable[int] | None = None) -> DataFrame:
         """The rows of some months, or of all."""
@@ -222,7 +253,7 @@ class MonthlyTable(_CatalogTable):
         return [path for path in written if path not in live]
 
     def _point(self, pointers: Pointers) -> None:
-        stored = set(map(str, self.months()))
+        stored = set(map(str, self._catalog_months()))
         added, dropped = [], []
         for month, load in pointers.items():
             partition = self._partition(month)
@@ -238,5 +269,9 @@ class MonthlyTable(_CatalogTable):
         if dropped:
             self.spark.sql(f"ALTER TABLE {self.name} DROP IF EXISTS {', '.join(dropped)}")
 
+    def _catalog_months(self) -> set[int]:
+        partitions = self.spark.sql(f"SHOW PARTITIONS {self.name}").collect()
+        return {int(row.partition.split("=")[1]) for row in partitions}
+
     def _partition(self, month: int | str) -> str:
         return f"PARTITION ({self.column} = {literal(str(month))})"
