@@ -44,7 +44,8 @@ def scanned_pairs(ledger):
 
 def test_spans_are_code_points_in_rule_order(spark, ledger, either_join):
     texts = dict(enumerate(PLANTED * 2)) | ODD_TEXTS
-    found = {key: row.findings for key, row in by_id(scan_secrets(frame(spark, texts), ledger)).items()}
+    rows = by_id(scan_secrets(frame(spark, texts), ledger))
+    found = {doc_id: row.findings for doc_id, row in rows.items()}
     assert found == {doc_id: spans_of(text) for doc_id, text in texts.items()}
     assert found[0][:2] == [("assign", 13, 45), ("hex", 13, 45)]
     assert found[1] == [("assign", 24, 30), ("assign", 63, 71)]

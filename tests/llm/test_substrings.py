@@ -28,12 +28,9 @@ def kept_words(texts, width=13):
 
 @given(st.lists(few_words, max_size=4), few_words, st.integers(0, 4))
 def test_matching_statistics_see_earlier_documents_only(passages, words, before):
-    earlier = [b"".join(passage) for passage in passages[:before]]
+    earlier = b"|".join(map(b"".join, passages[:before]))
     expected = [
-        max(
-            (n for n in range(end + 1) if any(b"".join(words[end - n : end]) in p for p in earlier)),
-            default=0,
-        )
+        max(n for n in range(end + 1) if b"".join(words[end - n : end]) in earlier)
         for end in range(1, len(words) + 1)
     ]
     automaton = SuffixAutomaton(build_automaton(enumerate(passages)))
@@ -53,7 +50,7 @@ def test_removal_is_exact(spark, either_join, width):
     corpus = with_shuffled_ids(rng, texts) | ODD_TEXTS
 
     found = by_id(remove_repeated_passages(frame(spark, corpus), width, shard_words=1000))
-    assert {doc_id: words_of(row.text) for doc_id, row in found.items()} == kept_words(corpus, width)
+    assert {key: words_of(row.text) for key, row in found.items()} == kept_words(corpus, width)
     for doc_id, row in found.items():
         assert row.n_words == len(words_of(corpus[doc_id]))
         assert row.n_removed == row.n_words - len(words_of(row.text))

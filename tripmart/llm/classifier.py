@@ -24,6 +24,7 @@ from tripmart.llm.execution import (
     map_chunks,
     map_groups,
     settled_labels,
+    stable_sample,
     stored,
     supply_package,
     texts_of,
@@ -85,12 +86,12 @@ def fit_classifier(
     Without examples every text scores 0.5, and with one class every text is put in that class.
     """
     texts = texts_of(documents)
-    draw = [F.xxhash64("doc_id"), F.col("doc_id")]
     present = settled_labels(labels).join(texts.select("doc_id").distinct(), "doc_id")
-    sample = texts.join(broadcast_if_small(stored(present.orderBy(*draw).limit(max_rows))), "doc_id")
+    drawn = stored(stable_sample(stored(present), max_rows, "doc_id"))
+    sample = texts.join(broadcast_if_small(drawn), "doc_id")
 
     examples = map_chunks(sample, _examples, "doc_id long, label int, n long, features binary")
-    so_far = Window.partitionBy("task").orderBy(*draw)
+    so_far = Window.partitionBy("task").orderBy(F.xxhash64("doc_id"))
     bounded = (
         stored(examples.withColumn("task", F.lit(0)))
         .withColumn("total", F.sum("n").over(so_far.rowsBetween(Window.unboundedPreceding, 0)))

@@ -10,7 +10,6 @@ from itertools import batched, groupby
 from operator import itemgetter
 from pathlib import Path
 
-import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -198,6 +197,27 @@ def attach(
     return laned.join(copies, [key, lane], how).drop(lane)
 
 
+def most_frequent(table: DataFrame, count: int, ties: str) -> pa.Table:
+    """The ``count`` rows of a stored table that have the highest ``n``, in descending order.
+
+    A top-k alone would send ``count`` rows of every partition to one task. A histogram first finds
+    the order of magnitude below which no row has a chance.
+    """
+    magnitude = F.length(F.bin("n"))
+    reached = least = 0
+    for least, rows in sorted(table.groupBy(magnitude).count().collect(), reverse=True):
+        if (reached := reached + rows) >= count:
+            break
+    return table.where(magnitude >= least).orderBy(F.desc("n"), ties).limit(count).toArrow()
+
+
+def stable_sample(rows: DataFrame, count: int, *columns: str) -> DataFrame:
+    """The ``count`` rows whose ``columns`` hash lowest. About twice as many leave their tasks."""
+    draw = F.xxhash64(*columns)
+    share = min((2 * count + 100) / max(rows.count(), 1), 1)
+    return rows.where(draw / 2.0**64 + 0.5 <= share).orderBy(draw, *columns).limit(count)
+
+
 def hashed(parts: int | Column, *columns: str | Column) -> Column:
     """A stable, evenly spread number from 0 to ``parts - 1``."""
     return F.pmod(F.xxhash64(*columns), F.lit(parts))

@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tripmart.llm import ragged
-from tripmart.llm.execution import map_chunks, stored, texts_of
+from tripmart.llm.execution import map_chunks, most_frequent, stored, texts_of
 from tripmart.llm.word_classes import cluster_words
 from tripmart.llm.words import Words
 
@@ -94,7 +94,7 @@ def fit_class_model(
 
     # Leaving very long words to the tail bounds the head in bytes as well.
     short = vocabulary.where(F.length("word").between(1, 64))
-    top = short.orderBy(F.desc("n"), "word").limit(max(head_words, clustered_words)).toArrow()
+    top = most_frequent(short, max(head_words, clustered_words), ties="word")
     counts = top["n"].to_numpy()
     clustered = int((counts[:clustered_words] >= LEAST_CLUSTERED_COUNT).sum())
     head = Head(top["word"].combine_chunks().cast(pa.large_binary()), counts, clustered)

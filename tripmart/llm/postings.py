@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tripmart.llm import ragged
-from tripmart.llm.execution import map_chunks, map_groups
+from tripmart.llm.execution import map_chunks, map_groups, most_frequent, stored
 from tripmart.llm.words import flat_bytes, slices
 
 BUCKET_POSTINGS = 1_000_000
@@ -124,15 +124,13 @@ def _survey(texts: DataFrame, post: Callable) -> tuple[int, pd.DataFrame]:
         keys = pa.array(prints, mask=np.arange(len(prints)) == len(prints) - 1)
         return [keys, docs, tags, np.append(counts[often], counts.sum())]
 
-    found = (
+    counted = stored(
         map_chunks(texts, recurring, "print long, doc long, tag long, n long")
         .groupBy("print")
         .agg(F.sum("n").alias("n"), F.min("doc").alias("doc"), F.min_by("tag", "doc").alias("tag"))
         .where(F.col("print").isNull() | (F.col("n") >= _SALTED_IN_ALL))
-        .orderBy(F.desc("n"), "print")
-        .limit(MAX_SALTED + 1)
-        .toArrow()
     )
+    found = most_frequent(counted, MAX_SALTED + 1, ties="print")
     return sum(found["n"][:1].to_pylist()), found.slice(1).to_pandas().set_index("print")
 
 

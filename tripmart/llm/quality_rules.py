@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tripmart.llm import ragged
-from tripmart.llm.execution import map_chunks, settled_labels, stored, texts_of
+from tripmart.llm.execution import map_chunks, settled_labels, stable_sample, stored, texts_of
 from tripmart.llm.isolation import IsolationForest
 from tripmart.llm.words import WHITESPACE, Words, byte_mask
 
@@ -104,7 +104,7 @@ def _anomaly(measured: DataFrame, statistics: tuple[str, ...]) -> Column:
             for name, median in zip(statistics, medians.first())
         )
     )
-    drawn = measured.orderBy(F.xxhash64(*measured.columns)).limit(TREES * TREE_POINTS)
+    drawn = stable_sample(measured, TREES * TREE_POINTS, *measured.columns)
     points = np.array([row[0] for row in drawn.select(rates).collect()]).reshape(-1, width)
     forest = IsolationForest(points, TREES, TREE_POINTS)
 

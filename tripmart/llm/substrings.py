@@ -70,7 +70,8 @@ def remove_repeated_passages(
     matches = stream(passages.where("NOT is_reference"), automata, min_words)
 
     spans = matches.groupBy("doc_id").agg(F.collect_set(F.array("start", "end")).alias("spans"))
-    return map_chunks(texts.join(broadcast_if_small(stored(spans)), "doc_id", "left"), _cut, _RESULT)
+    marked = texts.join(broadcast_if_small(stored(spans)), "doc_id", "left")
+    return map_chunks(marked, _cut, _RESULT)
 
 
 def _plan_visits(texts: DataFrame, min_words: int, shard_words: int) -> DataFrame:

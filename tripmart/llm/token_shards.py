@@ -160,12 +160,12 @@ def _pack(documents: Iterator[dict], length: int, padding: bytes) -> Iterator[tu
 
 
 def _numbered(packed: DataFrame) -> DataFrame:
-    """Add ``sequence_id``, counting through the parts; their sizes are added up stripe by stripe."""
+    """Add ``sequence_id``, counting through the parts, whose sizes are added up in stripes."""
     size = F.col("count")
     parts = packed.groupBy("part").count()
     parts = parts.withColumn("stripe", F.expr(f"part div {_PARTS_PER_STRIPE}"))
     stripes = parts.groupBy("stripe").agg(F.sum(size).alias("count"))
-    starts = stripes.select("stripe", (F.sum(size).over(Window.orderBy("stripe")) - size).alias("n"))
+    starts = stripes.selectExpr("stripe", "sum(count) OVER (ORDER BY stripe) - count AS n")
     within = F.sum(size).over(Window.partitionBy("stripe").orderBy("part")) - size
     firsts = parts.join(starts, "stripe").select("part", (F.col("n") + within).alias("first"))
     numbered = attach(packed, stored(firsts), "part", "number")

@@ -28,7 +28,7 @@ def cluster_words(
 ) -> tuple[np.ndarray, np.ndarray]:
     """The class of each symbol, and the matrix of bigram counts between classes.
 
-    ``bigrams`` are ``(first, second, n)``. Symbols below ``n_words`` are words, most frequent first.
+    ``bigrams`` are ``(first, second, n)``. Symbols below ``n_words`` are words, commonest first.
     The ``n_fixed`` symbols after them each keep a class of their own, numbered from ``n_classes``.
     Every symbol must start as many bigrams as it ends. A step that lowers the likelihood is undone.
     """
@@ -121,5 +121,5 @@ def _gains(counts: np.ndarray, after: np.ndarray, before: np.ndarray, doubled: f
     rows = growth(counts[:, after > 0], after[after > 0]).sum(axis=1)
     columns = growth(counts.T[:, before > 0], before[before > 0]).sum(axis=1)
     inner = counts.diagonal()
-    crossing = growth(inner, after + before + doubled) - growth(inner, after) - growth(inner, before)
+    crossing = growth(inner + after, before + doubled) - growth(inner, before)
     return rows + columns + crossing - 2 * growth(counts.sum(axis=1), after.sum() + doubled)
