@@ -30,19 +30,24 @@ from tripmart.llm.execution import (
     texts_of,
 )
 from tripmart.llm.svm import fit_hinge
-from tripmart.llm.words import Grams, Words, slices
+from tripmart.llm.words import Words, slices
 
 # Word n-grams hash to the lower half of the features, and shape n-grams to the upper half.
 FEATURES = 1 << 21
 _FAMILY = FEATURES // 2
-# In a shape, all capitals look alike, as do all digits and all other letters.
-_SHAPES = bytes.maketrans(
-    (string.ascii_uppercase + string.digits + string.ascii_lowercase).encode()
-    + bytes(range(128, 256)),
-    b"A" * 26 + b"0" * 10 + b"a" * (26 + 128),
+# A shape is a word's first, middle and last byte, where those of each group here look alike.
+_ALIKE = (
+    string.ascii_uppercase.encode(),
+    string.ascii_lowercase.encode() + bytes(range(128, 256)),
+    string.digits.encode(),
+    b"#$%&*+<=>@^~",
 )
-# A long text has nearly every shape somewhere, so a shape n-gram counts from this share of words.
-_TYPICAL_SHARE = 0.01
+_SHAPES = bytes.maketrans(b"".join(_ALIKE), b"".join(group[:1] * len(group) for group in _ALIKE))
+# The shape of any word that repeats the one before it.
+_ECHO = -1
+# A long text has nearly every shape somewhere. So a shape n-gram has a row of indicators, and sets
+# one for each percent of the words that it makes up.
+_SHARE_STEPS = 100
 # A text on the margin gets a score of about 0.9 or 0.1.
 _SCORE_SLOPE = 2.2
 
@@ -118,20 +123,20 @@ def _indicators(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The distinct features of each text in ascending order, and their bounds."""
     words = Words(texts)
     letters = np.frombuffer(words.data.translate(_SHAPES), np.uint8)
-    echo = np.zeros(len(words.starts), bool)
-    echo[1:] = (words.codes[1:] == words.codes[:-1]) & (words.texts[1:] == words.texts[:-1])
-    shapes = echo.astype(np.int64)
+    shapes = np.zeros(len(words.starts), np.int64)
     for place in (words.starts, (words.starts + words.ends - 1) // 2, words.ends - 1):
         shapes = shapes << 8 | letters[place]
+    shapes[1:][(words.codes[1:] == words.codes[:-1]) & (np.diff(words.texts) == 0)] = _ECHO
 
-    def keys(grams: list[Grams], offset: int) -> np.ndarray:
-        return np.concatenate([g.texts * FEATURES + offset + g.prints % _FAMILY for g in grams])
+    def keys(prints: np.ndarray) -> np.ndarray:
+        grams = (words.grams(n, prints) for n in (1, 2))
+        return np.concatenate([own.texts * FEATURES + own.prints % _FAMILY for own in grams])
 
-    of_words = keys([words.grams(n) for n in (1, 2)], 0)
-    of_shapes = keys([words.grams(n, ragged.scramble(shapes)) for n in (1, 2)], _FAMILY)
-    of_shapes, counts = np.unique(of_shapes, return_counts=True)
-    typical = counts >= _TYPICAL_SHARE * words.counts[of_shapes // FEATURES]
-    distinct = ragged.sorted_distinct(np.concatenate((of_words, of_shapes[typical])))
+    shape_keys, counts = np.unique(keys(ragged.scramble(shapes)), return_counts=True)
+    steps = _SHARE_STEPS * counts // words.counts[shape_keys // FEATURES]
+    owners, stepped = np.divmod(ragged.ranges(shape_keys, steps), FEATURES)
+    of_shapes = owners * FEATURES + _FAMILY + stepped % _FAMILY
+    distinct = ragged.sorted_distinct(np.concatenate((keys(words.prints), of_shapes)))
     bounds = np.searchsorted(distinct, np.arange(len(texts) + 1) * FEATURES)
     return (distinct & (FEATURES - 1)).astype(np.int32), bounds
 
