@@ -130,3 +130,11 @@ def test_surrogate_keys_count_on_in_id_order(spark, warehouse):
     assert [register(2**50, 9), register(2**40, 9, 5), register(5)] == [2, 2, 0]
     registry = warehouse.table(LOCATION_REGISTRY).read()
     assert [row[:2] for row in rows_of(registry)] == [(1, 9), (2, 2**50), (3, 5), (4, 2**40)]
+
+
+def test_county_names_do_not_chain(spark, warehouse):
+    dimensions.update_zones(warehouse, zone_list(spark))
+    counties = spark.createDataFrame([("North", "South"), ("South", "Bay")], ["borough", "county"])
+    dimensions.borough_to_county(warehouse, counties)
+    boroughs = warehouse.locations.read().select("location_key", "borough")
+    assert rows_of(boroughs) == [(1, "South"), (2, "Bay"), (3, "Bay"), (4, "West")]

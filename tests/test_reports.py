@@ -1,6 +1,7 @@
 """Reports on hand-made rows, the export and the published views."""
 
 from datetime import date, datetime, timedelta
+from decimal import Decimal
 
 import pytest
 
@@ -8,7 +9,8 @@ from tests.builders import fact_of, star_of, stored, zone_list
 from tests.comparison import rows_of
 from tripmart.operators.star import SummarizedStar
 from tripmart.plans.dimensions import bootstrap
-from tripmart.reports import export, fleet, geography, management, segments, trends, views
+from tripmart.quality.warehouse_checks import data_completeness
+from tripmart.reports import export, fleet, geography, management, revenue, segments, trends, views
 from tripmart.sources.dataset import Dataset
 
 
@@ -61,6 +63,52 @@ def test_trip_between_airports_is_from_an_airport(spark):
     assert [row[:2] for row in report.collect()] == [("From Airport", 2), ("To Airport", 1)]
 
 
+def test_ties_at_the_cut_go_by_name_with_null_last(spark):
+    zones = [(1, "North", None, None), (2, "North", "b", None), (3, "North", "B", None)]
+    star = star_of(spark, stored(1), stored(2), stored(3), zones=zones)
+    for report in (geography.top_pickup_zones, management.revenue_by_zone):
+        assert [row.zone_name for row in report(star, limit=2).collect()] == ["B", "b"]
+
+
+def test_rollup_tells_a_null_borough_from_the_total(spark):
+    zones = [(1, None, "Nowhere", None), (2, "South", "Harbour", None)]
+    rollup = revenue.revenue_rollup(star_of(spark, stored(1, fare=4), stored(2), zones=zones))
+    assert rows_of(rollup) == [
+        (period, *figures)
+        for period in ("2024", "2024-01", "2024-Q1", "all")
+        for figures in ((False, "South", 1, 10, 10), (False, None, 1, 4, 4), (True, None, 2, 14, 7))
+    ]
+
+
+def test_components_show_what_a_total_leaves_unexplained(spark):
+    tipped = stored(tip_amount=Decimal(2), total_amount=Decimal(12))
+    padded = stored(total_amount=Decimal("10.50"), trip_type_key=7)
+    (row,) = revenue.revenue_by_component(star_of(spark, tipped, padded, stored())).collect()
+    assert row == (202401, "Unknown", 2, 20, 0, 0, 2, 0, 0, 0, 0, 22.5, 0.5, 1)
+
+
+def test_flow_counts_each_end_of_each_trip_once(spark):
+    trips = (*[stored(1, 2, trip_id="twice", dropoff_time_key=1200)] * 2, stored(1, -1))
+    assert rows_of(geography.zone_flow_balance(star_of(spark, *trips))) == [
+        (1, "Mill Lane", "Morning", 2, 0, -2),
+        (2, "Harbour", "Afternoon", 0, 1, 1),
+    ]
+
+
+def test_completeness_counts_unknown_keys_but_not_unlisted_ones(spark):
+    star = star_of(spark, stored(-1, 999, vendor_key=-1, source_file="a"), stored(1, -1))
+    rows = data_completeness(star).collect()
+    assert [row[:6] for row in rows] == [("a", 1, 1, 1, 0, 0), (None, 1, 0, 0, 1, 0)]
+
+
+def test_heatmap_and_speed_by_hand(spark):
+    sunday_night = stored(miles=10, pickup_date_key=20240114, pickup_time_key=2345)
+    star = star_of(spark, sunday_night, stored(miles=2, trip_duration_minutes=50))
+    assert management.demand_heatmap(star).collect() == [("Monday", 8, 1), ("Sunday", 23, 1)]
+    # Twelve miles in an hour, although the two trips' own speeds average 31.2.
+    assert management.efficiency_summary(star).collect() == [(30, 6, 12)]
+
+
 def test_peaks_count_carried_trips_but_not_back_to_back_ones(spark):
     def at(hours):
         return datetime(2024, 1, 1) + timedelta(hours=hours)

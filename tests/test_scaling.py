@@ -14,7 +14,7 @@ from tripmart.operators import cleaning
 from tripmart.operators.combining import lookup_table
 from tripmart.operators.ranking import lower_medians, with_ordinal
 from tripmart.operators.star import Star, SummarizedStar
-from tripmart.plans.fact_writing import write_fact
+from tripmart.plans.fact_writing import Inventory, write_fact
 from tripmart.quality import check_sql, delivery_checks
 from tripmart.reports import geography, trends, views
 from tripmart.sources.dataset import Dataset
@@ -80,9 +80,9 @@ def test_cleaning_needs_no_shuffle_and_is_small_enough_to_compile(data, plan_of)
 
 @pytest.mark.parametrize("copies", [1, 40])
 def test_facts_are_written_without_a_shuffle_at_any_size(data, warehouse, plan_of, copies):
-    paths = [data.path("trip_records")] * copies
+    records = conform(data.spark.read.parquet(*[data.path("trip_records")] * copies))
     with mock.patch.object(warehouse.fact, "write", plan_of):
-        assert "Exchange" not in write_fact(warehouse, conform(data.spark.read.parquet(*paths)), [1])
+        assert "Exchange" not in write_fact(warehouse, records, Inventory(records).stock)
 
 
 def test_copies_are_compared_in_one_shuffle_of_records(data, plan_of):

@@ -13,7 +13,7 @@ from tripmart.folders import Folder
 from tripmart.schemas import DROPOFF, PICKUP, TRIP_COLUMNS
 from tripmart.sources import archive, queries, records
 from tripmart.sources.landing import read_landing, scan_landing
-from tripmart.sources.zone_csv import read_zone_lookup
+from tripmart.sources.zone_csv import parse_zone_lines, read_zone_lookup
 
 TEXT_TIMES = {PICKUP: "2018-03-11T02:30:00", DROPOFF: "2018-03-11 02:50:00"}
 OLD_LAYOUT = {
@@ -112,3 +112,16 @@ def test_zone_file_keeps_its_text_and_rejects_malformed_lines(spark, tmp_path):
     path.write_text("id,borough,zone,area\nnone,a,b,c\n")
     with pytest.raises(Py4JJavaError, match="MALFORMED_RECORD"):
         read_zone_lookup(spark, str(path)).collect()
+
+
+def test_malformed_zone_lines_are_marked_and_not_repaired(spark):
+    sound = ['1,"North, Upper","The ""Mill""",N/A', '"2",,"",x']
+    malformed = ["3,a,b", "3,a,b,c,d", "x,a,b,c", '3,"a,b,c', '3,a"b,c,d']
+    lines = spark.createDataFrame(
+        list(enumerate(["id,borough,zone,area", "", *sound, *malformed])), ["line_no", "line_text"]
+    )
+    assert [row[1:] for row in rows_of(parse_zone_lines(lines))] == [
+        (1, "North, Upper", 'The "Mill"', "N/A", True),
+        (2, None, None, "x", True),
+        *[(None, None, None, None, False)] * len(malformed),
+    ]

@@ -6,7 +6,6 @@ from collections.abc import Iterable
 from itertools import batched
 
 from pyspark.sql import DataFrame, Row
-from pyspark.sql import functions as F
 
 from tripmart.errors import InvalidInputError
 from tripmart.functions.expressions import named, one_of

@@ -187,8 +187,8 @@ def recover_backfill(
         earlier = checkpoint(log.read().select("run_id"))
         job()
         sizes = warehouse.fact.read().groupBy(*named(source_month="pickup_month")).count()
-        entries = log.read().join(earlier, "run_id", "left_anti").join(sizes, "source_month", "left")
-        report = entries.select(
+        entries = log.read().join(earlier, "run_id", "left_anti")
+        report = entries.join(sizes, "source_month", "left").select(
             *named(phase=literal(phase)),
             *("source_month", "run_id", "attempt", "run_state", "last_task"),
             *named(fact_rows="coalesce(count, 0)"),

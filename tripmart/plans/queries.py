@@ -69,7 +69,7 @@ def retry_failed_months(spark: SparkSession, data_dir: str) -> DataFrame:
 def recover_backfill(
     spark: SparkSession, data_dir: str, first: int = 201801, last: int = 202512
 ) -> DataFrame:
-    """Backfill a range, retry the log's unfinished months from the archive, and list all attempts."""
+    """Backfill a range, retry unfinished months from the archive, and list all attempts."""
     data = Dataset(spark, data_dir)
     warehouse = _working_copy(data)
     warehouse.table(schemas.LOAD_RUNS).replace(data.table("load_runs"))

@@ -4,7 +4,7 @@ Records are equal if they agree in all trip columns. As in Spark's grouping, nul
 equals NaN and 0 equals -0. So pass raw records, or those of ``as_delivered``, not conformed ones.
 
 A record is identified by its file and its row there, and files follow each other by month and name.
-Where ``source_row`` counts on across files in order of arrival, say so with ``numbered_on_arrival``.
+Where ``source_row`` counts on across files, in order of arrival, set ``numbered_on_arrival``.
 """
 
 from __future__ import annotations
@@ -179,9 +179,9 @@ def _with_position(records: DataFrame, numbered_on_arrival: bool) -> DataFrame:
     if numbered_on_arrival:
         return derive(records, position="source_row")
     files = records.select("source_month", "source_file").distinct()
-    numbers = derive(files, position="bigint(row_number() OVER (ORDER BY source_month, source_file))")
+    numbers = derive(files, position="row_number() OVER (ORDER BY source_month, source_file)")
     numbered = records.join(lookup_table(numbers), files.columns)
-    return derive(numbered, position=f"shiftleft(position, {_ROW_BITS}) + source_row")
+    return derive(numbered, position=f"shiftleft(bigint(position), {_ROW_BITS}) + source_row")
 
 
 def _reversal_pairs(records: DataFrame, block_bits: int) -> DataFrame:

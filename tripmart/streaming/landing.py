@@ -45,7 +45,7 @@ class LandingFeed:
 
     The new files of a month are accepted or refused together. They are ``unreadable``, have a
     ``missing_column`` or hold a ``bad_timestamp``, and never stop other months. A feed into the
-    fact table also logs every loaded month, and every refused one with that reason as its last task.
+    fact table also logs each loaded month, and each refused one with its reason as the last task.
     """
 
     def __init__(self, spark: SparkSession, folder: str, options: Mapping[str, str] = BATCH_LIMIT):
@@ -158,4 +158,5 @@ def _validate(spark: SparkSession, paths: dict[int, list[str]]) -> tuple[Landing
         for _, found in in_parallel(spark, singly):
             faults |= found
         return landing, faults
-    return landing, faults | {m: "bad_timestamp" for m, row in figures.items() if row.bad_timestamps}
+    mistimed = (month for month, row in figures.items() if row.bad_timestamps)
+    return landing, faults | dict.fromkeys(mistimed, "bad_timestamp")

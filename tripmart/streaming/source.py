@@ -26,7 +26,7 @@ class Feed(Protocol):
     def start(
         self, warehouse: Warehouse, target: TableSpec, sink: Sink, every: str | None
     ) -> StreamingQuery:
-        """Run ``every`` so often, or for ``None`` until caught up; progress lies with ``target``."""
+        """Run ``every`` so often, or else until caught up. Progress is kept with ``target``."""
 
 
 class RecordFeed:

@@ -88,8 +88,9 @@ class Warehouse:
 
     def staging_tables(self) -> list[MonthlyTable]:
         """The staging tables of all layouts that were ever staged."""
-        names = (name.partition("_") for name in self.folder.names())
-        return [self.staging_table(rest) for kind, _, rest in names if kind == STAGING.name and rest]
+        prefix = f"{STAGING.name}_"
+        names = (name for name in self.folder.names() if name.startswith(prefix))
+        return [self.staging_table(name.removeprefix(prefix)) for name in names]
 
     def star(self, unique_ids: bool = False) -> Star:
         """The stored fact table and dimensions, for reporting."""
