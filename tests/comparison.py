@@ -3,20 +3,19 @@
 from __future__ import annotations
 
 import math
+from pathlib import Path
 
 import duckdb
 from pyspark.sql import DataFrame
 
-from tests.hostile_data import TABLES
-
 _SPARK_TYPES = {"INTEGER": "int", "VARCHAR": "string", "TIMESTAMP": "timestamp_ntz"}
 
 
 def run_sql(statement: str, data_dir: str) -> tuple[list[tuple[str, str]], list[tuple]]:
     """The columns, with Spark's type names, and the rows of a statement over a dataset."""
     with duckdb.connect() as connection:
-        for name in TABLES:
-            connection.read_parquet(f"{data_dir}/{name}.parquet").create_view(name)
+        for table in Path(data_dir).glob("*.parquet"):
+            connection.read_parquet(str(table)).create_view(table.stem)
         result = connection.sql(statement)
         types = [_SPARK_TYPES.get(str(kind), str(kind).lower()) for kind in result.types]
         return list(zip(result.columns, types)), result.fetchall()
