@@ -56,7 +56,7 @@ class PostingExchange:
 
     def __init__(self, texts: DataFrame, post: Callable[[pa.RecordBatch], Postings]):
         context = texts.sparkSession.sparkContext
-        total, salted = _survey(texts, post)
+        total, salted = _census(texts, post)
         self.buckets = max(math.ceil(total / BUCKET_POSTINGS), context.defaultParallelism)
         self._texts, self._post, self._salted = texts, post, context.broadcast(salted)
 
@@ -112,7 +112,7 @@ def unpack(rows: pa.Table) -> list[np.ndarray]:
     return columns
 
 
-def _survey(texts: DataFrame, post: Callable) -> tuple[int, pd.DataFrame]:
+def _census(texts: DataFrame, post: Callable) -> tuple[int, pd.DataFrame]:
     """The number of postings, and the count and a first holder of each fingerprint to salt."""
 
     def recurring(chunk: pa.RecordBatch) -> list:
