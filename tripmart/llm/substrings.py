@@ -148,7 +148,7 @@ def _match_broadcast(passages: DataFrame, automata: DataFrame, min_words: int) -
 
 
 def _match_in_lanes(passages: DataFrame, automata: DataFrame, min_words: int) -> DataFrame:
-    """Send each automaton only to the tasks that stream its visitors, bypassing the driver."""
+    """Copy each automaton, from executor to executor, to the tasks that stream its visitors."""
     lanes = stored(
         passages.groupBy("shard").agg(F.ceil(F.sum("n_words") / _LANE_WORDS).alias("lanes"))
     )
@@ -170,8 +170,8 @@ def _match_in_lanes(passages: DataFrame, automata: DataFrame, min_words: int) ->
 
 
 def _matches(automaton: SuffixAutomaton, passage: dict, min_words: int) -> Iterator[tuple]:
-    doc_id, offset = passage["doc_id"], passage["start"]
-    for start, end in automaton.maximal_matches(passage["words"].split(), doc_id, min_words):
+    doc_id, offset, words = passage["doc_id"], passage["start"], passage["words"].split()
+    for start, end in _merged(automaton.maximal_matches(words, doc_id, min_words)):
         yield doc_id, offset + start, offset + end
 
 
