@@ -89,7 +89,7 @@ def _plan_visits(texts: DataFrame, min_words: int, shard_words: int) -> DataFram
     later = leads.select("doc_id", shard, F.lit(False), "segment")
     earlier = leads.select("earlier_doc", shard, F.lit(True), "earlier_segment")
     return stored(
-        later.union(earlier)
+        later.union(earlier.distinct())
         .toDF("doc_id", "shard", "is_reference", "segment")
         .repartition("doc_id")
         .groupBy("doc_id", "shard", "is_reference")
