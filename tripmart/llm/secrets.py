@@ -82,6 +82,10 @@ class BlobLedger:
     def __init__(self, spark: SparkSession, folder: str):
         self._spark, self._root = spark, Folder(spark, folder)
 
+    def entries(self) -> list[str]:
+        """The names of the finished runs, oldest first."""
+        return [name for name in (self._root / "entries").names() if not name.startswith(".")]
+
     def scans(self) -> DataFrame:
         """``(blob, rules)``: the rule versions that a run applied to a blob."""
         return self._read("scans", _SCANS)
@@ -98,8 +102,8 @@ class BlobLedger:
         (self._root / "entries").write_text(entry, "")
 
     def _read(self, table: str, ddl: str) -> DataFrame:
-        entries = [name for name in (self._root / "entries").names() if not name.startswith(".")]
-        return self._spark.read.schema(ddl).parquet(*(f"{self._root}/{table}/{e}" for e in entries))
+        folders = (f"{self._root}/{table}/{entry}" for entry in self.entries())
+        return self._spark.read.schema(ddl).parquet(*folders)
 
 
 def scan_secrets(
@@ -129,8 +133,14 @@ def scan_secrets(
 
     unseen = stored(_unseen_pairs(paths, ledger.scans(), current))
     if not unseen.isEmpty():
-        # One place stands for each blob, so that no text is shuffled or scanned for its copies.
-        blobs = addressed.join(broadcast_if_small(unseen), ["place", "blob"])
+        # One place stands for each blob, so no copy is scanned and no blob is a hot key. Later
+        # runs list the few places to scan; the first lists the few to pass over.
+        at = ["place", "blob"]
+        if ledger.entries():
+            blobs = addressed.join(broadcast_if_small(unseen), at)
+        else:
+            copies = broadcast_if_small(stored(paths.select(at).join(unseen, at, "left_anti")))
+            blobs = addressed.join(copies, at, "left_anti").withColumn("rules", current)
         ledger.record(unseen.select("blob", "rules"), _find(blobs, rules))
 
     order = F.array_position(current, F.col("rule")).cast("int")
