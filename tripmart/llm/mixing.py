@@ -22,8 +22,8 @@ from tripmart.llm.execution import broadcast_if_small, hashed, stored
 
 # The most slots in one period, which is worked out in one row and then broadcast.
 MAX_PERIOD = 8192
-# Documents are numbered in parts of a source of about this size.
-PART_DOCUMENTS = 20_000
+# A source is numbered in many parts side by side, none with more than about so many documents.
+LEAST_PARTS, PART_DOCUMENTS = 256, 100_000
 SCHEDULE_COLUMNS = ("block", "release", "deadline", "slot", "position", "selected")
 
 
@@ -136,7 +136,7 @@ def _div(dividend: Column, divisor: Column | int) -> Column:
 
 
 def _scheduled(documents: DataFrame, mixture: Mixture, seed: int) -> DataFrame:
-    parts = math.ceil(documents.count() / PART_DOCUMENTS) or 1
+    parts = max(math.ceil(documents.count() / PART_DOCUMENTS), LEAST_PARTS)
     # A source is wrapped in a struct so that the null source joins like any other.
     rows = documents.select(
         F.struct("*").alias("row"),
