@@ -79,6 +79,28 @@ def test_other_widths_and_thresholds(spark, families, width, percent):
     assert_components(result, sets, all_links(sets, percent))
 
 
+def test_pages_that_link_only_to_a_short_one_are_neither_lost_nor_all_compared(spark, monkeypatch):
+    rng = random.Random(11)
+    page = prose(rng, 150)
+
+    def with_own_ending(length):
+        return page[:-length] + prose(rng, length, vocabulary=10**9)
+
+    close, far = ([with_own_ending(length) for _ in range(160)] for length in (2, 25))
+    corpus = with_shuffled_ids(rng, [page, page[:135], *close, *far])
+    tiles, join_tiles = [], JaccardJoin._join_tiles
+
+    def counting(join, seats, *rest):
+        tiles.append(seats.select("circle", "low_block", "high_block").distinct().count())
+        return join_tiles(join, seats, *rest)
+
+    monkeypatch.setattr(JaccardJoin, "_join_tiles", counting)
+    sets = shingle_sets(corpus)
+    result = JaccardJoin(frame(spark, corpus), block_sets=8).components()
+    assert_components(result, sets, all_links(sets))
+    assert tiles[1] <= 2 * tiles[0]
+
+
 def test_query_on_typical_documents(spark, typical_data, typical_texts):
     sets = shingle_sets(typical_texts)
     assert_components(queries.near_duplicate_groups(spark, typical_data), sets, all_links(sets))

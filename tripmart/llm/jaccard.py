@@ -6,6 +6,7 @@
    Equal sets are represented by their smallest id.
 3. Every shingle has an owner, one of its documents. A set joins the *circle* of each owner in its
    prefix, so two sets that link share a circle, and a family of near copies needs only a few.
+   The tokens that it has left from there on give its *reach*, the largest possible partner.
 4. Circles are cut into blocks of bounded size. A task joins one *tile* of one or two blocks.
 
 Shingles are compared by 64-bit fingerprints, so a pair of documents with a million words each has
@@ -20,7 +21,7 @@ from functools import partial
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tripmart.llm import prefixes, ragged
@@ -42,7 +43,9 @@ from tripmart.llm.words import Words, gram_prints
 _SHINGLES_PER_SEAT = 2000
 _TILE = ["circle", "low_block", "high_block"]
 _SETS = """doc_id long, n_shingles long, shingles binary, digest binary, matches int, seats long,
-    centrality double, circles array<struct<circle: long, leads: boolean>>"""
+    centrality double, circles array<struct<circle: long, reach: long>>"""
+_FOREST = """circle long, doc_id long, n_shingles long, reach long, seats long, root long,
+    settled boolean"""
 
 
 class JaccardJoin:
@@ -68,12 +71,13 @@ class JaccardJoin:
         self._classes = stored(classes.withColumn("class_id", F.coalesce("class_id", "doc_id")))
 
         members = self._classes.where("doc_id = class_id").select(
-            "doc_id", "seats", "centrality", F.inline("circles")
+            "doc_id", "n_shingles", "seats", "centrality", F.inline("circles")
         )
+        # The smaller set of a link reaches its own size. Pages of one template often never do.
         circles = members.groupBy("circle").agg(
             self._blocks_for(F.col("seats")).alias("blocks"),
             F.max_by("doc_id", "centrality").alias("anchor"),
-            ((F.count("*") > 1) & F.bool_or("leads")).alias("may_link"),
+            F.expr("count(*) > 1 AND bool_or(reach >= n_shingles)").alias("may_link"),
         )
         self._circles = stored(circles.where("may_link").drop("may_link"))
         self._members = attach(members, self._circles, "circle", "doc_id", "inner")
@@ -96,15 +100,16 @@ class JaccardJoin:
         """``(doc_id, n_shingles, component_id, class_id)``, with the smallest id that links reach.
 
         Each block is first joined with itself and its circle's most typical set, the anchor. Sets
-        that reach the anchor are connected, and need not be compared with each other. Only the
-        rest meet the other blocks, so a huge family of near copies takes linear work.
+        that get to the anchor are connected, and need not be compared with each other. Nor need
+        those whose reach falls short. Only the rest meet the other blocks, so a huge family of near
+        copies takes linear work, but for members that almost link to its anchor.
         """
-        ddl = "circle long, doc_id long, root long, seats long, settled boolean"
-        forest = stored(self._join_tiles(self._block_seats(), _tile_forest, ddl))
+        forest = stored(self._join_tiles(self._block_seats(), _tile_forest, _FOREST))
         split = self._circles.where("blocks > 1").select("circle")
         if not split.isEmpty():
-            seats = self._tile_seats(attach(forest, split, "circle", "doc_id", "inner"))
-            forest = forest.union(stored(self._join_tiles(seats, _tile_forest, ddl)))
+            members = attach(forest, split, "circle", "doc_id", "inner")
+            seats = self._tile_seats(self._of_unfinished_circles(members))
+            forest = forest.union(stored(self._join_tiles(seats, _tile_forest, _FOREST)))
         roots = smallest_reachable(forest.select("doc_id", "root")).toDF("class_id", "root")
         return attach(self.classes(), roots, "class_id", "doc_id").select(
             "doc_id", "n_shingles", F.coalesce("root", "class_id").alias("component_id"), "class_id"
@@ -116,14 +121,35 @@ class JaccardJoin:
     def _block_seats(self) -> DataFrame:
         """One tile for each block, with the circle's anchor in all of them."""
         members = self._members.where("doc_id != anchor").select(
-            "circle", "doc_id", hashed(F.col("blocks"), "doc_id"), F.lit(False)
+            "circle", "doc_id", "reach", hashed(F.col("blocks"), "doc_id"), F.lit(False)
         )
-        anchors = self._circles.select(
-            "circle", "anchor", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)), F.lit(True)
+        anchors = self._circles.selectExpr(
+            "circle", "anchor", "NULL", "explode(sequence(0, blocks - 1))", "true"
         )
-        seats = members.union(anchors).toDF("circle", "doc_id", "low_block", "is_anchor")
+        seats = members.union(anchors).toDF("circle", "doc_id", "reach", "low_block", "is_anchor")
         return seats.withColumns({"high_block": F.col("low_block"), "side": F.col("doc_id")})
 
+    def _of_unfinished_circles(self, members: DataFrame) -> DataFrame:
+        """Also settle the members that could link to none but the few smallest of their circle.
+
+        Those few are reopened in exchange, so no link is lost, at the cost of one more block.
+        """
+        circle = Window.partitionBy("circle")
+        sizes = members.groupBy("circle", "n_shingles").agg(
+            F.sum("seats").alias("seats"), F.bool_and("settled").alias("settled")
+        )
+        smaller = F.sum("seats").over(circle.orderBy("n_shingles")) - F.col("seats")
+        bars = (
+            sizes.withColumns({"smaller": smaller, "finished": F.bool_and("settled").over(circle)})
+            .where(~F.col("finished") & (F.col("smaller") < self._block_sets))
+            .groupBy("circle")
+            .agg(F.max("n_shingles").alias("bar"))
+        )
+        unfinished = attach(members, stored(bars), "circle", "doc_id", "inner")
+        return unfinished.withColumn(
+            "settled", F.expr("n_shingles >= bar AND (settled OR reach < bar)")
+        )
+
     def _tile_seats(self, members: DataFrame) -> DataFrame:
         """Tiles in which each member that is not settled meets all the others of its circle."""
         settled, seats = F.col("settled"), F.col("seats")
@@ -138,12 +164,14 @@ class JaccardJoin:
         meetings = placed.select(
             "circle",
             "doc_id",
+            "reach",
             own.otherwise(hashed(n_open, "doc_id")).alias("own"),
             F.explode(F.sequence(F.lit(0), last_partner)).alias("other"),
         )
         return meetings.select(
             "circle",
             "doc_id",
+            "reach",
             F.least("own", "other").alias("low_block"),
             F.greatest("own", "other").alias("high_block"),
             F.expr("if(own = other, doc_id, own)").alias("side"),
@@ -224,17 +252,15 @@ def _describe(
 ) -> tuple:
     shingles = shared.tobytes()
     shortest = len(shared) - prefixes.least_overlap(size, percent) + 1
-    # The smaller set of a linked pair has their first common shingle in this yet shorter prefix.
-    # A circle that no member leads in this sense, as with pages of one template, has no link.
-    leading = max(len(shared) - prefixes.least_overlap_with_larger(size, percent) + 1, 0)
-    led = set(owners[:leading].tolist())
+    circles, firsts = np.unique(owners[:shortest], return_index=True)
+    reaches = prefixes.largest_partner(size, len(shared) - firsts, percent)
     return (
         shingles,
         xxhash.xxh3_128_digest(shingles) if len(shared) == size else None,
         prefixes.choose_matches(counts, shortest),
         -(-len(shared) // _SHINGLES_PER_SEAT),
         np.log(counts).sum() / size,
-        [(owner, owner in led) for owner in sorted(set(owners[:shortest].tolist()))],
+        list(zip(circles.tolist(), reaches.tolist())),
     )
 
 
@@ -257,7 +283,7 @@ def _tile_pairs(members: Iterator[dict], percent: int) -> Iterator[tuple]:
 
 
 def _tile_forest(members: Iterator[dict], percent: int) -> Iterator[tuple]:
-    """A row per member, with the smallest id it reaches and whether it reaches the anchor."""
+    """A row per member, with the smallest id it is connected to and whether the anchor is."""
     tile = list(members)
     roots = np.arange(len(tile))
     for probe, partners, _ in _tile_links(tile, percent):
@@ -266,5 +292,5 @@ def _tile_forest(members: Iterator[dict], percent: int) -> Iterator[tuple]:
         roots[merged[roots]] = merged.argmax()
     anchored = {root for member, root in zip(tile, roots.tolist()) if member["is_anchor"]}
     for member, root in zip(tile, roots.tolist()):
-        root_id = tile[root]["doc_id"]
-        yield member["circle"], member["doc_id"], root_id, member["seats"], root in anchored
+        kept = (member[name] for name in ("circle", "doc_id", "n_shingles", "reach", "seats"))
+        yield *kept, tile[root]["doc_id"], root in anchored

@@ -22,9 +22,9 @@ def least_overlap(size: int | np.ndarray, percent: int) -> int | np.ndarray:
     return -(-percent * size // 100)
 
 
-def least_overlap_with_larger(size: int, percent: int) -> int:
-    """How many tokens a set must share with a partner that is at least as large."""
-    return -(-2 * percent * size // (100 + percent))
+def largest_partner(size: int, overlap: np.ndarray, percent: int) -> np.ndarray:
+    """The greatest size of a set with which so much overlap is enough."""
+    return overlap * (100 + percent) // percent - size
 
 
 def choose_matches(frequencies: np.ndarray, shortest: int) -> int:
