@@ -42,9 +42,9 @@ def test_permutation_is_keyed_mixes_well_and_needs_no_table():
     assert abs(np.corrcoef(items, one)[0, 1]) < 0.05
 
 
-@settings(deadline=None)
-@given(st.lists(st.none() | st.text(" \n\t 'sdlé1.\U0001f600", max_size=25), max_size=5))
-def test_cached_pieces_give_the_plain_encoding(tokenizer, encoding, texts):
+@settings(deadline=None, max_examples=1000)
+@given(st.lists(st.none() | st.text(" \n\t\u00a0'sdla!é1.\U0001f600", max_size=25), max_size=5))
+def test_piecewise_encoding_gives_the_plain_encoding(tokenizer, encoding, texts):
     packed = tokenizer.encode(pa.array(texts, pa.string())).to_pylist()
     assert [np.frombuffer(ids, tokenizer.dtype).tolist() for ids in packed] == [
         [*encoding.encode_ordinary(text or ""), tokenizer.end_of_text] for text in texts

@@ -4,21 +4,21 @@ from __future__ import annotations
 
 import base64
 import os
-from array import array
-from collections.abc import Callable
-from functools import cached_property, lru_cache
+import string
+from functools import cached_property
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
 import tiktoken
 
-from tripmart.llm.words import flat_bytes, slices
+from tripmart.llm.words import byte_mask, flat_bytes, slices
 
 DEFAULT_RANK_FILE = "byte_bpe_50k.tiktoken"
 # How the vocabularies in this format split a text before merging bytes.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-_CACHED_PIECES, _CACHED_PIECE_BYTES = 400_000, 32
+# No piece contains this, since texts are cut between a letter and a sign.
+_DIVIDER = "a!"
 
 
 class Tokenizer:
@@ -36,43 +36,48 @@ class Tokenizer:
         self.dtype = np.dtype(np.uint16 if self.end_of_text < 1 << 16 else np.uint32)
 
     def __getstate__(self) -> dict:
-        return {name: value for name, value in vars(self).items() if name != "_encoders"}
+        return {name: value for name, value in vars(self).items() if name != "_piece_encoding"}
 
-    def encoding(self) -> tiktoken.Encoding:
-        """The plain encoder and decoder, which knows no special tokens."""
+    def encoding(self, special_tokens: dict[str, int] | None = None) -> tiktoken.Encoding:
+        """The plain encoder and decoder, which by default knows no special tokens."""
         return tiktoken.Encoding(
-            self.name, pat_str=SPLIT_PATTERN, mergeable_ranks=self.ranks, special_tokens={}
+            self.name,
+            pat_str=SPLIT_PATTERN,
+            mergeable_ranks=self.ranks,
+            special_tokens=special_tokens or {},
         )
 
     def encode(self, texts: pa.Array) -> pa.Array:
         """Each text's ids and the end mark, as packed integers. A null text is just the mark.
 
-        No token spans a printable ASCII character and the space after it. Cutting there gives
-        pieces that mostly recur, and each is encoded only once.
+        No token spans a printable ASCII character and a space after it, or an ASCII letter and
+        another kind of ASCII character after it. Cutting there gives pieces that mostly recur, and
+        each is encoded only once.
         """
         data, text_bounds = flat_bytes(texts)
         raw = np.frombuffer(data, np.uint8)
         cuts = np.zeros(len(raw) + 1, bool)
         cuts[1:-1] = (raw[:-1] > 0x20) & (raw[:-1] < 0x7F) & (raw[1:] == 0x20)
+        letters = byte_mask(data, string.ascii_letters.encode())
+        cuts[1:-1] |= letters[:-1] & ~letters[1:] & (raw[1:] < 0x80)
         cuts[text_bounds] = True
         piece_bounds = np.flatnonzero(cuts)
         pieces = slices(data, piece_bounds).dictionary_encode()
 
-        plain, cached = self._encoders
-        encoded = [
-            cached(piece) if len(piece) <= _CACHED_PIECE_BYTES else plain(piece)
-            for piece in pieces.dictionary.to_numpy(zero_copy_only=False)
-        ]
-        ids, id_bounds = flat_bytes(pa.array(encoded, pa.large_binary()).take(pieces.indices))
+        ids, id_bounds = flat_bytes(self._encode_pieces(pieces.dictionary).take(pieces.indices))
         bounds = id_bounds[np.searchsorted(piece_bounds, text_bounds)] // self.dtype.itemsize
         marked = np.insert(np.frombuffer(ids, self.dtype), bounds[1:], self.end_of_text)
         return slices(marked, (bounds + np.arange(len(bounds))) * self.dtype.itemsize)
 
-    @cached_property
-    def _encoders(self) -> tuple[Callable[[bytes], bytes], Callable[[bytes], bytes]]:
-        encode, code = self.encoding().encode_ordinary, self.dtype.char
-
-        def plain(piece: bytes) -> bytes:
-            return array(code, encode(piece.decode(errors="replace"))).tobytes()
+    def _encode_pieces(self, pieces: pa.Array) -> pa.Array:
+        """Encode all pieces in one call, with a special token after each."""
+        joined = _DIVIDER.encode().join([*pieces.to_numpy(zero_copy_only=False), b""])
+        text = joined.decode(errors="replace")
+        ids = self._piece_encoding.encode_to_numpy(text, allowed_special="all")
+        ends = np.flatnonzero(ids == self.end_of_text)
+        bounds = np.append(0, ends - np.arange(len(ends)))
+        return slices(np.delete(ids, ends).astype(self.dtype), bounds * self.dtype.itemsize)
 
-        return plain, lru_cache(_CACHED_PIECES)(plain)
+    @cached_property
+    def _piece_encoding(self) -> tiktoken.Encoding:
+        return self.encoding({_DIVIDER: self.end_of_text})
