@@ -7,6 +7,7 @@ import pytest
 from tests.builders import delivery, fact_of, stored, trip, zone_list
 from tests.comparison import rows_of
 from tests.faults import stopped_at
+from tripmart.errors import InvalidInputError
 from tripmart.plans import dimensions, loading, migration
 from tripmart.plans.dimensions import SeedMode
 from tripmart.plans.late_trips import load_late_trips
@@ -20,6 +21,8 @@ def test_late_trips_are_added_once_and_resent_ones_never(spark, warehouse):
     late = [trip(month, pickup=january, fare_amount=10) for month in (202402, 202402, 202403)]
     others = [trip(202402), trip(202402, pickup=datetime(2023, 12, 1))]
     deliveries = [delivery(spark, *sent_again, *late, *others)]
+    with pytest.raises(InvalidInputError, match="202401"):
+        load_late_trips(warehouse, deliveries)
     loading.backfill(warehouse, deliveries, 202401, 202403)
     february = set(warehouse.fact.read([202402]).inputFiles())
 

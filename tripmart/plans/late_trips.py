@@ -7,12 +7,13 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tripmart.errors import InvalidInputError
 from tripmart.functions.expressions import derive, inline_table, literal, named, one_of
 from tripmart.functions.numbers import exact_sum
 from tripmart.functions.times import month_key
-from tripmart.operators.cleaning import RULES, build_fact_wide
+from tripmart.operators.cleaning import IS_VALID, RULES, build_fact_wide
 from tripmart.operators.combining import MAX_BROADCAST_IDS, lookup_table
-from tripmart.operators.months import clustered_by_month, monthly_counts
+from tripmart.operators.months import clustered_by_month, monthly_counts, monthly_figures
 from tripmart.plans.dimensions import infer_locations
 from tripmart.quality.delivery_checks import content_digest
 from tripmart.schemas import PICKUP, TRIP_COLUMNS
@@ -29,13 +30,15 @@ def load_late_trips(warehouse: Warehouse, deliveries: Sequence[DataFrame]) -> Da
 
     A record is *late* if it is valid but for a pickup in an earlier one of the delivered months. It
     is *resent* if an equal record came in an earlier file, from that month on. Stored rows never
-    change, and a trip that is stored already is not added again. Run this after the months
-    themselves were loaded. Returns each delivered month's figures.
+    change, and a trip that is stored already is not added again. The months themselves must
+    have been loaded, or later loads would skip them as stored. Returns each month's figures.
     """
     tagged = [derive(rows, file_layout=literal(layout_of(rows))) for rows in deliveries]
     records = derive(as_delivered(tagged, keep=["file_layout"]), pickup_month=month_key(PICKUP))
-    months = monthly_counts(records, "source_month")
+    months = monthly_figures(records, "source_month", on_time=f"count_if({IS_VALID})")
     before = monthly_counts(warehouse.fact.read(months), "pickup_month")
+    if absent := sorted(month for month in months.keys() - before.keys() if months[month].on_time):
+        raise InvalidInputError(f"load months {absent} before their late trips")
 
     late = checkpoint(_late_records(records.where(one_of("pickup_month", months))))
     _append_unless_stored(warehouse, late.where("NOT resent"))
