@@ -32,6 +32,7 @@ LANES = 4096
 _ROWS_PER_BATCH = 1024
 _ROW_OVERHEAD_BYTES = 24
 _RELEASE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+_ARROW_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
 # Small row groups keep tables with large binary values splittable and cheap to buffer.
 _PARQUET_OPTIONS = {
     "compression": "zstd",
@@ -159,7 +160,10 @@ def map_runs(
 
 def write_table(rows: DataFrame, folder: str) -> DataFrame:
     """Write ``rows`` as Parquet, free the shuffle files that led to them, and read them back."""
-    with session_setting(rows.sparkSession, _RELEASE_SHUFFLES, "true"):
+    with (
+        session_setting(rows.sparkSession, _RELEASE_SHUFFLES, "true"),
+        session_setting(rows.sparkSession, _ARROW_BATCH_BYTES, str(CHUNK_BYTES)),
+    ):
         rows.write.options(**_PARQUET_OPTIONS).parquet(folder)
     return rows.sparkSession.read.schema(rows.schema).parquet(folder)
 
