@@ -18,7 +18,8 @@ pytest.register_assert_rewrite("tests.comparison")
 def spark(tmp_path_factory):
     scratch = tmp_path_factory.mktemp("spark")
     session = build_session(
-        "local[*]",
+        # As on a cluster, a task that fails is tried again.
+        "local[*,2]",
         {
             "spark.sql.shuffle.partitions": "8",
             # A zone with daylight saving exposes any result that depends on the session's zone.
