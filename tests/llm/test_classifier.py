@@ -61,6 +61,14 @@ def test_odd_rows_and_labels(spark):
     assert {row.score for row in kept} == {"own"}
 
 
+def test_much_repeated_row_cannot_crowd_out_the_other_examples(spark):
+    # The junk is made up for the test.
+    rows, labels = [(1, "plain words here"), (2, "BUY!! $$$")], labelled(spark, [(1, 1), (2, 0)])
+    model = fit_classifier(frame(spark, rows * 500), labels, max_indicators=2000)
+    good, junk = model.scores(pa.array([text for _, text in rows]))
+    assert good > 0.5 > junk
+
+
 @pytest.mark.parametrize(("labels", "score"), [([], 0.5), ([(1, 1)], 0.9), ([(1, 0)], 0.1)])
 def test_too_few_labels(spark, labels, score):
     model = fit_classifier(frame(spark, {1: "text"}), labelled(spark, labels))

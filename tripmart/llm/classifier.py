@@ -20,13 +20,13 @@ from pyspark.sql import functions as F
 from tripmart.llm import ragged
 from tripmart.llm.execution import (
     broadcast_if_small,
-    chunks_of,
     map_chunks,
     map_groups,
+    one_row_per_id,
+    per_text,
     settled_labels,
     stable_sample,
     stored,
-    supply_package,
     texts_of,
 )
 from tripmart.llm.svm import fit_hinge
@@ -67,14 +67,8 @@ class TextClassifier:
 
     def score_column(self, spark: SparkSession) -> Column:
         """:meth:`scores` of the column ``text``."""
-        supply_package(spark)
         shared = spark.sparkContext.broadcast(self)
-
-        def score(texts):
-            return pa.array(np.concatenate([shared.value.scores(c) for c in chunks_of(texts)]))
-
-        # Marked so that the optimizer never scores a text twice to push a filter down.
-        return F.arrow_udf(score, "double").asNondeterministic()(F.col("text").cast("string"))
+        return per_text(spark, lambda texts: shared.value.scores(texts), "double")
 
 
 def fit_classifier(
@@ -87,11 +81,12 @@ def fit_classifier(
     """Learn ``labels``, which are ``(doc_id, label)`` with 0 or 1, from the texts alone.
 
     The fit runs in one task on a pseudo-random sample of whole labelled texts: at most ``max_rows``
-    with at most ``max_indicators`` n-grams together. Null and contradictory labels are ignored.
+    with at most ``max_indicators`` n-grams together. Null and contradictory labels are ignored,
+    and of rows that share an id only the greatest text is an example.
     Without examples every text scores 0.5, and with one class every text is put in that class.
     """
-    texts = texts_of(documents)
-    present = settled_labels(labels).join(texts.select("doc_id").distinct(), "doc_id")
+    texts = one_row_per_id(texts_of(documents))
+    present = settled_labels(labels).join(texts.select("doc_id"), "doc_id")
     drawn = stored(stable_sample(stored(present), max_rows, "doc_id"))
     sample = texts.join(broadcast_if_small(drawn), "doc_id")
 

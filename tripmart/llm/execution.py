@@ -10,6 +10,7 @@ from itertools import batched, groupby
 from operator import itemgetter
 from pathlib import Path
 
+import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -119,6 +120,17 @@ def map_chunks(rows: DataFrame, work: Callable[[pa.RecordBatch], Sequence], ddl:
     return rows.mapInArrow(task, schema)
 
 
+def per_text(spark: SparkSession, work: Callable[[pa.Array], np.ndarray], kind: str) -> Column:
+    """A column of type ``kind``, which ``work`` computes from each chunk of the column ``text``."""
+    supply_package(spark)
+
+    def task(texts):
+        return pa.array(np.concatenate([work(chunk) for chunk in chunks_of(texts)]))
+
+    # Marked so that the optimizer never works on a text twice to push a filter down.
+    return F.arrow_udf(task, kind).asNondeterministic()(F.col("text").cast("string"))
+
+
 def map_groups(
     rows: DataFrame, key: str, work: Callable[[pa.Table], Sequence], ddl: str
 ) -> DataFrame:
