@@ -66,6 +66,17 @@ def test_word_order_matters_and_every_row_is_scored(spark, model):
     assert first == second and scrambled.perplexity > 100 * first.perplexity
 
 
+def test_very_long_words_are_counted_exactly_and_frequent_ones_avoid_the_join(spark):
+    common, rare, unseen = ("x" * 5000 + ending for ending in "abc")
+    training = frame(spark, dict.fromkeys(range(30), common) | {30: f"{rare} short"})
+    model = fit_class_model(training, 2, clustered_words=1, head_words=1, sweeps=0)
+    assert model.head.counts.tolist() == [30] and model.head.words.nbytes < 100
+
+    row = score_texts(frame(spark, {1: f"{common.upper()} {rare} {unseen}"}), model).first()
+    assert row.n_known == 3
+    assert row.unigram_score == pytest.approx(math.log10(31 * 2 * 1 * 32 / (63 + 4 + 1) ** 4))
+
+
 def test_model_of_nothing(spark):
     nothing = fit_class_model(frame(spark, []), sweeps=1)
     assert score_texts(frame(spark, []), nothing).count() == 0

@@ -8,6 +8,7 @@ seen once. The vocabulary is a table of any size: its head is broadcast, and its
 
 from __future__ import annotations
 
+import hashlib
 import math
 from dataclasses import dataclass
 
@@ -26,6 +27,9 @@ from tripmart.llm.words import Words
 LEAST_CLUSTERED_COUNT = 5
 # What each seen pair of classes gives up to the unseen ones.
 DISCOUNT = 0.75
+# A longer word is known by its digest. So the head is bounded in bytes and still holds every
+# frequent word, which leaves no hot key for the join with the tail.
+LONGEST_SPELLING = 64
 _PARTIAL = """doc_id long, n_tokens long, n_known long, count_logs double, score double,
     n_tail long, tail array<binary>"""
 
@@ -44,7 +48,7 @@ class Head:
 
     def ranks(self, words: Words) -> np.ndarray:
         """Each word's place in the head, or the head's length."""
-        places = pc.index_in(words.vocabulary, self.words).fill_null(len(self.words))
+        places = pc.index_in(_spellings(words), self.words).fill_null(len(self.words))
         return places.to_numpy()[words.codes]
 
     def bigrams(self, ranks: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -92,9 +96,8 @@ def fit_class_model(
     vocabulary = stored(counted.groupBy("word").agg(F.sum("n").alias("n")))
     totals = vocabulary.agg(F.sum("n"), F.count("*"), F.count_if(F.col("n") == 1)).first()
 
-    # Leaving very long words to the tail bounds the head in bytes as well.
-    short = vocabulary.where(F.length("word").between(1, 64))
-    top = most_frequent(short, max(head_words, clustered_words), ties="word")
+    spelled = vocabulary.where(F.length("word") > 0)
+    top = most_frequent(spelled, max(head_words, clustered_words), ties="word")
     counts = top["n"].to_numpy()
     clustered = int((counts[:clustered_words] >= LEAST_CLUSTERED_COUNT).sum())
     head = Head(top["word"].combine_chunks().cast(pa.large_binary()), counts, clustered)
@@ -135,7 +138,7 @@ def score_texts(documents: DataFrame, model: ClassModel) -> DataFrame:
         path = ragged.sums(steps[classes[first], classes[second]], token_bounds)
         counts = np.append(head.counts, 0)[ranks]
         known = ragged.sums(counts > 0, words.bounds)
-        tail = words.vocabulary.take(words.codes[counts == 0])
+        tail = _spellings(words).take(words.codes[counts == 0])
         return [
             chunk["doc_id"],
             words.counts + 1,
@@ -175,7 +178,17 @@ def score_texts(documents: DataFrame, model: ClassModel) -> DataFrame:
     )
 
 
+def _spellings(words: Words) -> pa.Array:
+    """A batch's distinct words. A very long one is a space, which no word has, and its digest."""
+    spellings = words.vocabulary
+    too_long = pc.greater(pc.binary_length(spellings), LONGEST_SPELLING)
+    if not too_long.true_count:
+        return spellings
+    digests = [b" " + hashlib.sha256(word).digest() for word in spellings.filter(too_long).tolist()]
+    return pc.replace_with_mask(spellings, too_long, pa.array(digests, spellings.type))
+
+
 def _count_words(chunk: pa.RecordBatch) -> list:
     words = Words(chunk["text"], lower=True)
-    with_end = pa.concat_arrays([words.vocabulary, pa.array([b""], pa.large_binary())])
+    with_end = pa.concat_arrays([_spellings(words), pa.array([b""], pa.large_binary())])
     return [with_end, np.append(np.bincount(words.codes), len(chunk))]
