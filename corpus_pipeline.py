@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tripmart.folders import Folder, stamped_name
 from tripmart.llm.classifier import fit_classifier, keep_accepted
 from tripmart.llm.decontamination import drop_contaminated
 from tripmart.llm.execution import write_table
@@ -20,6 +21,8 @@ from tripmart.llm.tokenizer import Tokenizer
 from tripmart.session import scratch_folder
 from tripmart.sources.dataset import Dataset
 
+_DATASET, _FINISHED = "dataset.txt", "finished.txt"
+
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop what a classifier rejects that learned from the dataset's labelled documents.
@@ -63,8 +66,28 @@ STAGES = [
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply the stages to ``documents``, each reading the Parquet table that the last one wrote."""
+    return run_in(spark, sf_dir, scratch_folder(spark, "corpus"))
+
+
+def run_in(spark: SparkSession, sf_dir: str, folder: str) -> DataFrame:
+    """Like :func:`run`, with the tables in ``folder``. Stages finished there are not repeated.
+
+    Every attempt at a stage writes a table of its own, and a marker then names the one that counts,
+    so a stop at any point costs only the current stage. A folder serves one dataset, which must not
+    change in between.
+    """
+    root = Folder(spark, folder)
+    if not root.has(_DATASET):
+        root.write_text(_DATASET, sf_dir)
+    elif (begun := root.read_text(_DATASET)) != sf_dir:
+        raise ValueError(f"{root} holds a run on {begun}")
+
     docs = Dataset(spark, sf_dir).table("documents")
-    folder = scratch_folder(spark, "corpus")
     for name, stage in STAGES:
-        docs = write_table(stage(spark, docs, sf_dir), f"{folder}/{name}")
+        attempts = root / name
+        if not attempts.has(_FINISHED):
+            attempt = stamped_name()
+            write_table(stage(spark, docs, sf_dir), f"{attempts}/{attempt}")
+            attempts.write_text(_FINISHED, attempt)
+        docs = spark.read.parquet(f"{attempts}/{attempts.read_text(_FINISHED)}")
     return docs
