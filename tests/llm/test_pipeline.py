@@ -1,10 +1,15 @@
 """The stages together: each removes what it is there for, and nothing else."""
 
+import os
+
 import pytest
+from pyspark import TaskContext
 from pyspark.sql import functions as F
 
 import corpus_pipeline
+from tests.faults import stopped_at
 from tests.llm.corpora import CLASHING_NAMES, ODD_TEXTS
+from tripmart.llm import execution
 from tripmart.llm.execution import stored
 
 
@@ -47,3 +52,35 @@ def test_whole_run(spark, data_root, tmp_path, rows):
         table.limit(rows).write.parquet(f"{tmp_path}/{name}.parquet")
     slots = [row.slot for row in corpus_pipeline.run(spark, str(tmp_path)).collect()]
     assert sorted(slots) == list(range(len(slots))) and bool(slots) == bool(rows)
+
+
+def test_killed_workers_and_stopped_runs_leave_the_same_shards(
+    spark, data_root, tmp_path, monkeypatch
+):
+    data, folder, deaths = f"{data_root}/sf0.001", tmp_path / "run", tmp_path / "deaths"
+    expected = sorted(corpus_pipeline.run(spark, data).drop("folder").collect())
+    record_batch = execution._record_batch
+    deaths.mkdir()
+
+    def dying(columns, schema):
+        """In each stage, kill the worker that is first to have a result ready."""
+        task = TaskContext.get()
+        death = deaths / str(task.stageId())
+        if not task.attemptNumber() and not death.exists():
+            death.touch()
+            os._exit(1)
+        return record_batch(columns, schema)
+
+    monkeypatch.setattr(execution, "_record_batch", dying)
+    with stopped_at(corpus_pipeline, "drop_contaminated"):
+        corpus_pipeline.run_in(spark, data, str(folder))
+    with stopped_at(corpus_pipeline, "write_table", after=True):
+        corpus_pipeline.run_in(spark, data, str(folder))
+    resumed = corpus_pipeline.run_in(spark, data, str(folder))
+
+    assert sorted(resumed.drop("folder").collect()) == expected
+    assert len(list(deaths.iterdir())) >= 10
+    attempts = [len(list((folder / name).glob("*/"))) for name, _ in corpus_pipeline.STAGES]
+    assert attempts == [1, 1, 2, 1, 1]
+    with pytest.raises(ValueError, match="holds a run on"):
+        corpus_pipeline.run_in(spark, f"{data_root}/sf0.01", str(folder))
