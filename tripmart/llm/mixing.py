@@ -55,7 +55,8 @@ def tempered_mixture(documents: DataFrame, exponent: float = 0.5, block_size: in
 
     Sources up to the median size are used whole. A larger one contributes in proportion to its size
     raised to ``exponent``: 1 keeps the natural proportions and 0 cuts it to the median.
-    More than ``MAX_PERIOD / 2`` sources are an error; group them first.
+    Shares are whole numbers, so a mixture of many periods rounds each source down, by less than one
+    block per period. More than ``MAX_PERIOD / 2`` sources are an error; group them first.
     """
     most = MAX_PERIOD // 2
     counts = documents.groupBy(F.col("source").cast("string")).count().limit(most + 1).collect()
