@@ -51,6 +51,10 @@ def test_planted_items_are_caught_and_lookalikes_are_not(spark, index_bytes):
     leaks = find_leaks(frame(spark, texts), items, index_bytes=index_bytes).collect()
     assert {key: [row.item_id for row in leaks if row.doc_id == key] for key in texts} == expected
 
+    kept = drop_contaminated(frame(spark, texts), items, index_bytes=index_bytes)
+    assert by_id(kept).keys() == {key for key in texts if not expected[key]}
+    assert "Exchange" not in kept._jdf.queryExecution().executedPlan().toString()
+
 
 def test_question_and_answer_are_measured_apart(spark):
     question = "which river runs through the old town of our made up example"
@@ -67,6 +71,8 @@ def test_each_row_is_judged_by_its_own_text(spark, either_join):
     documents = frame(spark, [(1, "clean"), (None, None), (1, item), (1, item), (None, item)])
     kept = drop_contaminated(documents, benchmark(spark, [item]))
     assert set(kept.collect()) == set(documents.head(2))
+    flags = flag_contaminated(documents, benchmark(spark, [item])).orderBy("doc_id", "contaminated")
+    assert [row.contaminated for row in flags.collect()] == [False, True, False, True, True]
 
 
 @pytest.mark.parametrize(("rows", "items"), [([], ["a b"]), ([(1, "a")], []), ([(1, "a")], [None])])

@@ -10,9 +10,11 @@ from __future__ import annotations
 import math
 import re
 from collections.abc import Iterator
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -20,9 +22,9 @@ from tripmart.llm.execution import (
     broadcast_if_small,
     hashed,
     map_chunks,
+    per_text,
     stored,
     texts_of,
-    unused_name,
 )
 from tripmart.llm.wand import Bm25Index
 from tripmart.llm.words import NON_ALPHANUMERIC, Words
@@ -37,6 +39,7 @@ RUN_WORDS = 4
 QUESTION_SHARE, ITEM_SHARE = 0.7, 0.5
 # ... provided that this makes so many words, or the whole item.
 LEAST_LEAKED_WORDS = 8
+INDEX_BYTES = 4 << 20
 
 _LEAST_STRIDE = 64
 _ANSWER_MARK = re.compile(r"(?im)(?:^\s*a|\banswer)\s*:")
@@ -45,7 +48,10 @@ _LEAKS = """doc_id long, text_hash long, item_id long, start long, score double,
 
 
 def find_leaks(
-    documents: DataFrame, items: DataFrame, threshold: float = THRESHOLD, index_bytes: int = 4 << 20
+    documents: DataFrame,
+    items: DataFrame,
+    threshold: float = THRESHOLD,
+    index_bytes: int = INDEX_BYTES,
 ) -> DataFrame:
     """A row for each pair of a document and an item that it leaks, with their best passage.
 
@@ -58,19 +64,10 @@ def find_leaks(
     An index holds about ``index_bytes`` of items and is broadcast. A larger benchmark takes several
     indexes, and one pass over the documents for each.
     """
-    if not 0 < threshold <= 1:
-        raise ValueError("threshold must be above 0 and at most 1")
-    if not {"question", "answer"} <= set(items.columns):
-        items = items.selectExpr("item_id", "text AS question", "string(NULL) AS answer")
-    items = items.select(F.col("item_id").cast("long"), "question", "answer").distinct()
-    size = items.agg(F.sum(F.octet_length(F.concat_ws(" ", "question", "answer")))).first()[0]
-    parts = math.ceil((size or 1) / index_bytes)
-
+    _check_threshold(threshold)
     texts = texts_of(documents).withColumn("text_hash", F.xxhash64("text"))
-    return union_all(
-        _leaks_of(texts, items.where(hashed(parts, *items.columns) == part).collect(), threshold)
-        for part in range(parts)
-    )
+    leaks = [_leaks_of(texts, index, threshold) for index in _indexes(items, index_bytes)]
+    return union_all(leaks) if leaks else documents.sparkSession.createDataFrame([], _LEAKS)
 
 
 def flag_contaminated(
@@ -96,13 +93,25 @@ def flag_contaminated(
 
 
 def drop_contaminated(
-    documents: DataFrame, items: DataFrame, threshold: float = THRESHOLD
+    documents: DataFrame,
+    items: DataFrame,
+    threshold: float = THRESHOLD,
+    index_bytes: int = INDEX_BYTES,
 ) -> DataFrame:
-    """The rows that :func:`flag_contaminated` calls clean, unchanged."""
-    leaks = find_leaks(documents, items, threshold).select(_row_key(F.col("text_hash")))
-    leaking = broadcast_if_small(stored(leaks.distinct()).toDF(unused_name(documents, "row_key")))
-    own = _row_key(F.xxhash64(F.col("text").cast("string")))
-    return documents.join(leaking, own == leaking[0], "left_anti")
+    """The rows that :func:`flag_contaminated` calls clean, unchanged.
+
+    Rows are judged where they lie, so no text is shuffled, however many of them leak. If the
+    benchmark takes several indexes, what one leaves is stored before the next is applied.
+    """
+    _check_threshold(threshold)
+    applied = None
+    for index in _indexes(items, index_bytes):
+        if applied:
+            documents = stored(documents)
+            applied.unpersist()
+        clean = per_text(documents.sparkSession, partial(_are_clean, index, threshold), "boolean")
+        documents, applied = documents.where(clean), index
+    return documents
 
 
 class _ItemIndex:
@@ -153,11 +162,30 @@ class _ItemIndex:
         return of_question / asked, (len(leaked) - of_question) / max(len(words) - asked, 1)
 
 
-def _leaks_of(texts: DataFrame, items: list, threshold: float) -> DataFrame:
-    if not items:
-        return texts.sparkSession.createDataFrame([], _LEAKS)
-    index = texts.sparkSession.sparkContext.broadcast(_ItemIndex(items))
+def _check_threshold(threshold: float) -> None:
+    if not 0 < threshold <= 1:
+        raise ValueError("threshold must be above 0 and at most 1")
+
+
+def _indexes(items: DataFrame, index_bytes: int) -> Iterator[Broadcast]:
+    """One :class:`_ItemIndex` after another, each of about ``index_bytes`` of the items."""
+    if not {"question", "answer"} <= set(items.columns):
+        items = items.selectExpr("item_id", "text AS question", "string(NULL) AS answer")
+    items = items.select(F.col("item_id").cast("long"), "question", "answer").distinct()
+    size = items.agg(F.sum(F.octet_length(F.concat_ws(" ", "question", "answer")))).first()[0]
+    parts = math.ceil((size or 0) / index_bytes)
+    for part in range(parts):
+        if own := items.where(hashed(parts, *items.columns) == part).collect():
+            yield items.sparkSession.sparkContext.broadcast(_ItemIndex(own))
+
+
+def _are_clean(index: Broadcast, threshold: float, texts: pa.Array) -> np.ndarray:
+    clean = np.ones(len(texts), bool)
+    clean[[text for text, *_ in index.value.leaks(texts, threshold)]] = False
+    return clean
+
 
+def _leaks_of(texts: DataFrame, index: Broadcast, threshold: float) -> DataFrame:
     def search(chunk: pa.RecordBatch) -> list:
         rows, *details = list(zip(*index.value.leaks(chunk["text"], threshold))) or [[]] * 6
         leaking = chunk.select(["doc_id", "text_hash"]).take(pa.array(rows, pa.int64()))
