@@ -35,6 +35,8 @@ _SESSION_DEFAULTS = {
     "spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "1024",
     # A task of a monthly file writes few partitions, and need not sort its rows for that.
     "spark.sql.maxConcurrentOutputFileWriters": "4",
+    # Tables by day have many small folders, and Spark would start a task to list each one.
+    "spark.sql.sources.parallelPartitionDiscovery.parallelism": "64",
     # Iterative jobs repeat the same stages, whose generated code these let Spark compile once.
     "spark.sql.artifact.isolation.enabled": "false",
     "spark.sql.codegen.useIdInClassName": "false",
