@@ -117,6 +117,15 @@ def land(folder: Path, *trips: dict, part: str = "", columns: Mapping[str, str]
     hidden.rename(path)
 
 
+def damage_column(path: Path, name: str) -> None:
+    """Overwrite the pages of one column with made-up bytes, and leave the footer sound."""
+    footer = pq.read_metadata(path)
+    chunk = footer.row_group(0).column(footer.schema.names.index(name))
+    with path.open("r+b") as file:
+        file.seek(chunk.dictionary_page_offset or chunk.data_page_offset)
+        file.write(b"\xff" * chunk.total_compressed_size)
+
+
 def _arrow(columns: Mapping[str, str], rows: Iterable[dict]) -> pa.Table:
     schema = pa.schema([(name, _ARROW_TYPES[kind]) for name, kind in columns.items()])
     return pa.Table.from_pylist(list(rows), schema)

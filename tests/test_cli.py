@@ -5,7 +5,7 @@ from datetime import datetime
 
 import pytest
 
-from tests.builders import file_name, land, trip
+from tests.builders import damage_column, file_name, land, trip
 from tripmart import cli
 
 
@@ -62,6 +62,22 @@ def test_life_of_a_warehouse(run, tmp_path):
     assert "pickup_month=202402" in run("retired")
 
 
+# A damaged fare is met while taking stock, a damaged tip only while writing.
+@pytest.mark.parametrize("column", ["fare_amount", "tip_amount"])
+def test_damaged_page_fails_only_its_month(run, tmp_path, column):
+    damage_column(tmp_path / "landing" / file_name(202401), column)
+    caught_up = run("backfill {landing} {zones} --first 2024-01 --last 2024-03")
+    assert "202401 failed 0 0 0 202402 loaded 2 2 2 202403 missing" in caught_up
+
+    land(tmp_path / "landing", trip(202403))
+    retried = run("retry {landing}")
+    assert "202401 failed failed 0 0" in retried
+    assert "202403 failed reloaded 0 1" in retried
+
+    land(tmp_path / "landing", trip(202401))
+    assert "202401 failed reloaded 0 1" in run("retry {landing}")
+
+
 def test_streams_fill_their_tables(run, tmp_path):
     run("stream {landing} {zones}")
     assert "3 20240115 20240215" in run("report fact_coverage")

@@ -34,7 +34,7 @@ from tripmart.schemas import DAILY_SUMMARY, LOCATION_REGISTRY
 from tripmart.session import build_session
 from tripmart.sources import records
 from tripmart.sources.archive import archived_deliveries, read_archive
-from tripmart.sources.landing import read_landing, scan_landing
+from tripmart.sources.landing import Landing, read_landing, run_on_landing
 from tripmart.sources.zone_csv import read_zone_lookup
 from tripmart.streaming import totals
 from tripmart.streaming.ingest import ingest_trips
@@ -91,32 +91,39 @@ def load_late(warehouse: Warehouse, args: Namespace) -> DataFrame:
 
 def backfill(warehouse: Warehouse, args: Namespace) -> DataFrame:
     """Catch up a range of months, passing over missing and broken ones."""
-    landing = scan_landing(warehouse.spark, args.landing, month_range(args.first, args.last))
+    months = month_range(args.first, args.last)
     if not args.dry_run:
         dimensions.bootstrap(warehouse, _zones(warehouse, args))
-    return loading.backfill(
-        warehouse,
-        landing.deliveries,
-        args.first,
-        args.last,
-        broken=landing.broken,
-        replace=args.replace,
-        dry_run=args.dry_run,
-        batch_months=args.batch_months,
-    )
+
+    def job(landing: Landing) -> DataFrame:
+        return loading.backfill(
+            warehouse,
+            landing.deliveries,
+            args.first,
+            args.last,
+            broken=landing.broken,
+            replace=args.replace,
+            dry_run=args.dry_run,
+            batch_months=args.batch_months,
+        )
+
+    return run_on_landing(warehouse.spark, args.landing, job, months)
 
 
 def retry(warehouse: Warehouse, args: Namespace) -> DataFrame:
     """Reload the months whose latest attempt did not succeed."""
-    landing = scan_landing(warehouse.spark, args.landing)
     archive = read_archive(warehouse.spark, warehouse.archive_folder) if args.from_archive else None
-    return loading.retry_failed(
-        warehouse,
-        landing.deliveries,
-        archive=archive,
-        broken=landing.broken,
-        batch_months=args.batch_months,
-    )
+
+    def job(landing: Landing) -> DataFrame:
+        return loading.retry_failed(
+            warehouse,
+            landing.deliveries,
+            archive=archive,
+            broken=landing.broken,
+            batch_months=args.batch_months,
+        )
+
+    return run_on_landing(warehouse.spark, args.landing, job)
 
 
 def reprocess(warehouse: Warehouse, args: Namespace) -> DataFrame:

@@ -7,7 +7,7 @@ from __future__ import annotations
 
 import re
 from collections import defaultdict
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from functools import partial
 from typing import NamedTuple
 
@@ -19,9 +19,10 @@ from pyspark.sql.types import StructType
 from tripmart.errors import InvalidInputError
 from tripmart.folders import Folder
 from tripmart.functions.expressions import ddl, derive, inline_table, literal
+from tripmart.operators.months import monthly_figures
 from tripmart.schemas import LINEAGE_COLUMNS, TRIP_COLUMNS
 from tripmart.session import in_parallel
-from tripmart.sources.records import require_columns
+from tripmart.sources.records import conform_all, require_columns
 
 FILE_NAME = re.compile(r"green_tripdata_(\d{4})-(0[1-9]|1[0-2])\.parquet")
 FILE_GLOB = "green_tripdata_????-??.parquet"
@@ -37,6 +38,9 @@ LINEAGE_FROM_PATH = {
     "source_month": f"try_cast(concat({_YEAR}, {_MONTH}) AS INT)",
 }
 
+# Spark's error class for a file that it cannot decode.
+_FAILED_READ = "FAILED_READ_FILE"
+
 
 class Fault(NamedTuple):
     """Why a month cannot be loaded: ``unreadable``, ``missing_column`` or ``bad_timestamp``."""
@@ -62,9 +66,38 @@ def landed_paths(spark: SparkSession, folder: str) -> dict[int, str]:
 
 def scan_landing(spark: SparkSession, folder: str, months: Iterable[int] | None = None) -> Landing:
     """Find the files of ``months`` (all for ``None``), and :func:`open_files` on them."""
-    paths = landed_paths(spark, folder)
-    wanted = paths if months is None else months
-    return open_files(spark, {month: [paths[month]] for month in wanted if month in paths})
+    return open_files(spark, _files_of(spark, folder, months))
+
+
+def run_on_landing(
+    spark: SparkSession,
+    folder: str,
+    job: Callable[[Landing], DataFrame],
+    months: Iterable[int] | None = None,
+) -> DataFrame:
+    """Run a repeatable ``job`` on the files of ``months``, so that no damaged one stops it.
+
+    A footer does not show a damaged page, and looking for one costs a scan of every column. So the
+    files are validated only after a read has failed. The job then runs once more, with the damaged
+    months among the broken ones, and finds in place whatever it had finished.
+    """
+    paths = _files_of(spark, folder, months)
+    landing = open_files(spark, paths)
+    try:
+        return job(landing)
+    except (PySparkException, Py4JJavaError) as error:
+        if _FAILED_READ not in str(error):
+            raise
+        _, faults = validate_files(spark, {month: paths[month] for month in landing.months})
+        damaged = {
+            month: Fault(reason, f"{paths[month][0]} has a damaged page")
+            for month, reason in faults.items()
+            if reason == "unreadable"
+        }
+        if not damaged:
+            raise
+    rest = open_files(spark, {month: paths[month] for month in paths if month not in damaged})
+    return job(rest._replace(broken=rest.broken | damaged))
 
 
 def open_files(spark: SparkSession, paths: Mapping[int, Sequence[str]]) -> Landing:
@@ -87,6 +120,31 @@ def open_files(spark: SparkSession, paths: Mapping[int, Sequence[str]]) -> Landi
     return Landing(deliveries or [empty_delivery(spark)], paths.keys() - broken.keys(), broken)
 
 
+def validate_files(
+    spark: SparkSession, paths: Mapping[int, Sequence[str]]
+) -> tuple[Landing, dict[int, str]]:
+    """Read every value of the files, and say what is wrong with which month.
+
+    One scan serves all months. Only if a damaged page ends it is each month read on its own.
+    """
+    landing = open_files(spark, paths)
+    faults = {month: fault.reason for month, fault in landing.broken.items()}
+    checks = {"bad_timestamps": "count_if(bad_timestamp)", "all_values": "max(hash(*))"}
+    try:
+        figures = monthly_figures(conform_all(landing.deliveries), "source_month", **checks)
+    except (PySparkException, Py4JJavaError) as error:
+        if _FAILED_READ not in str(error):
+            raise
+        if len(landing.months) == 1:
+            return landing, faults | dict.fromkeys(landing.months, "unreadable")
+        singly = [partial(validate_files, spark, {month: paths[month]}) for month in landing.months]
+        for _, found in in_parallel(spark, singly):
+            faults |= found
+        return landing, faults
+    mistimed = (month for month, row in figures.items() if row.bad_timestamps)
+    return landing, faults | dict.fromkeys(mistimed, "bad_timestamp")
+
+
 def read_landing(
     spark: SparkSession, folder: str, months: Iterable[int] | None = None
 ) -> list[DataFrame]:
@@ -105,6 +163,14 @@ def empty_delivery(spark: SparkSession) -> DataFrame:
     return inline_table(spark, ddl(LINEAGE_COLUMNS | TRIP_COLUMNS), [])
 
 
+def _files_of(
+    spark: SparkSession, folder: str, months: Iterable[int] | None
+) -> dict[int, list[str]]:
+    paths = landed_paths(spark, folder)
+    wanted = paths if months is None else months
+    return {month: [paths[month]] for month in wanted if month in paths}
+
+
 def _inspect(spark: SparkSession, files: Sequence[str]) -> StructType | Fault:
     """The schema on which all of a month's footers agree, or what is wrong with them."""
     try:

@@ -9,22 +9,24 @@ from __future__ import annotations
 import json
 from collections import defaultdict
 from collections.abc import Iterable, Mapping
-from functools import partial
 from typing import NamedTuple
 
-from py4j.protocol import Py4JJavaError
-from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from tripmart.errors import InvalidInputError
 from tripmart.folders import Folder
 from tripmart.functions.expressions import named
-from tripmart.operators.months import monthly_counts, monthly_figures
+from tripmart.operators.months import monthly_counts
 from tripmart.plans.run_log import LoggedAttempt, log_outcomes
 from tripmart.schemas import FACT_TRIPS, TableSpec
-from tripmart.session import in_parallel
-from tripmart.sources.landing import FILE_GLOB, LINEAGE_FROM_PATH, Landing, landed_paths, open_files
+from tripmart.sources.landing import (
+    FILE_GLOB,
+    LINEAGE_FROM_PATH,
+    landed_paths,
+    open_files,
+    validate_files,
+)
 from tripmart.sources.records import conform_all
 from tripmart.streaming.source import BATCH_LIMIT, Sink, file_source, glob_escaped, run_batches
 from tripmart.warehouse import Warehouse
@@ -84,7 +86,7 @@ class _Watcher:
         if self._notes.has(note):
             verdicts = self._read_note(note)
         elif due := self._due_files(set(monthly_counts(arrivals.dropna(), "month"))):
-            landing, faults = _validate(self._spark, _paths_by_month(due))
+            landing, faults = validate_files(self._spark, _paths_by_month(due))
             verdicts = {file: faults.get(file.month, _ACCEPTED) for file in due}
             log_outcomes(self._warehouse, "failed", faults if self._logged else {})
             self._notes.write_text(note, json.dumps(list(verdicts.items())))
@@ -137,26 +139,3 @@ def _paths_by_month(files: Iterable[_File]) -> dict[int, list[str]]:
     for file in files:
         paths[file.month].append(file.path)
     return dict(paths)
-
-
-def _validate(spark: SparkSession, paths: dict[int, list[str]]) -> tuple[Landing, dict[int, str]]:
-    """Read every value of the files, and say what is wrong with which month.
-
-    One scan serves all months. Only if a damaged page ends it is each month read on its own.
-    """
-    landing = open_files(spark, paths)
-    faults = {month: fault.reason for month, fault in landing.broken.items()}
-    checks = {"bad_timestamps": "count_if(bad_timestamp)", "all_values": "max(hash(*))"}
-    try:
-        figures = monthly_figures(conform_all(landing.deliveries), "source_month", **checks)
-    except (PySparkException, Py4JJavaError) as error:
-        if "FAILED_READ_FILE" not in str(error):
-            raise
-        if len(landing.months) == 1:
-            return landing, faults | dict.fromkeys(landing.months, "unreadable")
-        singly = [partial(_validate, spark, {month: paths[month]}) for month in landing.months]
-        for _, found in in_parallel(spark, singly):
-            faults |= found
-        return landing, faults
-    mistimed = (month for month, row in figures.items() if row.bad_timestamps)
-    return landing, faults | dict.fromkeys(mistimed, "bad_timestamp")
