@@ -9,7 +9,7 @@ import numpy as np
 import pytest
 
 from tests.llm.corpora import ODD_TEXTS, by_id, frame, words_of
-from tripmart.llm import queries
+from tripmart.llm import queries, word_classes
 from tripmart.llm.language_model import fit_class_model, score_texts
 
 
@@ -26,7 +26,7 @@ def sentences():
 
 @pytest.fixture(scope="module")
 def model(spark, sentences):
-    return fit_class_model(frame(spark, sentences), 8, clustered_words=200, head_words=201)
+    return fit_class_model(frame(spark, sentences), 8, head_words=201)
 
 
 def test_no_class_mixes_kinds_of_words(model):
@@ -60,6 +60,28 @@ def test_scores_follow_from_counts_and_classes(spark, sentences, model):
         assert scored[doc_id].score == pytest.approx(emitted + moved)
 
 
+def test_every_word_seen_five_times_is_clustered(spark):
+    # Made-up words of two kinds: one ends its text, and the other is followed by a rare word.
+    texts = [text for n in range(22_500) for text in (f"x{n // 5}", f"y{n // 5} rare{n // 4}")]
+    model = fit_class_model(frame(spark, dict(enumerate(texts))), 8, head_words=99)
+    assert model.class_counts[8].sum() == 22_500
+
+    rows = model.vocabulary.where("n = 5").collect()
+    kinds = {(model.classes[row.symbol], row.word[0]) for row in rows}
+    assert len(rows) == 9000 and len(kinds) == len({number for number, _ in kinds})
+    scored = by_id(score_texts(frame(spark, {1: "y999 rare1", 2: "x999 rare1"}), model))
+    assert scored[1].score > scored[2].score + 2
+
+
+def test_sizes_of_head_and_shards_change_no_score(spark, sentences, model, monkeypatch):
+    monkeypatch.setattr(word_classes, "_SHARD_TOKENS", 30)
+    joined = fit_class_model(frame(spark, sentences), 8, head_words=3)
+    assert np.array_equal(joined.classes, model.classes)
+    assert np.array_equal(joined.class_counts, model.class_counts)
+    texts = frame(spark, sentences | ODD_TEXTS)
+    assert by_id(score_texts(texts, joined)) == by_id(score_texts(texts, model))
+
+
 def test_word_order_matters_and_every_row_is_scored(spark, model):
     rows = [(1, "a1 n2 v3 p4"), (1, "a1 n2 v3 p4"), (None, "p4 v3 n2 a1")]
     scrambled, first, second = score_texts(frame(spark, rows), model).orderBy("doc_id").collect()
@@ -69,7 +91,7 @@ def test_word_order_matters_and_every_row_is_scored(spark, model):
 def test_very_long_words_are_counted_exactly_and_frequent_ones_avoid_the_join(spark):
     common, rare, unseen = ("x" * 5000 + ending for ending in "abc")
     training = frame(spark, dict.fromkeys(range(30), common) | {30: f"{rare} short"})
-    model = fit_class_model(training, 2, clustered_words=1, head_words=1, sweeps=0)
+    model = fit_class_model(training, 2, head_words=1, sweeps=0)
     assert model.head.counts.tolist() == [30] and model.head.words.nbytes < 100
 
     row = score_texts(frame(spark, {1: f"{common.upper()} {rare} {unseen}"}), model).first()

@@ -1,8 +1,8 @@
 """A class-based bigram language model (Brown et al., 1992), trained on and applied to a corpus.
 
 A word's probability is that of its class after the class before, times its own share of its class.
-The frequent words get their classes by exchange clustering. All others form one class of rare
-words, in which each keeps its exact count, and where unknown words get as much weight as those
+Every word seen often enough gets its class by exchange clustering. The others form one class of
+rare words, in which each keeps its exact count, and where unknown words get as much weight as those
 seen once. The vocabulary is a table of any size: its head is broadcast, and its tail is joined.
 """
 
@@ -15,12 +15,12 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tripmart.llm import ragged
-from tripmart.llm.execution import map_chunks, most_frequent, stored, texts_of
-from tripmart.llm.word_classes import cluster_words
+from tripmart.llm.execution import map_chunks, map_groups, most_frequent, stored, texts_of
+from tripmart.llm.word_classes import BIGRAM_PIECES, bigram_pieces, cluster_words, shard_cuts
 from tripmart.llm.words import Words
 
 # Rarer words say too little about their neighbours to be placed in a class.
@@ -30,36 +30,26 @@ DISCOUNT = 0.75
 # A longer word is known by its digest. So the head is bounded in bytes and still holds every
 # frequent word, which leaves no hot key for the join with the tail.
 LONGEST_SPELLING = 64
-_PARTIAL = """doc_id long, n_tokens long, n_known long, count_logs double, score double,
-    n_tail long, tail array<binary>"""
+_ENCODED = "doc_ids array<long>, lengths array<long>, codes binary, tail array<binary>"
+# An id from monotonically_increasing_id has its partition's number above so many bits.
+_ROW_BITS = 33
 
 
 @dataclass(frozen=True)
 class Head:
-    """The most frequent words in descending order, of which the first ``clustered`` have classes.
-
-    Those are their own symbols. The next symbol stands for any other word, and the one after it
-    for the boundary of a text.
-    """
+    """The most frequent words in descending order, which tasks look up without a join."""
 
     words: pa.Array
     counts: np.ndarray
-    clustered: int
-
-    def ranks(self, words: Words) -> np.ndarray:
-        """Each word's place in the head, or the head's length."""
-        places = pc.index_in(_spellings(words), self.words).fill_null(len(self.words))
-        return places.to_numpy()[words.codes]
-
-    def bigrams(self, ranks: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The symbol before, and the symbol of, each word and each text's end."""
-        symbols, boundary = np.minimum(ranks, self.clustered).astype(np.int64), self.clustered + 1
-        return np.insert(symbols, bounds[:-1], boundary), np.insert(symbols, bounds[1:], boundary)
 
 
 @dataclass(frozen=True)
 class ClassModel:
-    """A fitted model. ``vocabulary`` has ``(word, n)``, where the empty word ends a text."""
+    """A fitted model. ``vocabulary`` has ``(word, n, symbol)``, where the empty word ends a text.
+
+    ``classes`` go by symbol. The clustered words are numbered commonest first. The next symbol
+    stands for any other word, and the one after it for the boundary of a text.
+    """
 
     vocabulary: DataFrame
     head: Head
@@ -79,40 +69,41 @@ class ClassModel:
 
 
 def fit_class_model(
-    documents: DataFrame,
-    n_classes: int = 48,
-    clustered_words: int = 8192,
-    head_words: int = 200_000,
-    sweeps: int = 3,
+    documents: DataFrame, n_classes: int = 48, *, head_words: int = 200_000, sweeps: int = 3
 ) -> ClassModel:
-    """Count all words and bigrams of all rows, and cluster up to ``clustered_words`` words.
+    """Count all words and bigrams, and cluster every word that has :data:`LEAST_CLUSTERED_COUNT`.
 
     Tokens are the words between ASCII white space, with A-Z lower-cased, and one end per text; a
     null text is just that end. Repeated rows count as often as they occur. ``head_words`` bounds
     the broadcast and changes no score. Without any rows, ends and unknown words are equally likely.
     """
-    texts = documents.select(F.col("text").cast("string"))
+    texts = documents.selectExpr("bigint(NULL) AS doc_id", "string(text) AS text")
     counted = map_chunks(texts, _count_words, "word binary, n long")
-    vocabulary = stored(counted.groupBy("word").agg(F.sum("n").alias("n")))
-    totals = vocabulary.agg(F.sum("n"), F.count("*"), F.count_if(F.col("n") == 1)).first()
+    words = stored(counted.groupBy("word").agg(F.sum("n").alias("n")))
+    totals = words.agg(F.sum("n"), F.count("*"), F.count_if(F.col("n") == 1)).first()
+    n_tokens, n_distinct, n_singletons = (n or 0 for n in totals)
 
-    spelled = vocabulary.where(F.length("word") > 0)
-    top = most_frequent(spelled, max(head_words, clustered_words), ties="word")
-    counts = top["n"].to_numpy()
-    clustered = int((counts[:clustered_words] >= LEAST_CLUSTERED_COUNT).sum())
-    head = Head(top["word"].combine_chunks().cast(pa.large_binary()), counts, clustered)
-    shared = documents.sparkSession.sparkContext.broadcast(head)
+    spelled = F.length("word") > 0
+    top = most_frequent(words.where(spelled), head_words, ties="word")
+    head = Head(top["word"].combine_chunks().cast(pa.large_binary()), top["n"].to_numpy())
 
-    def count_bigrams(chunk: pa.RecordBatch) -> list:
-        words = Words(chunk["text"], lower=True)
-        first, second = shared.value.bigrams(shared.value.ranks(words), words.bounds)
-        pairs, n = np.unique(first * (clustered + 2) + second, return_counts=True)
-        return [*np.divmod(pairs, clustered + 2), n]
+    is_frequent = spelled & (F.col("n") >= LEAST_CLUSTERED_COUNT)
+    frequent = _numbered(words.where(is_frequent))
+    runs = sorted(frequent.groupBy("n").count().collect(), reverse=True)
+    lengths, tokens = [length for _, length in runs], [n * length for n, length in runs]
+    clustered, n_head = sum(lengths), len(head.words)
+    cuts = shard_cuts([*lengths, 2], [*tokens, n_tokens - sum(tokens)])
+
+    def count_bigrams(chunk: pa.Table) -> list:
+        return bigram_pieces(*_bigrams(chunk, _codes(chunk), n_head, clustered), cuts)
+
+    chunks = _encoded(texts, head, frequent.select("word", "symbol"))
+    pieces = map_groups(chunks, "chunk", count_bigrams, BIGRAM_PIECES)
+    classes, class_counts = cluster_words(pieces, clustered, 2, n_classes, sweeps)
 
-    bigrams = map_chunks(texts, count_bigrams, "first int, second int, n long")
-    bigrams = bigrams.groupBy("first", "second").agg(F.sum("n").alias("n"))
-    classes, class_counts = cluster_words(bigrams, clustered, 2, n_classes, sweeps)
-    return ClassModel(vocabulary, head, classes, class_counts, *(n or 0 for n in totals))
+    others = words.where(~is_frequent).withColumn("symbol", clustered + (~spelled).cast("long"))
+    vocabulary = frequent.unionByName(others)
+    return ClassModel(vocabulary, head, classes, class_counts, n_tokens, n_distinct, n_singletons)
 
 
 def score_texts(documents: DataFrame, model: ClassModel) -> DataFrame:
@@ -122,62 +113,113 @@ def score_texts(documents: DataFrame, model: ClassModel) -> DataFrame:
     log10 probability), ``perplexity`` and, to compare with, the ``unigram_score`` of an add-one
     unigram model.
     """
-    classes, unknown = model.classes, model.n_singletons + 1
+    unknown = model.n_singletons + 1
     masses = model.class_counts.sum(axis=0)
     n_ends = masses[-1]
     masses[-2:] = masses[-2] + unknown, 1
     # A step to a class, and the denominator of the emission from it.
     steps = np.log10(np.maximum(model.transitions(), np.finfo(float).tiny) / np.maximum(masses, 1))
-    shared = documents.sparkSession.sparkContext.broadcast(model.head)
-
-    def score_head(chunk: pa.RecordBatch) -> list:
-        head, words = shared.value, Words(chunk["text"], lower=True)
-        ranks = head.ranks(words)
-        first, second = head.bigrams(ranks, words.bounds)
-        token_bounds = ragged.bounds_of(words.counts + 1)
-        path = ragged.sums(steps[classes[first], classes[second]], token_bounds)
-        counts = np.append(head.counts, 0)[ranks]
-        known = ragged.sums(counts > 0, words.bounds)
-        tail = _spellings(words).take(words.codes[counts == 0])
+    shared = documents.sparkSession.sparkContext.broadcast((model.head.counts, model.classes))
+
+    def score(chunk: pa.Table) -> list:
+        head_counts, classes = shared.value
+        codes, lengths = _codes(chunk), _listed(chunk, "lengths").to_numpy()
+        bounds = ragged.bounds_of(lengths)
+        first, second = _bigrams(chunk, codes, len(head_counts), len(classes) - 2)
+        path = ragged.sums(steps[classes[first], classes[second]], ragged.bounds_of(lengths + 1))
+        counts = _looked_up(chunk, "n", head_counts, 0)[codes]
         return [
-            chunk["doc_id"],
-            words.counts + 1,
-            known + (n_ends > 0),
-            ragged.sums(np.log10(counts + 1), words.bounds) + math.log10(n_ends + 1),
-            ragged.sums(np.log10(np.maximum(counts, 1)), words.bounds) + path,
-            words.counts - known,
-            pa.LargeListArray.from_arrays(ragged.bounds_of(words.counts - known), tail),
+            _listed(chunk, "doc_ids"),
+            lengths + 1,
+            ragged.sums(counts > 0, bounds) + (n_ends > 0),
+            ragged.sums(np.log10(counts + 1), bounds) + math.log10(n_ends + 1),
+            ragged.sums(np.log10(np.where(counts > 0, counts, unknown)), bounds) + path,
         ]
 
-    partial = map_chunks(texts_of(documents), score_head, _PARTIAL)
-    partial = stored(partial.withColumn("row", F.monotonically_increasing_id()))
-    tails = (
-        partial.select("row", F.explode("tail").alias("word"))
-        .join(model.vocabulary, "word")
-        .groupBy("row")
-        .agg(
-            F.count("*").alias("tail_known"),
-            F.sum(F.log10(F.col("n") + 1)).alias("tail_count_logs"),
-            F.sum(F.log10("n")).alias("tail_score"),
-        )
-    )
-
-    def whole(name: str, rest: str) -> Column:
-        return F.col(name) + F.coalesce(rest, F.lit(0))
-
-    n_unknown = F.col("n_tail") - F.coalesce("tail_known", F.lit(0))
-    score = whole("score", "tail_score") + n_unknown * math.log10(unknown)
+    chunks = _encoded(texts_of(documents), model.head, model.vocabulary)
+    ddl = "doc_id long, n_tokens long, n_known long, count_logs double, score double"
     outcomes = F.col("n_tokens") * math.log10(model.n_tokens + model.n_distinct + 1)
-    return partial.join(tails, "row", "left").select(
+    return map_groups(chunks, "chunk", score, ddl).select(
         "doc_id",
         "n_tokens",
-        whole("n_known", "tail_known").alias("n_known"),
-        score.alias("score"),
-        F.pow(10, -score / F.col("n_tokens")).alias("perplexity"),
-        (whole("count_logs", "tail_count_logs") - outcomes).alias("unigram_score"),
+        "n_known",
+        "score",
+        F.pow(10, -F.col("score") / F.col("n_tokens")).alias("perplexity"),
+        (F.col("count_logs") - outcomes).alias("unigram_score"),
     )
 
 
+def _numbered(words: DataFrame) -> DataFrame:
+    """The words with a ``symbol`` that counts from 0, commonest first, as the head does."""
+    ordered = words.orderBy(F.desc("n"), "word").withColumn("id", F.monotonically_increasing_id())
+    ordered = stored(ordered).withColumn("part", F.shiftright("id", _ROW_BITS).cast("int"))
+    sizes = dict(ordered.groupBy("part").count().collect())
+    before = ragged.bounds_of([sizes.get(part, 0) for part in range(max(sizes, default=0))])
+    symbol = F.lit(before.tolist())[F.col("part")] + F.col("id") % (1 << _ROW_BITS)
+    return ordered.select("word", "n", symbol.alias("symbol"))
+
+
+def _encoded(texts: DataFrame, head: Head, vocabulary: DataFrame) -> DataFrame:
+    """A row for each ``chunk`` of the texts, whose words have become ``codes``.
+
+    A code is a place in the head or, counting on from there, among the chunk's ``n_tail`` other
+    distinct words. For those that ``vocabulary`` has, lists hold their ``place`` and its columns.
+    """
+    shared = texts.sparkSession.sparkContext.broadcast(head.words)
+
+    def encode(chunk: pa.RecordBatch) -> list:
+        words = Words(chunk["text"], lower=True)
+        spellings = _spellings(words)
+        codes = pc.index_in(spellings, shared.value).fill_null(-1).to_numpy().astype(np.int64)
+        tail = np.flatnonzero(codes < 0)
+        codes[tail] = len(shared.value) + np.arange(len(tail))
+        return [
+            [chunk["doc_id"].to_pylist()],
+            [words.counts],
+            [ragged.pack(codes[words.codes])],
+            pa.LargeListArray.from_arrays([0, len(tail)], spellings.take(tail)),
+        ]
+
+    chunks = map_chunks(texts, encode, _ENCODED)
+    chunks = stored(
+        chunks.withColumns({"chunk": F.monotonically_increasing_id(), "n_tail": F.size("tail")})
+    )
+    listed = ("place", *vocabulary.drop("word").columns)
+    tails = stored(
+        chunks.select("chunk", F.posexplode("tail").alias("place", "word"))
+        .join(vocabulary, "word")
+        .repartition("chunk")
+        .groupBy("chunk")
+        .agg(*(F.collect_list(name).alias(name) for name in listed))
+    )
+    return chunks.drop("tail").join(tails.hint("merge"), "chunk", "left")
+
+
+def _codes(chunk: pa.Table) -> np.ndarray:
+    return ragged.unpack(chunk["codes"][0].as_py())
+
+
+def _listed(chunk: pa.Table, name: str) -> pa.Array:
+    return chunk[name].combine_chunks().flatten()
+
+
+def _looked_up(chunk: pa.Table, name: str, of_head: np.ndarray, missing: int) -> np.ndarray:
+    """The vocabulary's column ``name`` for each code of a chunk."""
+    of_tail = np.full(chunk["n_tail"][0].as_py(), missing)
+    of_tail[_listed(chunk, "place").to_numpy()] = _listed(chunk, name).to_numpy()
+    return np.concatenate((of_head, of_tail))
+
+
+def _bigrams(
+    chunk: pa.Table, codes: np.ndarray, n_head: int, clustered: int
+) -> tuple[np.ndarray, np.ndarray]:
+    """The symbol before, and the symbol of, each word and each text's end."""
+    of_head = np.minimum(np.arange(n_head), clustered)
+    symbols, boundary = _looked_up(chunk, "symbol", of_head, clustered)[codes], clustered + 1
+    bounds = ragged.bounds_of(_listed(chunk, "lengths").to_numpy())
+    return np.insert(symbols, bounds[:-1], boundary), np.insert(symbols, bounds[1:], boundary)
+
+
 def _spellings(words: Words) -> pa.Array:
     """A batch's distinct words. A very long one is a space, which no word has, and its digest."""
     spellings = words.vocabulary

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 
 
 def bounds_of(lengths: np.ndarray) -> np.ndarray:
@@ -43,6 +44,25 @@ def sorted_distinct(values: np.ndarray) -> np.ndarray:
     return ordered[run_bounds(ordered)[:-1]]
 
 
+def pack(values: np.ndarray) -> bytes:
+    """Integers, compressed one byte place after another, so that small ones take little room."""
+    digits = np.ascontiguousarray(values, "<i8").view(np.uint8).reshape(-1, 8)
+    header = np.array([np.bitwise_or.reduce(values), len(values)], "<i8")
+    planes = digits.T[np.flatnonzero(header[:1].view(np.uint8))]
+    return header.tobytes() + pa.compress(planes.tobytes(), "zstd", asbytes=True)
+
+
+def unpack(packed: bytes) -> np.ndarray:
+    """The integers that :func:`pack` was given."""
+    places = [place for place, used in enumerate(packed[:8]) if used]
+    count = int.from_bytes(packed[8:16], "little")
+    planes = np.frombuffer(pa.decompress(packed[16:], len(places) * count, "zstd"), np.uint8)
+    digits = np.zeros((count, 8), np.uint8)
+    for place, plane in zip(places, planes.reshape(len(places), count)):
+        digits[:, place] = plane
+    return digits.view("<i8").ravel()
+
+
 def scramble(values: np.ndarray) -> np.ndarray:
     """A one-to-one mix of 64-bit integers: the SplitMix64 finaliser."""
     mixed = values.astype(np.uint64) + np.uint64(0x9E3779B97F4A7C15)

@@ -3,55 +3,91 @@
 The objective is that of Brown et al. (1992). As in Uszkoreit and Brants (2008), tasks move disjoint
 blocks of words side by side, only part of the vocabulary moves in one step, and the class counts
 are rebuilt exactly in between.
+
+The bigrams lie in shards of even size, once under each of their words. A step reduces them to
+counts by word and neighbouring class. Only the classes, a byte for each word, are broadcast.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
 from functools import partial
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from tripmart.llm import ragged
 from tripmart.llm.execution import map_groups, map_runs, stored
 
+BIGRAM_PIECES = "shard long, cells binary"
+
 _BLOCK_WORDS = 64
 _STEPS_PER_SWEEP = 2
-_FIELDS = {"word": np.int32, "other": np.int32, "follows": np.int8, "n": np.int64}
+# The blocks of so many words move in lockstep, so that a move is a few array operations for all.
+_BAND_WORDS = 64 * _STEPS_PER_SWEEP * _BLOCK_WORDS
+_SHARD_TOKENS = 1 << 20
+
+
+def shard_cuts(symbols: list[int], tokens: list[int]) -> np.ndarray:
+    """Keys that divide the bigrams evenly, and those of a very common word by its neighbours.
+
+    The arguments hold the length of, and the occurrences in, each run of equally common symbols.
+    """
+    symbol_at = partial(np.interp, xp=ragged.bounds_of(tokens), fp=ragged.bounds_of(symbols))
+    within, words = np.modf(symbol_at(np.arange(_SHARD_TOKENS, sum(tokens), _SHARD_TOKENS)))
+    return words.astype(np.int64) << 32 | symbol_at(within * sum(tokens)).astype(np.int64)
+
+
+def bigram_pieces(first: np.ndarray, second: np.ndarray, cuts: np.ndarray) -> list:
+    """Counts as :data:`BIGRAM_PIECES`: by first word in even shards, and by second in odd ones."""
+    shards, pieces = [], []
+    for follows, (words, others) in enumerate(((first, second), (second, first))):
+        keys, n = np.unique(words << 32 | others, return_counts=True)
+        bounds = np.concatenate(([0], np.searchsorted(keys, cuts), [len(keys)]))
+        for part in np.flatnonzero(np.diff(bounds)).tolist():
+            own = slice(bounds[part], bounds[part + 1])
+            shards.append(2 * part + follows)
+            pieces.append(_pack_cells(keys[own], n[own]))
+    return [shards, pieces]
 
 
 def cluster_words(
-    bigrams: DataFrame, n_words: int, n_fixed: int, n_classes: int, sweeps: int
+    pieces: DataFrame, n_words: int, n_fixed: int, n_classes: int, sweeps: int
 ) -> tuple[np.ndarray, np.ndarray]:
     """The class of each symbol, and the matrix of bigram counts between classes.
 
-    ``bigrams`` are ``(first, second, n)``. Symbols below ``n_words`` are words, commonest first.
+    ``pieces`` are from :func:`bigram_pieces`. Symbols below ``n_words`` are words, commonest first.
     The ``n_fixed`` symbols after them each keep a class of their own, numbered from ``n_classes``.
     Every symbol must start as many bigrams as it ends. A step that lowers the likelihood is undone.
     """
-    both_ends = bigrams.selectExpr(
-        "stack(2, first, second, 0, second, first, 1) AS (word, other, follows)", "n"
-    ).withColumn("block", F.expr(f"word div {_BLOCK_WORDS}"))
-    ddl = ", ".join(["block long", *(f"{name} binary" for name in _FIELDS)])
-    tasks = bigrams.sparkSession.sparkContext.defaultParallelism
-    blocks = stored(map_groups(both_ends.repartition(tasks, "block"), "block", _pack_block, ddl))
+    context = pieces.sparkSession.sparkContext
+    shards = stored(map_groups(pieces, "shard", _merge_pieces, BIGRAM_PIECES))
 
     size = n_classes + n_fixed
-    classes = np.concatenate((np.arange(n_words) % n_classes, np.arange(n_classes, size)))
-    counts = _class_counts(blocks, classes, size)
+    numbers = np.arange(size, dtype=np.min_scalar_type(size))
+    dealt = np.resize(numbers[:n_classes], n_words)
+    classes = context.broadcast(np.concatenate((dealt, numbers[n_classes:])))
+    counts = _class_counts(shards, classes, size)
     for step in range(sweeps * _STEPS_PER_SWEEP):
-        moving = blocks.where(F.col("block") % _STEPS_PER_SWEEP == step % _STEPS_PER_SWEEP)
-        exchange = partial(_exchange, classes=classes, counts=counts, n_classes=n_classes)
-        proposed = classes.copy()
-        for word, chosen in map_runs(moving, ["block"], exchange, "word int, class int").collect():
-            proposed[word] = chosen
-        proposed_counts = _class_counts(blocks, proposed, size)
+        state = {"classes": classes, "n_words": n_words, "turn": step % _STEPS_PER_SWEEP}
+        neighbours = partial(_neighbour_counts, size=size, **state)
+        bands = map_runs(shards, ["shard"], neighbours, "band long, cells binary")
+        bands = bands.repartition(context.defaultParallelism, "band")
+        exchange = partial(_exchange, counts=counts, n_classes=n_classes, **state)
+        moved = classes.value.copy()
+        for start, own in map_groups(bands, "band", exchange, "start long, own binary").collect():
+            chosen = np.frombuffer(own, moved.dtype)
+            moved[start : start + len(chosen)] = chosen
+
+        proposed = outdated = context.broadcast(moved)
+        proposed_counts = _class_counts(shards, proposed, size)
         if log_likelihood(proposed_counts) > log_likelihood(counts):
-            classes, counts = proposed, proposed_counts
-    return classes, counts
+            outdated, classes, counts = classes, proposed, proposed_counts
+        outdated.unpersist()
+    return classes.value, counts
 
 
 def log_likelihood(counts: np.ndarray) -> float:
@@ -63,63 +99,132 @@ def _xlogx(counts: np.ndarray) -> np.ndarray:
     return counts * np.log(np.maximum(counts, 1))
 
 
-def _pack_block(rows: pa.Table) -> list:
-    ordered = rows.sort_by("word")
-    packed = [[ordered[name].to_numpy().astype(kind).tobytes()] for name, kind in _FIELDS.items()]
-    return [rows["block"][:1].to_pylist(), *packed]
+def _pack_cells(keys: np.ndarray, n: np.ndarray) -> bytes:
+    return ragged.pack(np.concatenate((keys[:1], keys[1:] - keys[:-1], n.astype(np.int64))))
+
 
+def _unpack_cells(cells: bytes) -> tuple[np.ndarray, np.ndarray]:
+    gaps, n = ragged.unpack(cells).reshape(2, -1)
+    return np.cumsum(gaps), n
 
-def _unpack_block(run: Iterator[dict]) -> list[np.ndarray]:
-    block = next(run)
-    return [np.frombuffer(block[name], kind) for name, kind in _FIELDS.items()]
 
+def _merge_pieces(pieces: pa.Table) -> list:
+    keys, n = map(np.concatenate, zip(*map(_unpack_cells, pieces["cells"].to_pylist())))
+    order = np.argsort(keys)
+    bounds = ragged.run_bounds(keys[order])
+    merged = _pack_cells(keys[order[bounds[:-1]]], ragged.sums(n[order], bounds))
+    return [pieces["shard"][:1].to_pylist(), [merged]]
 
-def _class_counts(blocks: DataFrame, classes: np.ndarray, size: int) -> np.ndarray:
+
+def _bigrams_of(shard: dict) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    keys, n = _unpack_cells(shard["cells"])
+    return keys >> 32, keys & 0xFFFFFFFF, n
+
+
+def _class_counts(shards: DataFrame, classes: Broadcast, size: int) -> np.ndarray:
     def count(run: Iterator[dict]) -> Iterator[tuple]:
-        words, others, follows, n = _unpack_block(run)
-        cells = np.bincount(classes[words] * size + classes[others], n * (1 - follows), size**2)
+        cells = np.zeros(size**2)
+        for words, others, n in map(_bigrams_of, run):
+            pairs = classes.value[words].astype(np.int64) * size + classes.value[others]
+            cells += np.bincount(pairs, n, size**2)
         yield (cells.tobytes(),)
 
-    parts = map_runs(blocks, ["block"], count, "cells binary").collect()
+    forward = shards.selectExpr("shard % 2 AS follows", "cells").where("follows = 0")
+    parts = map_runs(forward, ["follows"], count, "cells binary").collect()
     return sum((np.frombuffer(part.cells) for part in parts), np.zeros(size**2)).reshape(size, size)
 
 
+def _neighbour_counts(
+    run: Iterator[dict], classes: Broadcast, n_words: int, turn: int, size: int
+) -> Iterator[tuple[int, bytes]]:
+    """A shard's part of each band's table, which has a row for each word of the moving blocks.
+
+    A row counts the classes after the word, those before it, and the words of its block after it.
+    """
+    shard = next(run)
+    follows, (words, others, n) = shard["shard"] % 2, _bigrams_of(shard)
+    starts = np.arange(words[0] // _BLOCK_WORDS, words[-1] // _BLOCK_WORDS + 1) * _BLOCK_WORDS
+    starts = starts[(starts // _BLOCK_WORDS % _STEPS_PER_SWEEP == turn) & (starts < n_words)]
+    firsts, ends = np.searchsorted(words, [starts, np.minimum(starts + _BLOCK_WORDS, n_words)])
+    moving = ragged.ranges(firsts, ends - firsts)
+    words, others, n = words[moving], others[moving], n[moving]
+
+    for start, end in pairwise(ragged.run_bounds(words // _BAND_WORDS)):
+        band, own = int(words[start]) // _BAND_WORDS, slice(start, end)
+        rows = (words[own] - band * _BAND_WORDS) * (2 * size + _BLOCK_WORDS)
+        near = (words[own] // _BLOCK_WORDS == others[own] // _BLOCK_WORDS) & (not follows)
+        by_class = rows + follows * size + classes.value[others[own]]
+        by_word = rows[near] + 2 * size + others[own][near] % _BLOCK_WORDS
+        table = np.bincount(np.append(by_class, by_word), np.append(n[own], n[own][near]))
+        filled = np.flatnonzero(table > 0)
+        yield band, _pack_cells(filled, table[filled])
+
+
 def _exchange(
-    run: Iterator[dict], classes: np.ndarray, counts: np.ndarray, n_classes: int
-) -> Iterator[tuple[int, int]]:
-    """Take each word of a block out of its class and put it where the likelihood gains most."""
-    words, others, follows, n = _unpack_block(run)
-    classes, counts, size = classes.copy(), counts.copy(), len(counts)
-    bounds = ragged.run_bounds(words).tolist()
-    for start, end in zip(bounds[:-1], bounds[1:]):
-        word, own = int(words[start]), slice(start, end)
-        if classes[word] >= n_classes:
-            continue
-        apart = others[own] != word
-        cells = follows[own].astype(int) * size + classes[others[own]]
-        after, before = np.bincount(cells, n[own] * apart, 2 * size).reshape(2, size)
-        doubled = n[own][~apart].sum() / 2
-
-        _add(counts, classes[word], -after, -before, -doubled)
-        classes[word] = np.argmax(_gains(counts, after, before, doubled)[:n_classes])
-        _add(counts, classes[word], after, before, doubled)
-        yield word, int(classes[word])
-
-
-def _add(counts: np.ndarray, to: int, after: np.ndarray, before: np.ndarray, doubled: float):
-    counts[to, :] += after
-    counts[:, to] += before
-    counts[to, to] += doubled
-
-
-def _gains(counts: np.ndarray, after: np.ndarray, before: np.ndarray, doubled: float) -> np.ndarray:
-    """For each class, how :func:`log_likelihood` changes if the word joins it."""
-
-    def growth(cells: np.ndarray, by: np.ndarray | float) -> np.ndarray:
+    band: pa.Table, classes: Broadcast, n_words: int, turn: int, counts: np.ndarray, n_classes: int
+) -> list:
+    """A band's first word, and the classes of its words once the blocks of this turn have moved."""
+    start, size = band["band"][0].as_py() * _BAND_WORDS, len(counts)
+    table = np.zeros(_BAND_WORDS * (2 * size + _BLOCK_WORDS))
+    for filled, n in map(_unpack_cells, band["cells"].to_pylist()):
+        table[filled] += n
+    table = table.reshape(-1, _BLOCK_WORDS, 2 * size + _BLOCK_WORDS)
+
+    own = classes.value[start : min(start + _BAND_WORDS, n_words)]
+    blocks = np.pad(own, (0, -len(own) % _BLOCK_WORDS)).reshape(-1, _BLOCK_WORDS)
+    moving = slice(turn, len(blocks), _STEPS_PER_SWEEP)
+    _move_words(blocks[moving], table[moving], counts, n_classes)
+    return [[start], [blocks.ravel()[: len(own)].tobytes()]]
+
+
+def _move_words(classes: np.ndarray, table: np.ndarray, counts: np.ndarray, n_classes: int) -> None:
+    """Take each word of a block out of its class and put it where the likelihood gains most.
+
+    The first axis runs over the blocks, each of which sees only its own moves.
+    """
+    afters, befores, near = np.split(table, [len(counts), 2 * len(counts)], axis=2)
+    blocks, counts = np.arange(len(classes)), np.tile(counts, (len(classes), 1, 1))
+    for word in range(_BLOCK_WORDS):
+        old, doubled = classes[:, word], near[:, word, word]
+        afters[blocks, :, old] -= near[:, :, word]
+        befores[blocks, :, old] -= near[:, word, :]
+        after, before = afters[:, word], befores[:, word]
+
+        _add(counts, old, -after, -before, -doubled)
+        new = np.argmax(_gains(counts, after, before, doubled[:, None])[:, :n_classes], axis=1)
+        _add(counts, new, after, before, doubled)
+
+        afters[blocks, :, new] += near[:, :, word]
+        befores[blocks, :, new] += near[:, word, :]
+        classes[:, word] = new
+
+
+def _add(
+    counts: np.ndarray, to: np.ndarray, after: np.ndarray, before: np.ndarray, doubled: np.ndarray
+) -> None:
+    blocks = np.arange(len(counts))
+    counts[blocks, to, :] += after
+    counts[blocks, :, to] += before
+    counts[blocks, to, to] += doubled
+
+
+def _gains(
+    counts: np.ndarray, after: np.ndarray, before: np.ndarray, doubled: np.ndarray
+) -> np.ndarray:
+    """For each block and class, how :func:`log_likelihood` changes if the word joins the class."""
+
+    def growth(cells: np.ndarray, by: np.ndarray) -> np.ndarray:
         return _xlogx(cells + by) - _xlogx(cells)
 
-    rows = growth(counts[:, after > 0], after[after > 0]).sum(axis=1)
-    columns = growth(counts.T[:, before > 0], before[before > 0]).sum(axis=1)
-    inner = counts.diagonal()
+    def along(lines: np.ndarray, by: np.ndarray) -> np.ndarray:
+        met = by > 0
+        # Adding nothing to one line changes no sum, and leaves no block without a line.
+        met[:, 0] = True
+        grown = growth(lines[met], by[met][:, None])
+        return np.add.reduceat(grown, ragged.bounds_of(met.sum(axis=1))[:-1])
+
+    rows, columns = along(counts.transpose(0, 2, 1), after), along(counts, before)
+    inner = counts.diagonal(axis1=1, axis2=2)
     crossing = growth(inner + after, before + doubled) - growth(inner, before)
-    return rows + columns + crossing - 2 * growth(counts.sum(axis=1), after.sum() + doubled)
+    mass = after.sum(axis=1, keepdims=True) + doubled
+    return rows + columns + crossing - 2 * growth(counts.sum(axis=2), mass)
