@@ -1,13 +1,14 @@
 """The mixture against a slot-by-slot scheduler, and its fairness in every prefix."""
 
 import math
+import random
 from collections import Counter
 from fractions import Fraction
 
 import pytest
 
 from tests.llm.corpora import CLASHING_NAMES
-from tripmart.llm import queries
+from tripmart.llm import mixing, queries
 from tripmart.llm.mixing import (
     MAX_PERIOD,
     Mixture,
@@ -56,6 +57,36 @@ def test_tempering_cuts_only_the_dominant_source(spark, either_join):
     assert {row.source for row in mixed[:32]} >= {"hot", "a", "b"}
 
 
+def test_long_mixture_uses_small_sources_whole(spark, either_join):
+    whole = dict.fromkeys("abcdef", 2404) | {"small": 483, "smaller": 27, "tiny": 9, None: 1}
+    documents = corpus(spark, whole | {"hot": 4 * 2404})
+    scheduled = schedule_sources(documents, tempered_mixture(documents)).collect()
+    rows = [row for row in scheduled if row.selected]
+    assert Counter(row.source for row in rows) == whole | {"hot": 2 * 2404}
+    assert len({row.position for row in scheduled}) == len(scheduled) == documents.count()
+    assert all(row.release <= row.slot < row.deadline for row in scheduled)
+
+    slots = sorted({(row.slot, row.source) for row in rows})
+    blocks = Counter(source for _, source in slots)
+    assert len(slots) > 4096
+    assert slots == list(enumerate(earliest_deadline_first(blocks, len(slots))))
+
+
+@pytest.mark.parametrize("heaviest", [5, 40, 300, MAX_PERIOD])
+def test_stretches_join_up_to_the_slot_by_slot_schedule(spark, monkeypatch, heaviest):
+    monkeypatch.setattr(mixing, "STRETCH_SLOTS", 1)
+    rng = random.Random(heaviest)
+    shares = {f"s{n}": rng.choice([1, 1, 2, 3, 7, 19]) for n in range(25)} | {"heavy": heaviest}
+    period = sum(shares.values())
+    turns = mixing.one_period(spark, Mixture(shares, blocks=period)).select("offset", "source")
+    assert sorted(turns.collect()) == list(enumerate(earliest_deadline_first(shares, period)))
+
+
+def test_thousands_of_equal_sources_are_all_wanted_whole(spark):
+    documents = spark.range(4200 * 12).selectExpr("id AS doc_id", "id % 4200 AS source")
+    assert tempered_mixture(documents) == Mixture({str(n): 3 for n in range(4200)}, 4, 4200 * 3)
+
+
 def test_choice_follows_the_seed_and_not_the_partitions(spark):
     documents, mixture = corpus(spark, {"a": 200, "b": 40}), Mixture({"a": 1, "b": 1})
     first = mix_sources(documents, mixture).collect()

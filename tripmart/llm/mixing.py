@@ -4,7 +4,8 @@ A source of weight ``w`` may not send its ``k``-th block before slot ``floor((k
 have sent it before slot ``ceil(k / w)``. Filling each slot with the released block of the earliest
 deadline meets all deadlines (Baruah et al., 1996), so in every prefix of the mixture each source
 is less than one block from its share. With whole-number shares the schedule repeats: one period is
-worked out, and every block finds its slot from that by arithmetic.
+worked out, and every block finds its slot from that by arithmetic. A period of any length is
+cut into stretches that are scheduled side by side, with the same result as slot by slot.
 
 Everything here is DataFrame code.
 """
@@ -12,7 +13,7 @@ Everything here is DataFrame code.
 from __future__ import annotations
 
 import math
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -20,8 +21,10 @@ from pyspark.sql import functions as F
 
 from tripmart.llm.execution import broadcast_if_small, hashed, stored
 
-# The most slots in one period, which is worked out in one row and then broadcast.
+# The most slots in a period that a mixture repeats: all periods join it, so it must be broadcast.
 MAX_PERIOD = 8192
+# A stretch has so many slots, or the square root of the period if that is more.
+STRETCH_SLOTS = 1024
 # A source is numbered in many parts side by side, none with more than about so many documents.
 LEAST_PARTS, PART_DOCUMENTS = 256, 100_000
 SCHEDULE_COLUMNS = ("block", "release", "deadline", "slot", "position", "selected")
@@ -41,8 +44,8 @@ class Mixture:
     def __post_init__(self):
         if self.block_size < 1 or any(n < 1 or n != int(n) for n in self.shares.values()):
             raise ValueError("shares and block_size must be positive whole numbers")
-        if self.period > MAX_PERIOD:
-            raise ValueError(f"the shares may add up to at most {MAX_PERIOD}")
+        if self.period > MAX_PERIOD and (self.blocks is None or self.blocks > self.period):
+            raise ValueError(f"shares that repeat may add up to at most {MAX_PERIOD}")
 
     @property
     def period(self) -> int:
@@ -55,21 +58,17 @@ def tempered_mixture(documents: DataFrame, exponent: float = 0.5, block_size: in
 
     Sources up to the median size are used whole. A larger one contributes in proportion to its size
     raised to ``exponent``: 1 keeps the natural proportions and 0 cuts it to the median.
-    Shares are whole numbers, so a mixture of many periods rounds each source down, by less than one
-    block per period. More than ``MAX_PERIOD / 2`` sources are an error; group them first.
+    A source's share is the number of blocks that it contributes, and the mixture is one period.
     """
-    most = MAX_PERIOD // 2
-    counts = documents.groupBy(F.col("source").cast("string")).count().limit(most + 1).collect()
-    if len(counts) > most:
-        raise ValueError(f"cannot weigh more than {most} sources")
+    counts = documents.groupBy(F.col("source").cast("string")).count().collect()
     if not counts:
         return Mixture({}, block_size, 0)
     sizes = {source: math.ceil(count / block_size) for source, count in counts}
     median = sorted(sizes.values())[(len(sizes) - 1) // 2]
-    wanted = {name: min(n, int(median * (n / median) ** exponent)) for name, n in sizes.items()}
-    periods = math.ceil(sum(wanted.values()) / most)
-    shares = {name: max(n // periods, 1) for name, n in wanted.items()}
-    return Mixture(shares, block_size, periods * sum(shares.values()))
+    # Rounded first, so that a whole number does not lose a block to floating-point error.
+    tempered = {name: round(median * (n / median) ** exponent, 4) for name, n in sizes.items()}
+    wanted = {name: min(n, max(int(tempered[name]), 1)) for name, n in sizes.items()}
+    return Mixture(wanted, block_size, sum(wanted.values()))
 
 
 def schedule_sources(documents: DataFrame, mixture: Mixture, seed: int = 0) -> DataFrame:
@@ -100,31 +99,85 @@ def one_period(spark: SparkSession, mixture: Mixture) -> DataFrame:
     names = sorted(mixture.shares, key=lambda name: (name is not None, name))
     sources = F.lit(names).cast("array<string>")
     shares = F.lit([int(mixture.shares[name]) for name in names]).cast("array<bigint>")
+    period = mixture.period
+    length = max(STRETCH_SLOTS, math.isqrt(period))
+    tasks = spark.sparkContext.defaultParallelism
+    start, end = F.col("start"), F.least(F.col("start") + length, F.lit(period))
+
+    released = F.transform(shares, lambda share: _div(start * share + period - 1, period))
+    alone = _filled(released, start, end, shares, period).sent
+    stretches = spark.range(0, period, length, tasks).toDF("start")
+    stretches = stretches.select("start", end.alias("end"), alone.alias("alone"))
+    openings = _openings(stretches, shares, period).repartition(tasks)
+
+    order = _filled(F.col("sent"), start, end, shares, period).order
+    turns = openings.select("start", F.posexplode(order).alias("place", "winner"))
+    return turns.select(
+        sources[F.col("winner.source")].alias("source"),
+        shares[F.col("winner.source")].alias("share"),
+        "winner.turn",
+        (start + F.col("place")).alias("offset"),
+    )
+
+
+def _filled(sent: Column, start: Column, end: Column, shares: Column, period: int) -> Column:
+    """Fill a stretch, before which each source has ``sent`` so many blocks.
+
+    The result has the ``order`` of the blocks, and what has been ``sent`` by the end.
+    """
 
     def fill(state: Column, slot: Column) -> Column:
         def bid(sent: Column, source: Column) -> Column:
-            release, deadline = _window(sent, shares[source], mixture.period)
+            release, deadline = _window(sent, shares[source], period)
             return F.when(release <= slot, F.struct(deadline.alias("due"), source.alias("source")))
 
         def advance(winner: Column) -> Column:
-            sent = F.transform(state.sent, lambda n, source: n + (source == winner).cast("long"))
-            order = F.concat(state.order, F.array(winner))
+            sent = F.transform(state.sent, lambda n, at: n + winner.eqNullSafe(at).cast("long"))
+            block = F.struct(winner.alias("source"), state.sent[winner].alias("turn"))
+            order = F.concat(state.order, F.array(block))
             return F.struct(sent.alias("sent"), order.alias("order"))
 
-        # Wrapping the winner in an array binds it to a variable, so it is found only once.
-        return F.transform(F.array(F.array_min(F.transform(state.sent, bid)).source), advance)[0]
-
-    start = F.struct(F.array_repeat(F.lit(0), len(names)), F.array())
-    start = start.cast("struct<sent: array<bigint>, order: array<int>>")
-    slots = F.slice(F.sequence(F.lit(0), F.lit(mixture.period)), 1, mixture.period)
-    order = F.aggregate(slots, start, fill, lambda state: state.order)
-    winners = spark.range(0, 1, 1, 1).select(F.posexplode(order).alias("offset", "winner"))
-    return winners.select(
-        sources[F.col("winner")].alias("source"),
-        shares[F.col("winner")].alias("share"),
-        (F.row_number().over(Window.partitionBy("winner").orderBy("offset")) - 1).alias("turn"),
-        "offset",
-    )
+        return _bound(F.array_min(F.transform(state.sent, bid)).source, advance)
+
+    kind = "struct<sent: array<bigint>, order: array<struct<source: int, turn: bigint>>>"
+    return F.aggregate(F.sequence(start, end - 1), F.struct(sent, F.array()).cast(kind), fill)
+
+
+def _openings(stretches: DataFrame, shares: Column, period: int) -> DataFrame:
+    """``(start, sent)``: how many blocks each source has sent before each stretch.
+
+    ``alone`` is how far each source would get by a stretch's ``end`` if no block were waiting at
+    its ``start``. A waiting block can take any slot. So of all these blocks, those with the latest
+    deadlines are carried on to the next stretch, as many as there are too many.
+    """
+
+    def carry(openings: Column, stretch: Column) -> Column:
+        sent = F.element_at(openings, -1).sent
+
+        def last_block(n: Column, source: Column) -> Column:
+            due = F.when(n > sent[source], _window(n - 1, shares[source], period)[1]).otherwise(0)
+            return F.struct(due.alias("due"), source.alias("source"))
+
+        def up_to(latest: Column) -> Column:
+            return F.transform(
+                stretch.alone, lambda n, source: n - (last_block(n, source) > latest).cast("long")
+            )
+
+        excess = F.aggregate(stretch.alone, -stretch.end, lambda total, n: total + n).cast("int")
+        latest = F.sort_array(F.transform(stretch.alone, last_block), asc=False)[excess]
+        opening = F.struct(stretch.end.alias("start"), _bound(latest, up_to).alias("sent"))
+        return F.concat(openings, F.array(opening))
+
+    first = F.array(F.struct(F.lit(0), F.array_repeat(F.lit(0), F.size(shares))))
+    first = first.cast("array<struct<start: bigint, sent: array<bigint>>>")
+    listed = F.sort_array(F.collect_list(F.struct("start", "end", "alone"))).alias("stretches")
+    openings = stretches.agg(listed).select(F.inline(F.aggregate("stretches", first, carry)))
+    return openings.where(F.col("start") < period)
+
+
+def _bound(value: Column, use: Callable[[Column], Column]) -> Column:
+    """Wrapping a value in an array binds it to a variable, so it is found only once."""
+    return F.transform(F.array(value), use)[0]
 
 
 def _window(block: Column, share: Column, period: int) -> tuple[Column, Column]:
@@ -159,21 +212,28 @@ def _scheduled(documents: DataFrame, mixture: Mixture, seed: int) -> DataFrame:
     )
 
     turns = stored(
-        one_period(documents.sparkSession, mixture)
-        .groupBy(F.struct("source").alias("stream"), "share")
-        .agg(F.sort_array(F.collect_list("offset")).alias("offsets"))
+        one_period(documents.sparkSession, mixture).select(
+            F.struct("source").alias("stream"), "share", "turn", "offset"
+        )
     )
+    shares = turns.where("turn = 0").select("stream", "share")
+    offsets = broadcast_if_small(turns.drop("share"))
     block, share = F.col("block"), F.col("share")
-    slot = _div(block, share) * mixture.period + F.col("offsets")[(block % share).cast("int")]
+    slot = _div(block, share) * mixture.period + F.col("offset")
+
+    def with_offsets(blocks: DataFrame) -> DataFrame:
+        # Blocks without a share keep their numbers, or they would all be one key of the join.
+        turn = F.coalesce(block % share, block)
+        return blocks.withColumn("turn", turn).join(offsets, ["stream", "turn"], "left")
 
     length = mixture.blocks
     if length is None:
         lacking = F.ceil(F.sum("count") / mixture.block_size).alias("block")
-        ends = turns.join(sizes.groupBy("stream").agg(lacking), "stream", "left")
-        length = ends.fillna({"block": 0}).agg(F.min(slot)).first()[0] or 0
+        ends = shares.join(sizes.groupBy("stream").agg(lacking), "stream", "left")
+        length = with_offsets(ends.fillna({"block": 0})).agg(F.min(slot)).first()[0] or 0
 
     release, deadline = _window(block, share, mixture.period)
-    return ranked.join(F.broadcast(turns), "stream", "left").withColumns(
+    return with_offsets(ranked.join(F.broadcast(shares), "stream", "left")).withColumns(
         {
             "release": release,
             "deadline": deadline,
