@@ -56,6 +56,21 @@ def test_planted_items_are_caught_and_lookalikes_are_not(spark, index_bytes):
     assert "Exchange" not in kept._jdf.queryExecution().executedPlan().toString()
 
 
+def test_thirteen_words_in_a_row_leak_an_item_of_any_length(spark):
+    rng = random.Random(10)
+    # A made-up item, quoted from every place, also across the mark before its answer.
+    item = [f"q{at}" for at in range(200)] + ["Answer:"] + [f"a{at}" for at in range(99)]
+    excerpts = [item[at : at + length] for length in (13, 12) for at in range(288)]
+    texts = [" ".join(prose(rng, rng.randrange(900)) + own + prose(rng, 9)) for own in excerpts]
+    documents, items = frame(spark, dict(enumerate(texts))), benchmark(spark, [" ".join(item)] * 2)
+
+    leaks = find_leaks(documents, items).collect()
+    expected = [(doc_id, item_id) for doc_id in range(288) for item_id in (0, 1)]
+    assert sorted((row.doc_id, row.item_id) for row in leaks) == expected
+    assert [row.score for row in leaks if row.doc_id == 0] == pytest.approx([12 / 297] * 2)
+    assert by_id(drop_contaminated(documents, items)).keys() == set(range(288, 576))
+
+
 def test_question_and_answer_are_measured_apart(spark):
     question = "which river runs through the old town of our made up example"
     answer = "the slow brown river of nowhere"

@@ -3,6 +3,7 @@
 The items are indexed, and every passage of every document is a query. Items whose BM25 score
 reaches the threshold are then verified on runs of consecutive words, separately for question and
 answer. Passages overlap by more than the longest item, so a copy always lies whole in one of them.
+A second index finds the passages that quote a long run of an item, however little of it that is.
 """
 
 from __future__ import annotations
@@ -39,6 +40,8 @@ RUN_WORDS = 4
 QUESTION_SHARE, ITEM_SHARE = 0.7, 0.5
 # ... provided that this makes so many words, or the whole item.
 LEAST_LEAKED_WORDS = 8
+# So many consecutive words of an item are a leak by themselves, whatever their share or score.
+EXCERPT_WORDS = 13
 INDEX_BYTES = 4 << 20
 
 _LEAST_STRIDE = 64
@@ -58,8 +61,9 @@ def find_leaks(
     ``items`` have an ``item_id`` and either ``question`` and ``answer`` or one ``text``. A text is
     divided at its last "Answer:" or, lacking that, before its last third. Case and ASCII
     punctuation are ignored, and items of fewer than two words leak nowhere. ``threshold`` is the
-    share of an item's own BM25 score that a passage needs to be verified. ``text_hash`` tells rows
-    with one id apart.
+    share of an item's own BM25 score that a passage needs to be verified; one that quotes
+    :data:`EXCERPT_WORDS` words in a row leaks in any case. ``text_hash`` tells rows with one id
+    apart.
 
     An index holds about ``index_bytes`` of items and is broadcast. A larger benchmark takes several
     indexes, and one pass over the documents for each.
@@ -126,6 +130,13 @@ class _ItemIndex:
         self._stride = max(_LEAST_STRIDE, int(lengths.max()))
         terms = words.grams(TERM_WORDS)
         self._index = Bm25Index(terms.prints, terms.texts // 2, len(items))
+        # An excerpt may run from the question into the answer, with or without the mark between.
+        wholes = [parts for _, *given in items for parts in (given, _halves(*given))]
+        wholes = pa.array([" ".join(filter(None, parts)) for parts in wholes], pa.string())
+        runs = _words(wholes).grams(EXCERPT_WORDS)
+        self._excerpts = None
+        if len(runs.prints):
+            self._excerpts = Bm25Index(runs.prints, runs.texts // 2, len(items))
 
     def leaks(self, texts: pa.Array, threshold: float) -> Iterator[tuple]:
         """``(text, item_id, start, score, question overlap, answer overlap)``."""
@@ -138,17 +149,36 @@ class _ItemIndex:
         passages = numbers * len(texts) + np.tile(owners[known], 2)
         hits = self._index.search(passages, np.tile(terms[known], 2), threshold)
 
+        quoted = self._quoted(words)
+        for passage, item in sorted(quoted - {hit[:2] for hit in hits}):
+            number, text = divmod(passage, len(texts))
+            first, end = np.searchsorted(owners, [text, text + 1])
+            own = terms[first + number * self._stride : end][: 2 * self._stride]
+            hits.append((passage, item, self._index.score(own[own >= 0], item)))
+
         best: dict[tuple[int, int], tuple] = {}
         for passage, item, score in hits:
             number, text = divmod(passage, len(texts))
             own = words.prints[words.bounds[text] : words.bounds[text + 1]]
             start = number * self._stride
-            if overlaps := self._verify(item, own[start : start + 2 * self._stride].tolist()):
+            own = own[start : start + 2 * self._stride].tolist()
+            if overlaps := self._verify(item, own, (passage, item) in quoted):
                 best[text, item] = max(best.get((text, item), ()), (*overlaps, score, -start))
         for (text, item), (question, answer, score, start) in best.items():
             yield text, self._ids[item], -start, score, question, answer
 
-    def _verify(self, item: int, passage: list[int]) -> tuple[float, float] | None:
+    def _quoted(self, words: Words) -> set[tuple[int, int]]:
+        """``(passage, item)`` for every run of :data:`EXCERPT_WORDS` words that an item has too."""
+        if self._excerpts is None:
+            return set()
+        prints, owners, places = words.grams(EXCERPT_WORDS)
+        runs = self._excerpts.terms.get_indexer(prints)
+        known = np.flatnonzero(runs >= 0)
+        passages = places[known] // self._stride * len(words.counts) + owners[known]
+        hits = self._excerpts.search(passages, runs[known], np.finfo(float).tiny)
+        return {hit[:2] for hit in hits}
+
+    def _verify(self, item: int, passage: list[int], quoted: bool) -> tuple[float, float] | None:
         words, asked = self._words[item], self._asked[item]
         width = min(RUN_WORDS, len(words))
         runs = set(_runs(passage, width))
@@ -157,7 +187,8 @@ class _ItemIndex:
         if len(leaked) < min(LEAST_LEAKED_WORDS, len(words)):
             return None
         of_question = sum(at < asked for at in leaked)
-        if of_question < QUESTION_SHARE * asked and len(leaked) < ITEM_SHARE * len(words):
+        slight = of_question < QUESTION_SHARE * asked and len(leaked) < ITEM_SHARE * len(words)
+        if slight and not quoted:
             return None
         return of_question / asked, (len(leaked) - of_question) / max(len(words) - asked, 1)
 

@@ -85,6 +85,12 @@ class Bm25Index:
             queries, cursors = queries[live], cursors[live]
         return found
 
+    def score(self, terms: np.ndarray, item: int) -> float:
+        """One query's score for one item, however low."""
+        wanted = np.unique(terms) * (self._end + 1) + item
+        postings = np.searchsorted(self._keys, wanted)
+        return float(self._impacts[postings[self._keys[postings] == wanted]].sum())
+
     def _pivots(self, queries: np.ndarray, cursors: np.ndarray, bar: float) -> tuple:
         """Per query, the first item at which its lists could add up to ``bar``; others are done."""
         order = np.argsort(queries * self._end + self._items[cursors])
