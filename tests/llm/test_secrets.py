@@ -2,6 +2,7 @@
 
 import hashlib
 import re
+from dataclasses import replace
 
 import pytest
 
@@ -23,9 +24,9 @@ PLANTED = [
 ]
 
 
-def spans_of(text, rules=DEFAULT_RULES):
+def spans_of(text, rules=DEFAULT_RULES, whole=()):
     found = [
-        (match.start(rule.group), order, rule.kind, match.end(rule.group))
+        (match.start(0 if rule in whole else rule.group), order, rule.kind, match.end(rule.group))
         for order, rule in enumerate(rules)
         for match in re.finditer(rule.pattern, text or "", re.ASCII)
         if len(match[rule.group]) >= rule.min_length
@@ -73,6 +74,11 @@ def test_only_unseen_pairs_are_scanned(spark, ledger):
     assert scanned_pairs(ledger) == 3 * 4
 
 
+def test_whole_match_is_another_rule_version_and_recorded_ones_stay():
+    assign = GENERIC_RULES[0]
+    assert replace(assign, whole_match=True).version != assign.version == 408232056344912369
+
+
 def test_run_that_stops_before_its_marker_is_repeated(spark, ledger, monkeypatch):
     def stop(*_):
         raise OSError("stopped")
@@ -96,8 +102,24 @@ def test_query_on_typical_documents(spark, typical_data, typical_texts):
 
     expected = {}
     for doc_id, text in typical_texts.items():
-        generic = spans_of(text, GENERIC_RULES)
+        generic = spans_of(text, GENERIC_RULES, whole=GENERIC_RULES)
         counts = [sum(span[0] == rule.kind for span in generic) for rule in GENERIC_RULES]
         digest = hashlib.sha256(listed(generic).encode()).hexdigest()
-        expected[doc_id] = (doc_id, *counts, digest, listed(spans_of(text)))
+        expected[doc_id] = (doc_id, *counts, digest, listed(spans_of(text, whole=GENERIC_RULES)))
     assert by_id(queries.secret_findings(spark, typical_data)) == expected
+
+
+def test_query_reports_an_assignment_from_its_name_but_measures_its_value(spark, tmp_path):
+    texts = dict(enumerate(PLANTED[:2])) | {2: None, 3: "ftp://user:madeup@host.example"}
+    frame(spark, texts).write.parquet(str(tmp_path / "documents.parquet"))
+
+    def digest(spans):
+        return hashlib.sha256(spans.encode()).hexdigest()
+
+    mixed, assigned = "assign:4:45,hex:13:45,access:51:81,hex:71:103", "assign:15:30,assign:53:71"
+    assert by_id(queries.secret_findings(spark, str(tmp_path))) == {
+        0: (0, 1, 1, 2, digest(mixed), mixed),
+        1: (1, 2, 0, 0, digest(assigned), assigned),
+        2: (2, 0, 0, 0, digest(""), ""),
+        3: (3, 0, 0, 0, digest(""), "url_password:11:17"),
+    }

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -105,9 +107,13 @@ def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def secret_findings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document's secrets as ``kind:start:end``, with counts and a digest of generic ones."""
+    """Each document's secrets as ``kind:start:end``, with counts and a digest of generic ones.
+
+    A generic finding spans its whole match, so an assignment starts at its name.
+    """
     ledger = secrets.BlobLedger(spark, scratch_folder(spark, "ledger"))
     generic = [rule.kind for rule in secrets.GENERIC_RULES]
+    rules = [replace(rule, whole_match=rule.kind in generic) for rule in secrets.DEFAULT_RULES]
 
     def of_kind(*kinds: str) -> Column:
         return F.filter("findings", lambda found: found.kind.isin(*kinds))
@@ -116,7 +122,7 @@ def secret_findings(spark: SparkSession, data_dir: str) -> DataFrame:
         spans = F.transform(findings, lambda at: F.concat_ws(":", at.kind, at.start, at.end))
         return F.array_join(spans, ",")
 
-    return secrets.scan_secrets(_documents(spark, data_dir), ledger).select(
+    return secrets.scan_secrets(_documents(spark, data_dir), ledger, rules=rules).select(
         "doc_id",
         *(F.size(of_kind(kind)).cast("long").alias(f"n_{kind}") for kind in generic),
         F.sha2(listed(of_kind(*generic)), 256).alias("base_sha256"),
