@@ -2,9 +2,12 @@
 
 import random
 import re
+import time
+from concurrent.futures import ThreadPoolExecutor
 from statistics import median_low
 from unittest import mock
 
+import pyarrow.parquet as pq
 import pytest
 
 from tests.builders import fact_of, frame, stored, zone_list
@@ -15,12 +18,16 @@ from tripmart.operators.combining import lookup_table
 from tripmart.operators.ranking import lower_medians, with_ordinal
 from tripmart.operators.star import Star, SummarizedStar
 from tripmart.plans.fact_writing import Inventory, write_fact
+from tripmart.plans.staging import read_staged, stage_trips
 from tripmart.quality import check_sql, delivery_checks
+from tripmart.quality.column_profiles import profile_columns
 from tripmart.reports import geography, trends, views
+from tripmart.schemas import PICKUP
 from tripmart.sources.dataset import Dataset
 from tripmart.sources.records import conform
 
 LAZY_REPORTS = [f for f in cli.REPORTS.values() if f.__module__.startswith("tripmart.reports")]
+NOON = f"TIMESTAMP_NTZ '2024-01-15 12:00:00' AS {PICKUP}"
 
 
 @pytest.fixture
@@ -32,6 +39,18 @@ def plan_of(capsys):
     return explain
 
 
+@pytest.fixture
+def one_task_session(spark):
+    """Settings under which Spark gives each stage of a small job to a single task."""
+    settings = {"spark.sql.files.openCostInBytes": "128m", "spark.sql.shuffle.partitions": "1"}
+    before = {key: spark.conf.get(key) for key in settings}
+    for key, value in settings.items():
+        spark.conf.set(key, value)
+    yield
+    for key, value in before.items():
+        spark.conf.set(key, value)
+
+
 @pytest.fixture(scope="module")
 def data(spark, typical_data):
     return Dataset(spark, typical_data)
@@ -85,6 +104,77 @@ def test_facts_are_written_without_a_shuffle_at_any_size(data, warehouse, plan_o
         assert "Exchange" not in write_fact(warehouse, records, Inventory(records).stock)
 
 
+def test_months_are_written_while_their_records_still_arrive(spark, warehouse, tmp_path):
+    def records(_):
+        yield from ((row, "year", 202401 + row % 12, None) for row in range(50_000))
+        deadline = time.monotonic() + 10
+        while (begun := len(list(tmp_path.rglob("source_month=*")))) < 12:
+            if time.monotonic() > deadline:
+                break
+            time.sleep(0.1)
+        yield 50_000, "year", 202401, begun
+
+    schema = "source_row long, source_file string, source_month int, months_begun int"
+    one_task = spark.sparkContext.range(1, numSlices=1).flatMap(records)
+    stage_trips(warehouse, [spark.createDataFrame(one_task, schema).selectExpr("*", NOON)])
+    (staged,) = read_staged(warehouse)
+    assert rows_of(staged.selectExpr("count(*)", "max(months_begun)")) == [(50_001, 12)]
+
+
+def test_write_of_another_thread_may_outlast_unsorted_writes(spark, tmp_path):
+    planned, ended, folder = (tmp_path / name for name in ("planned", "ended", "table"))
+    rows = [(number, number % 3) for number in range(9)]
+
+    def wait_for(marker):
+        deadline = time.monotonic() + 60
+        while not marker.exists():
+            if time.monotonic() > deadline:
+                raise TimeoutError(marker)
+            time.sleep(0.05)
+
+    def late_rows(_):
+        planned.touch()
+        wait_for(ended)
+        return rows
+
+    one_task = spark.sparkContext.range(1, numSlices=1).flatMap(late_rows)
+    writer = spark.createDataFrame(one_task, "number int, part int").repartition(1).write
+    with (
+        session.session_setting(spark, "spark.sql.maxConcurrentOutputFileWriters", "0"),
+        ThreadPoolExecutor(1) as pool,
+    ):
+        with session.unsorted_writes(spark):
+            write = pool.submit(writer.parquet, str(folder), partitionBy="part")
+            wait_for(planned)
+        ended.touch()
+        write.result()
+    assert rows_of(spark.read.parquet(str(folder))) == rows
+
+
+def test_large_month_is_profiled_in_shares(spark, warehouse, one_task_session):
+    size = 1_500_000
+    common = ("id AS source_row", "'month' AS source_file", "202401 AS source_month", NOON)
+    unique = (f"xxhash64(id, '{name}') AS {name}" for name in "abc")
+    stage_trips(warehouse, [spark.range(size, numPartitions=1).selectExpr(*common, *unique)])
+    (file,) = read_staged(warehouse)[0].inputFiles()
+
+    spark.sparkContext.setLocalProperty("spark.jobGroup.id", "profile")
+    try:
+        profile = profile_columns(iter(read_staged(warehouse)))
+        found = rows_of(profile.select("column_name", "records", "distinct_values"))
+    finally:
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    assert spark.conf.get("spark.sql.shuffle.partitions") == "1"
+    assert found == [*((name, size, size) for name in "abc"), (PICKUP, size, 1)]
+
+    tracker = spark.sparkContext.statusTracker()
+    jobs = map(tracker.getJobInfo, tracker.getJobIdsForGroup("profile"))
+    stages = [tracker.getStageInfo(stage) for job in jobs for stage in job.stageIds]
+    # Counting the values and merging the counts are both shared out.
+    assert len({stage.stageId for stage in stages if stage and stage.numCompletedTasks >= 3}) == 2
+    assert pq.read_metadata(file).num_row_groups >= 3
+
+
 def test_copies_are_compared_in_one_shuffle_of_records(data, plan_of):
     archive, landed = data.table("archived_trip_records"), data.table("trip_records")
     plan = plan_of(delivery_checks.compare_file_copies(archive, landed))

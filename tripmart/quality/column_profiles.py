@@ -10,16 +10,35 @@ from pyspark.sql.types import NumericType
 from tripmart.functions.expressions import derive, identifier, literal, named
 from tripmart.operators.combining import union_all
 from tripmart.schemas import LINEAGE_COLUMNS
+from tripmart.session import checkpoint, session_setting
 from tripmart.sources.records import layout_of
 
+# A task holds each different value of its share in memory, at ten times its stored size or more.
+# So its share of the files, and of the shuffled counts, is kept far below Spark's defaults.
+_SCAN_SHARE = "spark.sql.files.maxPartitionBytes", "16m"
+_MERGE_SHARE = "spark.sql.adaptive.advisoryPartitionSizeInBytes", "8m"
+_PARTITIONS = "spark.sql.shuffle.partitions"
+_CELLS_PER_PARTITION = 4_000_000
+
 
 def profile_columns(deliveries: Iterable[DataFrame]) -> DataFrame:
     """Per layout, month and column: its type, nulls, NaNs, exact distinct values and range.
 
     Null and NaN are not values, 0 equals -0, and text is compared exactly. Values are counted
-    inside each task first, so a column with one dominant value is no hot spot.
+    inside each task first, so a column with one dominant value is no hot spot. The profile is
+    computed at once, in tasks of a fixed size: more records make more tasks, not larger ones.
     """
-    return union_all(map(_profile, deliveries))
+    deliveries = list(deliveries)
+    profiles = union_all(map(_profile, deliveries))
+    spark = profiles.sparkSession
+    cells = sum(delivery.count() * len(delivery.columns) for delivery in deliveries)
+    partitions = max(int(spark.conf.get(_PARTITIONS)), cells // _CELLS_PER_PARTITION + 1)
+    with (
+        session_setting(spark, *_SCAN_SHARE),
+        session_setting(spark, *_MERGE_SHARE),
+        session_setting(spark, _PARTITIONS, str(partitions)),
+    ):
+        return checkpoint(profiles)
 
 
 def _profile(delivery: DataFrame) -> DataFrame:
@@ -28,21 +47,20 @@ def _profile(delivery: DataFrame) -> DataFrame:
     kinds = dict.fromkeys(field.dataType for field in fields)
     slots = {kind: f"slot_{number}" for number, kind in enumerate(kinds)}
     cells = []
-    for field in fields:
-        cells += literal(field.name), literal(field.dataType.simpleString())
+    for position, field in enumerate(fields):
+        cells.append(literal(position))
         cells += (identifier(field.name) if kind == field.dataType else "NULL" for kind in slots)
-    names = ", ".join(["column_name", "data_type", *slots.values()])
+    names = ", ".join(["position", *slots.values()])
     stack = f"stack({len(fields)}, {', '.join(cells)}) AS ({names})"
     stacked = delivery.selectExpr("source_month", stack)
 
     numbers = [f"double({slot})" for kind, slot in slots.items() if isinstance(kind, NumericType)]
     values = derive(
         stacked.groupBy(stacked.columns).count(),
-        layout=literal(layout_of(delivery)),
         is_null=" AND ".join(f"{slot} IS NULL" for slot in slots.values()),
         number=f"coalesce({', '.join([*numbers, 'double(NULL)'])})",
     )
-    return values.groupBy("layout", "source_month", "column_name", "data_type").agg(
+    figures = values.groupBy("source_month", "position").agg(
         *named(
             records="sum(count)",
             null_count="sum(if(is_null, count, 0))",
@@ -52,3 +70,17 @@ def _profile(delivery: DataFrame) -> DataFrame:
             max_number="max(nanvl(number, NULL))",
         )
     )
+    # Names and types are added last, since they would take more room than the values they describe.
+    return figures.select(
+        *named(
+            layout=literal(layout_of(delivery)),
+            source_month="source_month",
+            column_name=_at_position(field.name for field in fields),
+            data_type=_at_position(field.dataType.simpleString() for field in fields),
+        ),
+        *figures.columns[2:],
+    )
+
+
+def _at_position(texts: Iterable[str]) -> str:
+    return f"get(array({', '.join(map(literal, texts))}), position)"

@@ -23,6 +23,8 @@ MAX_CONCURRENT_JOBS = 16
 # projections gain from being split even somewhat below that size.
 _METHOD_LIMIT = "spark.sql.codegen.hugeMethodLimit"
 _WIDE_ROW_METHOD_BYTES = "5000"
+# A task that has this many files open sorts its remaining rows instead of opening more.
+_MAX_OPEN_FILES = "64"
 
 _SESSION_DEFAULTS = {
     "spark.ui.enabled": "false",
@@ -85,6 +87,21 @@ def compiled_wide_rows(spark: SparkSession) -> AbstractContextManager[None]:
     return session_setting(spark, _METHOD_LIMIT, _WIDE_ROW_METHOD_BYTES)
 
 
+@contextmanager
+def unsorted_writes(spark: SparkSession) -> Iterator[None]:
+    """Within the block, have tasks write each row straight to the file of its partition.
+
+    By default, a task first holds all its rows in memory, uncompressed, to sort them by partition.
+    """
+    # Whether to sort is settled when a write runs, not when it is planned, since the write of
+    # another thread may begin within the block and outlast it.
+    with (
+        session_setting(spark, "spark.sql.optimizer.plannedWrite.enabled", "false"),
+        session_setting(spark, "spark.sql.maxConcurrentOutputFileWriters", _MAX_OPEN_FILES),
+    ):
+        yield
+
+
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir``.
 

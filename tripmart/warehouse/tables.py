@@ -23,6 +23,7 @@ from tripmart.folders import Folder, OwnFolder
 from tripmart.functions.expressions import ddl, identifier, literal, named
 from tripmart.operators.months import in_months, monthly_counts
 from tripmart.schemas import TableSpec
+from tripmart.session import unsorted_writes
 
 # Which load each part of a table (a month, or the whole) is read from; None drops the part.
 Pointers = dict[str, str | None]
@@ -30,6 +31,8 @@ Pointers = dict[str, str | None]
 _WHOLE = "all"
 # The table property that holds the number of the last note that the catalog has followed.
 _APPLIED = "tripmart.note"
+# An open file buffers one row group, and no reader can take a smaller share than that.
+_PARQUET_OPTIONS = {"parquet.block.size": str(16 << 20)}
 
 
 class _History:
@@ -210,7 +213,9 @@ class MonthlyTable(_CatalogTable):
     def write(self, rows: DataFrame) -> OwnFolder:
         """Write ``rows`` as a new load, which no reader sees before :meth:`publish`."""
         load = self.new_load()
-        self._aligned(rows).write.parquet(str(load), mode="append", partitionBy=self.column)
+        writer = self._aligned(rows).write.options(**_PARQUET_OPTIONS)
+        with unsorted_writes(rows.sparkSession):
+            writer.parquet(str(load), mode="append", partitionBy=self.column)
         return load
 
     def publish(
